@@ -80,11 +80,12 @@ def _load_sql(spark: SparkSession, args: argparse.Namespace) -> int:
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit(f"Set {SETTINGS_PREFIX}url, for example with --conf.")
-    tables, countries, findings = validate(read_staging(Lake(spark, args.lake)))
+    validated = validate(read_staging(Lake(spark, args.lake)))
     warehouse = SqlWarehouse(database, args.namespace)
-    warehouse.load(tables, countries)
+    warehouse.load(validated)
     warehouse.control_totals().show(truncate=False)
-    return daily.ExitCode.LOADED if findings.where("status != 'loaded'").isEmpty() else daily.ExitCode.NOT_LOADED
+    all_loaded = validated.findings.where("status != 'loaded'").isEmpty()
+    return daily.ExitCode.LOADED if all_loaded else daily.ExitCode.NOT_LOADED
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:

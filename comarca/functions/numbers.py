@@ -7,30 +7,36 @@ Text is matched against a pattern before it is cast, because Spark's casts accep
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from comarca.functions.text import SPACE, ColumnOrName, as_column, strip
+from comarca.functions.text import SPACE, WHITE_SPACE, ColumnOrName, as_column, strip
 
 # What a missing count looks like once its dots and white space are gone.
 MISSING_TOKENS = ("", "nan", "None")
+# What may stand anywhere in a count, and anywhere in a measure, without meaning anything.
+_COUNT_FILLER = rf"[.{SPACE}]*+"
+_MEASURE_FILLER = r"\.*+"
 
 
-def _without_dots(text: Column) -> Column:
-    return F.replace(text, F.lit("."))
+def _digits(filler: str, most: int) -> str:
+    return rf"{filler}[+-]?(?:{filler}[0-9]){{1,{most}}}+{filler}"
 
 
-def _compact(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, rf"[.{SPACE}]", "")
+def _whole_text(pattern: str) -> str:
+    return rf"\A{SPACE}*+{pattern}{SPACE}*+\z"
 
 
-def _dotted_integer(text: Column, cleaned: Column, max_digits: int) -> Column:
-    """The integer in `cleaned`. Text of digits and dots alone, the usual case, skips the cleaning."""
-    usual = text.rlike(rf"\A[0-9][0-9.]{{0,{max_digits - 1}}}\z")
-    valid = cleaned.rlike(rf"\A[+-]?[0-9]{{1,{max_digits}}}\z")
-    return F.when(usual, _without_dots(text)).when(valid, cleaned).cast("long")
+def _dotted_integer(text: ColumnOrName, filler: str, max_digits: int) -> Column:
+    """Text of digits and dots alone, the usual case, takes a path that is about twice as fast."""
+    text = as_column(text)
+    return (
+        F.when(text.rlike(rf"\A[0-9][0-9.]{{0,{max_digits - 1}}}\z"), F.replace(text, F.lit(".")))
+        .when(text.rlike(_whole_text(_digits(filler, max_digits))), F.translate(text, "." + WHITE_SPACE, ""))
+        .cast("long")
+    )
 
 
 def parse_count(text: ColumnOrName) -> Column:
     """An integer of up to 18 digits, ignoring all dots and white space: '2.467', '1 234'. Otherwise null."""
-    return _dotted_integer(as_column(text), _compact(text), 18)
+    return _dotted_integer(text, _COUNT_FILLER, 18)
 
 
 def are_plain_counts(*texts: ColumnOrName) -> Column:
@@ -41,7 +47,8 @@ def are_plain_counts(*texts: ColumnOrName) -> Column:
 
 def is_missing_count(text: ColumnOrName) -> Column:
     """Whether the text is null or spells a missing count, such as '', '..' or 'nan'."""
-    return F.coalesce(_compact(text).isin(*MISSING_TOKENS), F.lit(True))
+    tokens = "|".join(_COUNT_FILLER.join(token) for token in MISSING_TOKENS)
+    return F.coalesce(F.rlike(text, F.lit(rf"\A{_COUNT_FILLER}(?:{tokens}){_COUNT_FILLER}\z")), F.lit(True))
 
 
 def is_unreadable_count(text: ColumnOrName, parsed: ColumnOrName | None = None) -> Column:
@@ -57,20 +64,20 @@ def require_count(text: ColumnOrName) -> Column:
 
 def parse_measure(text: ColumnOrName) -> Column:
     """An integer of up to 15 digits, ignoring padding and all dots. '12.5' is 125; '12,5' is null."""
-    return _dotted_integer(as_column(text), _without_dots(strip(text)), 15)
+    return _dotted_integer(text, _MEASURE_FILLER, 15)
 
 
 def parse_decimal_comma(text: ColumnOrName) -> Column:
     """`parse_measure` with a comma as the decimal mark: '1.234,5' is 1234.5."""
-    cleaned = _without_dots(strip(text))
-    valid = cleaned.rlike(r"\A[+-]?[0-9]{1,15}(?:,[0-9]+)?\z")
-    return F.when(valid, F.replace(cleaned, F.lit(","), F.lit("."))).cast("double")
+    fraction = rf"(?:,{_MEASURE_FILLER}[0-9][0-9.]*+)?"
+    valid = F.rlike(text, F.lit(_whole_text(_digits(_MEASURE_FILLER, 15) + fraction)))
+    return F.when(valid, F.translate(text, ",." + WHITE_SPACE, ".")).cast("double")
 
 
 def coerce_integer(text: ColumnOrName) -> Column:
     """An integer whose dot, if any, is a decimal point: '07' and '7.0' are 7; '12.5' is null."""
     text = as_column(text)
-    lenient = rf"\A{SPACE}*+([+-]?[0-9]{{1,18}})(?:\.0+)?{SPACE}*+\z"
+    lenient = _whole_text(r"([+-]?[0-9]{1,18})(?:\.0+)?")
     return (
         F.when(text.rlike(r"\A[0-9]{1,18}\z"), text)
         .when(text.rlike(lenient), F.regexp_extract(text, lenient, 1))

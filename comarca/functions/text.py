@@ -24,8 +24,8 @@ def as_column(value: ColumnOrName) -> Column:
 def strip(text: ColumnOrName) -> Column:
     """Remove Unicode white space at both ends."""
     text = as_column(text)
-    # Most values start and end in printable ASCII, which is several times cheaper to test than to trim.
-    bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    # Most values have no padding, which is much cheaper to test for than to trim.
+    bare = text.rlike(rf"(?s)\A(?!{SPACE}).*+(?<!{SPACE})")
     return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from comarca.runtime import checkpoint
+from comarca.sources import filesystem
 
 SMALL_INPUT_BYTES = 8 * 2**20
 SMALL_INPUT_TASKS = 32
@@ -14,10 +15,21 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_LISTED_KEYS = 5_000
 
 
+def _input_sizes(rows: DataFrame) -> list[int]:
+    """The bytes of each table behind `rows`. A checkpoint only inherits a guess, so its files are asked."""
+
+    def size(table) -> int:
+        if table.nodeName() == "LogicalRDD" and (folder := table.rdd().getCheckpointFile()).isDefined():
+            return filesystem.size(rows.sparkSession, folder.get())
+        return table.stats().sizeInBytes()
+
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [size(tables.apply(i)) for i in range(tables.size())]
+
+
 def reads_small_inputs(rows: DataFrame) -> bool:
     """Whether every table behind `rows` is known to be so small that Spark reads it in a task or two."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(inputs.apply(i).stats().sizeInBytes() <= SMALL_INPUT_BYTES for i in range(inputs.size()))
+    return max(_input_sizes(rows)) <= SMALL_INPUT_BYTES
 
 
 def _over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -25,8 +37,8 @@ def _over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among the cores ahead of costly parsing. A large one is left as it is split."""
-    return _over_all_cores(rows, keys) if reads_small_inputs(rows) else rows
+    """Share one small file among the cores ahead of costly parsing. Other input is split well enough."""
+    return _over_all_cores(rows, keys) if reads_small_inputs(rows) and len(rows.inputFiles()) == 1 else rows
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -49,9 +61,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Mark a table of flat columns for broadcast only if its size allows it.
 
     Spark's estimate of an aggregate is the size of its input, so it would shuffle a whole fact table
-    before it finds out that the other side is tiny. Such a lookup is computed and measured first.
+    before it finds out that the other side is tiny. So a lookup is computed and measured first, unless
+    it comes from a single small table.
     """
-    if lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= SMALL_INPUT_BYTES:
+    source, *joined = _input_sizes(lookup)
+    if source <= SMALL_INPUT_BYTES and not joined:
         return F.broadcast(lookup)
     lookup = checkpoint(lookup)
     return F.broadcast(lookup) if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.functions.text import strip
+from comarca.operators.distribution import spread
 
 # 2**14 buckets give a relative standard error of 0.8 percent.
 SKETCH_BITS = 14
@@ -40,7 +41,7 @@ def distinct_estimates(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def value_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How often each `value` of each text column occurs, null included."""
-    cells = rows.unpivot(list(by), _profiled(rows, by), "column_name", "value")
+    cells = spread(rows, *rows.columns).unpivot(list(by), _profiled(rows, by), "column_name", "value")
     return cells.groupBy(*by, "column_name", "value").agg(F.expr("count(*) AS row_count"))
 
 

@@ -57,7 +57,8 @@ def concentration(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame
 def _running_histogram(rows: DataFrame, group: Sequence[str], size: str) -> DataFrame:
     """Per distinct size: its `copies`, the count and sum of `smaller` ones, and the group's count and sum."""
     sizes = rows.selectExpr(*group, f"`{size}` DIV {BAND_WIDTH} AS band", f"`{size}` AS size")
-    histogram = sizes.groupBy(*group, "band", "size").agg(F.expr("count(*) AS copies"), F.expr("sum(size) AS mass"))
+    by_size = sizes.groupBy(*group, "band", "size")
+    histogram = checkpoint(by_size.agg(F.expr("count(*) AS copies"), F.expr("sum(size) AS mass")))
 
     def below(name: str, keys: Sequence[str], order: str) -> Column:
         so_far = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

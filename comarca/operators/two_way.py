@@ -2,90 +2,95 @@
 
 All column factors start at 1. A sweep sets each row's factor to the sum of its known cells over the sum of
 their column factors, and then each column's factor likewise. A zero divisor gives the factor 0.
+
+Rows that know the same columns share a divisor, so for the sweeps they count as one row with their sums
+added. However many rows a grid has, it shrinks to its patterns of known columns, and all sweeps run inside
+one expression instead of two shuffles each.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.operators.distribution import lookup_join
 from comarca.runtime import checkpoint
 
-MAX_CELLS_IN_ONE_TASK = 1_000_000
-
 
 def estimate_missing_cells(
-    cells: DataFrame,
-    grid: Sequence[str],
-    row: str,
-    column: str,
-    value: str,
-    sweeps: int,
-    max_cells_in_one_task: int = MAX_CELLS_IN_ONE_TASK,
+    cells: DataFrame, grid: Sequence[str], row: str, column: str, value: str, sweeps: int
 ) -> DataFrame:
     """For each combination of a grid's rows and columns that `cells` lacks, an estimate in `value`.
 
-    `cells` has one row per known cell, and `column` is the short side, such as years. A small grid is fitted
-    inside one task after a single shuffle. One beyond the limit is fitted by joins, with the same result.
+    `cells` has one row per known cell. `column` must have few values, as years do; `row` may have any number.
     """
-    cells = cells.selectExpr(*grid, f"`{row}` AS _row", f"`{column}` AS _column", f"double(`{value}`) AS _value")
-    # Rows times columns is at most this, and it needs no count of distinct rows.
-    extent = F.expr("count(*) * size(collect_set(_column)) AS extent")
-    large = checkpoint(cells.groupBy(*grid).agg(extent).where(f"extent > {max_cells_in_one_task}").select(*grid))
-    if large.isEmpty():
-        estimates = _fit_in_tasks(cells, grid, sweeps)
-    else:
-        estimates = _fit_in_tasks(lookup_join(cells, large, grid, "left_anti"), grid, sweeps).unionByName(
-            _fit_by_joins(checkpoint(lookup_join(cells, large, grid, "left_semi")), grid, sweeps)
-        )
-    return estimates.toDF(*grid, row, column, value)
-
-
-def _fit_in_tasks(cells: DataFrame, grid: Sequence[str], sweeps: int) -> DataFrame:
-    def fit(key, known):
-        rows, row_of = np.unique(known["_row"].to_numpy(), return_inverse=True)
-        columns, column_of = np.unique(known["_column"].to_numpy(), return_inverse=True)
-        values = known["_value"].to_numpy()
-
-        def factors(line_of, crossing_factors):
-            divisors = np.bincount(line_of, crossing_factors)
-            return np.divide(np.bincount(line_of, values), divisors, out=np.zeros(len(divisors)), where=divisors != 0)
-
-        row_factors, column_factors = np.ones(len(rows)), np.ones(len(columns))
-        for _ in range(sweeps):
-            row_factors = factors(row_of, column_factors[column_of])
-            column_factors = factors(column_of, row_factors[row_of])
-
-        missing = np.ones((len(rows), len(columns)), dtype=bool)
-        missing[row_of, column_of] = False
-        i, j = np.nonzero(missing)
-        estimates = {"_row": rows[i], "_column": columns[j], "_value": row_factors[i] * column_factors[j]}
-        return pd.DataFrame({**dict(zip(grid, key)), **estimates})
-
-    return cells.groupBy(*grid).applyInPandas(fit, cells.schema)
-
-
-def _fit_by_joins(cells: DataFrame, grid: Sequence[str], sweeps: int) -> DataFrame:
-    def factors(side: str, crossing: DataFrame, crossing_side: str) -> DataFrame:
-        lines = lookup_join(cells, crossing, [*grid, crossing_side]).groupBy(*grid, side)
-        return checkpoint(lines.agg(F.expr("coalesce(try_divide(sum(_value), sum(factor)), 0) AS factor")))
-
-    row_factors = cells.selectExpr(*grid, "_row", "1d AS factor").distinct()
-    column_factors = cells.selectExpr(*grid, "_column", "1d AS factor").distinct()
-    for _ in range(sweeps):
-        row_factors = factors("_row", column_factors, "_column")
-        column_factors = factors("_column", row_factors, "_row")
-
-    # Each row subtracts the columns it has from its grid's, so only missing cells are ever produced.
-    all_columns = column_factors.groupBy(*grid).agg(
-        F.expr("map_from_entries(collect_list(struct(_column, factor))) AS column_factors")
+    if sweeps < 1:
+        raise ValueError("Estimates need at least one sweep.")
+    known = F.expr(f"sort_array(collect_list(struct(`{column}` AS label, double(`{value}`) AS total))) AS known")
+    rows = checkpoint(cells.groupBy(*grid, row).agg(known).withColumn("total", _sum(F.col("known.total"))))
+
+    earlier_sweeps = F.array_repeat(F.lit(0), sweeps - 1)
+    ones = F.array_repeat(F.lit(1.0), F.size("labels"))
+    factors = (
+        _condensed_grids(rows, grid)
+        .withColumn("previous", F.aggregate(earlier_sweeps, ones, lambda so_far, _: _sweep(so_far)))
+        .select(*grid, "labels", "previous", _sweep(F.col("previous")).alias("final"))
     )
-    known_columns = cells.groupBy(*grid, "_row").agg(F.expr("collect_list(_column) AS known"))
+    row_factor = _row_factor(F.col("total"), _mask(F.col("known.label")), F.col("previous"))
     return (
-        lookup_join(known_columns.join(row_factors, [*grid, "_row"]), all_columns, grid)
-        .selectExpr("*", "explode(array_except(map_keys(column_factors), known)) AS _column")
-        .selectExpr(*grid, "_row", "_column", "factor * column_factors[_column] AS _value")
+        lookup_join(rows, factors, grid)
+        .select("*", F.explode(F.array_except("labels", "known.label")).alias(column))
+        .select(*grid, row, column, (row_factor * F.map_from_arrays("labels", "final")[F.col(column)]).alias(value))
+    )
+
+
+def _condensed_grids(rows: DataFrame, grid: Sequence[str]) -> DataFrame:
+    """Each incomplete grid's column `labels` and `column_totals`, and its `patterns` with a mask and a total."""
+    columns = (
+        rows.select(*grid, F.inline("known"))
+        .groupBy(*grid, "label")
+        .agg(F.expr("sum(total) AS total"))
+        .groupBy(*grid)
+        .agg(F.expr("sort_array(collect_list(struct(label, total))) AS columns"))
+        .selectExpr(*grid, "columns.label AS labels", "columns.total AS column_totals")
     )
+    patterns = (
+        rows.groupBy(*grid, F.expr("known.label AS pattern"))
+        .agg(F.expr("sum(total) AS total"))
+        .groupBy(*grid)
+        .agg(F.expr("collect_list(struct(pattern, total)) AS patterns"))
+        .where("size(patterns) > 1")
+    )
+    masked = F.transform("patterns", lambda p: F.struct(_mask(p.pattern).alias("mask"), p.total.alias("total")))
+    return patterns.join(columns, list(grid)).withColumn("patterns", masked)
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
+def _ratio(total: Column, divisor: Column) -> Column:
+    return F.coalesce(F.try_divide(total, divisor), F.lit(0.0))
+
+
+def _mask(known_labels: Column) -> Column:
+    """1 for each of the grid's columns that is known, 0 for the others."""
+    return F.transform("labels", lambda label: F.array_contains(known_labels, label).cast("double"))
+
+
+def _row_factor(total: Column, mask: Column, column_factors: Column) -> Column:
+    return _ratio(total, _sum(F.zip_with(mask, column_factors, lambda known, factor: known * factor)))
+
+
+def _sweep(column_factors: Column) -> Column:
+    """The column factors one sweep later."""
+
+    def with_factor(pattern: Column) -> Column:
+        factor = _row_factor(pattern.total, pattern.mask, column_factors)
+        return F.struct(pattern.mask.alias("mask"), factor.alias("factor"))
+
+    def add(divisors: Column, pattern: Column) -> Column:
+        return F.zip_with(divisors, pattern.mask, lambda divisor, known: divisor + known * pattern.factor)
+
+    zeros = F.array_repeat(F.lit(0.0), F.size("labels"))
+    return F.zip_with("column_totals", F.aggregate(F.transform("patterns", with_factor), zeros, add), _ratio)

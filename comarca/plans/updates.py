@@ -156,7 +156,7 @@ def province_totals_table(lake: Lake) -> StoredTable:
     schema = """
         country_id long, cpro long, ref_year long, municipalities long, population_total long, male_total long,
         female_total long, previous_total long, changed_rows long"""
-    return lake.table("reports/province_totals", schema, partition_by=(COUNTRY,))
+    return lake.table("reports/province_totals", schema, partition_by=("ref_year",))
 
 
 def refresh_province_totals(warehouse: Warehouse, touched: DataFrame | None = None) -> None:

@@ -21,16 +21,33 @@ def _orphan_keys(child: TableSpec, parent: TableSpec) -> str:
     FROM {child.name} ANTI JOIN {parent.name} USING (country_id, {key}) GROUP BY country_id, {key}"""
 
 
-def _oversized(table: TableSpec, column: str) -> str:
-    size, allowed = column, "-2147483648 AND 2147483647"
-    if column not in table.numbers:
-        size = rf"length({column}) + len(regexp_extract_all({column}, '[^\x{{0}}-\x{{FFFF}}]'))"
-        limit = {"sex": 50, "death_cause_name": 300}.get(column, 200)
-        allowed = f"0 AND {limit}"
+def _excesses(table: TableSpec) -> dict[str, str]:
+    """Per bounded column, its length or value where that is out of bounds."""
+    excesses = {}
+    for column in table.key + table.values:
+        size, allowed = column, "-2147483648 AND 2147483647"
+        if column not in table.numbers:
+            limit = {"sex": 50, "death_cause_name": 300}.get(column, 200)
+            size = rf"length({column}) + len(regexp_extract_all({column}, '[^\x{{0}}-\x{{FFFF}}]'))"
+            allowed = f"0 AND {limit}"
+        if column != "total_value":
+            excesses[column] = f"IF({size} BETWEEN {allowed}, NULL, {size})"
+    return excesses
+
+
+def _oversized_values(table: TableSpec) -> list[str]:
+    return [
+        f"""SELECT country_id, '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS bad_rows,
+                   max({excess}) AS largest
+            FROM {table.name} WHERE {excess} IS NOT NULL GROUP BY country_id"""
+        for column, excess in _excesses(table).items()
+    ]
+
+
+def _oversized_rows(table: TableSpec) -> str:
     return f"""
-    SELECT country_id, '{table.name}' AS table_name, '{column}' AS column_name, count(*) AS bad_rows,
-           max({size}) AS largest
-    FROM {table.name} WHERE {size} NOT BETWEEN {allowed} GROUP BY country_id"""
+    SELECT country_id, '{table.name}', count(*) FROM {table.name}
+    WHERE coalesce({", ".join(_excesses(table).values())}) IS NOT NULL GROUP BY country_id"""
 
 
 def _nulls(dataset: str, rows: str, *columns: str) -> list[str]:
@@ -44,9 +61,8 @@ def _nulls(dataset: str, rows: str, *columns: str) -> list[str]:
 
 REPEATED_KEYS = sql.union_all(*map(_repeated_keys, TABLES))
 ORPHAN_KEYS = sql.union_all(*(_orphan_keys(child, parent) for child in TABLES for parent in child.parents))
-OVERSIZED_VALUES = sql.union_all(
-    *(_oversized(table, column) for table in TABLES for column in table.key + table.values if column != "total_value")
-)
+OVERSIZED_VALUES = sql.union_all(*(statement for table in TABLES for statement in _oversized_values(table)))
+OVERSIZED_ROWS = sql.union_all(*map(_oversized_rows, TABLES))
 
 CHECK_PRIMARY_KEYS = over_star(REPEATED_KEYS)
 CHECK_FOREIGN_KEYS = over_star(ORPHAN_KEYS)

@@ -2,7 +2,7 @@
 
 from comarca.plans.star import SPECS
 from comarca.queries import ingest_sql, reports_sql, transform_sql
-from comarca.queries.checks_sql import ORPHAN_KEYS, OVERSIZED_VALUES, REPEATED_KEYS
+from comarca.queries.checks_sql import ORPHAN_KEYS, OVERSIZED_ROWS, OVERSIZED_VALUES, REPEATED_KEYS
 from comarca.queries.sql_terms import union_all
 from comarca.queries.tables_sql import over_star, star_tables
 
@@ -43,6 +43,22 @@ SELECT table_name, coalesce(sum(stored_rows), 0)::BIGINT AS stored_rows,
        count(*) FILTER (stored_rows > 0) AS countries, sum(total)::BIGINT AS control_total
 FROM (SELECT unnest({list(SPECS)}) AS table_name) LEFT JOIN ({_STORED}) USING (table_name) GROUP BY table_name""")
 
+_FAULT_COUNTS = {
+    "repeated_keys": f"SELECT country_id, table_name, count(*) FROM ({REPEATED_KEYS}) GROUP BY ALL",
+    "orphan_rows": f"SELECT country_id, child_table, sum(orphan_rows) FROM ({ORPHAN_KEYS}) GROUP BY ALL",
+    "oversized_rows": OVERSIZED_ROWS,
+}
+_FAULT_JOINS = " ".join(
+    f"LEFT JOIN ({counts}) AS by_{name} (country_id, table_name, {name}) USING (country_id, table_name)"
+    for name, counts in _FAULT_COUNTS.items()
+)
+
+WAREHOUSE_LOAD_FINDINGS = over_star(f"""
+SELECT country_id, table_name, status, built_rows AS row_count, coalesce(repeated_keys, 0) AS repeated_keys,
+       coalesce(orphan_rows, 0)::BIGINT AS orphan_rows, 0::BIGINT AS incomplete_rows,
+       coalesce(oversized_rows, 0) AS oversized_rows
+FROM ({_STORED}) {_FAULT_JOINS}""")
+
 WAREHOUSE_INTEGRITY_AUDIT = over_star(f"""
 SELECT country_id, table_name, stored_rows AS row_count, 0::BIGINT AS repeated_keys, 0::BIGINT AS orphan_rows,
        0::BIGINT AS incomplete_rows, 0::BIGINT AS oversized_rows

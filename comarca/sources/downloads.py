@@ -38,11 +38,11 @@ class Downloads(NamedTuple):
 
 def detect_format(content: str) -> Column:
     """'xlsx', one of SIGNATURES, or else 'text'."""
-    data = F.col(content)
+    starts = {name: F.substring(content, 1, len(mark)) == F.lit(mark) for name, mark in SIGNATURES.items()}
     # A zip archive lists the names of its members uncompressed.
-    detected = F.when(data.startswith(SIGNATURES["zip"]) & data.contains(b"xl/workbook.xml"), "xlsx")
-    for name, signature in SIGNATURES.items():
-        detected = detected.when(data.startswith(signature), name)
+    detected = F.when(starts["zip"] & F.contains(content, F.lit(b"xl/workbook.xml")), "xlsx")
+    for name, matches in starts.items():
+        detected = detected.when(matches, name)
     return detected.otherwise("text")
 
 

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    files, location = _resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def require(spark: SparkSession, *paths: str) -> None:
     """Fail with the names of all `paths` that are not there."""
     missing = [path for path in paths if not exists(spark, path)]

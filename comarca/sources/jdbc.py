@@ -13,6 +13,12 @@ from comarca.runtime import is_local
 BATCH_ROWS = 5_000
 SETTINGS_PREFIX = "spark.comarca.jdbc."
 
+# By default Derby leaves a log file in the working directory and caches only 4 MB of pages.
+_DERBY_SETTINGS = {
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    "derby.storage.pageCacheSize": "20000",
+}
+
 
 class Transaction:
     """Statements that take effect together or not at all."""
@@ -25,6 +31,14 @@ class Transaction:
         with closing(self._connection.createStatement()) as statement:
             statement.execute(sql)
 
+    def count(self, table: str) -> int:
+        """The number of rows in a table."""
+        with closing(self._connection.createStatement()) as statement:
+            # COUNT is a 32-bit number in some databases.
+            result = statement.executeQuery(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
     def schema_names(self) -> list[str]:
         """The schemas, spelt as the database stores them."""
         return self._names(self._connection.getMetaData().getSchemas(), "TABLE_SCHEM")
@@ -96,9 +110,8 @@ def in_process_database(spark: SparkSession) -> Iterator[Database]:
     """An empty Derby database in this JVM's memory for the length of the block. It opens no port."""
     if not is_local(spark):
         raise RuntimeError(f"Executors cannot reach an in-process database. Set {SETTINGS_PREFIX}url.")
-    # Derby would otherwise leave a log file in the working directory.
-    system = spark._jvm.java.lang.System.getProperties()
-    system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _DERBY_SETTINGS.items():
+        spark._jvm.java.lang.System.getProperties().putIfAbsent(name, value)
     url = f"jdbc:derby:memory:comarca_{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true")._connect().close()
     try:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from comarca.operators.distribution import spread
 from comarca.runtime import new_folder
 from comarca.sources import filesystem
 
@@ -45,7 +46,7 @@ def replay(rows: DataFrame, job: BatchHandler, together: Sequence[str], deliveri
     spark = rows.sparkSession
     folder = new_folder(spark)
     inbox = Inbox(spark, f"{folder}/inbox", rows.schema, f"{folder}/progress")
-    numbered = rows.withColumn("delivery", F.pmod(F.xxhash64(*together), deliveries))
+    numbered = spread(rows, *together).withColumn("delivery", F.pmod(F.xxhash64(*together), deliveries))
     numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     for delivery in range(deliveries):
         waiting = f"{folder}/waiting/delivery={delivery}"

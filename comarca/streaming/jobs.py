@@ -56,7 +56,7 @@ class DeathsDashboard:
         self.dimensions = {star.DIM_PROVINCE.name: checkpoint(provinces)}
         key = "country_id long, codauto long, ref_year long, death_cause_code string, sex string"
         measures = {"total_deaths": "sum", "fact_rows": "sum"}
-        self.totals = RunningTotals(lake, "streams/deaths_dashboard", key, measures, [COUNTRY])
+        self.totals = RunningTotals(lake, "streams/deaths_dashboard", key, measures, ["ref_year"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.add(autonomy_deaths(star.complete_rows(star.FACT_DEATHS, batch), self.dimensions), batch_id)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,14 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows), StructType.fromDDL(schema))
 
 
+def write_datasets(folder, datasets):
+    """Store lists of tuples as the input datasets of the same names. Those not given are stored empty."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(schema, datasets.get(name, [])), Path(folder, f"{name}.parquet"))
+    return str(folder)
+
+
 def _order(row):
     exact = [(value is not None, value) for value in row if not isinstance(value, float)]
     return repr(exact), [value for value in row if isinstance(value, float)]
