@@ -64,7 +64,8 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     downloads = read_downloads(spark, args.downloads, landing.SOURCE_SEPARATOR, args.encoding)
     lake.publish("unusable_downloads", downloads.catalog.where("problem IS NOT NULL"))
     geography = landing.read_external(lake, args.geography, "geography", args.encoding)
-    return _finish_run(daily.run_from_downloads(downloads.lines, geography, lake, decimal_comma=args.decimal_comma), lake)
+    totals = daily.run_from_downloads(downloads.lines, geography, lake, decimal_comma=args.decimal_comma)
+    return _finish_run(totals, lake)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:

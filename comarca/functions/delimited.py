@@ -2,6 +2,9 @@
 
 Spark's CSV parser wants the number of columns in advance and repairs broken quoting silently. Landing
 has to count the fields of each line and to notice a broken quote, so it uses these expressions.
+
+Only a field that starts with a double quote is quoted, and inside it a doubled quote stands for one.
+Most lines have no quote at all, and every function here has a shortcut for them.
 """
 
 from pyspark.sql import Column
@@ -10,40 +13,67 @@ from pyspark.sql import functions as F
 from comarca.functions.text import ColumnOrName, as_column
 
 
+def _escaped(separator: str) -> str:
+    if len(separator) != 1 or not separator.isascii() or separator.isalnum() or separator == '"':
+        raise ValueError(f"A separator is one ASCII character other than a letter, digit or quote: {separator!r}")
+    return "\\" + separator
+
+
+def _field(separator: str) -> str:
+    return rf'(?:"(?:[^"]++|"")*+"|(?!")[^{_escaped(separator)}]*+)'
+
+
+def _raw_fields(line: Column, separator: str) -> Column:
+    next_field = rf"\G({_field(separator)}){_escaped(separator)}"
+    return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(next_field))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _escaped(separator: str) -> str:
-    if len(separator) != 1 or separator.isalnum() or separator == '"':
-        raise ValueError(f"A separator is one character other than a letter, digit or quote: {separator!r}")
-    return "\\" + separator
+def is_well_quoted(line: ColumnOrName, separator: str) -> Column:
+    """Whether every quoted field is closed right before a separator or the line's end."""
+    line, field = as_column(line), _field(separator)
+    return ~line.contains('"') | line.rlike(rf"\A{field}(?:{_escaped(separator)}{field})*+\z")
 
 
-def split_fields(line: ColumnOrName, separator: str) -> Column:
-    """The line's values. Null if a quoted field is not closed right before a separator or the line's end.
+def count_fields(line: ColumnOrName, separator: str) -> Column:
+    """The number of fields. Null unless the line is well quoted."""
+    line = as_column(line)
+    separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(separator)))
+    counted = F.when(~line.contains('"'), separators + 1)
+    return counted.when(is_well_quoted(line, separator), F.size(_raw_fields(line, separator)))
+
 
-    Only a field that starts with a double quote is quoted, and inside it a doubled quote stands for one.
-    """
-    line, mark = as_column(line), _escaped(separator)
-    field = rf'"(?:[^"]++|"")*+"|(?!")[^{mark}]*+'
-    terminated = F.concat(line, F.lit(separator))
-    fields = F.regexp_extract_all(terminated, F.lit(rf"\G({field}){mark}"))
-    return F.when(~line.contains('"'), F.split(line, mark)).when(
-        terminated.rlike(rf"\A(?:(?:{field}){mark})*+\z"), F.transform(fields, _unquote)
-    )
+def count_empty_fields(line: ColumnOrName, separator: str) -> Column:
+    """The number of empty values in a well-quoted line."""
+    line = as_column(line)
+    possible = F.concat(F.lit(separator), line, F.lit(separator)).contains(separator * 2) | line.contains('""')
+    empty = F.filter(split_fields(line, separator), lambda value: value == "")
+    return F.when(possible, F.size(empty)).otherwise(0)
+
+
+def split_fields(line: ColumnOrName, separator: str) -> Column:
+    """The line's values. Null unless the line is well quoted."""
+    line = as_column(line)
+    values = F.when(~line.contains('"'), F.split(line, _escaped(separator)))
+    return values.when(is_well_quoted(line, separator), F.transform(_raw_fields(line, separator), _unquote))
 
 
 def join_fields(fields: ColumnOrName, separator: str) -> Column:
     """One line of text. A value is quoted exactly if it holds the separator or a quote."""
 
-    def needs_quotes(text: Column) -> Column:
-        return text.contains(separator) | text.contains('"')
-
     def quote(value: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(needs_quotes(value), quoted).otherwise(value)
+        return F.when(value.contains(separator) | value.contains('"'), quoted).otherwise(value)
+
+    return F.array_join(F.transform(fields, quote), separator)
+
 
-    values = F.when(needs_quotes(F.array_join(fields, "")), F.transform(fields, quote))
-    return F.array_join(F.coalesce(values, fields), separator)
+def change_separator(line: ColumnOrName, old: str, new: str) -> Column:
+    """A well-quoted line's values joined by another separator."""
+    line = as_column(line)
+    rejoined = F.when(line.contains('"') | line.contains(new), join_fields(split_fields(line, old), new))
+    return rejoined.otherwise(F.replace(line, F.lit(old), F.lit(new)))

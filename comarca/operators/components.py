@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.operators.distribution import lookup_join
 from comarca.runtime import checkpoint
 
 
@@ -20,7 +21,7 @@ def component_roots(links: DataFrame, scope: Sequence[str], left: str, right: st
     edges = links.select(*scope, F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     edges = checkpoint(edges.where("node != root").distinct())
     while not _only_stars(edges, scope):
-        edges = checkpoint(_small_star(_large_star(edges, scope), scope))
+        edges = checkpoint(_small_star(checkpoint(_large_star(edges, scope)), scope))
     return edges
 
 
@@ -38,10 +39,11 @@ def _lowest(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest neighbour."""
     onward = _lowest(edges, scope).withColumnRenamed("node", "root")
-    return edges.join(onward, [*scope, "root"], "left").selectExpr(*scope, "node", "coalesce(lowest, root) AS root")
+    joined = lookup_join(edges, onward, [*scope, "root"], "left")
+    return joined.selectExpr(*scope, "node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = edges.join(_lowest(edges, scope), [*scope, "node"])
+    joined = lookup_join(edges, _lowest(edges, scope), [*scope, "node"])
     return joined.selectExpr(*scope, "IF(root = lowest, node, root) AS node", "lowest AS root").distinct()

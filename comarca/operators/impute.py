@@ -5,18 +5,28 @@ Means are aggregated first and joined back. A window would send all rows of a gr
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.operators.cleaning import is_complete
+from comarca.operators.dedupe import sums
 from comarca.operators.distribution import lookup_join
 from comarca.runtime import checkpoint
 
 # Each group weighs in with its observed values and with its mean for every value it filled. Decimals make
 # the sum independent of task order, so a mean of exactly x.5 is rounded the same way on every run.
 _MEAN_AFTER_GROUP_FILL = """
-    sum(CAST(_sum AS DECIMAL(37, 16)) + CAST(_sum * _fillable / _observed AS DECIMAL(37, 16)))
-    / sum(_observed + _fillable)
-"""
+    sum(CAST(observed_sum AS DECIMAL(37, 16)) + CAST(observed_sum * fills / observed_rows AS DECIMAL(37, 16)))
+    / sum(observed_rows + fills)"""
+
+
+def tally(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """Per key: `observed_sum`, `observed_rows` and `missing_rows`, which is all that means need."""
+    return rows.groupBy(*keys).agg(
+        F.expr(f"sum(double(`{value}`)) AS observed_sum"),
+        F.expr(f"count(`{value}`) AS observed_rows"),
+        F.expr(f"count_if(`{value}` IS NULL) AS missing_rows"),
+    )
 
 
 def fill_with_mean(rows: DataFrame, value: str, group: Sequence[str] = ()) -> DataFrame:
@@ -38,28 +48,33 @@ def fill_in_cascade(rows: DataFrame, value: str, scope: Sequence[str], group: Se
     Groups lie within a scope, and no value crosses from one scope to another. Adds `filled_value` and
     `fill_source`: 'observed', 'group', 'scope' or 'none'. Only the missing rows take part in the joins.
     """
-    keys = [*scope, *group]
-    groups = checkpoint(rows.groupBy(*keys).agg(*_group_totals(value, group)).where("_observed > 0"))
-    group_means = groups.where("_fillable > 0").select(*keys, F.expr("_sum / _observed AS _group_mean"))
-    scope_means = groups.groupBy(*scope).agg(F.expr(f"CAST({_MEAN_AFTER_GROUP_FILL} AS DOUBLE) AS _scope_mean"))
-
-    missing = lookup_join(rows.where(F.isnull(value)), group_means, keys, "left")
-    filled = lookup_join(missing, scope_means, scope, "left").select(
-        *rows.columns,
-        F.expr("coalesce(_group_mean, _scope_mean) AS filled_value"),
-        F.expr("nvl2(_group_mean, 'group', nvl2(_scope_mean, 'scope', 'none')) AS fill_source"),
-    )
+    groups = checkpoint(tally(rows, value, [*scope, *group]))
+    filled = _with_fill(rows.where(F.isnull(value)), groups, scope, group)
     return _observed(rows, value).withColumn("fill_source", F.lit("observed")).unionByName(filled)
 
 
+def fill_tallies(tallies: DataFrame, scope: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Add to a `tally` by the group, or finer, what `fill_in_cascade` would put into its missing rows.
+
+    A job that only aggregates the filled rows can thus read them once instead of three times.
+    """
+    tallies = checkpoint(tallies)
+    groups = tallies.groupBy(*scope, *group).agg(*sums("observed_sum", "observed_rows", "missing_rows"))
+    return _with_fill(tallies, groups, scope, group)
+
+
 def _observed(rows: DataFrame, value: str) -> DataFrame:
     return rows.where(F.isnotnull(value)).withColumn("filled_value", F.col(value).cast("double"))
 
 
-def _group_totals(value: str, group: Sequence[str]) -> list[Column]:
-    fillable = " AND ".join([f"`{value}` IS NULL", *(f"`{name}` IS NOT NULL" for name in group)])
-    return [
-        F.expr(f"sum(CAST(`{value}` AS DOUBLE)) AS _sum"),
-        F.expr(f"count(`{value}`) AS _observed"),
-        F.expr(f"count_if({fillable}) AS _fillable"),
-    ]
+def _with_fill(rows: DataFrame, groups: DataFrame, scope: Sequence[str], group: Sequence[str]) -> DataFrame:
+    keys = [*scope, *group]
+    fills = F.when(is_complete(group), F.col("missing_rows")).otherwise(0)
+    groups = groups.where("observed_rows > 0").withColumn("fills", fills)
+    group_means = groups.where("fills > 0").select(*keys, F.expr("observed_sum / observed_rows AS _group_mean"))
+    scope_means = groups.groupBy(*scope).agg(F.expr(f"double({_MEAN_AFTER_GROUP_FILL}) AS _scope_mean"))
+    return lookup_join(lookup_join(rows, group_means, keys, "left"), scope_means, scope, "left").select(
+        *rows.columns,
+        F.expr("coalesce(_group_mean, _scope_mean) AS filled_value"),
+        F.expr("nvl2(_group_mean, 'group', nvl2(_scope_mean, 'scope', 'none')) AS fill_source"),
+    )

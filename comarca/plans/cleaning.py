@@ -9,7 +9,7 @@ from comarca.functions import codes, numbers
 from comarca.functions.text import remove_punctuation, strip
 from comarca.operators.cleaning import drop_first_rows, drop_incomplete, drop_labels, parse_once
 from comarca.operators.distribution import spread
-from comarca.operators.impute import fill_in_cascade
+from comarca.operators.impute import fill_in_cascade, fill_tallies, tally
 from comarca.plans.landing import FILE_PATTERNS
 from comarca.sources.datasets import COUNTRY, FILE, RAW_FIELDS
 
@@ -131,14 +131,27 @@ def provincial_deaths(raw: DataFrame) -> DataFrame:
     return parse_once(rows, label=strip("provincias"), observed=numbers.parse_measure("total"))
 
 
-def yearly_means(quarters: DataFrame, share: Column) -> DataFrame:
-    """Average `share` over a year's quarters. Rows without a province code, a sector or a quarter vanish."""
+def sector_tallies(raw: DataFrame, *, decimal_comma: bool = False) -> DataFrame:
+    """The `tally` of the quarterly shares per province label, sector and year, unreadable ones included."""
     year, _ = codes.split_quarter("periodo")
+    quarters = provincial_sector(raw, decimal_comma=decimal_comma).withColumns(
+        {"economic_sector": F.col("sector_economico"), "ref_year": year}
+    )
+    return tally(quarters, "observed", [COUNTRY, "label", "economic_sector", "ref_year"])
+
+
+def yearly_means(tallies: DataFrame, fill: Column | None = None) -> DataFrame:
+    """The mean of a year's quarters, in which a missing one counts as `fill` or not at all.
+
+    Rows without a province code, a sector or a quarter vanish.
+    """
     cpro, cpro_name = codes.split_code_name("label")
     keys = [COUNTRY, "cpro", "cpro_name", "economic_sector", "ref_year"]
-    rows = parse_once(quarters, cpro=cpro, cpro_name=cpro_name, ref_year=year)
-    rows = drop_incomplete(rows.withColumnRenamed("sector_economico", "economic_sector"), keys)
-    return rows.groupBy(*keys).agg(F.avg(share).alias("total"))
+    rows = parse_once(tallies, cpro=cpro, cpro_name=cpro_name, fill=F.lit(fill).cast("double"))
+    mean = """try_divide(
+        sum(coalesce(observed_sum, 0) + coalesce(missing_rows * fill, 0)),
+        sum(observed_rows + nvl2(fill, missing_rows, 0))) AS total"""
+    return drop_incomplete(rows, keys).groupBy(*keys).agg(F.expr(mean))
 
 
 def clean_sector(raw: DataFrame, *, decimal_comma: bool = False) -> Cleaned:
@@ -146,10 +159,9 @@ def clean_sector(raw: DataFrame, *, decimal_comma: bool = False) -> Cleaned:
 
     Shares are whole numbers, and filled ones are rounded to match, unless `decimal_comma` is set.
     """
-    rows = provincial_sector(raw, decimal_comma=decimal_comma)
-    filled = fill_in_cascade(rows, "observed", scope=[COUNTRY], group=["label"])
-    share = F.col("filled_value") if decimal_comma else numbers.round_to_integer("filled_value")
-    return Cleaned(yearly_means(filled, share))
+    filled = fill_tallies(sector_tallies(raw, decimal_comma=decimal_comma), scope=[COUNTRY], group=["label"])
+    fill = F.col("filled_value") if decimal_comma else numbers.round_to_integer("filled_value")
+    return Cleaned(yearly_means(filled, fill))
 
 
 def filled_deaths(raw: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comarca.functions.codes import matches_glob, year_in_file_name
-from comarca.functions.delimited import join_fields, split_fields
+from comarca.functions.delimited import change_separator, count_empty_fields, is_well_quoted, split_fields
 from comarca.operators.distribution import lookup_join
 from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint, run_together
@@ -49,8 +49,8 @@ def quarantine_table(lake: Lake) -> StoredTable:
 
 
 def _landed_text() -> Column:
-    padding = F.expr("repeat(',', column_count - size(fields))")
-    return F.concat(join_fields("fields", ","), padding)
+    padding = F.expr("repeat(',', column_count - field_count)")
+    return F.concat(change_separator("line_text", SOURCE_SEPARATOR, ","), padding)
 
 
 def preview_lines(lines: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def preview_lines(lines: DataFrame) -> DataFrame:
         *FILE,
         "line_no",
         "verdict",
-        F.expr("CAST(IF(verdict = 'failed', NULL, size(fields)) AS BIGINT) AS field_count"),
+        F.expr("CAST(IF(verdict = 'failed', NULL, field_count) AS BIGINT) AS field_count"),
         F.when(F.expr("verdict NOT IN ('failed', 'long')"), _landed_text()).alias("landed_text"),
     )
 
@@ -69,11 +69,12 @@ def _file_report(lines: DataFrame, judged: DataFrame) -> DataFrame:
         "column_count": "max(column_count)",
         "landed_rows": "count_if(verdict IN ('ok', 'short'))",
         "rejected_lines": "count_if(verdict = 'long')",
-        "missing_cells": "sum(IF(verdict IN ('ok', 'short'), column_count - size(array_remove(fields, '')), 0))",
+        "missing_cells": "sum(IF(verdict IN ('ok', 'short'), column_count - field_count + empty_fields, 0))",
         "first_line": "min(line_no)",
         "second_line": "min(line_no) FILTER (WHERE verdict != 'header')",
     }
-    landed = judged.where("verdict != 'failed'").groupBy(*FILE)
+    empty_fields = count_empty_fields("line_text", SOURCE_SEPARATOR)
+    landed = judged.where("verdict != 'failed'").withColumn("empty_fields", empty_fields).groupBy(*FILE)
     counted = landed.agg(*(F.expr(f"bigint({count}) AS {name}") for name, count in counts.items()))
     files = lines.select(*FILE).distinct().join(counted, list(FILE), "left")
     return files.selectExpr(*FILE, "nvl2(column_count, 'landed', 'failed') AS status", *counts)
@@ -151,7 +152,7 @@ def header_drift(lines: DataFrame) -> DataFrame:
     """Every spelling of every heading of the population files, and the files that use it."""
     lines = lines.where(matches_glob("file_name", FILE_PATTERNS["population"]))
     fields = split_fields("line_text", SOURCE_SEPARATOR)
-    failed = lines.where(F.col("line_text").contains('"') & F.isnull(fields)).select(*FILE).distinct()
+    failed = lines.where(~is_well_quoted("line_text", SOURCE_SEPARATOR)).select(*FILE).distinct()
     headings = nth_lines(lines, 2).join(failed, list(FILE), "left_anti").select(*FILE, F.posexplode(fields))
     return (
         headings.selectExpr(*FILE, "pos + 1L AS field_no", "col AS heading")

@@ -130,7 +130,7 @@ def sector_correlation(star: Tables) -> DataFrame:
                try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"""
     )
     return (
-        rates.join(shares, list(PROVINCE_YEAR))
+        lookup_join(rates, shares, PROVINCE_YEAR)
         .groupBy("ref_year", "economic_sector", "death_cause_code")
         .agg(F.expr("count(*) AS provinces"), zero_if_tiny(correlation, 1e-9).alias("correlation"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comarca.operators.cleaning import stack, stack_tagged
-from comarca.operators.distribution import KeySet
+from comarca.operators.distribution import KeySet, lookup_join
 from comarca.operators.profile import table_shape
 from comarca.plans import landing
 from comarca.plans.cleaning import Cleaned, clean_dataset
@@ -139,7 +139,7 @@ def _stage(cleaned: Mapping[str, Cleaned], received: Tables, lake: Lake) -> Stag
 
     def quarantine(dataset: str, rows: DataFrame) -> None:
         countries = outcome.select(COUNTRY)
-        quarantine_table(lake, dataset).replace(rows.join(countries, COUNTRY, "left_semi"), countries)
+        quarantine_table(lake, dataset).replace(lookup_join(rows, countries, [COUNTRY], "left_semi"), countries)
 
     writes = [partial(store, dataset) for dataset in DATASETS]
     stored = run_together(lake.spark, writes + [partial(quarantine, *pair) for pair in zip(checked, refused)])

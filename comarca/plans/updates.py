@@ -121,13 +121,13 @@ def merge_winners(warehouse: Warehouse, winners: DataFrame) -> None:
     fact = _correctable_fact(warehouse)
     values = (*PRECEDENCE, *TOTALS)
     offers = winners.select(*KEY, F.struct(*values).alias("offer"))
-    wins = "offer IS NOT NULL AND (update_id IS NULL OR (offer.published_at, offer.update_id) > (published_at, update_id))"
+    later = "(offer.published_at, offer.update_id) > (published_at, update_id)"
     first_correction = "wins AND update_id IS NULL AND population_total IS NOT NULL"
     _add_years(warehouse, winners)
     fact.replace_partitions(
         fact.read_partitions_of(winners)
         .join(offers, list(KEY), "full")
-        .selectExpr("*", f"{wins} AS wins")
+        .selectExpr("*", f"offer IS NOT NULL AND (update_id IS NULL OR {later}) AS wins")
         .selectExpr(
             *KEY,
             *(f"IF(wins, offer.{name}, {name}) AS {name}" for name in values),

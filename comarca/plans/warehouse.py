@@ -12,6 +12,7 @@ from comarca.plans import star, validation
 from comarca.plans.lake import Lake
 from comarca.plans.star import DIMENSIONS, FACT_POPULATION, FACTS, SPECS, TABLES, Repeats, TableSpec
 from comarca.runtime import checkpoint, run_together
+from comarca.sources import filesystem
 from comarca.sources.datasets import COUNTRY, DATASETS, Tables
 from comarca.sources.tables import StoredTable
 
@@ -44,13 +45,13 @@ class Warehouse:
     def create(self) -> None:
         """Create the namespace and its typed tables where they are missing."""
         namespace = self.lake.namespace
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_quoted(self.lake.path('warehouse'))}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` {self._located(self.lake.path('warehouse'))}")
         for spec in TABLES:
             table = self.table(spec)
             partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS `{namespace}`.{spec.name} ({spec.schema.toDDL()}) "
-                f"USING parquet {partitioning} LOCATION {_quoted(table.location)}"
+                f"USING parquet {partitioning} {self._located(table.location)}"
             )
 
     def replace(self, spec: TableSpec, rows: DataFrame, countries: DataFrame) -> None:
@@ -71,9 +72,9 @@ class Warehouse:
                 catalog.recoverPartitions(name)
             catalog.refreshTable(name)
 
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _located(self, path: str) -> str:
+        # The catalog would resolve a relative path against its own folder.
+        return f"LOCATION {filesystem.qualified(self.spark, path)!r}"
 
 
 class Validated(NamedTuple):
@@ -94,7 +95,7 @@ def validate(staged: Tables) -> Validated:
     spark = staged["population"].sparkSession
     *built, inputs = run_together(spark, [*builds, lambda: checkpoint(_inputs_present(staged))])
     tables = dict(zip(SPECS, built))
-    findings = checkpoint(_with_status(checkpoint(validation.findings(tables)), inputs))
+    findings = checkpoint(_with_status(validation.findings(tables), inputs))
     passed = KeySet(loaded_countries(findings))
     return Validated({name: passed.restrict(rows) for name, rows in tables.items()}, passed.keys, findings)
 
@@ -113,16 +114,24 @@ def _inputs_present(staged: Tables) -> DataFrame:
 
 
 def _with_status(counts: DataFrame, inputs: DataFrame) -> DataFrame:
-    faulty = counts.where(f"{' + '.join(validation.FAULTS)} > 0").selectExpr(COUNTRY, "true AS faulty").distinct()
-    status = "CASE WHEN NOT complete THEN 'missing_input' WHEN faulty THEN 'refused' ELSE 'loaded' END AS status"
+    status = f"""
+        CASE WHEN NOT complete THEN 'missing_input'
+             WHEN sum({" + ".join(validation.FAULTS)}) OVER (PARTITION BY {COUNTRY}) > 0 THEN 'refused'
+             ELSE 'loaded' END AS status"""
     return (
-        inputs.join(faulty, COUNTRY, "left")
-        .select(COUNTRY, F.explode(F.lit(list(SPECS))).alias("table_name"), F.expr(status))
+        inputs.withColumn("table_name", F.explode(F.lit(list(SPECS))))
         .join(counts, [COUNTRY, "table_name"], "left")
+        .selectExpr(COUNTRY, "table_name", status, "row_count", *validation.FAULTS)
         .fillna(0)
     )
 
 
+def findings_table(lake: Lake) -> StoredTable:
+    """What the latest validation of each country has found."""
+    counts = ", ".join(f"{name} long" for name in ("row_count", *validation.FAULTS))
+    return lake.table("load_findings", f"{COUNTRY} long, table_name string, status string, {counts}")
+
+
 def loaded_countries(findings: DataFrame) -> DataFrame:
     """The countries that passed validation."""
     return findings.where("status = 'loaded'").select(COUNTRY).distinct()
@@ -137,9 +146,13 @@ def refresh(staged: Tables, warehouse: Warehouse, stop_after: TableSpec | None =
     warehouse.create()
     due = TABLES if stop_after is None else TABLES[: TABLES.index(stop_after) + 1]
     tables, countries, findings = validate(staged)
-    for layer in (DIMENSIONS, FACTS):
-        writes = (partial(warehouse.replace, spec, tables[spec.name], countries) for spec in layer if spec in due)
-        run_together(warehouse.spark, writes)
+
+    def writes(layer: tuple[TableSpec, ...]) -> list[partial]:
+        return [partial(warehouse.replace, spec, tables[spec.name], countries) for spec in layer if spec in due]
+
+    record_findings = partial(findings_table(warehouse.lake).replace, findings, findings.select(COUNTRY))
+    run_together(warehouse.spark, [record_findings, *writes(DIMENSIONS)])
+    run_together(warehouse.spark, writes(FACTS))
     if stop_after is not None:
         raise LoadStopped(f"Stopped after {stop_after.name}")
     return findings

@@ -28,7 +28,8 @@ FROM ({_INPUTS}) GROUP BY country_id"""
 _STORED = f"""
 SELECT country_id, table_name, status, coalesce(built_rows, 0) AS built_rows,
        IF(status = 'loaded', coalesce(built_rows, 0), 0) AS stored_rows, IF(status = 'loaded', total, NULL) AS total
-FROM (SELECT *, unnest({list(SPECS)}) AS table_name FROM ({_STATUS})) LEFT JOIN ({_BUILT}) USING (country_id, table_name)"""
+FROM (SELECT *, unnest({list(SPECS)}) AS table_name FROM ({_STATUS}))
+LEFT JOIN ({_BUILT}) USING (country_id, table_name)"""
 
 WAREHOUSE_FULL_REFRESH = over_star(f"SELECT * EXCLUDE (total) FROM ({_STORED})")
 

@@ -6,7 +6,8 @@ from comarca.sources.datasets import RAW_FIELDS
 
 RAW_CELLS = sql.union_all(
     *(
-        f"SELECT country_id, 'raw_{dataset}' AS table_name, '{field}' AS column_name, {field} AS cell FROM raw_{dataset}"
+        f"""SELECT country_id, 'raw_{dataset}' AS table_name, '{field}' AS column_name, {field} AS cell
+            FROM raw_{dataset}"""
         for dataset, fields in RAW_FIELDS.items()
         for field in fields
     )

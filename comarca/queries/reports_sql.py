@@ -86,7 +86,8 @@ QUALIFY row_number() OVER (PARTITION BY country_id, cpro, mun_number ORDER BY co
 POPULATION_CONCENTRATION = over_star("""
 WITH ordered AS (
     SELECT country_id, ref_year, population_total AS x, row_number() OVER ascending AS i,
-           sum(population_total) OVER ascending AS running, count(*) OVER whole AS n, sum(population_total) OVER whole AS s
+           sum(population_total) OVER ascending AS running,
+           count(*) OVER whole AS n, sum(population_total) OVER whole AS s
     FROM fact_population_municipality WHERE population_total > 0
     WINDOW whole AS (PARTITION BY country_id, ref_year),
            ascending AS (PARTITION BY country_id, ref_year ORDER BY population_total, cpro, mun_number)

@@ -161,7 +161,7 @@ def impute_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarter_to_year_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly employment shares from the observed quarters alone, to compare with the filled ones."""
-    return cleaning.yearly_means(_observed_shares(spark, data_dir), F.col("observed"))
+    return cleaning.yearly_means(cleaning.sector_tallies(read_dataset(spark, data_dir, "raw_sector")))
 
 
 def dedupe_max(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from comarca.plans.lake import Lake
 from comarca.queries.inputs import population_warehouse, staged_star
-from comarca.sources.datasets import COUNTRY, FILE, read_dataset
+from comarca.sources.datasets import FILE, read_dataset
 from comarca.streaming import jobs
 from comarca.streaming.inbox import replay
 
@@ -21,7 +21,7 @@ def stream_population_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_population_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the population fact current while staged rows arrive."""
     job = jobs.PopulationFact(Lake(spark))
-    replay(read_dataset(spark, data_dir, "staged_population"), job, together=[COUNTRY, "line_no"])
+    replay(read_dataset(spark, data_dir, "staged_population"), job)
     return job.read()
 
 
@@ -29,19 +29,19 @@ def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply corrections to the population fact as they arrive, however late or often."""
     star = staged_star(spark, data_dir)
     job = jobs.PopulationCorrections(population_warehouse(star, Lake(spark)), star["dim_municipality"])
-    replay(read_dataset(spark, data_dir, "population_updates"), job, together=["update_id"])
+    replay(read_dataset(spark, data_dir, "population_updates"), job)
     return job.read().drop("outcome")
 
 
 def stream_deaths_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep yearly deaths per autonomy, cause and sex current while staged rows arrive."""
     job = jobs.DeathsDashboard(Lake(spark), staged_star(spark, data_dir)["dim_province"])
-    replay(read_dataset(spark, data_dir, "staged_deaths"), job, together=[COUNTRY, "line_no"])
+    replay(read_dataset(spark, data_dir, "staged_deaths"), job)
     return job.read()
 
 
 def stream_update_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the feed's updates, redeliveries, late arrivals and unknown municipalities per country and day."""
     job = jobs.UpdateMonitor(Lake(spark), staged_star(spark, data_dir)["dim_municipality"])
-    replay(read_dataset(spark, data_dir, "population_updates"), job, together=["update_id"])
+    replay(read_dataset(spark, data_dir, "population_updates"), job)
     return job.read()

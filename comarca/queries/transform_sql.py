@@ -96,7 +96,12 @@ def _dataset_counts(dataset: str, cleaned: str) -> str:
                GROUP BY 1) USING (country_id)"""
 
 
-_CLEANED = {"population": CLEAN_POPULATION, "geography": CLEAN_GEOGRAPHY, "sector": CLEAN_SECTOR, "deaths": CLEAN_DEATHS}
+_CLEANED = {
+    "population": CLEAN_POPULATION,
+    "geography": CLEAN_GEOGRAPHY,
+    "sector": CLEAN_SECTOR,
+    "deaths": CLEAN_DEATHS,
+}
 
 TRANSFORM_TO_STAGING = f"""
 WITH counts AS ({sql.union_all(*(_dataset_counts(*pair) for pair in _CLEANED.items()))}
@@ -114,7 +119,8 @@ SELECT country_id, dataset, status, IF(status = 'staged', raw_rows, NULL) AS raw
 FROM (SELECT *, unnest({list(_CLEANED)}) AS dataset FROM countries) LEFT JOIN counts USING (country_id, dataset)"""
 
 STAGING_CSV_ROUND_TRIP = f"""
-SELECT * REPLACE ({sql.integer("cpro")} AS cpro, nullif(cpro_name, '') AS cpro_name, {sql.label("mun_name")} AS mun_name)
+SELECT * REPLACE ({sql.integer("cpro")} AS cpro, nullif(cpro_name, '') AS cpro_name,
+                  {sql.label("mun_name")} AS mun_name)
 FROM staged_population"""
 
 POPULATION_WITH_LOOKUP = f"""

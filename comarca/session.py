@@ -10,6 +10,8 @@ from comarca.runtime import is_local
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A stream checkpoints in every batch. This lets Spark drop the checkpoints that are no longer used.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One country can hold a large share of all rows, so splitting a skewed join is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A load generates more classes than the default cache of 100 keeps.

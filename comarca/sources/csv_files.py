@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comarca.functions.delimited import split_fields
+from comarca.functions.delimited import count_fields, split_fields
 from comarca.operators.cleaning import name_by_position, parse_once
-from comarca.operators.distribution import lookup_join, spread
+from comarca.operators.distribution import lookup_join
 from comarca.sources.datasets import COUNTRY, FILE
 
 # Reader and writer options under which any text survives a trip through headed CSV, apart from '' for null.
@@ -53,36 +53,37 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: s
 
 
 def judge_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Add `fields`, the file's `column_count` and a `verdict` to every line that is not empty.
+    """Add its `field_count`, the file's `column_count` and a `verdict` to every line that is not empty.
 
     One broken quote makes all lines of its file 'failed'. In other files the first line is the 'header',
     and later ones are 'long', 'short' or 'ok' by their number of fields.
     """
     lines = lines.where("line_text != ''")
-    fields = split_fields("line_text", separator)
+    field_count = count_fields("line_text", separator)
     layouts = (
-        parse_once(lines, width=F.array_size(fields))
+        parse_once(lines, field_count=field_count)
         .groupBy(*FILE)
         .agg(
             F.expr("min(line_no) AS header_line"),
-            F.expr("min_by(width, line_no) AS column_count"),
-            F.expr("bool_or(width IS NULL) AS failed"),
+            F.expr("min_by(field_count, line_no) AS column_count"),
+            F.expr("bool_or(field_count IS NULL) AS failed"),
         )
     )
     verdict = """
         CASE WHEN failed THEN 'failed'
              WHEN line_no = header_line THEN 'header'
-             WHEN size(fields) > column_count THEN 'long'
-             WHEN size(fields) < column_count THEN 'short'
+             WHEN field_count > column_count THEN 'long'
+             WHEN field_count < column_count THEN 'short'
              ELSE 'ok' END AS verdict"""
-    split = parse_once(spread(lines, *FILE), fields=fields)
-    return lookup_join(split, layouts, FILE).selectExpr(*split.columns, "column_count", verdict)
+    counted = parse_once(lines, field_count=field_count)
+    return lookup_join(counted, layouts, FILE).selectExpr(*counted.columns, "column_count", verdict)
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
     """The lines that are too long and those that failed their file, each with a `reason`."""
-    reason = "nvl2(fields, 'more fields than the header', 'broken quote') AS reason"
-    return judged.where("verdict = 'long' OR fields IS NULL").selectExpr(*FILE, "line_no", reason, "line_text")
+    reason = "nvl2(field_count, 'more fields than the header', 'broken quote') AS reason"
+    rejected = judged.where("verdict = 'long' OR field_count IS NULL")
+    return rejected.selectExpr(*FILE, "line_no", reason, "line_text")
 
 
 def nth_lines(lines: DataFrame, place: int) -> DataFrame:
@@ -119,6 +120,7 @@ def parse_table(
     if skip_lines:
         starts = nth_lines(lines, skip_lines).selectExpr(*FILE, "line_no AS last_skipped")
         rows = lookup_join(rows, starts, FILE).where("line_no > last_skipped")
+    rows = parse_once(rows, fields=split_fields("line_text", separator))
     misfits = judged.where("verdict = 'header'").where(~fits)
     reason = f"'file does not have {len(names)} columns' AS reason"
     return Scan(

@@ -57,7 +57,8 @@ def read_downloads(spark: SparkSession, folder: str, separator: str, encoding: s
 
 def open_downloads(files: DataFrame, text_lines: DataFrame, separator: str) -> Downloads:
     """Recognise `files` by their `content`. Text is taken from `text_lines`; worksheets are turned into lines."""
-    files = files.select(COUNTRY, F.expr("file_name AS download"), detect_format("content").alias("file_format"), "content")
+    files = files.selectExpr(COUNTRY, "file_name AS download", "content")
+    files = files.withColumn("file_format", detect_format("content"))
     rows = checkpoint(_worksheet_rows(files.where("file_format = 'xlsx'")))
     catalog = checkpoint(_catalog(files.drop("content"), rows))
     usable = catalog.where("problem IS NULL")
@@ -85,7 +86,8 @@ def _catalog(files: DataFrame, rows: DataFrame) -> DataFrame:
         F.expr("collect_set(sheet_no) AS sheets"), F.expr("bool_or(cells IS NULL) AS damaged")
     )
     # The first sheet stands for its workbook. Others land too, under names that no dataset's pattern matches.
-    sheet_name = r"concat(IF(sheet_no > 1, 'sheet' || sheet_no || '_', ''), regexp_replace(download, r'(?i)\.xls[xm]?$', '.csv'))"
+    prefix = "IF(sheet_no > 1, 'sheet' || sheet_no || '_', '')"
+    sheet_name = rf"{prefix} || regexp_replace(download, r'(?i)\.xls[xm]?$', '.csv')"
     named = (
         files.join(workbooks, list(_DOWNLOAD), "left")
         .selectExpr("*", "explode_outer(IF(damaged, NULL, sheets)) AS sheet_no")

@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system's scheme."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     files, location = _resolve(spark, path)

@@ -19,8 +19,7 @@ class WorkbookRows:
     def eval(self, content: bytes) -> Iterator[tuple]:
         try:
             with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                has_strings = "xl/sharedStrings.xml" in archive.namelist()
-                strings = [_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")] if has_strings else []
+                strings = _shared_strings(archive)
                 for sheet_no, member in enumerate(_sheet_members(archive), start=1):
                     line_no = 0
                     for row in _elements(archive, member, "row"):
@@ -39,6 +38,11 @@ def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[Eleme
                 element.clear()
 
 
+def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
+    member = "xl/sharedStrings.xml"
+    return list(map(_text, _elements(archive, member, "si"))) if member in archive.namelist() else []
+
+
 def _sheet_members(archive: zipfile.ZipFile) -> list[str]:
     relations = _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
     targets = {relation.get("Id"): posixpath.join("/xl", relation.attrib["Target"]) for relation in relations}
@@ -46,7 +50,9 @@ def _sheet_members(archive: zipfile.ZipFile) -> list[str]:
 
 
 def _text(item: ElementTree.Element) -> str:
-    return "".join(part.text or "" for path in ("{*}t", "{*}r/{*}t") for part in item.findall(path))
+    stored = "".join(part.text or "" for path in ("{*}t", "{*}r/{*}t") for part in item.findall(path))
+    # Characters that XML cannot hold are stored as _x000D_.
+    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), stored)
 
 
 def _cells(row: ElementTree.Element, strings: list[str]) -> list[str]:

@@ -37,7 +37,7 @@ class Inbox:
         self.start(job).awaitTermination()
 
 
-def replay(rows: DataFrame, job: BatchHandler, together: Sequence[str], deliveries: int = 3) -> None:
+def replay(rows: DataFrame, job: BatchHandler, together: Sequence[str] = (), deliveries: int = 3) -> None:
     """Backfill a new job from a stored table, as if its rows arrived in several deliveries.
 
     Rows that are equal in the columns `together` share a delivery. The stream stops after each delivery and
@@ -46,8 +46,9 @@ def replay(rows: DataFrame, job: BatchHandler, together: Sequence[str], deliveri
     spark = rows.sparkSession
     folder = new_folder(spark)
     inbox = Inbox(spark, f"{folder}/inbox", rows.schema, f"{folder}/progress")
-    numbered = spread(rows, *together).withColumn("delivery", F.pmod(F.xxhash64(*together), deliveries))
-    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    lot = F.xxhash64(*together) if together else F.monotonically_increasing_id()
+    numbered = spread(rows.withColumn("lot", lot), "lot").withColumn("delivery", F.pmod("lot", deliveries))
+    numbered.drop("lot").write.partitionBy("delivery").parquet(f"{folder}/waiting")
     for delivery in range(deliveries):
         waiting = f"{folder}/waiting/delivery={delivery}"
         if filesystem.exists(spark, waiting):

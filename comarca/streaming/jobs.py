@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.operators.distribution import lookup_join
+from comarca.operators.distribution import KeySet, lookup_join
 from comarca.plans import staging, star, updates
 from comarca.plans.cleaning import clean_population
 from comarca.plans.lake import Lake
@@ -88,24 +88,27 @@ class PopulationCorrections:
 class UpdateMonitor:
     """Counts updates, redeliveries, late arrivals and unknown municipalities per country and publication day.
 
-    A copy can come any time later, so every update's id is remembered. Copies are equal, so they share a day.
+    A copy can come any time later, so every update's id is remembered. Copies share their publication day,
+    so a batch is compared only with the ids of its own days.
     """
 
     def __init__(self, lake: Lake, municipalities: DataFrame) -> None:
         self.municipalities = checkpoint(municipalities.selectExpr(*MUNICIPALITY, "true AS known"))
-        self.seen = BatchLog(lake, "streams/seen_updates", "update_id long")
+        self.seen = BatchLog(lake, "streams/seen_updates", "published_day date, update_id long")
+        key = "country_id long, published_day date"
         measures = dict.fromkeys(("updates", "redeliveries", "late_updates", "unknown_updates"), "sum")
-        self.counts = RunningTotals(lake, "streams/update_monitor", "country_id long, published_day date", measures, [])
+        self.counts = RunningTotals(lake, "streams/update_monitor", key, measures, partition_by=[])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where("published_at IS NOT NULL").withColumn("published_day", F.to_date("published_at"))
+        seen = KeySet(dated.select("published_day")).restrict(self.seen.read(before=batch_id))
         arrived = (
-            batch.where("published_at IS NOT NULL")
-            .groupBy("update_id", *MUNICIPALITY, "published_at", "received_at")
+            dated.groupBy("update_id", *MUNICIPALITY, "published_day", "published_at", "received_at")
             .agg(F.expr("count(*) AS copies"))
-            .join(self.seen.read(before=batch_id).selectExpr("update_id", "true AS seen"), "update_id", "left")
+            .join(seen.selectExpr("update_id", "true AS seen"), "update_id", "left")
         )
         arrived = checkpoint(lookup_join(arrived, self.municipalities, MUNICIPALITY, "left"))
-        counts = arrived.groupBy(COUNTRY, F.expr("date(published_at) AS published_day")).agg(
+        counts = arrived.groupBy(COUNTRY, "published_day").agg(
             F.expr("count_if(seen IS NULL) AS updates"),
             F.expr("sum(copies) - count_if(seen IS NULL) AS redeliveries"),
             F.expr(f"count_if(seen IS NULL AND received_at > published_at + {LATE_AFTER}) AS late_updates"),

@@ -19,6 +19,7 @@ SUBTOTAL_LABELS = ["Nacional", f"NACIONAL{NBSP}", "extranjero", "Total Nacional"
 CAUSES = [None, "", "007 One space", f"007{NBSP}\tOther  name", " 007  Fever", "007  ", "  007"]
 STAGED_CODES = [None, "", "xx", "12.5", "1.", "1.00", f"+1{EM}", "-1", "100", "9", "1" * 19, "3000000000"]
 STAGED_COUNTS = [None, 0, 0, -4, 70_000, 140_000, 2**31 - 1]
+SHARES = [None, float("nan"), float("-inf"), 0.0, -1.0, 250.0]
 OVERSIZED_COUNTS = [2**31, -(2**31) - 1]
 FILE_NAMES = ["pobmun2012 a%20b=c#.csv", "pobmun.csv2015.bak", "Pobmun2013.csv", "pobmun0016.csv"]
 YEARLESS_FILE_NAMES = ["pobmun.csv", "pobmun.csv2"]
@@ -117,7 +118,7 @@ class _Country:
 
     def staged_sector(self):
         for cpro, sector, year in product(PROVINCES, ["Farming", "Industry", "Building", "Services", "Total"], YEARS):
-            share = self.pick(self.rng.choice([24.5, 25.0, 25.5]), [None, float("nan"), float("-inf"), 0.0, -1.0, 250.0])
+            share = self.pick(self.rng.choice([24.5, 25.0, 25.5]), SHARES)
             label = self.pick(sector, [f"{sector}{WIDE}"], NAMES + LONG_NAMES)
             self.add("staged_sector", self.staged_code(cpro), None, label, self.pick(year, [None]), share)
 

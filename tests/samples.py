@@ -10,10 +10,20 @@ from tests.support import frame
 
 LOOKUP = "CODAUTO;NAME;CPRO;NAME\n1;Uplands, The;1;North\n2;Coast;10;West\n"
 DOWNLOADS = {
-    "pobmun2009.csv": 'Title;;;;;;\nCPRO;P;M;N;T;H;F\n1;North;2;"Mill; The (Old)";2.467;1.234;1.233\n10;West;2;Ford;9;4;5\n',
-    "economic_sector_province.csv": "P;S;Q;T\nTotal Nacional;Farming;2009T1;99\n01 North;Farming;2009T1;12,5\n"
-    "01 North;Farming;2009T2;2\n",
-    "death_causes_province.csv": "C;S;P;Y;T\n007  Fever;Total;01 North;2009;1.000\n007  Fever;Total;10: West;2009;..\n",
+    "pobmun2009.csv": """Title;;;;;;
+CPRO;PROVINCIA;CMUN;NOMBRE;POB09;HOMBRES;MUJERES
+1;North;2;"Mill; The (Old)";2.467;1.234;1.233
+10;West;2;Ford;9;4;5
+""",
+    "economic_sector_province.csv": """Provincias;Sector;Periodo;Total
+Total Nacional;Farming;2009T1;99
+01 North;Farming;2009T1;12,5
+01 North;Farming;2009T2;2
+""",
+    "death_causes_province.csv": """Causa;Sexo;Provincias;Periodo;Total
+007  Fever;Total;01 North;2009;1.000
+007  Fever;Total;10: West;2009;..
+""",
 }
 
 
@@ -74,11 +84,16 @@ def workbook(sheets, shared_strings=()):
     numbers = range(len(sheets), 0, -1)
     listed = "".join(f'<sheet r:id="r{no}"/>' for no in numbers)
     targets = "".join(f'<Relationship Id="r{no}" Target="worksheets/sheet{no}.xml"/>' for no in numbers)
+    strings = "".join(f"<si>{string}</si>" for string in shared_strings)
+    parts = {
+        "workbook.xml": f"<workbook {main} {relations}><sheets>{listed}</sheets></workbook>",
+        "_rels/workbook.xml.rels": f"<Relationships>{targets}</Relationships>",
+        "sharedStrings.xml": f"<sst {main}>{strings}</sst>",
+    }
+    for no, rows in zip(numbers, sheets):
+        parts[f"worksheets/sheet{no}.xml"] = f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>"
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        archive.writestr("xl/workbook.xml", f"<workbook {main} {relations}><sheets>{listed}</sheets></workbook>")
-        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{targets}</Relationships>")
-        archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{s}</si>' for s in shared_strings)}</sst>")
-        for no, rows in zip(numbers, sheets):
-            archive.writestr(f"xl/worksheets/sheet{no}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+        for name, content in parts.items():
+            archive.writestr(f"xl/{name}", content)
     return buffer.getvalue()

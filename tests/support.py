@@ -78,7 +78,7 @@ def _same_value(found, expected):
 def assert_matches_sql(rows, folder, statement):
     """The same columns, types and rows, in any order."""
     found, expected = rows.toArrow(), run_sql(folder, statement)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types), found.schema
     assert found.num_rows == expected.num_rows, f"{found.num_rows} rows instead of {expected.num_rows}"
     for mine, theirs in zip(sorted(tuples(found), key=_order), sorted(tuples(expected), key=_order)):
         assert mine == theirs or all(map(_same_value, mine, theirs)), f"{mine} instead of {theirs}"

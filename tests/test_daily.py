@@ -29,7 +29,8 @@ def test_the_daily_command_takes_files_to_the_warehouse_and_on_to_a_database(spa
 
     with in_process_database(spark) as database, settings(spark, {"spark.comarca.jdbc.url": database.url}):
         assert cli.main(["load-sql", "--lake", lake.root]) == 0
-        assert rows_of(database.query("SELECT population_total FROM dw.fact_population_municipality")) == [(9,), (2467,)]
+        totals = database.query("SELECT population_total FROM dw.fact_population_municipality")
+        assert rows_of(totals) == [(9,), (2467,)]
 
 
 def test_the_rebuild_command_repairs_files_of_the_older_landing(spark, lake, tmp_path):

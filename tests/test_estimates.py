@@ -54,8 +54,10 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 
 def test_clusters_are_settled_and_tighter_than_quartiles(spark, folder):
-    means = ", ".join(f"avg(total_value) FILTER (economic_sector = '{label}')" for label in models.MAIN_SECTORS.values())
-    statement = f"SELECT country_id, cpro, {means} FROM fact_economic_sector WHERE total_value BETWEEN 0 AND 100 GROUP BY ALL"
+    means = (f"avg(total_value) FILTER (economic_sector = '{label}')" for label in models.MAIN_SECTORS.values())
+    statement = f"""
+        SELECT country_id, cpro, {", ".join(means)}
+        FROM fact_economic_sector WHERE total_value BETWEEN 0 AND 100 GROUP BY ALL"""
     expected = sorted(row for row in tuples(run_sql(folder, over_star(statement))) if None not in row)
     rows = rows_of(queries.models.cluster_provinces_by_sector(spark, folder))
     assert [row[:-1] for row in rows] == [pytest.approx(row) for row in expected]

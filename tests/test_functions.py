@@ -46,7 +46,10 @@ TEXT_CASES = {
         {"7–Isles": ("07", "Isles"), "28": ("02", "8"), "280 North": ("28", "0 North"), "North": (None, None)},
     ),
     "split_cause": (pair(codes.split_cause), {"007  A  b": ("007", "A  b"), "099 One": ("099 One", None)}),
-    "split_quarter": (pair(codes.split_quarter), {" 2020T3": (2020, 3), "2020T5": (None, None), "2020t3": (None, None)}),
+    "split_quarter": (
+        pair(codes.split_quarter),
+        {" 2020T3": (2020, 3), "2020T5": (None, None), "2020t3": (None, None)},
+    ),
     "year_in_file_name": (
         codes.year_in_file_name,
         {"a2012_rev2.csv": 2012, "a.csv2015.bak": 2015, "a.csv2": None, "a2012": None, f"a{'9' * 30}.csv": None},
@@ -98,7 +101,10 @@ def strict_csv_fields(line):
 
 def test_every_short_line_splits_as_a_strict_csv_parser_does(spark):
     lines = ["".join(chars) for length in range(1, 8) for chars in itertools.product('a;"', repeat=length)]
-    assert evaluate(spark, lambda line: delimited.split_fields(line, ";"), lines) == list(map(strict_csv_fields, lines))
+    functions = delimited.split_fields, delimited.count_fields, delimited.count_empty_fields
+    found = evaluate(spark, lambda line: F.struct(*(function(line, ";") for function in functions)), lines)
+    for fields, result in zip(map(strict_csv_fields, lines), found, strict=True):
+        assert result == (fields, len(fields), fields.count("")) if fields else result[:2] == (None, None)
 
 
 @pytest.mark.parametrize("separator", [",", "|", "\t"])

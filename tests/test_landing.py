@@ -18,7 +18,8 @@ def landed_text(lake, country, file_name):
 
 def test_line_numbers_hold_when_a_file_is_split_among_tasks(spark, tmp_path):
     texts = {name: [f"{name} {no}" * (no % 3) for no in range(1, 301)] for name in ("a+b %41.csv", "c.csv")}
-    folder = write_files(tmp_path, 4, {name: "\r\n".join(lines) + "\n" for name, lines in texts.items()} | {"x.txt": "no"})
+    files = {name: "\r\n".join(lines) + "\n" for name, lines in texts.items()}
+    folder = write_files(tmp_path, 4, files | {"other.txt": "not read"})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500", "spark.sql.files.openCostInBytes": "0"}):
         found = rows_of(read_lines(spark, folder, "*.csv"))
     assert found == [(4, name, no, line) for name, lines in texts.items() for no, line in enumerate(lines, 1)]

@@ -108,7 +108,8 @@ def test_the_edit_distance_join_misses_no_pair(spark, limit):
         return {(rng.randrange(2), "".join(rng.choices("aé\N{ROCKET}", k=rng.randrange(10)))) for _ in range(400)}
 
     texts, candidates = words(), words()
-    expected = [(s, a, b, d) for (s, a), (t, b) in product(texts, candidates) if s == t if (d := edit_distance(a, b)) <= limit]
+    pairs = [(s, a, b, edit_distance(a, b)) for (s, a), (t, b) in product(texts, candidates) if s == t]
+    expected = [pair for pair in pairs if pair[-1] <= limit]
     left, right = frame(spark, "s int, a string", texts), frame(spark, "s int, b string", candidates)
     assert rows_of(within_edit_distance(left, right, ["s"], "a", "b", limit)) == sorted(expected)
 
@@ -131,11 +132,13 @@ def two_way_estimates(known, sweeps):
 @pytest.mark.parametrize("sweeps", [1, 10])
 def test_two_way_estimates(spark, sweeps):
     rng = random.Random(7)
+    values = [0, 0, 1, 40, 10**10]
     grids = [
-        {cell: rng.choice([0, 0, 1, 40, 10**10][:richness]) for cell in product(range(9), range(4)) if rng.random() < share}
+        {cell: rng.choice(values[:richness]) for cell in product(range(9), range(4)) if rng.random() < share}
         for richness, share in product([1, 3, 4, 5], [0.2, 0.6, 1.0])
     ]
-    cells = frame(spark, "g int, r long, c long, v long", [(g, *cell, v) for g, grid in enumerate(grids) for cell, v in grid.items()])
+    known = [(g, *cell, v) for g, grid in enumerate(grids) for cell, v in grid.items()]
+    cells = frame(spark, "g int, r long, c long, v long", known)
     found = {(g, r, c): v for g, r, c, v in estimate_missing_cells(cells, ["g"], "r", "c", "v", sweeps).collect()}
     expected = {(g, *cell): v for g, grid in enumerate(grids) for cell, v in two_way_estimates(grid, sweeps).items()}
     assert found == pytest.approx(expected, rel=1e-9)

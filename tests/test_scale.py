@@ -52,7 +52,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(skewed, no
 
 
 def test_a_hot_partition_is_written_by_several_tasks(skewed, nothing_is_small, tmp_path):
-    cluster_by(skewed.withColumn("key", F.least("key", F.lit(1))), "key").write.partitionBy("key").parquet(f"{tmp_path}/t")
+    two_keys = skewed.withColumn("key", F.least("key", F.lit(1)))
+    cluster_by(two_keys, "key").write.partitionBy("key").parquet(f"{tmp_path}/t")
     assert len(list(tmp_path.glob("t/key=0/*.parquet"))) >= 4
 
 

@@ -36,7 +36,7 @@ def test_replacing_with_nothing_empties_the_table(spark, table):
 
 
 def test_a_failed_write_leaves_the_old_rows(table):
-    poisoned = table.read().withColumn("value", F.when(F.col("value") > 3, F.raise_error(F.lit("poisoned"))).otherwise(0))
+    poisoned = table.read().withColumn("value", F.expr("IF(value > 3, raise_error('poisoned'), 0)"))
     with pytest.raises(Exception, match="poisoned"):
         table.replace(poisoned)
     assert rows_of(table.read()) == OLD

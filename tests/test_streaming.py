@@ -44,7 +44,8 @@ def test_population_files_are_staged_once(lake, deliver):
         return [(1, name, no, "1.0", "North", "2", "Mill", total, "4", "6") for no, total in enumerate(totals)]
 
     job = jobs.PopulationFiles(lake, repairs=True)
-    staged = deliver(job, "raw_population", file("pobmun2020.csv", "1", "2", "2"), file("pobmun2008.csv", "3", "4", "x"))
+    files = file("pobmun2020.csv", "1", "2", "2"), file("pobmun2008.csv", "3", "4", "x")
+    staged = deliver(job, "raw_population", *files)
     assert rows_of(staged, "ref_year", "population") == [(2008, 4), (2020, 2), (2020, 2)]
     assert rows_of(job.quarantine.read(), "reason") == [("unreadable pob",)]
 
@@ -65,7 +66,8 @@ def test_deaths_are_added_once(lake, star, deliver):
 
 def test_a_late_older_correction_does_not_overwrite_a_newer_one(lake, star, deliver):
     job = jobs.PopulationCorrections(population_warehouse(star, lake), star["dim_municipality"])
-    fact = deliver(job, "population_updates", [update(1, 30, day=3)], [update(2, 20, day=2), update(3, 9, municipality=9)])
+    newer, older, unknown = update(1, 30, day=3), update(2, 20, day=2), update(3, 9, municipality=9)
+    fact = deliver(job, "population_updates", [newer], [older, unknown])
     assert rows_of(fact, "population_total", "update_id") == [(30, 1)]
     assert rows_of(job.quarantine.read(), "update_id") == [(3,)]
 

@@ -7,7 +7,7 @@ from comarca.plans import star, validation
 from comarca.plans.reports import dashboards
 from comarca.plans.run_log import RunLog
 from comarca.plans.sql_warehouse import SqlWarehouse
-from comarca.plans.warehouse import LoadStopped, Warehouse, refresh, validate
+from comarca.plans.warehouse import LoadStopped, Warehouse, findings_table, refresh, validate
 from comarca.queries import loads
 from comarca.sources import filesystem
 from comarca.sources.jdbc import Database, in_process_database
@@ -29,7 +29,9 @@ def test_a_refresh_replaces_valid_countries_and_leaves_the_others(spark, lake):
     incomplete, without_deaths = staged_rows(3, 20) | {"sector": []}, staged_rows(4, 20, deaths_province=None)
     findings = refresh(staged_tables(spark, changed, orphaned, incomplete, without_deaths), warehouse)
 
-    assert dict(rows_of(findings, "country_id", "status")) == {1: "loaded", 2: "refused", 3: "missing_input", 4: "loaded"}
+    statuses = dict(rows_of(findings, "country_id", "status"))
+    assert statuses == {1: "loaded", 2: "refused", 3: "missing_input", 4: "loaded"}
+    assert rows_of(findings_table(lake).read().where("orphan_rows > 0"), "country_id") == [(2,)]
     for deaths in (warehouse.read()["fact_deaths"], spark.table(f"{lake.namespace}.fact_deaths")):
         assert rows_of(deaths, "country_id", "total_deaths") == [(1, 20), (2, 10), (3, 10), (5, 10)]
     assert spark.table(f"{lake.namespace}.dim_sex").count() == 5
