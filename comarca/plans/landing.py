@@ -15,7 +15,7 @@ from comarca.functions.delimited import change_separator, count_empty_fields, is
 from comarca.operators.distribution import lookup_join
 from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint, run_together
-from comarca.sources.csv_files import judge_lines, nth_lines, parse_table, read_lines, rejected_lines
+from comarca.sources.csv_files import DOUBLED_QUOTES, judge_lines, nth_lines, parse_table, read_lines, rejected_lines
 from comarca.sources.datasets import COUNTRY, FILE, RAW_FIELDS, text_columns
 from comarca.sources.downloads import Downloads
 from comarca.sources.tables import StoredTable
@@ -127,7 +127,7 @@ def read_landed(lake: Lake, report: DataFrame, dataset: str) -> DataFrame:
     """
     files = landed_table(lake)
     schema = StructType.fromDDL(f"line_no string, {text_columns(dataset)}, country_id long, file_name string")
-    as_csv = replace(files, schema=schema, file_format="csv", options={**files.options, "escape": '"'})
+    as_csv = replace(files, schema=schema, file_format="csv", options={**files.options, **DOUBLED_QUOTES})
     rows = as_csv.read().where(matches_glob("file_name", FILE_PATTERNS[dataset]))
     rows = rows.selectExpr(*FILE, "bigint(line_no) AS line_no", *RAW_FIELDS[dataset])
 

@@ -1,6 +1,6 @@
 """Staging: the cleaned datasets, stored for every country that delivered all four without a fault."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from comarca.operators.cleaning import stack, stack_tagged
 from comarca.operators.distribution import KeySet, lookup_join
 from comarca.operators.profile import table_shape
 from comarca.plans import landing
-from comarca.plans.cleaning import Cleaned, clean_dataset
+from comarca.plans.cleaning import Cleaned, clean_dataset, clean_geography
 from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint, run_together
 from comarca.sources import filesystem
@@ -88,10 +88,11 @@ def stage_dataset(dataset: str, cleaned: Cleaned, lake: Lake) -> DataFrame:
 
 def stage_raw(raw: Tables, lake: Lake, *, repairs: bool, decimal_comma: bool = False) -> Staged:
     """Clean and stage the four raw tables."""
-    clean = partial(clean_dataset, repairs=repairs, decimal_comma=decimal_comma)
-    cleaned = run_together(lake.spark, (partial(clean, dataset, raw[dataset]) for dataset in DATASETS))
-    received = {dataset: raw[dataset].selectExpr(COUNTRY, "1L AS raw_rows") for dataset in DATASETS}
-    return _stage(dict(zip(DATASETS, cleaned)), received, lake)
+
+    def clean(dataset: str) -> Cleaned:
+        return clean_dataset(dataset, raw[dataset], repairs=repairs, decimal_comma=decimal_comma)
+
+    return _stage(clean, {dataset: raw[dataset].selectExpr(COUNTRY, "1L AS raw_rows") for dataset in DATASETS}, lake)
 
 
 def clean_landed(lake: Lake, report: DataFrame, dataset: str, *, decimal_comma: bool = False) -> Cleaned:
@@ -105,26 +106,32 @@ def clean_landed(lake: Lake, report: DataFrame, dataset: str, *, decimal_comma:
 
 def stage_landed(report: DataFrame, raw_geography: DataFrame, lake: Lake, *, decimal_comma: bool = False) -> Staged:
     """Clean and stage a landed delivery together with the lookup."""
-    downloads = list(landing.FILE_PATTERNS)
-    clean = partial(clean_landed, lake, report, decimal_comma=decimal_comma)
-    cleaned = dict(zip(downloads, run_together(lake.spark, (partial(clean, dataset) for dataset in downloads))))
-    cleaned["geography"] = clean_dataset("geography", raw_geography, repairs=False)
+
+    def clean(dataset: str) -> Cleaned:
+        if dataset == "geography":
+            return clean_geography(raw_geography)
+        return clean_landed(lake, report, dataset, decimal_comma=decimal_comma)
+
     received = {
         dataset: landing.landed_files(report, dataset).selectExpr(COUNTRY, "landed_rows AS raw_rows")
-        for dataset in downloads
+        for dataset in landing.FILE_PATTERNS
     }
-    received["geography"] = raw_geography.selectExpr(COUNTRY, "1L AS raw_rows")
-    return _stage(cleaned, received, lake)
+    return _stage(clean, received | {"geography": raw_geography.selectExpr(COUNTRY, "1L AS raw_rows")}, lake)
 
 
-def _stage(cleaned: Mapping[str, Cleaned], received: Tables, lake: Lake) -> Staged:
+def _stage(clean: Callable[[str], Cleaned], received: Tables, lake: Lake) -> Staged:
     """Decide on every country before the first write, so that a faulty one keeps its earlier staging data."""
-    checked = [dataset for dataset in DATASETS if cleaned[dataset].quarantined is not None]
-    deliveries, *refused = run_together(
-        lake.spark,
-        [partial(checkpoint, rows) for rows in (_deliveries(received), *(cleaned[d].quarantined for d in checked))],
-    )
-    stopped = stack(refused).selectExpr(COUNTRY, "true AS stopped").distinct()
+
+    def examine(dataset: str) -> Cleaned:
+        rows, quarantined = clean(dataset)
+        return Cleaned(rows, None if quarantined is None else checkpoint(quarantined))
+
+    examinations = (partial(examine, dataset) for dataset in DATASETS)
+    deliveries, *examined = run_together(lake.spark, [lambda: checkpoint(_deliveries(received)), *examinations])
+    cleaned = dict(zip(DATASETS, examined))
+    refused = {dataset: rows for dataset, (_, rows) in cleaned.items() if rows is not None}
+
+    stopped = stack(refused.values()).selectExpr(COUNTRY, "true AS stopped").distinct()
     absent = " OR ".join(f"{dataset} IS NULL" for dataset in DATASETS)
     status = f"CASE WHEN {absent} THEN 'missing_input' WHEN stopped THEN 'stopped' ELSE 'staged' END AS status"
     outcome = checkpoint(deliveries.join(stopped, COUNTRY, "left").selectExpr(COUNTRY, status, *DATASETS))
@@ -142,7 +149,7 @@ def _stage(cleaned: Mapping[str, Cleaned], received: Tables, lake: Lake) -> Stag
         quarantine_table(lake, dataset).replace(lookup_join(rows, countries, [COUNTRY], "left_semi"), countries)
 
     writes = [partial(store, dataset) for dataset in DATASETS]
-    stored = run_together(lake.spark, writes + [partial(quarantine, *pair) for pair in zip(checked, refused)])
+    stored = run_together(lake.spark, writes + [partial(quarantine, *pair) for pair in refused.items()])
     return Staged(outcome, dict(zip(DATASETS, stored)))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from comarca.functions.delimited import count_fields, split_fields
@@ -11,12 +11,14 @@ from comarca.operators.cleaning import name_by_position, parse_once
 from comarca.operators.distribution import lookup_join
 from comarca.sources.datasets import COUNTRY, FILE
 
+# Quotes are escaped by doubling them. Without the second option Spark would treat NUL as an escape character.
+DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Reader and writer options under which any text survives a trip through headed CSV, apart from '' for null.
 LOSSLESS_CSV = {
+    **DOUBLED_QUOTES,
     "header": "true",
     "enforceSchema": "false",
     "encoding": "UTF-8",
-    "escape": '"',
     "multiLine": "true",
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
@@ -26,29 +28,35 @@ LOSSLESS_CSV = {
 }
 
 
+def with_country_and_name(files: DataFrame, path: Column) -> DataFrame:
+    """Add the FILE columns from a path that ends in country_id=N/NAME. Files that lie elsewhere are left out."""
+    country = F.regexp_extract(path, f"/{COUNTRY}=(-?[0-9]+)/[^/]*$", 1).try_cast("long")
+    named = files.withColumns({COUNTRY: country, "file_name": F.substring_index(path, "/", -1)})
+    return named.where(F.isnotnull(COUNTRY))
+
+
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: str = "UTF-8") -> DataFrame:
     """Every line of the files `folder`/country_id=N/`pattern`, numbered from 1 within its file.
 
     A large file is read by many tasks. A first pass counts the lines of each block, which tells the second
     where the block's numbers start, so the text itself is never sorted or shuffled.
     """
-    reader = spark.read.schema(f"value string, {COUNTRY} long").option("pathGlobFilter", pattern)
-    lines = reader.text(folder).select(
-        COUNTRY,
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-        F.expr("_metadata.file_block_start AS block"),
-        F.monotonically_increasing_id().alias("serial"),
+    lines = spark.read.text(folder, pathGlobFilter=pattern).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS serial",
         "value",
     )
-    earlier_blocks = Window.partitionBy(*FILE).orderBy("block")
+    lines_so_far = F.sum("line_count").over(Window.partitionBy("uri").orderBy("block"))
     offsets = (
-        lines.groupBy(*FILE, "block")
+        lines.groupBy("uri", "block")
         .agg(F.expr("count(*) AS line_count"), F.expr("max(serial) AS last_serial"))
-        .select(*FILE, "block", (F.sum("line_count").over(earlier_blocks) - F.col("last_serial")).alias("offset"))
+        .select("uri", "block", (lines_so_far - F.col("last_serial")).alias("offset"))
     )
+    offsets = with_country_and_name(offsets, F.expr("url_decode(replace(uri, '+', '%2B'))"))
     is_utf8 = encoding.upper() == "UTF-8"
     text = F.make_valid_utf8("value") if is_utf8 else F.decode(F.col("value").cast("binary"), encoding)
-    numbered = lookup_join(lines, offsets, [*FILE, "block"])
+    numbered = lookup_join(lines, offsets, ["uri", "block"])
     return numbered.select(*FILE, F.expr("serial + offset AS line_no"), text.alias("line_text"))
 
 

@@ -5,14 +5,13 @@ from typing import NamedTuple
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
 
 from comarca.functions.delimited import join_fields
 from comarca.operators.distribution import lookup_join
 from comarca.operators.ranking import top_k
 from comarca.runtime import checkpoint
 from comarca.sources import xlsx
-from comarca.sources.csv_files import read_lines
+from comarca.sources.csv_files import read_lines, with_country_and_name
 from comarca.sources.datasets import COUNTRY, FILE
 from comarca.sources.filesystem import list_files
 
@@ -48,8 +47,7 @@ def detect_format(content: str) -> Column:
 
 def read_downloads(spark: SparkSession, folder: str, separator: str, encoding: str = "UTF-8") -> Downloads:
     """All files in `folder`/country_id=N/."""
-    listing = list_files(spark, folder, [StructField(COUNTRY, LongType())])
-    files = listing.withColumn("file_name", F.substring_index("path", "/", -1))
+    files = with_country_and_name(list_files(spark, folder), F.col("path"))
     small = F.col("length") <= MAX_WORKBOOK_BYTES
     files = files.where(small).unionByName(files.where(~small).withColumn("content", F.lit(None).cast("binary")))
     return open_downloads(files, read_lines(spark, folder, encoding=encoding), separator)

@@ -36,7 +36,7 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 
 
-def list_files(spark: SparkSession, folder: str, partitions: Iterable[StructField]) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, partitions: Iterable[StructField] = ()) -> DataFrame:
     """A row per file with its `path`, `length` and partition values. `content` is read only if it is used."""
     file = "path string NOT NULL, modificationTime timestamp NOT NULL, length long NOT NULL, content binary"
     return spark.read.format("binaryFile").schema(StructType([*StructType.fromDDL(file), *partitions])).load(folder)

@@ -103,7 +103,10 @@ class StoredTable:
         ).where("false")
 
     def _files(self) -> DataFrame:
-        return filesystem.list_files(self.spark, self.path, (self.schema[name] for name in self.partition_by))
+        """The data files in the table's partition folders, and nothing else that may lie under its path."""
+        files = filesystem.list_files(self.spark, self.path, (self.schema[name] for name in self.partition_by))
+        folders = "".join(f"/{name}=[^/]*" for name in self.partition_by or [_SINGLE_PARTITION[0]])
+        return files.where(F.col("path").rlike(f"{folders}/part-[^/]*$"))
 
     def _empty_partitions(self, files: DataFrame) -> None:
         """Dynamic overwrite passes over a partition that gets no new row, so write its empty content."""

@@ -1,12 +1,14 @@
 """Reading real files and landing them. The malformed ones are made up for the tests."""
 
+from itertools import product
 from pathlib import Path
 
-from comarca.plans import landing
+from comarca.plans import landing, staging
 from comarca.sources.csv_files import parse_table, read_lines
+from comarca.sources.datasets import SCHEMAS
 from comarca.sources.downloads import read_downloads
 from tests.samples import source_lines, workbook, write_files
-from tests.support import rows_of, settings
+from tests.support import frame, rows_of, settings
 
 MALFORMED = 'A;B;C\n1;x;2.460\n2;y;7;extra\n\n3;z\n4;"p;q";NA\n5; a,b;"say ""no"""\n'
 
@@ -57,6 +59,25 @@ def test_landing_keeps_text_and_order_and_a_rerun_replaces_it(spark, lake):
     assert rows_of(landing.quarantine_table(lake).read(), "line_text") == [('"cut',)]
 
 
+def troublesome_texts(alphabet):
+    return ["".join(chars) for length in (1, 2, 3) for chars in product(alphabet, repeat=length)]
+
+
+def test_any_value_is_read_back_from_a_landed_file_unchanged(spark, lake):
+    texts = troublesome_texts('a ,;"\\#\t\r\0\N{BYTE ORDER MARK}')
+    lines = [";".join(['"' + text.replace('"', '""') + '"'] * 4) for text in ["heading", *texts]]
+    rows = [(1, landing.FILE_PATTERNS["sector"], *numbered) for numbered in enumerate(lines)]
+    report = landing.land(frame(spark, SCHEMAS["source_lines"], rows), lake)
+    assert [row[3:] for row in rows_of(landing.read_landed(lake, report, "sector"))] == [(text,) * 4 for text in texts]
+
+
+def test_any_value_survives_the_csv_hand_over(spark, lake):
+    texts = [None, *troublesome_texts('a ,"\\#\r\n\0\N{BYTE ORDER MARK}')]
+    rows = frame(spark, "place long, a string, b string", [(place, text, text) for place, text in enumerate(texts)])
+    staging.export_csv(lake, "texts", rows)
+    assert rows_of(staging.import_csv(lake, "texts", rows.schema)) == rows_of(rows)
+
+
 def test_workbooks_land_beside_text_whatever_they_are_called(spark, lake, tmp_path):
     first_sheet = """
         <row r="1"><c r="A1" t="inlineStr"><is><t>Title</t></is></c></row>

@@ -35,6 +35,15 @@ def test_replacing_with_nothing_empties_the_table(spark, table):
     assert rows_of(table.read()) == []
 
 
+def test_files_that_are_not_the_tables_own_are_left_alone(spark, lake):
+    table = lake.table("table", SCHEMA)
+    notes = Path(table.path, "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    table.replace(frame(spark, SCHEMA, []))
+    assert notes.read_text() == "keep me"
+
+
 def test_a_failed_write_leaves_the_old_rows(table):
     poisoned = table.read().withColumn("value", F.expr("IF(value > 3, raise_error('poisoned'), 0)"))
     with pytest.raises(Exception, match="poisoned"):
