@@ -63,7 +63,7 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     lake = Lake(spark, args.lake, args.namespace)
     downloads = read_downloads(spark, args.downloads, landing.SOURCE_SEPARATOR, args.encoding)
     lake.publish("unusable_downloads", downloads.catalog.where("problem IS NOT NULL"))
-    geography = landing.read_external(lake, args.geography, "geography", args.encoding)
+    geography = landing.read_external(lake, args.geography, "geography", args.encoding).rows
     totals = daily.run_from_downloads(downloads.lines, geography, lake, decimal_comma=args.decimal_comma)
     return _finish_run(totals, lake)
 
@@ -72,8 +72,11 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
     """Like daily, but from comma files that another program has landed."""
     lake = Lake(spark, args.lake, args.namespace)
     folders = dict.fromkeys(landing.FILE_PATTERNS, args.landed) | {"geography": args.geography}
-    raw = {name: landing.read_external(lake, folder, name, args.encoding) for name, folder in folders.items()}
-    return _finish_run(daily.run_from_raw(raw, lake, repairs=args.repairs, decimal_comma=args.decimal_comma), lake)
+    raw, unusable = {}, {}
+    for dataset, folder in folders.items():
+        raw[dataset], unusable[dataset] = landing.read_external(lake, folder, dataset, args.encoding)
+    options = {"repairs": args.repairs, "decimal_comma": args.decimal_comma}
+    return _finish_run(daily.run_from_raw(raw, lake, unusable_files=unusable, **options), lake)
 
 
 def _load_sql(spark: SparkSession, args: argparse.Namespace) -> int:

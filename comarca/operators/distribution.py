@@ -9,7 +9,10 @@ from pyspark.sql.types import StringType
 from comarca.runtime import checkpoint
 from comarca.sources import filesystem
 
+# Spark reads a table of this size in a task or two, and would broadcast it of its own accord.
 SMALL_INPUT_BYTES = 8 * 2**20
+# From inputs of this size, even a key that holds all rows is no more than one task's work.
+SMALL_WRITE_BYTES = 16 * 2**20
 SMALL_INPUT_TASKS = 32
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_LISTED_KEYS = 5_000
@@ -27,18 +30,14 @@ def _input_sizes(rows: DataFrame) -> list[int]:
     return [size(tables.apply(i)) for i in range(tables.size())]
 
 
-def reads_small_inputs(rows: DataFrame) -> bool:
-    """Whether every table behind `rows` is known to be so small that Spark reads it in a task or two."""
-    return max(_input_sizes(rows)) <= SMALL_INPUT_BYTES
-
-
 def _over_all_cores(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(min(rows.sparkSession.sparkContext.defaultParallelism, SMALL_INPUT_TASKS), *keys)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share one small file among the cores ahead of costly parsing. Other input is split well enough."""
-    return _over_all_cores(rows, keys) if reads_small_inputs(rows) and len(rows.inputFiles()) == 1 else rows
+    is_one_small_file = max(_input_sizes(rows)) <= SMALL_INPUT_BYTES and len(rows.inputFiles()) == 1
+    return _over_all_cores(rows, keys) if is_one_small_file else rows
 
 
 def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -47,7 +46,8 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     Rebalancing splits a hot key over as many tasks as its size needs. It would put a small input into
     a single task, though, which would then create every folder in turn.
     """
-    return _over_all_cores(rows, keys) if reads_small_inputs(rows) else rows.hint("rebalance", *keys)
+    is_small = max(_input_sizes(rows)) <= SMALL_WRITE_BYTES
+    return _over_all_cores(rows, keys) if is_small else rows.hint("rebalance", *keys)
 
 
 def _measured_bytes(rows: DataFrame) -> int:

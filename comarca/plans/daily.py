@@ -36,11 +36,15 @@ def run_from_downloads(
     return _control_totals(report, outcome, findings, lake)
 
 
-def run_from_raw(raw: Tables, lake: Lake, *, repairs: bool, decimal_comma: bool = False) -> DataFrame:
+def run_from_raw(
+    raw: Tables, lake: Lake, *, repairs: bool, decimal_comma: bool = False, unusable_files: Tables | None = None
+) -> DataFrame:
     """Clean, validate and load tables that are landed already. Returns what `run_from_downloads` does."""
-    outcome, findings = _stage_and_load(
-        lambda: staging.stage_raw(raw, lake, repairs=repairs, decimal_comma=decimal_comma), lake, RunLog(lake)
-    )
+
+    def stage() -> staging.Staged:
+        return staging.stage_raw(raw, lake, repairs=repairs, decimal_comma=decimal_comma, unusable_files=unusable_files)
+
+    outcome, findings = _stage_and_load(stage, lake, RunLog(lake))
     return _control_totals(outcome, outcome, findings, lake)
 
 

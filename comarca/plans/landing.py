@@ -15,7 +15,16 @@ from comarca.functions.delimited import change_separator, count_empty_fields, is
 from comarca.operators.distribution import lookup_join
 from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint, run_together
-from comarca.sources.csv_files import DOUBLED_QUOTES, judge_lines, nth_lines, parse_table, read_lines, rejected_lines
+from comarca.sources.csv_files import (
+    DOUBLED_QUOTES,
+    TOO_MANY_FIELDS,
+    Scan,
+    classify_lines,
+    nth_lines,
+    parse_table,
+    read_lines,
+    rejected_lines,
+)
 from comarca.sources.datasets import COUNTRY, FILE, RAW_FIELDS, text_columns
 from comarca.sources.downloads import Downloads
 from comarca.sources.tables import StoredTable
@@ -55,7 +64,7 @@ def _landed_text() -> Column:
 
 def preview_lines(lines: DataFrame) -> DataFrame:
     """Each line's verdict and the text that it would be landed as. Nothing is written."""
-    return judge_lines(lines, SOURCE_SEPARATOR).select(
+    return classify_lines(lines, SOURCE_SEPARATOR).select(
         *FILE,
         "line_no",
         "verdict",
@@ -64,7 +73,7 @@ def preview_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _file_report(lines: DataFrame, judged: DataFrame) -> DataFrame:
+def _file_report(lines: DataFrame, classified: DataFrame) -> DataFrame:
     counts = {
         "column_count": "max(column_count)",
         "landed_rows": "count_if(verdict IN ('ok', 'short'))",
@@ -74,7 +83,7 @@ def _file_report(lines: DataFrame, judged: DataFrame) -> DataFrame:
         "second_line": "min(line_no) FILTER (WHERE verdict != 'header')",
     }
     empty_fields = count_empty_fields("line_text", SOURCE_SEPARATOR)
-    landed = judged.where("verdict != 'failed'").withColumn("empty_fields", empty_fields).groupBy(*FILE)
+    landed = classified.where("verdict != 'failed'").withColumn("empty_fields", empty_fields).groupBy(*FILE)
     counted = landed.agg(*(F.expr(f"bigint({count}) AS {name}") for name, count in counts.items()))
     files = lines.select(*FILE).distinct().join(counted, list(FILE), "left")
     return files.selectExpr(*FILE, "nvl2(column_count, 'landed', 'failed') AS status", *counts)
@@ -85,16 +94,16 @@ def land(lines: DataFrame, lake: Lake) -> DataFrame:
 
     Returns a row per file: REPORT_COLUMNS, and the numbers of its first two lines for `read_landed`.
     """
-    judged = judge_lines(lines, SOURCE_SEPARATOR)
+    classified = classify_lines(lines, SOURCE_SEPARATOR)
     countries = lines.select(COUNTRY).distinct()
-    accepted = judged.where("verdict NOT IN ('failed', 'long')")
+    accepted = classified.where("verdict NOT IN ('failed', 'long')")
     landed = accepted.select(*FILE, "line_no", F.concat_ws(",", "line_no", _landed_text()).alias("value"))
     report, *_ = run_together(
         lake.spark,
         [
-            lambda: checkpoint(_file_report(lines, judged)),
+            lambda: checkpoint(_file_report(lines, classified)),
             lambda: landed_table(lake).replace(landed, countries),
-            lambda: quarantine_table(lake).replace(rejected_lines(judged), countries),
+            lambda: quarantine_table(lake).replace(rejected_lines(classified), countries),
         ],
     )
     return report
@@ -136,16 +145,17 @@ def read_landed(lake: Lake, report: DataFrame, dataset: str) -> DataFrame:
     return lookup_join(rows, usable, FILE).where(f"line_no > {header}").drop(header)
 
 
-def read_external(lake: Lake, folder: str, dataset: str, encoding: str = "UTF-8") -> DataFrame:
+def read_external(lake: Lake, folder: str, dataset: str, encoding: str = "UTF-8") -> Scan:
     """A dataset's raw rows from files that did not pass through `land`. Malformed lines are quarantined.
 
     Those are the semicolon lookups of provinces, which are kept by hand, and comma files of another landing.
+    The returned rejects are only the lines that cost a whole file.
     """
     lines = read_lines(lake.spark, folder, FILE_PATTERNS.get(dataset, "*"), encoding)
     separator = SOURCE_SEPARATOR if dataset == "geography" else ","
     rows, rejected = parse_table(lines, RAW_FIELDS[dataset], separator, skip_lines=2 if dataset == "population" else 1)
     lake.table(f"quarantine/external_{dataset}", rejected.schema).replace(rejected, lines.select(COUNTRY).distinct())
-    return rows
+    return Scan(rows, rejected.where(F.col("reason") != TOO_MANY_FIELDS))
 
 
 def header_drift(lines: DataFrame) -> DataFrame:

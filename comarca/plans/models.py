@@ -35,6 +35,11 @@ class Prediction(NamedTuple):
     error: float | None
     baseline_error: float | None
 
+    def scorecard(self) -> DataFrame:
+        """Both errors as one row."""
+        errors = [F.lit(getattr(self, name)).cast("double").alias(name) for name in ("error", "baseline_error")]
+        return self.rows.sparkSession.range(1, numPartitions=1).select(*errors)
+
 
 def _evaluate(name: str, rows: DataFrame, error: str, baseline_error: str) -> Prediction:
     prediction = Prediction(rows, *rows.selectExpr(error, baseline_error).first())

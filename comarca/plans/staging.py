@@ -86,11 +86,24 @@ def stage_dataset(dataset: str, cleaned: Cleaned, lake: Lake) -> DataFrame:
     return table.read()
 
 
-def stage_raw(raw: Tables, lake: Lake, *, repairs: bool, decimal_comma: bool = False) -> Staged:
-    """Clean and stage the four raw tables."""
+def _with_unusable_files(cleaned: Cleaned, files: DataFrame | None) -> Cleaned:
+    if files is None:
+        return cleaned
+    refused = files.selectExpr(*FILE, "bigint(NULL) AS line_no", "reason", "string(NULL) AS record")
+    return Cleaned(cleaned.rows, refused if cleaned.quarantined is None else refused.unionByName(cleaned.quarantined))
+
+
+def stage_raw(
+    raw: Tables, lake: Lake, *, repairs: bool, decimal_comma: bool = False, unusable_files: Tables | None = None
+) -> Staged:
+    """Clean and stage the four raw tables.
+
+    `unusable_files` names, per dataset, the files that could not be read into them. Those stop their country.
+    """
 
     def clean(dataset: str) -> Cleaned:
-        return clean_dataset(dataset, raw[dataset], repairs=repairs, decimal_comma=decimal_comma)
+        cleaned = clean_dataset(dataset, raw[dataset], repairs=repairs, decimal_comma=decimal_comma)
+        return _with_unusable_files(cleaned, (unusable_files or {}).get(dataset))
 
     return _stage(clean, {dataset: raw[dataset].selectExpr(COUNTRY, "1L AS raw_rows") for dataset in DATASETS}, lake)
 
@@ -98,10 +111,8 @@ def stage_raw(raw: Tables, lake: Lake, *, repairs: bool, decimal_comma: bool = F
 def clean_landed(lake: Lake, report: DataFrame, dataset: str, *, decimal_comma: bool = False) -> Cleaned:
     """Clean a dataset from the files that `landing.land` reported. Unusable files are quarantined whole."""
     raw = landing.read_landed(lake, report, dataset)
-    rows, refused_rows = clean_dataset(dataset, raw, repairs=False, decimal_comma=decimal_comma)
-    unusable = landing.landed_files(report, dataset).where("reason IS NOT NULL")
-    refused_files = unusable.selectExpr(*FILE, "bigint(NULL) AS line_no", "reason", "string(NULL) AS record")
-    return Cleaned(rows, refused_files if refused_rows is None else refused_files.unionByName(refused_rows))
+    cleaned = clean_dataset(dataset, raw, repairs=False, decimal_comma=decimal_comma)
+    return _with_unusable_files(cleaned, landing.landed_files(report, dataset).where("reason IS NOT NULL"))
 
 
 def stage_landed(report: DataFrame, raw_geography: DataFrame, lake: Lake, *, decimal_comma: bool = False) -> Staged:

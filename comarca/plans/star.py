@@ -182,10 +182,14 @@ def build_table(spec: TableSpec, staged: Tables) -> DataFrame:
     return rows
 
 
+def renamed_rows(staged_rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The staged columns behind the named warehouse columns."""
+    return staged_rows.selectExpr(*(f"{STAGED_NAMES.get(name, name)} AS {name}" for name in columns))
+
+
 def typed_rows(staged_rows: DataFrame, columns: tuple[str, ...], *carried: str) -> DataFrame:
     """The named warehouse columns of every staged row, null where unreadable. Also works on a stream."""
-    renamed = staged_rows.selectExpr(*(f"{STAGED_NAMES.get(name, name)} AS {name}" for name in columns), *carried)
-    return conform_types(renamed, {name: column_type(name) for name in columns})
+    return conform_types(renamed_rows(staged_rows, columns + carried), {name: column_type(name) for name in columns})
 
 
 def complete_rows(spec: TableSpec, staged_rows: DataFrame) -> DataFrame:

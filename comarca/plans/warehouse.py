@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.operators.cleaning import stack, stack_tagged
+from comarca.operators.cleaning import stack_tagged
 from comarca.operators.distribution import KeySet
 from comarca.plans import star, validation
 from comarca.plans.lake import Lake
@@ -109,8 +109,9 @@ def _build_once(spec: TableSpec, staged: Tables) -> DataFrame:
 
 
 def _inputs_present(staged: Tables) -> DataFrame:
-    seen = stack(staged[dataset].selectExpr(COUNTRY, f"{2**place} AS bit") for place, dataset in enumerate(DATASETS))
-    return seen.groupBy(COUNTRY).agg(F.expr(f"bit_count(bit_or(bit)) = {len(DATASETS)} AS complete"))
+    seen = stack_tagged({dataset: staged[dataset].select(COUNTRY) for dataset in DATASETS}, "dataset")
+    complete = " AND ".join(f"bool_or(dataset = '{dataset}')" for dataset in DATASETS)
+    return seen.groupBy(COUNTRY).agg(F.expr(f"{complete} AS complete"))
 
 
 def _with_status(counts: DataFrame, inputs: DataFrame) -> DataFrame:
@@ -143,9 +144,8 @@ def refresh(staged: Tables, warehouse: Warehouse, stop_after: TableSpec | None =
     Each table changes on its own, so a load that breaks off leaves some new and some old; running it again
     completes it. `stop_after` rehearses that by raising LoadStopped. Returns the findings of `validate`.
     """
-    warehouse.create()
     due = TABLES if stop_after is None else TABLES[: TABLES.index(stop_after) + 1]
-    tables, countries, findings = validate(staged)
+    _, (tables, countries, findings) = run_together(warehouse.spark, [warehouse.create, partial(validate, staged)])
 
     def writes(layer: tuple[TableSpec, ...]) -> list[partial]:
         return [partial(warehouse.replace, spec, tables[spec.name], countries) for spec in layer if spec in due]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comarca.functions.codes import matches_glob
 from comarca.plans import landing, staging
 from comarca.plans.lake import Lake
+from comarca.sources.csv_files import classify_lines, rejected_lines
 from comarca.sources.datasets import COUNTRY, read_dataset
 
 
@@ -19,6 +20,11 @@ def parse_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.preview_lines(read_dataset(spark, data_dir, "source_lines"))
 
 
+def csv_scan_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the malformed lines that landing would set aside, each with its reason."""
+    return rejected_lines(classify_lines(read_dataset(spark, data_dir, "source_lines"), landing.SOURCE_SEPARATOR))
+
+
 def read_population_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the yearly population files and read them back as one clean table. They need no code repairs."""
     lake = Lake(spark)

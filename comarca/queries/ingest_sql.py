@@ -5,7 +5,7 @@ from comarca.queries.transform_sql import cleaned_population
 
 _FIELD = '("(?:[^"]|"")*"|[^";][^;]*|);'
 
-JUDGED_LINES = f"""
+CLASSIFIED_LINES = f"""
 WITH split AS (
     SELECT *, regexp_full_match(line_text || ';', '(?:{_FIELD})*') AS sound,
            [IF(f LIKE '"%', replace(f[2:-2], '""', '"'), f)
@@ -26,7 +26,11 @@ SELECT country_id, file_name, line_no, verdict, IF(landed, len(fields), NULL) AS
            array_to_string([IF(regexp_matches(f, '[,"]'), '"' || replace(f, '"', '""') || '"', f) FOR f IN fields], ',')
            || repeat(',', greatest(width - len(fields), 0))
        END AS landed_text
-FROM ({JUDGED_LINES})"""
+FROM ({CLASSIFIED_LINES})"""
+
+CSV_SCAN_TOLERANT = f"""
+SELECT country_id, file_name, line_no, IF(sound, 'more fields than the header', 'broken quote') AS reason, line_text
+FROM ({CLASSIFIED_LINES}) WHERE verdict = 'long' OR NOT sound"""
 
 LAND_SOURCE_FILES = f"""
 WITH landed AS (
@@ -34,7 +38,7 @@ WITH landed AS (
            count(*) FILTER (verdict IN ('ok', 'short')) AS landed_rows,
            count(*) FILTER (verdict = 'long') AS rejected_lines,
            sum(IF(verdict IN ('ok', 'short'), width - len([f FOR f IN fields IF f <> '']), 0))::BIGINT AS missing_cells
-    FROM ({JUDGED_LINES}) WHERE landed GROUP BY country_id, file_name, width
+    FROM ({CLASSIFIED_LINES}) WHERE landed GROUP BY country_id, file_name, width
 )
 SELECT country_id, file_name, IF(column_count IS NULL, 'failed', 'landed') AS status,
        column_count, landed_rows, rejected_lines, missing_cells
@@ -44,7 +48,7 @@ FROM (SELECT DISTINCT country_id, file_name FROM source_lines) LEFT JOIN landed
 def _landed_rows(files: str, skipped: int, *names: str) -> str:
     columns = ", ".join(f"nullif(fields[{place}], '') AS {name}" for place, name in enumerate(names, start=1))
     return f"""
-    SELECT country_id, file_name, line_no, {columns} FROM ({JUDGED_LINES})
+    SELECT country_id, file_name, line_no, {columns} FROM ({CLASSIFIED_LINES})
     WHERE {files} AND width = {len(names)} AND place > {skipped} AND verdict IN ('ok', 'short')"""
 
 
@@ -68,5 +72,5 @@ READ_POPULATION_FILES = cleaned_population(f"({LANDED_POPULATION})", repairs=Fal
 POPULATION_HEADER_DRIFT = f"""
 SELECT country_id, field_no, heading, count(*) AS file_count, min(file_name) AS first_file, max(file_name) AS last_file
 FROM (SELECT country_id, file_name, generate_subscripts(fields, 1) AS field_no, unnest(fields) AS heading
-      FROM ({JUDGED_LINES}) WHERE landed AND place = 2 AND {IS_POPULATION_FILE})
+      FROM ({CLASSIFIED_LINES}) WHERE landed AND place = 2 AND {IS_POPULATION_FILE})
 GROUP BY ALL"""

@@ -1,8 +1,9 @@
-"""Fitted estimates. The two predictions log their error on the held-out year beside a baseline's."""
+"""Fitted estimates. The two predictions log and publish their error on the held-out year beside a baseline's."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.plans import models
+from comarca.plans.lake import Lake
 from comarca.plans.reports.population import trend_forecast
 from comarca.queries.inputs import staged_star
 
@@ -25,11 +26,22 @@ def cluster_provinces_by_sector(spark: SparkSession, data_dir: str) -> DataFrame
     return models.economy_types(staged_star(spark, data_dir))
 
 
-def predict_population_decline(spark: SparkSession, data_dir: str, year: int = LATEST_POPULATION_YEAR) -> DataFrame:
+def _with_published_error(prediction: models.Prediction, name: str, lake: Lake) -> DataFrame:
+    lake.publish(f"{name}_error", prediction.scorecard())
+    return prediction.rows
+
+
+def predict_population_decline(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: int = LATEST_POPULATION_YEAR
+) -> DataFrame:
     """The probability that each municipality loses people in `year`, learnt from the years before."""
-    return models.predict_decline(staged_star(spark, data_dir), year).rows
+    prediction = models.predict_decline(staged_star(spark, data_dir), year)
+    return _with_published_error(prediction, f"population_decline_{year}", Lake(spark, lake_dir))
 
 
-def model_province_mortality(spark: SparkSession, data_dir: str, year: int = LATEST_DEATHS_YEAR) -> DataFrame:
+def model_province_mortality(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None, year: int = LATEST_DEATHS_YEAR
+) -> DataFrame:
     """Each province's expected deaths in `year`, learnt from the years before."""
-    return models.predict_mortality(staged_star(spark, data_dir), year).rows
+    prediction = models.predict_mortality(staged_star(spark, data_dir), year)
+    return _with_published_error(prediction, f"province_mortality_{year}", Lake(spark, lake_dir))

@@ -23,6 +23,11 @@ def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_table(lines, RAW_FIELDS["population"], landing.SOURCE_SEPARATOR, skip_lines=2).rows
 
 
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged population columns that the fact takes, under its names but with their values untouched."""
+    return star.renamed_rows(read_dataset(spark, data_dir, "staged_population"), star.FACT_POPULATION.columns)
+
+
 def year_from_filename(spark: SparkSession, data_dir: str) -> DataFrame:
     """The year that each landed population file gets from its name."""
     files = read_dataset(spark, data_dir, "raw_population").select(*FILE).distinct()

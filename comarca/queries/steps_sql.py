@@ -9,6 +9,11 @@ _FILLED_SHARES = filled_sector("raw_sector")
 
 RENAME_POSITIONAL = LANDED_POPULATION
 
+PROJECT_RENAME = """
+SELECT country_id, cpro, mun_number, ref_year,
+       population AS population_total, male AS male_total, female AS female_total
+FROM staged_population"""
+
 YEAR_FROM_FILENAME = f"SELECT DISTINCT country_id, file_name, {sql.FILE_YEAR} AS ref_year FROM raw_population"
 
 DROP_FIRST_ROW = """

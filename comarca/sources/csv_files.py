@@ -1,4 +1,4 @@
-"""Delimited text files: reading them with line numbers, and judging each line against its file's header."""
+"""Delimited text files: reading them with line numbers, and classifying each line by its file's header."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,6 +11,8 @@ from comarca.operators.cleaning import name_by_position, parse_once
 from comarca.operators.distribution import lookup_join
 from comarca.sources.datasets import COUNTRY, FILE
 
+# The one reason for rejecting a line that leaves the rest of its file usable.
+TOO_MANY_FIELDS = "more fields than the header"
 # Quotes are escaped by doubling them. Without the second option Spark would treat NUL as an escape character.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # Reader and writer options under which any text survives a trip through headed CSV, apart from '' for null.
@@ -60,7 +62,7 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: s
     return numbered.select(*FILE, F.expr("serial + offset AS line_no"), text.alias("line_text"))
 
 
-def judge_lines(lines: DataFrame, separator: str) -> DataFrame:
+def classify_lines(lines: DataFrame, separator: str) -> DataFrame:
     """Add its `field_count`, the file's `column_count` and a `verdict` to every line that is not empty.
 
     One broken quote makes all lines of its file 'failed'. In other files the first line is the 'header',
@@ -87,10 +89,10 @@ def judge_lines(lines: DataFrame, separator: str) -> DataFrame:
     return lookup_join(counted, layouts, FILE).selectExpr(*counted.columns, "column_count", verdict)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(classified: DataFrame) -> DataFrame:
     """The lines that are too long and those that failed their file, each with a `reason`."""
-    reason = "nvl2(field_count, 'more fields than the header', 'broken quote') AS reason"
-    rejected = judged.where("verdict = 'long' OR field_count IS NULL")
+    reason = f"nvl2(field_count, '{TOO_MANY_FIELDS}', 'broken quote') AS reason"
+    rejected = classified.where("verdict = 'long' OR field_count IS NULL")
     return rejected.selectExpr(*FILE, "line_no", reason, "line_text")
 
 
@@ -122,16 +124,16 @@ def parse_table(
     Short lines are padded with nulls and long ones rejected. So is a whole file whose first line does not
     have one field per name, since its columns could not be told apart.
     """
-    judged = judge_lines(lines, separator)
+    classified = classify_lines(lines, separator)
     fits = F.col("column_count") == len(names)
-    rows = judged.where(fits & F.col("verdict").isin("header", "short", "ok"))
+    rows = classified.where(fits & F.col("verdict").isin("header", "short", "ok"))
     if skip_lines:
         starts = nth_lines(lines, skip_lines).selectExpr(*FILE, "line_no AS last_skipped")
         rows = lookup_join(rows, starts, FILE).where("line_no > last_skipped")
     rows = parse_once(rows, fields=split_fields("line_text", separator))
-    misfits = judged.where("verdict = 'header'").where(~fits)
+    misfits = classified.where("verdict = 'header'").where(~fits)
     reason = f"'file does not have {len(names)} columns' AS reason"
     return Scan(
         rows.select(*FILE, "line_no", *name_by_position("fields", names, null_tokens)),
-        rejected_lines(judged).unionByName(misfits.selectExpr(*FILE, "line_no", reason, "line_text")),
+        rejected_lines(classified).unionByName(misfits.selectExpr(*FILE, "line_no", reason, "line_text")),
     )

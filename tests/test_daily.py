@@ -36,7 +36,8 @@ def test_the_daily_command_takes_files_to_the_warehouse_and_on_to_a_database(spa
 def test_the_rebuild_command_repairs_files_of_the_older_landing(spark, lake, tmp_path):
     files = {name: text.replace(",", "").replace(";", ",") for name, text in DOWNLOADS.items()}
     files["pobmun2009.csv"] = "Title,,,,,,\nA,B,C,D,E,F,G\n1.0,North,1.0,First,2,1,1\n10.0,West,2.0,Ford,9,4,5\n"
-    write_files(tmp_path / "landed", 2, files)
+    write_files(tmp_path / "landed", 2, files | {"pobmun2010.csv": "Title with a column too many,,,,,,,\n"})
+    write_files(tmp_path / "geography", 2, {"lookup.csv": LOOKUP})
     landed = write_files(tmp_path / "landed", 1, files)
     geography = write_files(tmp_path / "geography", 1, {"lookup.csv": LOOKUP})
     exit_code = cli.main([*command("rebuild", lake, landed=landed, geography=geography), "--repairs"])

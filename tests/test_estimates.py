@@ -71,15 +71,18 @@ def test_clusters_are_settled_and_tighter_than_quartiles(spark, folder):
     assert own.sum() <= sum(((part - part.mean(axis=0)) ** 2).sum() for part in np.array_split(points, 4)) + 1e-9
 
 
-def test_decline_is_predicted_better_than_by_its_share(spark, folder):
+def test_decline_is_predicted_better_than_by_its_share(spark, folder, lake):
     examples = tuples(run_sql(folder, DECLINE_EXAMPLES))
-    found = rows_of(queries.models.predict_population_decline(spark, folder))
+    found = rows_of(queries.models.predict_population_decline(spark, folder, lake.root))
     assert [row[:-1] for row in found] == sorted(row[1:] for row in examples if row[0] == 2024)
     declined, probability = np.array([row[-2:] for row in found], dtype=float).T
     assert ((probability >= 0) & (probability <= 1)).all()
+    share = np.mean([row[-1] for row in examples if row[0] < 2024])
+    error, baseline_error = (((guess - declined) ** 2).mean() for guess in (probability, share))
+    published = spark.read.parquet(lake.path("reports/population_decline_2024_error"))
+    assert rows_of(published, "error", "baseline_error") == [pytest.approx((error, baseline_error), rel=1e-4)]
     if len(found) >= 1000:
-        share = np.mean([row[-1] for row in examples if row[0] < 2024])
-        assert ((probability - declined) ** 2).mean() <= 0.85 * ((share - declined) ** 2).mean()
+        assert error <= 0.85 * baseline_error
 
 
 def test_mortality_is_predicted_better_than_by_the_median_rate(spark, folder):

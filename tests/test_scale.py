@@ -21,7 +21,7 @@ SMALL_SKEW_THRESHOLDS = {
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    for limit in ("SMALL_INPUT_BYTES", "MAX_BROADCAST_BYTES", "MAX_LISTED_KEYS"):
+    for limit in ("SMALL_INPUT_BYTES", "SMALL_WRITE_BYTES", "MAX_BROADCAST_BYTES", "MAX_LISTED_KEYS"):
         monkeypatch.setattr(distribution, limit, 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
