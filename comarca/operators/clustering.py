@@ -4,36 +4,28 @@ MLlib's KMeans picks its own random start. Starting from a known partition makes
 guarantees that it is at least as tight as that partition, since no step of Lloyd's algorithm loosens it.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-logger = logging.getLogger(__name__)
-
 Centres = dict[int, list[float]]
 
 
-def refine_clusters(
-    points: DataFrame, features: Sequence[str], cluster: str, tolerance: float = 0.005, max_steps: int = 300
-) -> DataFrame:
+def refine_clusters(points: DataFrame, features: Sequence[str], cluster: str, tolerance: float = 0.005) -> DataFrame:
     """Improve the numbers in the column `cluster` until at most `tolerance` of the points has a nearer centre.
 
-    `points` is read once per step, so it should be a checkpoint. Each step returns one row per cluster.
+    That takes finitely many steps, since each one tightens the clusters. `points` is read once per step, so it
+    should be a checkpoint. Each step returns one row per cluster.
     """
     assignment = F.col(cluster)
     centres, _ = _measure(points, features, assignment, assignment)
-    if not centres:
-        return points
-    for _ in range(max_steps):
+    while centres:
         nearest = _nearest(features, centres)
         centres, moved = _measure(points, features, nearest, assignment)
         if moved <= tolerance:
             break
         assignment = nearest
-    else:
-        logger.warning("k-means has not settled after %d steps", max_steps)
     return points.withColumn(cluster, assignment)
 
 

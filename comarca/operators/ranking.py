@@ -104,3 +104,15 @@ def equal_groups(rows: DataFrame, order: Sequence[str], groups: int, name: str)
                 number += (F.col("_serial") >= first_serial + start - earlier).cast("int")
         earlier += count
     return ordered.select(*rows.columns, number.alias(name))
+
+
+def exact_median(rows: DataFrame, value: str) -> float | None:
+    """The median of an expression's values other than null, found where the two halves of a distributed sort meet."""
+    values = rows.selectExpr(f"double({value}) AS value").where("value IS NOT NULL")
+    halves = equal_groups(values, ["value"], 2, "half").groupBy("half")
+    match sorted(halves.agg(F.count("*"), F.min("value"), F.max("value")).collect()):
+        case [(_, below, _, highest), (_, above, lowest, _)] if below == above:
+            return (highest + lowest) / 2
+        case [(_, _, _, highest), *_]:
+            return highest
+    return None

@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RIDGE_PENALTY = 1e-3
-# With fewer examples for each feature, a model is only their mean.
-MIN_EXAMPLES_PER_FEATURE = 5
 
 
 @dataclass(frozen=True)
@@ -35,9 +33,9 @@ class LinearModel:
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
-    """Least squares with a slight ridge penalty. Without examples, the model gives 0."""
-    count, label_mean, means = _summarize(examples, features, label, default_mean=0.0)
-    if not means or count < MIN_EXAMPLES_PER_FEATURE * len(features):
+    """Least squares with a slight ridge penalty. If nothing varies it gives the mean, and without examples 0."""
+    _, label_mean, means = _summarize(examples, features, label, default_mean=0.0)
+    if not means:
         return LinearModel(label_mean, label_mean, {}, {})
     return _fit(LinearRegression(solver="normal", regParam=RIDGE_PENALTY), examples, label, label_mean, means)
 
@@ -45,7 +43,7 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Line
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LinearModel:
     """Logistic regression of a boolean label. Without examples, the model gives even odds."""
     count, share, means = _summarize(examples, features, label, default_mean=0.5)
-    if not means or count < MIN_EXAMPLES_PER_FEATURE * len(features):
+    if not means:
         return LinearModel(share, math.log((share * count + 1) / ((1 - share) * count + 1)), {}, {})
     return _fit(LogisticRegression(regParam=RIDGE_PENALTY), examples, label, share, means)
 

@@ -1,6 +1,7 @@
 """Estimates that are fitted to the star schema: missing deaths, types of economy, decline and mortality."""
 
 import logging
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from comarca.operators.cleaning import drop_incomplete
 from comarca.operators.clustering import refine_clusters
 from comarca.operators.distribution import lookup_join
-from comarca.operators.ranking import equal_groups
+from comarca.operators.ranking import equal_groups, exact_median
 from comarca.operators.regression import fit_linear, fit_logistic
 from comarca.operators.two_way import estimate_missing_cells
 from comarca.plans.reports.mortality import province_year_summary
@@ -41,8 +42,7 @@ class Prediction(NamedTuple):
         return self.rows.sparkSession.range(1, numPartitions=1).select(*errors)
 
 
-def _evaluate(name: str, rows: DataFrame, error: str, baseline_error: str) -> Prediction:
-    prediction = Prediction(rows, *rows.selectExpr(error, baseline_error).first())
+def _logged(name: str, prediction: Prediction) -> Prediction:
     logger.info("%s: error %s, baseline %s", name, prediction.error, prediction.baseline_error)
     return prediction
 
@@ -110,12 +110,9 @@ def predict_decline(star: Tables, year: int) -> Prediction:
     features = ["size", "last_change", "usual_change", "usual_direction", *MAIN_SECTORS]
     model = fit_logistic(examples.where(f"ref_year < {year}"), features, "declined")
     held_out = examples.where(f"ref_year = {year}")
-    return _evaluate(
-        f"Population decline in {year}",
-        held_out.select(*MUNICIPALITY, "declined", model.probability().alias("probability")),
-        "avg(pow(probability - int(declined), 2))",
-        f"avg(pow(double({model.label_mean}) - int(declined), 2))",
-    )
+    rows = held_out.select(*MUNICIPALITY, "declined", model.probability().alias("probability"))
+    errors = (f"avg(pow({guess} - int(declined), 2))" for guess in ("probability", f"double({model.label_mean})"))
+    return _logged(f"Population decline in {year}", Prediction(rows, *rows.selectExpr(*errors).first()))
 
 
 def _mortality_examples(star: Tables) -> DataFrame:
@@ -139,14 +136,11 @@ def predict_mortality(star: Tables, year: int) -> Prediction:
     """Each province's deaths in `year`, from that year's population and employment and from earlier deaths.
 
     The model learns how a death rate departs from the province's usual one. The error is the median of the
-    absolute logarithmic errors. The baseline gives every province the median rate of the years before.
+    absolute logarithmic errors. The baseline gives every province the earlier years' median deaths per resident.
     """
     examples = checkpoint(_mortality_examples(star).where(f"ref_year <= {year}"))
-    # Rounding bounds the number of distinct values that an exact median has to count.
-    common_rate = examples.where(f"ref_year < {year}").selectExpr("median(round(rate, 4))").first()[0]
-    if common_rate is None:
-        common_rate = float("-inf")
-    common = f"double('{common_rate}')"
+    common_rate = exact_median(examples.where(f"ref_year < {year}"), "total_deaths / population_total") or 0.0
+    common = f"double('{math.log(common_rate) if common_rate else -math.inf}')"
     anchor = f"coalesce(usual_rate, {common})"
     deviations = {
         "deviation": f"rate - {anchor}",
@@ -162,10 +156,7 @@ def predict_mortality(star: Tables, year: int) -> Prediction:
 
     predicted = f"population_total * exp({anchor} + {_clipped('score', MAX_LOG_DEVIATION)}) AS predicted_deaths"
     held_out = examples.where(f"ref_year = {year}").withColumn("score", model.score())
-    error = "median(round(abs(log1p({}) - log1p(total_deaths)), 4))"
-    return _evaluate(
-        f"Mortality in {year}",
-        held_out.selectExpr(*PROVINCE, "population_total", "total_deaths", predicted),
-        error.format("predicted_deaths"),
-        error.format(f"population_total * exp({common})"),
-    )
+    rows = held_out.selectExpr(*PROVINCE, "population_total", "total_deaths", predicted)
+    guesses = ("predicted_deaths", f"population_total * double('{common_rate!r}')")
+    errors = (exact_median(rows, f"abs(log1p({guess}) - log1p(total_deaths))") for guess in guesses)
+    return _logged(f"Mortality in {year}", Prediction(rows, *errors))

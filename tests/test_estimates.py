@@ -85,16 +85,18 @@ def test_decline_is_predicted_better_than_by_its_share(spark, folder, lake):
         assert error <= 0.85 * baseline_error
 
 
-def test_mortality_is_predicted_better_than_by_the_median_rate(spark, folder):
+def test_mortality_is_predicted_better_than_by_the_median_rate(spark, folder, lake):
     statement = f"FROM ({PROVINCE_YEAR_SUMMARY}) WHERE population_total > 0 AND total_deaths >= 0"
     examples = tuples(run_sql(folder, statement))
-    found = rows_of(queries.models.model_province_mortality(spark, folder))
+    found = rows_of(queries.models.model_province_mortality(spark, folder, lake.root))
     assert [row[:-1] for row in found] == sorted(row[:2] + row[3:5] for row in examples if row[2] == 2023)
     population, deaths, predicted = np.array([row[2:] for row in found], dtype=float).T
     assert (np.isfinite(predicted) & (predicted >= 0)).all()
+    baseline = population * np.median([row[4] / row[3] for row in examples if row[2] < 2023])
+    error, baseline_error = (np.median(abs(np.log1p(guess) - np.log1p(deaths))) for guess in (predicted, baseline))
+    published = spark.read.parquet(lake.path("reports/province_mortality_2023_error"))
+    assert rows_of(published, "error", "baseline_error") == [pytest.approx((error, baseline_error), rel=1e-9)]
     if len(found) >= 50:
-        baseline = population * np.median([row[4] / row[3] for row in examples if row[2] < 2023])
-        error, baseline_error = (np.median(abs(np.log1p(guess) - np.log1p(deaths))) for guess in (predicted, baseline))
         assert error <= 0.7 * baseline_error
 
 
@@ -122,9 +124,10 @@ def test_a_year_with_nothing_to_learn_from_is_still_scored(spark, predict, first
     assert rows and all(np.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
 
 
-def test_a_linear_fit_recovers_a_line_and_skips_useless_features(spark):
+@pytest.mark.parametrize("examples", [3, 100])
+def test_a_linear_fit_recovers_a_line_and_skips_useless_features(spark, examples):
     rng = random.Random(2)
-    rows = [(x, 1.0, None, 3 * x + 2) for x in (rng.random() for _ in range(100))]
+    rows = [(x, 1.0, None, 3 * x + 2) for x in (rng.random() for _ in range(examples))]
     model = fit_linear(frame(spark, "x double, flat double, gone double, y double", rows), ["x", "flat", "gone"], "y")
     assert model.weights == {"x": pytest.approx(3, rel=0.01)}
 

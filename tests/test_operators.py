@@ -142,3 +142,10 @@ def test_two_way_estimates(spark, sweeps):
     found = {(g, r, c): v for g, r, c, v in estimate_missing_cells(cells, ["g"], "r", "c", "v", sweeps).collect()}
     expected = {(g, *cell): v for g, grid in enumerate(grids) for cell, v in two_way_estimates(grid, sweeps).items()}
     assert found == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 101, 200])
+def test_exact_median(spark, count):
+    values = [random.Random(place % 70).random() for place in range(count)]
+    rows = frame(spark, "value double", [(value,) for value in [*values, None]])
+    assert ranking.exact_median(rows, "value") == (statistics.median(values) if values else None)
