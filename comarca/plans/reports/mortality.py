@@ -99,11 +99,11 @@ def excess_deaths(star: Tables) -> DataFrame:
 def province_year_summary(star: Tables) -> DataFrame:
     """Population, all-cause deaths and the largest sector of every province and year that any fact has."""
     population = province_totals(star).select(*PROVINCE_YEAR, "population_total")
-    deaths = star["fact_deaths"].where(f"sex = '{ALL_SEXES}' AND death_cause_code = '{ALL_CAUSES}'")
-    sectors = star["fact_economic_sector"].where(f"economic_sector != '{ALL_SECTORS}'")
-    ranked = sectors.selectExpr(*PROVINCE_YEAR, "struct(0 - total_value AS rank, economic_sector, total_value) AS top")
+    all_deaths = f"IF(sex = '{ALL_SEXES}' AND death_cause_code = '{ALL_CAUSES}', total_deaths, NULL) AS total_deaths"
+    top = f"IF(economic_sector != '{ALL_SECTORS}', struct(0 - total_value AS rank, economic_sector, total_value), NULL)"
+    deaths = star["fact_deaths"].selectExpr(*PROVINCE_YEAR, all_deaths)
     return (
-        stack([population, deaths.select(*PROVINCE_YEAR, "total_deaths"), ranked])
+        stack([population, deaths, star["fact_economic_sector"].selectExpr(*PROVINCE_YEAR, f"{top} AS top")])
         .groupBy(*PROVINCE_YEAR)
         .agg(*sums("population_total"), F.expr("max(total_deaths) AS total_deaths"), F.expr("min(top) AS top"))
         .selectExpr(

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from comarca.functions.codes import composite_code
 from comarca.functions.numbers import zero_if_tiny
 from comarca.operators import ranking
-from comarca.operators.cleaning import stack
 from comarca.operators.dedupe import sums
 from comarca.plans.star import MUNICIPALITY, PROVINCE_YEAR, TOTALS, with_province
 from comarca.sources.datasets import COUNTRY, Tables
@@ -37,18 +36,14 @@ def province_totals(star: Tables) -> DataFrame:
 
 
 def hierarchy_rollup(star: Tables) -> DataFrame:
-    """Yearly totals of every municipality, province, autonomy and country.
-
-    The municipal level is the fact itself, and only the province sums are expanded into the upper levels.
-    """
-    fact = with_province(star[FACT], star).selectExpr("*", "1L AS municipalities")
-    measures = [*TOTALS, "municipalities"]
-    levels = [[*COUNTRY_YEAR, "codauto", "cpro"], [*COUNTRY_YEAR, "codauto"], [*COUNTRY_YEAR]]
-    provinces = fact.groupBy(*levels[0]).agg(*sums(*measures))
-    upper = provinces.groupingSets(levels, *levels[0]).agg(*sums(*measures))
+    """Yearly totals of every municipality, province, autonomy and country, from one pass over the fact."""
+    finest = [*COUNTRY_YEAR, "codauto", "cpro", "mun_number"]
+    levels = [finest[:length] for length in range(len(COUNTRY_YEAR), len(finest) + 1)]
+    grouped = with_province(star[FACT], star).groupingSets(levels, *finest)
+    totals = grouped.agg(*sums(*TOTALS), F.expr("count(*) AS municipalities"))
     level = "nvl2(mun_number, 'municipality', nvl2(cpro, 'province', nvl2(codauto, 'autonomy', 'country')))"
     places = [f"{level} AS geo_level", "codauto", "cpro", "mun_number"]
-    return stack([fact, upper]).selectExpr(*COUNTRY_YEAR, *places, *measures)
+    return totals.selectExpr(*COUNTRY_YEAR, *places, *TOTALS, "municipalities")
 
 
 def year_over_year(star: Tables) -> DataFrame:

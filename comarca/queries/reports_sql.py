@@ -158,7 +158,9 @@ PROVINCE_YEAR_SUMMARY = over_star(f"""
 SELECT country_id, cpro, ref_year, population_total, total_deaths,
        1000 * total_deaths / nullif(population_total, 0) AS deaths_per_1000,
        economic_sector AS top_sector, total_value AS top_share
-FROM {_PROVINCE_TOTALS}
+FROM (SELECT country_id, cpro, ref_year FROM fact_deaths
+      UNION SELECT country_id, cpro, ref_year FROM fact_economic_sector)
+FULL JOIN {_PROVINCE_TOTALS} USING (country_id, cpro, ref_year)
 FULL JOIN (FROM {_LARGEST_DEATHS} WHERE sex = 'Total' AND death_cause_code = '001-099')
     USING (country_id, cpro, ref_year)
 FULL JOIN (FROM fact_economic_sector WHERE economic_sector <> 'Total' QUALIFY row_number()
