@@ -1,6 +1,6 @@
 """The command line. Input folders hold one subfolder country_id=N per country.
 
-`daily` and `rebuild` exit with the highest exit code of any country, and every command with 1 on an error.
+Commands that load exit with the highest exit code of any country, and every command with 1 on an error.
 """
 
 import argparse
@@ -15,18 +15,18 @@ from comarca.plans import daily, landing, star
 from comarca.plans.lake import Lake
 from comarca.plans.reports import dashboards
 from comarca.plans.sql_warehouse import SqlWarehouse
-from comarca.plans.staging import read_staging
+from comarca.plans.staging import read_staging, read_staging_csv
 from comarca.plans.warehouse import Warehouse, validate
-from comarca.runtime import checkpoint
 from comarca.session import build_session
 from comarca.sources import filesystem
-from comarca.sources.datasets import COUNTRY, SCHEMAS
-from comarca.sources.downloads import read_downloads
+from comarca.sources.datasets import COUNTRY, SCHEMAS, Tables
+from comarca.sources.downloads import Downloads, read_downloads
 from comarca.sources.jdbc import SETTINGS_PREFIX, Database
+from comarca.sources.records import RecordReader
 from comarca.streaming import jobs
 from comarca.streaming.inbox import Inbox
 
-SHOWN_ROWS = 50
+logger = logging.getLogger(__name__)
 
 
 def _stored(lake: Lake, spec: star.TableSpec) -> DataFrame:
@@ -37,67 +37,101 @@ def _stored(lake: Lake, spec: star.TableSpec) -> DataFrame:
 
 # Each stream's input dataset, and how to make its job from the lake and the arguments.
 STREAMS = {
-    "population-files": ("raw_population", lambda lake, args: jobs.PopulationFiles(lake, repairs=args.repairs)),
-    "population-fact": ("staged_population", lambda lake, _: jobs.PopulationFact(lake)),
-    "deaths-dashboard": ("staged_deaths", lambda lake, _: jobs.DeathsDashboard(lake, _stored(lake, star.DIM_PROVINCE))),
-    "corrections": (
+    jobs.PopulationFiles.name: ("raw_population", lambda lake, args: jobs.PopulationFiles(lake, repairs=args.repairs)),
+    jobs.PopulationFact.name: ("staged_population", lambda lake, _: jobs.PopulationFact(lake)),
+    jobs.DeathsDashboard.name: (
+        "staged_deaths",
+        lambda lake, _: jobs.DeathsDashboard(lake, _stored(lake, star.DIM_PROVINCE)),
+    ),
+    jobs.PopulationCorrections.name: (
         "population_updates",
         lambda lake, _: jobs.PopulationCorrections(Warehouse(lake), _stored(lake, star.DIM_MUNICIPALITY)),
     ),
-    "update-monitor": (
+    jobs.UpdateMonitor.name: (
         "population_updates",
         lambda lake, _: jobs.UpdateMonitor(lake, _stored(lake, star.DIM_MUNICIPALITY)),
     ),
 }
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Print every row, separated by tabs, holding one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _finish_run(totals: DataFrame, lake: Lake) -> int:
-    totals = checkpoint(totals)
     dashboards.publish(totals.selectExpr(COUNTRY, "IF(exit_code = 0, 'loaded', 'failed') AS status"), Warehouse(lake))
-    totals.orderBy(totals["exit_code"].desc(), COUNTRY).show(SHOWN_ROWS, truncate=False)
+    _print_all(totals.orderBy("exit_code", COUNTRY))
     return totals.selectExpr("coalesce(max(exit_code), 0)").first()[0]
 
 
+def _downloads(spark: SparkSession, args: argparse.Namespace) -> Downloads:
+    reader = RecordReader(landing.SOURCE_SEPARATOR, args.encoding, "," if args.decimal_comma else ".")
+    downloads = read_downloads(spark, args.downloads, reader)
+    for file in downloads.catalog.where("problem IS NOT NULL").toLocalIterator():
+        logger.warning("Country %d: %s is not landed (%s)", file.country_id, file.download, file.problem)
+    return downloads
+
+
+def _staging(lake: Lake, args: argparse.Namespace) -> Tables:
+    return read_staging_csv(lake) if args.csv else read_staging(lake)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> int:
     """Land downloaded text files and workbooks, clean them, load the warehouse and publish the dashboards."""
     lake = Lake(spark, args.lake, args.namespace)
-    downloads = read_downloads(spark, args.downloads, landing.SOURCE_SEPARATOR, args.encoding)
-    lake.publish("unusable_downloads", downloads.catalog.where("problem IS NOT NULL"))
-    geography = landing.read_external(lake, args.geography, "geography", args.encoding).rows
-    totals = daily.run_from_downloads(downloads.lines, geography, lake, decimal_comma=args.decimal_comma)
+    lookup = landing.read_external(lake, args.geography, "geography", args.encoding)
+    totals = daily.run_from_downloads(_downloads(spark, args), lookup, lake, decimal_comma=args.decimal_comma)
     return _finish_run(totals, lake)
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Only land the downloads, each in place of its earlier edition."""
+    _print_all(landing.land_downloads(_downloads(spark, args), Lake(spark, args.lake)).groupBy("status").count())
+    return 0
+
+
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Like daily, but from comma files that another program has landed."""
+    """Like daily, but from the files landed in the lake, or from comma files that another program has landed."""
     lake = Lake(spark, args.lake, args.namespace)
-    folders = dict.fromkeys(landing.FILE_PATTERNS, args.landed) | {"geography": args.geography}
-    raw, unusable = {}, {}
-    for dataset, folder in folders.items():
-        raw[dataset], unusable[dataset] = landing.read_external(lake, folder, dataset, args.encoding)
+    if args.repairs and not args.landed:
+        raise SystemExit("--repairs would damage the lake's own files, which are landed as text.")
+    scans = {"geography": landing.read_external(lake, args.geography, "geography", args.encoding)}
+    if not args.landed:
+        return _finish_run(daily.run_from_landed(scans["geography"], lake, decimal_comma=args.decimal_comma), lake)
+    scans |= {name: landing.read_external(lake, args.landed, name, args.encoding) for name in landing.FILE_PATTERNS}
+    raw, unusable = (dict(zip(scans, tables)) for tables in zip(*scans.values()))
     options = {"repairs": args.repairs, "decimal_comma": args.decimal_comma}
     return _finish_run(daily.run_from_raw(raw, lake, unusable_files=unusable, **options), lake)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Only validate the lake's staging data, load the warehouse and publish the dashboards."""
+    lake = Lake(spark, args.lake, args.namespace)
+    return _finish_run(daily.run_from_staging(_staging(lake, args), lake), lake)
+
+
 def _load_sql(spark: SparkSession, args: argparse.Namespace) -> int:
     """Validate the lake's staging data and load it into the database in spark.comarca.jdbc.url."""
     database = Database.from_settings(spark)
     if database is None:
         raise SystemExit(f"Set {SETTINGS_PREFIX}url, for example with --conf.")
-    validated = validate(read_staging(Lake(spark, args.lake)))
+    validated = validate(_staging(Lake(spark, args.lake), args))
     warehouse = SqlWarehouse(database, args.namespace)
-    warehouse.load(validated)
-    warehouse.control_totals().show(truncate=False)
-    all_loaded = validated.findings.where("status != 'loaded'").isEmpty()
+    if clashing := warehouse.load(validated, append=args.append):
+        logger.warning("Not appended, since keys of theirs are stored already: countries %s", clashing)
+    _print_all(warehouse.control_totals())
+    all_loaded = not clashing and validated.findings.where("status != 'loaded'").isEmpty()
     return daily.ExitCode.LOADED if all_loaded else daily.ExitCode.NOT_LOADED
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> int:
     """Run a streaming job over the Parquet files that have arrived in a folder since it last ran."""
-    lake = Lake(spark, args.lake, args.namespace)
     dataset, make_job = STREAMS[args.job]
-    inbox = Inbox(spark, args.inbox, SCHEMAS[dataset], lake.path(f"progress/{args.job}"))
-    inbox.start(make_job(lake, args), args.every).awaitTermination()
+    job = make_job(Lake(spark, args.lake, args.namespace), args)
+    Inbox(args.inbox, SCHEMAS[dataset]).start(job, args.every).awaitTermination()
     return 0
 
 
@@ -110,7 +144,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.output:
         rows.write.parquet(args.output)
     else:
-        rows.show(SHOWN_ROWS, truncate=False)
+        _print_all(rows)
     return 0
 
 
@@ -125,26 +159,32 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    run_daily, rebuild = command("daily", _daily), command("rebuild", _rebuild)
-    load_sql, stream, query = command("load-sql", _load_sql), command("stream", _stream), command("query", _query)
-    for each in (run_daily, rebuild, load_sql, stream):
+    run_daily, land, rebuild = command("daily", _daily), command("land", _land), command("rebuild", _rebuild)
+    load, load_sql = command("load", _load), command("load-sql", _load_sql)
+    stream, query = command("stream", _stream), command("query", _query)
+    for each in (run_daily, land, rebuild, load, load_sql, stream):
         each.add_argument("--lake", required=True, help="the folder for everything that is written")
         each.add_argument("--namespace", default="dw", help="the database or schema of the warehouse tables")
-    for each in (run_daily, rebuild):
-        each.add_argument("--geography", required=True, help="the folder of semicolon lookups of provinces")
+    for each in (run_daily, land, rebuild):
         each.add_argument("--encoding", default="UTF-8", help="the encoding of the text files")
         each.add_argument("--decimal-comma", action="store_true", help="keep the fractions of shares such as 12,5")
+    for each in (run_daily, land):
+        each.add_argument("--downloads", required=True, help="the folder of downloaded files")
+    for each in (run_daily, rebuild):
+        each.add_argument("--geography", required=True, help="the folder of semicolon lookups of provinces")
     for each in (rebuild, stream):
         each.add_argument("--repairs", action="store_true", help="population files print their codes as 28.0")
-    run_daily.add_argument("--downloads", required=True, help="the folder of downloaded files")
-    rebuild.add_argument("--landed", required=True, help="the folder of comma files")
+    for each in (load, load_sql):
+        each.add_argument("--csv", action="store_true", help="read the CSV copies of staging, with any edits")
+    load_sql.add_argument("--append", action="store_true", help="clear nothing; a stored key refuses its country")
+    rebuild.add_argument("--landed", help="a folder of comma files to read in place of the lake's own")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--inbox", required=True, help="the folder in which files arrive")
     stream.add_argument("--every", help="keep running and poll at this interval, such as '5 minutes'")
     query.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="the folder of input datasets")
     query.add_argument("--lake", help="the lake of a query that writes; a new one by default")
-    query.add_argument("--output", help="a new folder for the whole result; otherwise its first rows are shown")
+    query.add_argument("--output", help="a new folder for the result as Parquet; otherwise it is printed")
     return parser
 
 

@@ -7,6 +7,9 @@ Only a field that starts with a double quote is quoted, and inside it a doubled
 Most lines have no quote at all, and every function here has a shortcut for them.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +31,10 @@ def _raw_fields(line: Column, separator: str) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(next_field))
 
 
+def _holds_any(text: Column, characters: str) -> Column:
+    return reduce(or_, map(text.contains, characters))
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -62,18 +69,18 @@ def split_fields(line: ColumnOrName, separator: str) -> Column:
     return values.when(is_well_quoted(line, separator), F.transform(_raw_fields(line, separator), _unquote))
 
 
-def join_fields(fields: ColumnOrName, separator: str) -> Column:
-    """One line of text. A value is quoted exactly if it holds the separator or a quote."""
+def join_fields(fields: ColumnOrName, separator: str, line_breaks: str = "") -> Column:
+    """One line of text. A value is quoted exactly if it holds the separator, a quote or one of `line_breaks`."""
 
     def quote(value: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(value.contains(separator) | value.contains('"'), quoted).otherwise(value)
+        return F.when(_holds_any(value, f'"{separator}{line_breaks}'), quoted).otherwise(value)
 
     return F.array_join(F.transform(fields, quote), separator)
 
 
-def change_separator(line: ColumnOrName, old: str, new: str) -> Column:
-    """A well-quoted line's values joined by another separator."""
+def change_separator(line: ColumnOrName, old: str, new: str, line_breaks: str = "") -> Column:
+    """A well-quoted line's values joined by another separator, as by `join_fields`."""
     line = as_column(line)
-    rejoined = F.when(line.contains('"') | line.contains(new), join_fields(split_fields(line, old), new))
+    rejoined = F.when(_holds_any(line, f'"{new}{line_breaks}'), join_fields(split_fields(line, old), new, line_breaks))
     return rejoined.otherwise(F.replace(line, F.lit(old), F.lit(new)))

@@ -54,9 +54,14 @@ def drop_labels(rows: DataFrame, column: str, labels: Iterable[str]) -> DataFram
     return rows.where(~is_label(column, labels))
 
 
-def drop_first_rows(rows: DataFrame, group: Sequence[str], position: str) -> DataFrame:
-    """Drop each group's row with the lowest position, without sorting or gathering any group."""
-    firsts = rows.groupBy(*group).agg(F.min(position).alias(position))
+def drop_first_rows(
+    rows: DataFrame, group: Sequence[str], position: str, summary: DataFrame | None = None
+) -> DataFrame:
+    """Drop each group's row with the lowest position, without sorting or gathering any group.
+
+    A `summary` of the rows that still has those positions saves a pass over them.
+    """
+    firsts = (summary or rows).groupBy(*group).agg(F.min(position).alias(position))
     return lookup_join(rows, firsts, [*group, position], "left_anti")
 
 

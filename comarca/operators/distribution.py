@@ -1,8 +1,10 @@
 """Choices of how rows move between tasks. Each looks at the size of the data first."""
 
+import copy
+import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -76,25 +78,44 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return rows.join(broadcast_if_small(lookup), list(on), how)
 
 
+def _is_among(name: str, values: list) -> Column:
+    if values and isinstance(values[0], int):
+        # One call into the JVM, where `isin` makes several per value.
+        return F.expr(f"`{name}` IN ({', '.join(map(str, values))})")
+    return F.col(name).isin(values)
+
+
 class KeySet:
     """The distinct, non-null rows of `keys`, as a filter for other tables.
 
-    Up to MAX_LISTED_KEYS become IN lists, with which Spark skips whole folders and row groups.
-    A larger set stays on the cluster and filters through a semi join.
+    Each column with up to MAX_LISTED_KEYS values becomes an IN list, with which Spark skips whole folders and
+    row groups. Whatever the lists leave open is settled by a semi join on the cluster.
     """
 
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
-        listed = keys.distinct().take(MAX_LISTED_KEYS + 1)
-        self._lists = [
-            F.col(name).isin(sorted({key[name] for key in listed} - {None}))
-            for name in (keys.columns if len(listed) <= MAX_LISTED_KEYS else ())
-        ]
+        self._lists: dict[str, list | None] = {}
+        self._lock = threading.Lock()
+
+    def values(self, name: str) -> list | None:
+        """The values of one column, unless they are too many. They are fetched once, when first needed."""
+        with self._lock:
+            if name not in self._lists:
+                rows = self.keys.select(name).distinct().take(MAX_LISTED_KEYS + 1)
+                self._lists[name] = sorted({row[0] for row in rows} - {None}) if len(rows) <= MAX_LISTED_KEYS else None
+            return self._lists[name]
+
+    def select(self, names: Sequence[str]) -> "KeySet":
+        """The set of the keys' values in some of their columns."""
+        narrower = copy.copy(self)
+        narrower.keys = self.keys.select(*names)
+        return narrower
 
     def restrict(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set."""
-        for condition in self._lists:
-            rows = rows.where(condition)
-        if len(self._lists) == 1:
+        lists = {name: values for name in self.keys.columns if (values := self.values(name)) is not None}
+        for name, values in lists.items():
+            rows = rows.where(_is_among(name, values))
+        if len(lists) == len(self.keys.columns) <= 1:
             return rows
         return lookup_join(rows, self.keys.distinct(), self.keys.columns, "left_semi").select(*rows.columns)

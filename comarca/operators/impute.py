@@ -38,33 +38,32 @@ def fill_with_mean(rows: DataFrame, value: str, group: Sequence[str] = ()) -> Da
         mean = rows.agg(F.avg(value)).first()[0]
         return rows.withColumn("filled_value", F.coalesce(value, F.lit(mean).cast("double")))
     means = rows.groupBy(*group).agg(F.avg(value).alias("filled_value"))
-    filled = lookup_join(rows.where(F.isnull(value)), means, group, "left")
-    return _observed(rows, value).unionByName(filled)
+    return _observed_first(lookup_join(rows, means, group, "left").select(*rows.columns, "filled_value"), value)
 
 
-def fill_in_cascade(rows: DataFrame, value: str, scope: Sequence[str], group: Sequence[str]) -> DataFrame:
+def fill_in_cascade(
+    rows: DataFrame, value: str, scope: Sequence[str], group: Sequence[str], tallies: DataFrame | None = None
+) -> DataFrame:
     """Fill from the group's mean, and what is left from the mean of the scope with those fills in it.
 
     Groups lie within a scope, and no value crosses from one scope to another. Adds `filled_value` and
-    `fill_source`: 'observed', 'group', 'scope' or 'none'. Only the missing rows take part in the joins.
+    `fill_source`: 'observed', 'group', 'scope' or 'none'. Given the groups' stored `tallies`, it reads `rows` once.
     """
-    groups = checkpoint(tally(rows, value, [*scope, *group]))
-    filled = _with_fill(rows.where(F.isnull(value)), groups, scope, group)
-    return _observed(rows, value).withColumn("fill_source", F.lit("observed")).unionByName(filled)
+    filled = _with_fill(rows, tallies or checkpoint(tally(rows, value, [*scope, *group])), scope, group)
+    return _observed_first(filled, value).withColumn("fill_source", F.nvl2(value, F.lit("observed"), "fill_source"))
 
 
 def fill_tallies(tallies: DataFrame, scope: Sequence[str], group: Sequence[str]) -> DataFrame:
-    """Add to a `tally` by the group, or finer, what `fill_in_cascade` would put into its missing rows.
+    """Add to a stored `tally` by the group, or finer, what `fill_in_cascade` would put into its missing rows.
 
-    A job that only aggregates the filled rows can thus read them once instead of three times.
+    A job that only aggregates the filled rows thus need not read them again.
     """
-    tallies = checkpoint(tallies)
     groups = tallies.groupBy(*scope, *group).agg(*sums("observed_sum", "observed_rows", "missing_rows"))
     return _with_fill(tallies, groups, scope, group)
 
 
-def _observed(rows: DataFrame, value: str) -> DataFrame:
-    return rows.where(F.isnotnull(value)).withColumn("filled_value", F.col(value).cast("double"))
+def _observed_first(rows: DataFrame, value: str) -> DataFrame:
+    return rows.withColumn("filled_value", F.coalesce(F.col(value).cast("double"), "filled_value"))
 
 
 def _with_fill(rows: DataFrame, groups: DataFrame, scope: Sequence[str], group: Sequence[str]) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from comarca.functions.numbers import MISSING_TOKENS
 from comarca.functions.text import strip
+from comarca.operators.cleaning import parse_once
+from comarca.operators.dedupe import sums
 from comarca.operators.distribution import spread
 
 # 2**14 buckets give a relative standard error of 0.8 percent.
@@ -60,6 +63,42 @@ def text_profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def infer_types(cells: DataFrame, by: Sequence[str], value: str, weight: str, *more: Column) -> DataFrame:
+    """The `inferred_type` that a guessing reader would give each group of text cells, and its values of each kind.
+
+    One text makes a column 'string', as does having no value. One decimal or missing value makes it 'double', which
+    is how a code 28 turns into 28.0 and a count 2.460 into 2.46. A cell counts `weight` times, and `more`
+    aggregates may be added.
+    """
+    text = F.coalesce(strip(value), F.lit(""))
+    kind = (
+        F.when(text.isin(*MISSING_TOKENS), "missing")
+        .when(~text.rlike(r"\A[+-]?[0-9]{1,18}(\.[0-9]+)?\z"), "text")
+        .when(text.contains("."), "decimal")
+        .otherwise("integer")
+    )
+    counts = {f"{name}_values": name for name in ("missing", "integer", "decimal", "text")}
+    tallies = (F.expr(f"sum(IF(kind = '{name}', {weight}, 0)) AS {count}") for count, name in counts.items())
+    inferred = f"""
+        CASE WHEN text_values > 0 OR {" + ".join(counts)} = 0 THEN 'string'
+             WHEN decimal_values + missing_values > 0 THEN 'double' ELSE 'bigint' END AS inferred_type"""
+    tallied = parse_once(cells, kind=kind).groupBy(*by).agg(*tallies, *more)
+    return tallied.selectExpr(*by, inferred, *tallied.columns[len(by) :])
+
+
+def table_profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """`table_shape` of text columns, with `column_types`: each column's name and inferred type, in order."""
+    names, nulls = _profiled(rows, by), F.expr("sum(nvl2(value, 0, row_count)) AS null_cells")
+    columns = infer_types(value_counts(rows, by), [*by, "column_name"], "value", "row_count", nulls, *sums("row_count"))
+    types = (F.expr(f"'{name} ' || max(inferred_type) FILTER (WHERE column_name = '{name}')") for name in names)
+    return columns.groupBy(*by).agg(
+        F.expr("coalesce(max(row_count), 0) AS row_count"),
+        F.expr(f"{len(names)}L AS column_count"),
+        F.expr("coalesce(sum(null_cells), 0) AS null_cells"),
+        F.concat_ws(", ", *types).alias("column_types"),
+    )
+
+
 def table_shape(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of rows, of columns and of null cells."""
     names = _profiled(rows, by)

@@ -1,5 +1,10 @@
-"""The rules that turn each landed dataset into typed staging rows. Nothing here writes a table."""
+"""The rules that turn each landed dataset into typed staging rows. Nothing here writes a table.
 
+A cleaning reads its input at most twice: for a small summary with all counts, means and faults, and for the rows.
+"""
+
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +16,7 @@ from comarca.operators.cleaning import drop_first_rows, drop_incomplete, drop_la
 from comarca.operators.distribution import spread
 from comarca.operators.impute import fill_in_cascade, fill_tallies, tally
 from comarca.plans.landing import FILE_PATTERNS
+from comarca.runtime import checkpoint
 from comarca.sources.datasets import COUNTRY, FILE, RAW_FIELDS
 
 # The raw fields that hold integers, and the column that each one's value is parsed into.
@@ -24,12 +30,15 @@ INFLATED_YEARS = (2009, 2016)
 NATIONAL = "nacional"
 DEATHS_NON_PROVINCES = (NATIONAL, "extranjero")
 SECTOR_NON_PROVINCES = ("total nacional",)
+# A missing count of deaths is filled from the others of its province and cause.
+DEATHS_GROUP = ("label", "causa_de_muerte")
 
 
 class Cleaned(NamedTuple):
-    """A dataset's staging rows and, if its rules can refuse any, the raw rows they refused."""
+    """A dataset's staging rows, counts of `raw_rows` by country and, if its rules can refuse any, the refused rows."""
 
     rows: DataFrame
+    received: DataFrame
     quarantined: DataFrame | None = None
 
 
@@ -58,17 +67,22 @@ def _parse_population(rows: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", F.expr("nvl2(ref_year, reason, 'no year in the file name')"))
 
 
-def readable_population(raw: DataFrame, *, repairs: bool) -> DataFrame:
+def readable_population(raw: DataFrame, *, repairs: bool, census: DataFrame | None = None) -> DataFrame:
     """The parsed rows of the population files, just before incomplete ones are dropped."""
     rows = population_files(raw)
     if repairs:
-        rows = drop_first_rows(rows, FILE, "line_no")
+        rows = drop_first_rows(rows, FILE, "line_no", census)
     return _parse_population(spread(rows, COUNTRY)).where("reason IS NULL")
 
 
-def _unreadable_population(raw: DataFrame) -> DataFrame:
-    sound = numbers.are_plain_counts(*POPULATION_NUMBERS) & F.isnotnull(codes.year_in_file_name("file_name"))
-    return _quarantined(_parse_population(population_files(raw).where(~sound)), "population")
+def _population_census(raw: DataFrame) -> DataFrame:
+    """Per file the `raw_rows` and lowest `line_no` of its sound rows, and an entry for each `faulty` one."""
+    unreadable = reduce(or_, map(numbers.is_unreadable_count, POPULATION_NUMBERS))
+    yearless = F.isnull(codes.year_in_file_name("file_name"))
+    is_faulty = yearless | (~numbers.are_plain_counts(*POPULATION_NUMBERS) & unreadable)
+    is_faulty &= codes.matches_glob("file_name", FILE_PATTERNS["population"])
+    faulty = F.when(is_faulty, F.struct("line_no", *RAW_FIELDS["population"])).alias("faulty")
+    return checkpoint(raw.groupBy(*FILE, faulty).agg(F.expr("count(*) AS raw_rows"), F.expr("min(line_no) AS line_no")))
 
 
 def repaired_province(code: Column | str) -> Column:
@@ -89,7 +103,8 @@ def clean_population(raw: DataFrame, *, repairs: bool) -> Cleaned:
     no default.
     """
     required = [name for pair in POPULATION_REQUIRED for name in pair]
-    rows = drop_incomplete(readable_population(raw, repairs=repairs), required).select(
+    census = _population_census(raw)
+    rows = drop_incomplete(readable_population(raw, repairs=repairs, census=census), required).select(
         *FILE,
         "line_no",
         (repaired_province("code") if repairs else codes.normalize_code("code")).alias("cpro"),
@@ -101,7 +116,8 @@ def clean_population(raw: DataFrame, *, repairs: bool) -> Cleaned:
         "female",
         "ref_year",
     )
-    return Cleaned(rows, _unreadable_population(raw))
+    faulty = _parse_population(census.where("faulty IS NOT NULL").select(*FILE, "faulty.*"))
+    return Cleaned(rows, census.select(COUNTRY, "raw_rows"), _quarantined(faulty, "population"))
 
 
 def clean_geography(raw: DataFrame) -> Cleaned:
@@ -115,26 +131,28 @@ def clean_geography(raw: DataFrame) -> Cleaned:
         codes.normalize_code("code").alias("cpro"),
         remove_punctuation("cpro_name").alias("cpro_name"),
     )
-    return Cleaned(rows, _quarantined(parsed, "geography"))
+    return Cleaned(rows, raw.selectExpr(COUNTRY, "1L AS raw_rows"), _quarantined(parsed, "geography"))
 
 
-def provincial_sector(raw: DataFrame, *, decimal_comma: bool = False) -> DataFrame:
-    """The sector rows other than national ones, with the stripped `label` and the `observed` share."""
+def _measured(raw: DataFrame, *, decimal_comma: bool = False) -> DataFrame:
+    """Sector or deaths rows with the stripped `label` and the `observed` value."""
     observed = numbers.parse_decimal_comma("total") if decimal_comma else numbers.parse_measure("total")
-    rows = drop_labels(raw, "provincias", SECTOR_NON_PROVINCES)
-    return parse_once(rows, label=strip("provincias"), observed=observed)
+    return parse_once(raw, label=strip("provincias"), observed=observed)
 
 
-def provincial_deaths(raw: DataFrame) -> DataFrame:
-    """The deaths rows other than national and foreign ones, with the stripped `label` and the `observed` count."""
-    rows = drop_labels(raw, "provincias", DEATHS_NON_PROVINCES)
-    return parse_once(rows, label=strip("provincias"), observed=numbers.parse_measure("total"))
+def _tallied_rows(tallies: DataFrame) -> DataFrame:
+    return tallies.selectExpr(COUNTRY, "observed_rows + missing_rows AS raw_rows")
+
+
+def provincial_sector(raw: DataFrame) -> DataFrame:
+    """The sector rows other than national ones, with the stripped `label` and the `observed` share."""
+    return _measured(drop_labels(raw, "provincias", SECTOR_NON_PROVINCES))
 
 
 def sector_tallies(raw: DataFrame, *, decimal_comma: bool = False) -> DataFrame:
-    """The `tally` of the quarterly shares per province label, sector and year, unreadable ones included."""
+    """The `tally` of the quarterly shares per label, sector and year, national and unreadable ones included."""
     year, _ = codes.split_quarter("periodo")
-    quarters = provincial_sector(raw, decimal_comma=decimal_comma).withColumns(
+    quarters = _measured(raw, decimal_comma=decimal_comma).withColumns(
         {"economic_sector": F.col("sector_economico"), "ref_year": year}
     )
     return tally(quarters, "observed", [COUNTRY, "label", "economic_sector", "ref_year"])
@@ -159,14 +177,21 @@ def clean_sector(raw: DataFrame, *, decimal_comma: bool = False) -> Cleaned:
 
     Shares are whole numbers, and filled ones are rounded to match, unless `decimal_comma` is set.
     """
-    filled = fill_tallies(sector_tallies(raw, decimal_comma=decimal_comma), scope=[COUNTRY], group=["label"])
+    tallies = checkpoint(sector_tallies(raw, decimal_comma=decimal_comma))
+    filled = fill_tallies(drop_labels(tallies, "label", SECTOR_NON_PROVINCES), scope=[COUNTRY], group=["label"])
     fill = F.col("filled_value") if decimal_comma else numbers.round_to_integer("filled_value")
-    return Cleaned(yearly_means(filled, fill))
+    return Cleaned(yearly_means(filled, fill), _tallied_rows(tallies))
+
+
+def _deaths_tallies(raw: DataFrame) -> DataFrame:
+    return checkpoint(tally(_measured(raw), "observed", [COUNTRY, *DEATHS_GROUP]))
 
 
-def filled_deaths(raw: DataFrame) -> DataFrame:
-    """`provincial_deaths` with an integer `total`, filled from the mean of its province and cause."""
-    filled = fill_in_cascade(provincial_deaths(raw), "observed", scope=[COUNTRY], group=["label", "causa_de_muerte"])
+def filled_deaths(raw: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """The rows other than national and foreign ones, with an integer `total`, filled from its group's mean."""
+    rows = _measured(drop_labels(raw, "provincias", DEATHS_NON_PROVINCES))
+    tallies = drop_labels(tallies or _deaths_tallies(raw), "label", DEATHS_NON_PROVINCES)
+    filled = fill_in_cascade(rows, "observed", [COUNTRY], DEATHS_GROUP, tallies)
     return filled.withColumn("total", numbers.round_to_integer("filled_value"))
 
 
@@ -174,7 +199,8 @@ def clean_deaths(raw: DataFrame) -> Cleaned:
     """Deaths with gaps filled and labels split. A row whose province has no code stays, with nulls."""
     cpro, cpro_name = codes.split_code_name("label")
     cause_code, cause_name = codes.split_cause(strip("causa_de_muerte"))
-    rows = spread(filled_deaths(raw), COUNTRY).select(
+    tallies = _deaths_tallies(raw)
+    rows = filled_deaths(spread(raw, COUNTRY), tallies).select(
         COUNTRY,
         "line_no",
         F.expr("sexo AS sex"),
@@ -185,7 +211,7 @@ def clean_deaths(raw: DataFrame) -> Cleaned:
         cause_code.alias("death_cause_code"),
         cause_name.alias("death_cause_name"),
     )
-    return Cleaned(rows)
+    return Cleaned(rows, _tallied_rows(tallies))
 
 
 def clean_dataset(dataset: str, raw: DataFrame, *, repairs: bool, decimal_comma: bool = False) -> Cleaned:
@@ -194,7 +220,7 @@ def clean_dataset(dataset: str, raw: DataFrame, *, repairs: bool, decimal_comma:
         case "population":
             return clean_population(raw, repairs=repairs)
         case "geography":
-            return clean_geography(raw)
+            return clean_geography(checkpoint(raw))
         case "sector":
             return clean_sector(raw, decimal_comma=decimal_comma)
         case "deaths":

@@ -2,18 +2,25 @@
 
 from collections.abc import Callable
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.operators.distribution import KeySet
 from comarca.plans import landing, staging, star
 from comarca.plans.lake import Lake
 from comarca.plans.run_log import RunLog
 from comarca.plans.warehouse import Warehouse, loaded_countries, refresh, stored_counts
+from comarca.runtime import checkpoint
+from comarca.sources.csv_files import Scan
 from comarca.sources.datasets import COUNTRY, Tables
+from comarca.sources.downloads import Downloads
 
 # Landing depends on the outside world. Cleaning and loading would only fail the same way again.
 LANDING_ATTEMPTS = 3
+# The report with the outcome of every country's latest run.
+CONTROL_TOTALS = "control_totals"
 
 
 class ExitCode(IntEnum):
@@ -25,15 +32,25 @@ class ExitCode(IntEnum):
 
 
 def run_from_downloads(
-    lines: DataFrame, raw_geography: DataFrame, lake: Lake, *, decimal_comma: bool = False, log: RunLog | None = None
+    delivery: DataFrame | Downloads, lookup: Scan, lake: Lake, *, decimal_comma: bool = False, log: RunLog | None = None
 ) -> DataFrame:
-    """Land, clean, validate and load. Returns the exit code and control totals of each delivering country."""
+    """Land numbered lines or opened downloads; then clean, validate and load what their countries have landed.
+
+    Returns the exit code and control totals of each of those countries, which are also kept in CONTROL_TOTALS.
+    """
     log = log or RunLog(lake)
-    report = log.run("landing", lambda: landing.land(lines, lake), attempts=LANDING_ATTEMPTS)
-    outcome, findings = _stage_and_load(
-        lambda: staging.stage_landed(report, raw_geography, lake, decimal_comma=decimal_comma), lake, log
-    )
-    return _control_totals(report, outcome, findings, lake)
+    land = landing.land_downloads if isinstance(delivery, Downloads) else landing.land
+    report = log.run("landing", lambda: land(delivery, lake), attempts=LANDING_ATTEMPTS)
+    countries = KeySet(report.select(COUNTRY))
+    stage = partial(staging.stage_landed, lake, lookup, countries, decimal_comma=decimal_comma)
+    return _control_totals(report, *_stage_and_load(stage, lake, log), lake)
+
+
+def run_from_landed(lookup: Scan, lake: Lake, *, decimal_comma: bool = False) -> DataFrame:
+    """Clean, validate and load all that earlier landings left in the lake. Returns what `run_from_downloads` does."""
+    stage = partial(staging.stage_landed, lake, lookup, decimal_comma=decimal_comma)
+    outcome, findings = _stage_and_load(stage, lake, RunLog(lake))
+    return _control_totals(outcome, outcome, findings, lake)
 
 
 def run_from_raw(
@@ -48,6 +65,12 @@ def run_from_raw(
     return _control_totals(outcome, outcome, findings, lake)
 
 
+def run_from_staging(staged: Tables, lake: Lake) -> DataFrame:
+    """Validate and load staged datasets, which may have been edited. Returns what `run_from_downloads` does."""
+    findings = RunLog(lake).run("loading", lambda: refresh(staged, Warehouse(lake)))
+    return _control_totals(findings, findings.selectExpr(COUNTRY, "'staged' AS status"), findings, lake)
+
+
 def _stage_and_load(stage: Callable[[], staging.Staged], lake: Lake, log: RunLog) -> tuple[DataFrame, DataFrame]:
     outcome, tables = log.run("cleaning", stage, statuses=lambda staged: staged.outcome)
     return outcome, log.run("loading", lambda: refresh(tables, Warehouse(lake)))
@@ -73,5 +96,7 @@ def _control_totals(delivered: DataFrame, outcome: DataFrame, findings: DataFram
         for name, (count, specs) in totals.items()
     ]
     codes = progress.groupBy(COUNTRY).agg(F.get(exit_codes, F.max("stages_passed")).alias("exit_code"))
-    stored = stored_counts(Warehouse(lake).read()).groupBy(COUNTRY).agg(*sums)
-    return codes.join(stored, COUNTRY, "left").fillna(0)
+    stored = stored_counts(Warehouse(lake).read(KeySet(delivered.select(COUNTRY)))).groupBy(COUNTRY).agg(*sums)
+    result = checkpoint(codes.join(stored, COUNTRY, "left").fillna(0))
+    lake.publish(CONTROL_TOTALS, result, result.select(COUNTRY))
+    return result

@@ -6,6 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from comarca.operators.distribution import KeySet
 from comarca.runtime import new_folder
 from comarca.sources.tables import StoredTable
 
@@ -34,5 +35,5 @@ class Lake:
     def publish(self, report: str, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Store a report in place of its earlier rows, or of those in `scope`, and read the table back."""
         table = self.table(f"reports/{report}", rows.schema)
-        table.replace(rows, scope)
+        table.replace(rows, scope and KeySet(scope))
         return table.read()

@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from comarca.functions.codes import matches_glob, year_in_file_name
 from comarca.functions.delimited import change_separator, count_empty_fields, is_well_quoted, split_fields
-from comarca.operators.distribution import lookup_join
+from comarca.operators.cleaning import stack
+from comarca.operators.distribution import KeySet, lookup_join, spread
+from comarca.operators.profile import infer_types
 from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint, run_together
 from comarca.sources.csv_files import (
@@ -20,16 +22,20 @@ from comarca.sources.csv_files import (
     TOO_MANY_FIELDS,
     Scan,
     classify_lines,
+    count_line_fields,
+    file_layouts,
+    judge_lines,
     nth_lines,
     parse_table,
     read_lines,
     rejected_lines,
 )
 from comarca.sources.datasets import COUNTRY, FILE, RAW_FIELDS, text_columns
-from comarca.sources.downloads import Downloads
+from comarca.sources.downloads import DOWNLOAD, Downloads
 from comarca.sources.tables import StoredTable
 
 SOURCE_SEPARATOR = ";"
+LINE_BREAKS = "\r\n"
 # The names under which each downloaded dataset is published.
 FILE_PATTERNS = {
     "population": "pobmun*.csv*",
@@ -57,22 +63,34 @@ def quarantine_table(lake: Lake) -> StoredTable:
     return lake.table("quarantine/landing", schema)
 
 
-def _landed_text() -> Column:
-    padding = F.expr("repeat(',', column_count - field_count)")
-    return F.concat(change_separator("line_text", SOURCE_SEPARATOR, ","), padding)
+def index_table(lake: Lake) -> StoredTable:
+    """A row for each file in `landed_table`, so that cleaning can start without the landing that wrote it."""
+    counts = ", ".join(f"{name} long" for name in (*REPORT_COLUMNS[3:], "first_line", "second_line"))
+    return lake.table("landed_index", f"country_id long, file_name string, status string, {counts}")
 
 
-def preview_lines(lines: DataFrame) -> DataFrame:
+def _landed_text(line_breaks: str = LINE_BREAKS) -> Column:
+    padding = F.expr("repeat(',', int(column_count - field_count))")
+    return F.concat(change_separator("line_text", SOURCE_SEPARATOR, ",", line_breaks), padding)
+
+
+def preview_lines(lines: DataFrame, line_breaks: str = "") -> DataFrame:
     """Each line's verdict and the text that it would be landed as. Nothing is written."""
     return classify_lines(lines, SOURCE_SEPARATOR).select(
         *FILE,
         "line_no",
         "verdict",
         F.expr("CAST(IF(verdict = 'failed', NULL, field_count) AS BIGINT) AS field_count"),
-        F.when(F.expr("verdict NOT IN ('failed', 'long')"), _landed_text()).alias("landed_text"),
+        F.when(F.expr("verdict NOT IN ('failed', 'long')"), _landed_text(line_breaks)).alias("landed_text"),
     )
 
 
+def preview_records(downloads: Downloads) -> DataFrame:
+    """`preview_lines` for the records of every readable download, by `download` and `record_no`."""
+    lines = preview_lines(downloads.records.withColumnRenamed("download", "file_name"), LINE_BREAKS)
+    return lines.withColumnsRenamed({"file_name": "download", "line_no": "record_no"})
+
+
 def _file_report(lines: DataFrame, classified: DataFrame) -> DataFrame:
     counts = {
         "column_count": "max(column_count)",
@@ -90,31 +108,41 @@ def _file_report(lines: DataFrame, classified: DataFrame) -> DataFrame:
 
 
 def land(lines: DataFrame, lake: Lake) -> DataFrame:
-    """Land a delivery in place of what its countries had landed before.
+    """Land each sound file in place of the one with its name. All others stay, also where a new edition fails.
 
-    Returns a row per file: REPORT_COLUMNS, and the numbers of its first two lines for `read_landed`.
+    `lines` is read and parsed once. Returns a row per file, as in `index_table`.
     """
-    classified = classify_lines(lines, SOURCE_SEPARATOR)
-    countries = lines.select(COUNTRY).distinct()
+    counted = checkpoint(count_line_fields(spread(lines, *FILE), SOURCE_SEPARATOR))
+    classified = judge_lines(counted, checkpoint(file_layouts(counted)))
     accepted = classified.where("verdict NOT IN ('failed', 'long')")
     landed = accepted.select(*FILE, "line_no", F.concat_ws(",", "line_no", _landed_text()).alias("value"))
+    delivered = KeySet(counted.select(*FILE).distinct())
     report, *_ = run_together(
         lake.spark,
         [
-            lambda: checkpoint(_file_report(lines, classified)),
-            lambda: landed_table(lake).replace(landed, countries),
-            lambda: quarantine_table(lake).replace(rejected_lines(classified), countries),
+            lambda: checkpoint(_file_report(counted, classified)),
+            lambda: landed_table(lake).replace_partitions(landed),
+            lambda: quarantine_table(lake).replace(rejected_lines(classified), delivered),
         ],
     )
+    entries = report.where("status = 'landed'")
+    index_table(lake).replace(entries, KeySet(entries.select(*FILE)))
     return report
 
 
+def report_unusable(downloads: Downloads, lake: Lake) -> DataFrame:
+    """Name the downloads that cannot be landed in reports/unusable_downloads, until a sound edition comes."""
+    catalog = downloads.catalog
+    return lake.publish("unusable_downloads", catalog.where("problem IS NOT NULL"), catalog.select(*DOWNLOAD))
+
+
 def land_downloads(downloads: Downloads, lake: Lake) -> DataFrame:
-    """Land text files and worksheets alike. Returns REPORT_COLUMNS with each one's download and format."""
+    """Land text files and workbooks alike. Returns REPORT_COLUMNS with each one's download and format."""
     catalog = downloads.catalog
-    report = catalog.where("problem IS NULL").join(land(downloads.lines, lake), list(FILE), "left")
-    report = report.unionByName(catalog.where("problem IS NOT NULL"), allowMissingColumns=True)
-    return report.withColumn("status", F.expr("coalesce(problem, status, 'failed')")).select(
+    report_unusable(downloads, lake)
+    landed = land(downloads.lines, lake)
+    report = stack([catalog.where("problem IS NULL").join(landed, list(FILE)), catalog.where("problem IS NOT NULL")])
+    return report.withColumn("status", F.coalesce("problem", "status")).select(
         COUNTRY, "download", "file_format", *REPORT_COLUMNS[1:]
     )
 
@@ -129,15 +157,17 @@ def landed_files(report: DataFrame, dataset: str) -> DataFrame:
     return files.withColumn("reason", reason)
 
 
-def read_landed(lake: Lake, report: DataFrame, dataset: str) -> DataFrame:
+def read_landed(lake: Lake, report: DataFrame, dataset: str, countries: KeySet | None = None) -> DataFrame:
     """The data rows of a dataset's usable landed files, all as text and named by position.
 
-    Population files have a title above their header, so their data starts one line later.
+    Population files have a title above their header, so their data starts one line later. Given the report's
+    `countries`, the folders of others are not even listed.
     """
     files = landed_table(lake)
     schema = StructType.fromDDL(f"line_no string, {text_columns(dataset)}, country_id long, file_name string")
-    as_csv = replace(files, schema=schema, file_format="csv", options={**files.options, **DOUBLED_QUOTES})
-    rows = as_csv.read().where(matches_glob("file_name", FILE_PATTERNS[dataset]))
+    options = {**files.options, **DOUBLED_QUOTES, "multiLine": "true"}
+    rows = replace(files, schema=schema, file_format="csv", options=options).read(countries)
+    rows = rows.where(matches_glob("file_name", FILE_PATTERNS[dataset]))
     rows = rows.selectExpr(*FILE, "bigint(line_no) AS line_no", *RAW_FIELDS[dataset])
 
     header = "second_line" if dataset == "population" else "first_line"
@@ -154,10 +184,25 @@ def read_external(lake: Lake, folder: str, dataset: str, encoding: str = "UTF-8"
     lines = read_lines(lake.spark, folder, FILE_PATTERNS.get(dataset, "*"), encoding)
     separator = SOURCE_SEPARATOR if dataset == "geography" else ","
     rows, rejected = parse_table(lines, RAW_FIELDS[dataset], separator, skip_lines=2 if dataset == "population" else 1)
-    lake.table(f"quarantine/external_{dataset}", rejected.schema).replace(rejected, lines.select(COUNTRY).distinct())
+    countries = KeySet(lines.select(COUNTRY).distinct())
+    lake.table(f"quarantine/external_{dataset}", rejected.schema).replace(rejected, countries)
     return Scan(rows, rejected.where(F.col("reason") != TOO_MANY_FIELDS))
 
 
+def column_types(lines: DataFrame) -> DataFrame:
+    """`infer_types` for each column of each file that would be landed, from the lines below its title and header."""
+    classified = classify_lines(lines, SOURCE_SEPARATOR).where("verdict NOT IN ('failed', 'long')")
+    titled = lines.where(matches_glob("file_name", FILE_PATTERNS["population"]))
+    rows = lookup_join(classified, nth_lines(titled, 2).selectExpr(*FILE, "line_no AS second_line"), FILE, "left")
+    padding = F.expr("array_repeat('', column_count - field_count)")
+    cells = rows.select(
+        *FILE,
+        F.expr("verdict != 'header' AND line_no IS DISTINCT FROM second_line AS is_data"),
+        F.posexplode(F.concat(split_fields("line_text", SOURCE_SEPARATOR), padding)),
+    )
+    return infer_types(cells.withColumn("field_no", F.expr("pos + 1L")), [*FILE, "field_no"], "col", "int(is_data)")
+
+
 def header_drift(lines: DataFrame) -> DataFrame:
     """Every spelling of every heading of the population files, and the files that use it."""
     lines = lines.where(matches_glob("file_name", FILE_PATTERNS["population"]))

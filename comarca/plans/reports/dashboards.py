@@ -57,7 +57,7 @@ def publish(findings: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns, per country of that load and dashboard, what the published table now holds.
     """
     loaded = KeySet(loaded_countries(findings))
-    star = {name: loaded.restrict(rows) for name, rows in warehouse.read().items()}
+    star = warehouse.read(loaded)
 
     def publish_one(name: str) -> DataFrame:
         report, control = DASHBOARDS[name]

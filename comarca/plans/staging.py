@@ -1,6 +1,6 @@
 """Staging: the cleaned datasets, stored for every country that delivered all four without a fault."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -12,11 +12,11 @@ from comarca.operators.cleaning import stack, stack_tagged
 from comarca.operators.distribution import KeySet, lookup_join
 from comarca.operators.profile import table_shape
 from comarca.plans import landing
-from comarca.plans.cleaning import Cleaned, clean_dataset, clean_geography
+from comarca.plans.cleaning import Cleaned, clean_dataset
 from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint, run_together
 from comarca.sources import filesystem
-from comarca.sources.csv_files import LOSSLESS_CSV
+from comarca.sources.csv_files import EDITABLE_FILES, LOSSLESS_CSV, Scan
 from comarca.sources.datasets import COUNTRY, DATASETS, FILE, SCHEMAS, Tables
 from comarca.sources.tables import StoredTable
 
@@ -29,6 +29,8 @@ STAGING_SCHEMAS = {
     "deaths": SCHEMAS["staged_deaths"],
 }
 QUARANTINE_SCHEMA = "country_id long, file_name string, line_no long, reason string, record string"
+# The column of each dataset whose sum shows that it was staged whole.
+CONTROL_COLUMNS = {"population": "population", "geography": "codauto", "sector": "total", "deaths": "total"}
 
 
 class Staged(NamedTuple):
@@ -42,10 +44,14 @@ class Staged(NamedTuple):
     tables: Tables
 
 
+def _partitioning(dataset: str) -> tuple[str, ...]:
+    """The lookup has a few dozen rows per country, too few for a folder each."""
+    return (COUNTRY,) if dataset in landing.FILE_PATTERNS else ()
+
+
 def staging_table(lake: Lake, dataset: str) -> StoredTable:
-    """A staging dataset. The lookup has a few dozen rows per country, too few for a folder each."""
-    partition_by = () if dataset == "geography" else (COUNTRY,)
-    return lake.table(f"staging/{dataset}", STAGING_SCHEMAS[dataset], partition_by=partition_by)
+    """A staging dataset."""
+    return lake.table(f"staging/{dataset}", STAGING_SCHEMAS[dataset], partition_by=_partitioning(dataset))
 
 
 def quarantine_table(lake: Lake, dataset: str) -> StoredTable:
@@ -53,22 +59,29 @@ def quarantine_table(lake: Lake, dataset: str) -> StoredTable:
     return lake.table(f"quarantine/{dataset}", QUARANTINE_SCHEMA)
 
 
-def _csv_table(lake: Lake, dataset: str, schema: StructType | str) -> StoredTable:
-    return lake.table(f"staging_csv/{dataset}", schema, file_format="csv", options=LOSSLESS_CSV)
+def csv_table(lake: Lake, dataset: str, schema: StructType | str | None = None) -> StoredTable:
+    """The headed CSV copy of a staging dataset, for other programs and for edits by hand."""
+    layout = {"partition_by": _partitioning(dataset), "file_format": "csv", "options": LOSSLESS_CSV | EDITABLE_FILES}
+    return lake.table(f"staging_csv/{dataset}", schema or STAGING_SCHEMAS[dataset], **layout)
 
 
-def export_csv(lake: Lake, dataset: str, rows: DataFrame) -> None:
-    """Replace the headed CSV copy through which other programs take over a staging dataset."""
-    _csv_table(lake, dataset, rows.schema).replace(rows)
+def export_csv(lake: Lake, dataset: str, rows: DataFrame, countries: KeySet | None = None) -> None:
+    """Replace the CSV copy of a dataset, or only the files of some `countries`."""
+    csv_table(lake, dataset, rows.schema).replace(rows, countries)
 
 
 def import_csv(lake: Lake, dataset: str, schema: StructType | str | None = None) -> DataFrame:
     """Read a CSV copy back under its declared schema. Fails if the copy is missing or has other headings."""
-    table = _csv_table(lake, dataset, schema or STAGING_SCHEMAS[dataset])
+    table = csv_table(lake, dataset, schema)
     filesystem.require(lake.spark, table.path)
     return table.read()
 
 
+def read_staging_csv(lake: Lake, schemas: Mapping[str, StructType | str] = STAGING_SCHEMAS) -> Tables:
+    """The four CSV copies, with whatever edits they have had. Fails at once if one is missing."""
+    return {dataset: import_csv(lake, dataset, schemas[dataset]) for dataset in DATASETS}
+
+
 def read_staging(lake: Lake) -> Tables:
     """The four staging datasets. Fails if one was never written."""
     tables = {dataset: staging_table(lake, dataset) for dataset in DATASETS}
@@ -90,7 +103,7 @@ def _with_unusable_files(cleaned: Cleaned, files: DataFrame | None) -> Cleaned:
     if files is None:
         return cleaned
     refused = files.selectExpr(*FILE, "bigint(NULL) AS line_no", "reason", "string(NULL) AS record")
-    return Cleaned(cleaned.rows, refused if cleaned.quarantined is None else refused.unionByName(cleaned.quarantined))
+    return cleaned._replace(quarantined=stack(filter(None, [refused, cleaned.quarantined])))
 
 
 def stage_raw(
@@ -105,70 +118,65 @@ def stage_raw(
         cleaned = clean_dataset(dataset, raw[dataset], repairs=repairs, decimal_comma=decimal_comma)
         return _with_unusable_files(cleaned, (unusable_files or {}).get(dataset))
 
-    return _stage(clean, {dataset: raw[dataset].selectExpr(COUNTRY, "1L AS raw_rows") for dataset in DATASETS}, lake)
+    return _stage(clean, lake)
 
 
-def clean_landed(lake: Lake, report: DataFrame, dataset: str, *, decimal_comma: bool = False) -> Cleaned:
-    """Clean a dataset from the files that `landing.land` reported. Unusable files are quarantined whole."""
-    raw = landing.read_landed(lake, report, dataset)
+def clean_landed(
+    lake: Lake, index: DataFrame, dataset: str, countries: KeySet | None = None, *, decimal_comma: bool = False
+) -> Cleaned:
+    """Clean a dataset from the landed files in `index`. Unusable files are quarantined whole."""
+    raw, files = landing.read_landed(lake, index, dataset, countries), landing.landed_files(index, dataset)
     cleaned = clean_dataset(dataset, raw, repairs=False, decimal_comma=decimal_comma)
-    return _with_unusable_files(cleaned, landing.landed_files(report, dataset).where("reason IS NOT NULL"))
+    # A file counts as delivered even if it has no data row.
+    cleaned = cleaned._replace(received=files.selectExpr(COUNTRY, "landed_rows AS raw_rows"))
+    return _with_unusable_files(cleaned, files.where("reason IS NOT NULL"))
 
 
-def stage_landed(report: DataFrame, raw_geography: DataFrame, lake: Lake, *, decimal_comma: bool = False) -> Staged:
-    """Clean and stage a landed delivery together with the lookup."""
+def stage_landed(lake: Lake, lookup: Scan, countries: KeySet | None = None, *, decimal_comma: bool = False) -> Staged:
+    """Clean and stage the files that landings have left in the lake, of some `countries` or all, with the lookup."""
+    filesystem.require(lake.spark, landing.index_table(lake).path)
+    index = landing.index_table(lake).read()
+    index = countries.restrict(index) if countries else index
 
     def clean(dataset: str) -> Cleaned:
         if dataset == "geography":
-            return clean_geography(raw_geography)
-        return clean_landed(lake, report, dataset, decimal_comma=decimal_comma)
+            return _with_unusable_files(clean_dataset(dataset, lookup.rows, repairs=False), lookup.rejected)
+        return clean_landed(lake, index, dataset, countries, decimal_comma=decimal_comma)
 
-    received = {
-        dataset: landing.landed_files(report, dataset).selectExpr(COUNTRY, "landed_rows AS raw_rows")
-        for dataset in landing.FILE_PATTERNS
-    }
-    return _stage(clean, received | {"geography": raw_geography.selectExpr(COUNTRY, "1L AS raw_rows")}, lake)
+    return _stage(clean, lake)
 
 
-def _stage(clean: Callable[[str], Cleaned], received: Tables, lake: Lake) -> Staged:
+def _stage(clean: Callable[[str], Cleaned], lake: Lake) -> Staged:
     """Decide on every country before the first write, so that a faulty one keeps its earlier staging data."""
-
-    def examine(dataset: str) -> Cleaned:
-        rows, quarantined = clean(dataset)
-        return Cleaned(rows, None if quarantined is None else checkpoint(quarantined))
-
-    examinations = (partial(examine, dataset) for dataset in DATASETS)
-    deliveries, *examined = run_together(lake.spark, [lambda: checkpoint(_deliveries(received)), *examinations])
-    cleaned = dict(zip(DATASETS, examined))
-    refused = {dataset: rows for dataset, (_, rows) in cleaned.items() if rows is not None}
-
-    stopped = stack(refused.values()).selectExpr(COUNTRY, "true AS stopped").distinct()
-    absent = " OR ".join(f"{dataset} IS NULL" for dataset in DATASETS)
-    status = f"CASE WHEN {absent} THEN 'missing_input' WHEN stopped THEN 'stopped' ELSE 'staged' END AS status"
-    outcome = checkpoint(deliveries.join(stopped, COUNTRY, "left").selectExpr(COUNTRY, status, *DATASETS))
-    staged = KeySet(staged_countries(outcome))
+    cleaned = dict(zip(DATASETS, run_together(lake.spark, (partial(clean, dataset) for dataset in DATASETS))))
+    refused = {dataset: own.quarantined for dataset, own in cleaned.items() if own.quarantined is not None}
+    outcome = checkpoint(_outcome({dataset: own.received for dataset, own in cleaned.items()}, refused))
+    delivered, staged = KeySet(outcome.select(COUNTRY)), KeySet(staged_countries(outcome))
 
     def store(dataset: str) -> DataFrame:
         table = staging_table(lake, dataset)
-        table.replace(staged.restrict(cleaned[dataset].rows), staged.keys)
-        stored = table.read()
-        export_csv(lake, dataset, stored)
-        return staged.restrict(stored)
+        table.replace(staged.restrict(cleaned[dataset].rows), staged)
+        stored = staged.restrict(table.read(staged))
+        export_csv(lake, dataset, stored, staged)
+        return stored
 
     def quarantine(dataset: str, rows: DataFrame) -> None:
-        countries = outcome.select(COUNTRY)
-        quarantine_table(lake, dataset).replace(lookup_join(rows, countries, [COUNTRY], "left_semi"), countries)
+        quarantine_table(lake, dataset).replace(delivered.restrict(rows), delivered)
 
     writes = [partial(store, dataset) for dataset in DATASETS]
     stored = run_together(lake.spark, writes + [partial(quarantine, *pair) for pair in refused.items()])
     return Staged(outcome, dict(zip(DATASETS, stored)))
 
 
-def _deliveries(received: Tables) -> DataFrame:
-    """Per country, a column of rows received for each dataset. A lookup alone is no delivery."""
-    counts = stack_tagged(received, "dataset").groupBy(COUNTRY)
-    sums = [F.expr(f"sum(raw_rows) FILTER (WHERE dataset = '{dataset}') AS {dataset}") for dataset in DATASETS]
-    return counts.agg(*sums).where("coalesce(population, sector, deaths) IS NOT NULL")
+def _outcome(received: Tables, refused: Tables) -> DataFrame:
+    """Per country its `status` and a column of rows received for each dataset. A lookup alone is no delivery."""
+    faults = stack(rows.selectExpr(COUNTRY, "1L AS raw_rows") for rows in refused.values())
+    counts = stack_tagged({**received, "faults": faults}, "kind").groupBy(COUNTRY)
+    sums = (F.expr(f"sum(raw_rows) FILTER (WHERE kind = '{kind}') AS {kind}") for kind in (*DATASETS, "faults"))
+    absent = " OR ".join(f"{dataset} IS NULL" for dataset in DATASETS)
+    status = f"CASE WHEN {absent} THEN 'missing_input' WHEN faults > 0 THEN 'stopped' ELSE 'staged' END AS status"
+    deliveries = counts.agg(*sums).where("coalesce(population, sector, deaths) IS NOT NULL")
+    return deliveries.selectExpr(COUNTRY, status, *DATASETS)
 
 
 def staged_countries(outcome: DataFrame) -> DataFrame:
@@ -190,3 +198,27 @@ def staging_report(staged: Staged) -> DataFrame:
             *(f"IF(status = 'staged', coalesce({count}, 0), NULL) AS {name}" for name, count in counts.items()),
         )
     )
+
+
+def freshness_report(staged: Staged, countries: DataFrame, fresh_files: DataFrame) -> DataFrame:
+    """Per country and dataset, if it was staged: its rows, those from `fresh_files`, and its control total."""
+
+    def measures(dataset: str, rows: DataFrame) -> DataFrame:
+        file_name = F.col("file_name") if "file_name" in rows.columns else F.lit(landing.FILE_PATTERNS.get(dataset))
+        return rows.select(COUNTRY, file_name.alias("file_name"), F.col(CONTROL_COLUMNS[dataset]).alias("control"))
+
+    stored = stack_tagged({dataset: measures(dataset, rows) for dataset, rows in staged.tables.items()}, "dataset")
+    figures = {"staged_rows": "count(*)", "fresh_rows": "count(fresh)", "control_total": "sum(double(control))"}
+    marked = lookup_join(stored, fresh_files.selectExpr(*FILE, "true AS fresh"), FILE, "left")
+    totals = marked.groupBy(COUNTRY, "dataset").agg(*(F.expr(value).alias(name) for name, value in figures.items()))
+    return (
+        countries.join(staged.outcome.where("status = 'staged'").select(COUNTRY, "status"), COUNTRY, "left")
+        .withColumn("dataset", F.explode(F.lit(list(DATASETS))))
+        .join(totals, [COUNTRY, "dataset"], "left")
+        .selectExpr(
+            COUNTRY,
+            "dataset",
+            "coalesce(status, 'stopped') AS status",
+            *(f"nvl2(status, coalesce({name}, 0), NULL) AS {name}" for name in figures),
+        )
+    )

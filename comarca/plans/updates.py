@@ -1,5 +1,7 @@
 """New and corrected population figures, applied to a stored fact without reloading it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,16 @@ from comarca.operators.cleaning import is_complete, stack
 from comarca.operators.dedupe import keep_latest, keep_maxima, sums
 from comarca.operators.distribution import KeySet, lookup_join
 from comarca.plans.lake import Lake
-from comarca.plans.star import DIM_TIME, FACT_POPULATION, MUNICIPALITY, PROVINCE_YEAR, TOTALS
+from comarca.plans.star import (
+    DIM_MUNICIPALITY,
+    DIM_TIME,
+    FACT_POPULATION,
+    MUNICIPALITY,
+    PROVINCE_YEAR,
+    TOTALS,
+    build_table,
+    counted_population,
+)
 from comarca.plans.warehouse import Warehouse
 from comarca.runtime import checkpoint, run_together
 from comarca.sources.datasets import COUNTRY, SCHEMAS
@@ -17,11 +28,6 @@ KEY = FACT_POPULATION.full_key
 QUARANTINE_SCHEMA = f"{SCHEMAS['population_updates']}, reason string"
 # Of two updates of one figure, the one that is greater in these columns wins.
 PRECEDENCE = ("published_at", "update_id")
-# What a corrected row also stores: its winning update and the totals it was loaded with. Parquet reads
-# these as null from files that lack them, and readers of the plain fact never see them.
-CORRECTION_COLUMNS = """
-    published_at timestamp_ntz, update_id long,
-    loaded struct<population_total: long, male_total: long, female_total: long>"""
 
 _OUTCOME = f"""
     CASE WHEN update_id IS NULL OR loaded = struct({", ".join(TOTALS)}) THEN 'unchanged'
@@ -43,20 +49,13 @@ def screen(updates: DataFrame, municipalities: DataFrame, *also_required: str) -
 
 def _set_aside(screened: DataFrame, lake: Lake) -> None:
     """Quarantine what is unusable. An update that is offered again takes the place of its earlier entry."""
-    quarantine_table(lake).replace(screened.where("reason IS NOT NULL"), screened.select("update_id"))
+    quarantine_table(lake).replace(screened.where("reason IS NOT NULL"), KeySet(screened.select("update_id")))
 
 
 def _whole_years(updates: DataFrame) -> DataFrame:
     return updates.where("update_kind = 'year'")
 
 
-def _add_years(warehouse: Warehouse, rows: DataFrame) -> None:
-    """Append the years of `rows` that the time dimension lacks, if the warehouse keeps one."""
-    key, years = list(DIM_TIME.full_key), warehouse.table(DIM_TIME)
-    if years.exists():
-        warehouse.append(DIM_TIME, rows.select(*key).distinct().join(years.read(), key, "left_anti"))
-
-
 def append_deliveries(warehouse: Warehouse, updates: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Append whole-year deliveries. One existing key or unknown municipality refuses all of a country's rows.
 
@@ -66,7 +65,7 @@ def append_deliveries(warehouse: Warehouse, updates: DataFrame, municipalities:
     complete = _whole_years(updates).where(is_complete([*KEY, *TOTALS]))
     batch = checkpoint(keep_maxima(complete.select(*KEY, *TOTALS), KEY))
     delivering = KeySet(batch.select(COUNTRY))
-    existing = delivering.restrict(fact.read())
+    existing = fact.read(delivering)
     counted = {
         "existing_rows": existing,
         "offered_rows": batch,
@@ -79,28 +78,25 @@ def append_deliveries(warehouse: Warehouse, updates: DataFrame, municipalities:
     verdicts = checkpoint(counts.selectExpr(COUNTRY, status, *counted))
 
     accepted = KeySet(verdicts.where("status = 'appended'").select(COUNTRY)).restrict(batch)
-    _add_years(warehouse, accepted)
+    warehouse.add_members(DIM_TIME, accepted)
     warehouse.append(FACT_POPULATION, accepted)
-    stored = delivering.restrict(fact.read()).groupBy(COUNTRY).agg(F.expr("count(*) AS stored_rows"))
+    stored = fact.read(delivering).groupBy(COUNTRY).agg(F.expr("count(*) AS stored_rows"))
     return verdicts.join(stored, COUNTRY, "left").fillna(0)
 
 
-def yearly_fact_table(lake: Lake) -> StoredTable:
-    """The population fact with a partition per country and year, for loads that replace single years."""
-    return lake.table("population_by_year", FACT_POPULATION.schema, partition_by=(COUNTRY, "ref_year"))
-
-
-def replace_years(lake: Lake, updates: DataFrame, municipalities: DataFrame) -> DataFrame:
+def replace_years(warehouse: Warehouse, updates: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Put each delivered year in place of what its country had for that year, and touch nothing else.
 
-    Returns the whole of `yearly_fact_table`, with `replaced` true in the delivered years.
+    Returns the whole fact, with `replaced` true in the delivered years.
     """
-    fact = yearly_fact_table(lake)
     screened = checkpoint(screen(_whole_years(updates), municipalities))
-    batch = keep_maxima(screened.where("reason IS NULL").select(*KEY, *TOTALS), KEY)
+    batch = checkpoint(keep_maxima(screened.where("reason IS NULL").select(*KEY, *TOTALS), KEY))
     delivered = batch.select(*DIM_TIME.full_key).distinct()
-    run_together(fact.spark, [lambda: fact.replace_partitions(batch), lambda: _set_aside(screened, lake)])
-    marked = lookup_join(fact.read(), delivered.selectExpr("*", "true AS replaced"), DIM_TIME.full_key, "left")
+    warehouse.add_members(DIM_TIME, delivered)
+    writes = [partial(warehouse.replace, FACT_POPULATION, batch, KeySet(delivered))]
+    run_together(warehouse.spark, [*writes, partial(_set_aside, screened, warehouse.lake)])
+    fact = warehouse.table(FACT_POPULATION).read()
+    marked = lookup_join(fact, delivered.selectExpr("*", "true AS replaced"), DIM_TIME.full_key, "left")
     return marked.selectExpr(*KEY, *TOTALS, "replaced IS NOT NULL AS replaced")
 
 
@@ -109,46 +105,49 @@ def winning_updates(screened: DataFrame) -> DataFrame:
     return keep_latest(screened.where("reason IS NULL").select(*KEY, *TOTALS, *PRECEDENCE), KEY, PRECEDENCE)
 
 
-def _correctable_fact(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table(FACT_POPULATION).with_columns(CORRECTION_COLUMNS)
-
-
 def merge_winners(warehouse: Warehouse, winners: DataFrame) -> None:
-    """Rewrite the partitions that `winners` touch. A row yields only to a later publication than its own.
+    """Merge corrections into the fact. A row yields only to a later publication than its own.
 
     Merging is therefore safe to repeat, and the order of batches does not matter.
     """
-    fact = _correctable_fact(warehouse)
-    values = (*PRECEDENCE, *TOTALS)
-    offers = winners.select(*KEY, F.struct(*values).alias("offer"))
-    later = "(offer.published_at, offer.update_id) > (published_at, update_id)"
-    first_correction = "wins AND update_id IS NULL AND population_total IS NOT NULL"
-    _add_years(warehouse, winners)
-    fact.replace_partitions(
-        fact.read_partitions_of(winners)
-        .join(offers, list(KEY), "full")
-        .selectExpr("*", f"offer IS NOT NULL AND (update_id IS NULL OR {later}) AS wins")
-        .selectExpr(
-            *KEY,
-            *(f"IF(wins, offer.{name}, {name}) AS {name}" for name in values),
-            f"IF({first_correction}, struct({', '.join(TOTALS)}), loaded) AS loaded",
-        )
-    )
-    warehouse.announce(FACT_POPULATION)
+    changes = {name: f"offer.{name}" for name in (*PRECEDENCE, *TOTALS)}
+    offers = winners.select(*KEY, F.struct(*changes).alias("offer"))
+    changes["loaded"] = f"IF(update_id IS NULL AND population_total IS NOT NULL, struct({', '.join(TOTALS)}), loaded)"
+    later = "update_id IS NULL OR (offer.published_at, offer.update_id) > (published_at, update_id)"
+    warehouse.add_members(DIM_TIME, winners)
+    warehouse.merge_population(offers, later, changes)
+
+
+def merge_staged_rows(warehouse: Warehouse, staged_population: DataFrame, batch_id: int) -> None:
+    """Fold a numbered batch of staged rows into the fact, once: each total keeps its maximum.
+
+    A correction stays in force. Under it, the maximum is taken of the totals that the row was loaded with.
+    """
+    counted = counted_population(staged_population)
+    changes = {name: f"nvl2(update_id, {name}, greatest({name}, offer.{name}))" for name in TOTALS}
+    uncorrected = ", ".join(f"greatest(loaded.{name}, offer.{name}) AS {name}" for name in TOTALS)
+    was_loaded = "nvl2(update_id, loaded.population_total, population_total) IS NOT NULL"
+    changes |= {
+        "loaded": f"nvl2(update_id, struct({uncorrected}), NULL)",
+        "source_rows": f"coalesce(source_rows, int({was_loaded})) + offer.source_rows",
+        "batch_id": f"{batch_id}L",
+    }
+    warehouse.add_members(DIM_MUNICIPALITY, build_table(DIM_MUNICIPALITY, {"population": staged_population}))
+    warehouse.add_members(DIM_TIME, counted)
+    offers = counted.select(*KEY, F.struct(*TOTALS, "source_rows").alias("offer"))
+    warehouse.merge_population(offers, f"batch_id IS NULL OR batch_id < {batch_id}", changes)
 
 
-def apply_corrections(warehouse: Warehouse, updates: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Merge a feed of updates into the fact and quarantine the unusable ones. Returns the winning updates."""
+def apply_corrections(warehouse: Warehouse, updates: DataFrame, municipalities: DataFrame) -> None:
+    """Merge a feed of updates into the fact and quarantine the unusable ones."""
     screened = checkpoint(screen(updates, municipalities, "published_at"))
-    winners = winning_updates(screened)
-    writes = [lambda: merge_winners(warehouse, winners), lambda: _set_aside(screened, warehouse.lake)]
+    writes = [lambda: merge_winners(warehouse, winning_updates(screened)), lambda: _set_aside(screened, warehouse.lake)]
     run_together(warehouse.spark, writes)
-    return winners
 
 
 def corrected_figures(warehouse: Warehouse) -> DataFrame:
     """The stored fact with each row's `update_id` and its `outcome` against the figures it was loaded with."""
-    return _correctable_fact(warehouse).read().selectExpr(*KEY, *TOTALS, f"{_OUTCOME} AS outcome", "update_id")
+    return warehouse.tracked_population().read().selectExpr(*KEY, *TOTALS, f"{_OUTCOME} AS outcome", "update_id")
 
 
 def province_totals_table(lake: Lake) -> StoredTable:
@@ -159,18 +158,17 @@ def province_totals_table(lake: Lake) -> StoredTable:
     return lake.table("reports/province_totals", schema, partition_by=("ref_year",))
 
 
-def refresh_province_totals(warehouse: Warehouse, touched: DataFrame | None = None) -> None:
-    """Recompute the provinces and years that the rows of `touched` belong to, or else all of them."""
-    fact = _correctable_fact(warehouse)
-    if touched is None:
-        groups, rows = None, fact.read()
-    else:
-        groups = checkpoint(touched.select(*PROVINCE_YEAR).distinct())
-        rows = lookup_join(fact.read_partitions_of(groups), groups, PROVINCE_YEAR, "left_semi")
+def refresh_province_totals(warehouse: Warehouse) -> None:
+    """Recompute the provinces and years that any job has changed since the last time; at first, all of them."""
+    totals, changes = province_totals_table(warehouse.lake), warehouse.changes()
+    groups = KeySet(checkpoint(changes.read().distinct())) if totals.exists() and changes.exists() else None
+    rows = warehouse.tracked_population().read(groups)
+    rows = groups.restrict(rows) if groups else rows
     summary = rows.groupBy(*PROVINCE_YEAR).agg(
         F.expr("count(*) AS municipalities"),
         *sums(*TOTALS),
         F.expr("sum(nvl2(update_id, loaded.population_total, population_total)) AS previous_total"),
         F.expr(f"count_if({_OUTCOME} != 'unchanged') AS changed_rows"),
     )
-    province_totals_table(warehouse.lake).replace(summary, groups)
+    totals.replace(summary, groups)
+    changes.replace(changes.read().limit(0))

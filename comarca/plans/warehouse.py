@@ -1,12 +1,15 @@
 """The warehouse as Parquet tables, and its full refresh: validate everything, then replace country by country."""
 
+from collections.abc import Mapping
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comarca.operators.cleaning import stack_tagged
+from comarca.operators.cleaning import stack, stack_tagged
+from comarca.operators.dedupe import first_copies
 from comarca.operators.distribution import KeySet
 from comarca.plans import star, validation
 from comarca.plans.lake import Lake
@@ -16,8 +19,21 @@ from comarca.sources import filesystem
 from comarca.sources.datasets import COUNTRY, DATASETS, Tables
 from comarca.sources.tables import StoredTable
 
-# The other tables have a few dozen rows per country, too few for a folder each.
-PARTITIONED_BY_COUNTRY = (star.DIM_MUNICIPALITY, *FACTS)
+# The other tables have a few dozen rows per country, too few for a folder each. Population is the fact that gets
+# corrected, and a correction should rewrite no more than one year of one country.
+PARTITIONING = {
+    star.DIM_MUNICIPALITY: (COUNTRY,),
+    star.FACT_DEATHS: (COUNTRY,),
+    star.FACT_SECTOR: (COUNTRY,),
+    FACT_POPULATION: (COUNTRY, "ref_year"),
+}
+PARTITIONS_PER_STATEMENT = 1_000
+# What a merged population row also stores: its winning correction and the totals it had without it, the staged
+# rows behind it, and the last batch of those. Parquet reads these as null from files that lack them, and readers of
+# the plain fact never see them.
+TRACKING_COLUMNS = """
+    published_at timestamp_ntz, update_id long,
+    loaded struct<population_total: long, male_total: long, female_total: long>, source_rows long, batch_id long"""
 # The measure of a fact whose sum shows that a load arrived whole.
 CONTROL_MEASURES = {star.FACT_DEATHS.name: "total_deaths", FACT_POPULATION.name: "population_total"}
 
@@ -35,12 +51,24 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Where and how a table is stored."""
-        partition_by = (COUNTRY,) if spec in PARTITIONED_BY_COUNTRY else ()
+        partition_by = PARTITIONING.get(spec, ())
         return self.lake.table(f"warehouse/{spec.name}", spec.schema, partition_by=partition_by, sort_by=spec.full_key)
 
-    def read(self) -> Tables:
-        """All ten tables as they are stored now."""
-        return dict(zip(SPECS, run_together(self.spark, (self.table(spec).read for spec in TABLES))))
+    def changes(self) -> StoredTable:
+        """The provinces and years whose population has changed since their totals were last summed.
+
+        Every write of the fact notes them here beforehand, once the first summing has created this table.
+        """
+        return self.lake.table("population_changes", "country_id long, cpro long, ref_year long")
+
+    def read(self, countries: KeySet | None = None) -> Tables:
+        """All ten tables as they are stored now, or only their rows of some `countries`."""
+
+        def read_one(spec: TableSpec) -> DataFrame:
+            rows = self.table(spec).read(countries)
+            return countries.restrict(rows) if countries and spec not in PARTITIONING else rows
+
+        return dict(zip(SPECS, run_together(self.spark, (partial(read_one, spec) for spec in TABLES))))
 
     def create(self) -> None:
         """Create the namespace and its typed tables where they are missing."""
@@ -54,23 +82,59 @@ class Warehouse:
                 f"USING parquet {partitioning} {self._located(table.location)}"
             )
 
-    def replace(self, spec: TableSpec, rows: DataFrame, countries: DataFrame) -> None:
-        """Put `rows` in place of all that `countries` had in a table."""
-        self.table(spec).replace(rows, countries)
-        self.announce(spec)
+    def replace(self, spec: TableSpec, rows: DataFrame, scope: KeySet) -> None:
+        """Put `rows` in place of all that a table had in `scope`."""
+        self._note_changes(spec, rows, scope)
+        self.table(spec).replace(rows, scope)
+        self._announce(spec, rows)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add `rows` to a table."""
+        self._note_changes(spec, rows)
         self.table(spec).append(rows)
-        self.announce(spec)
-
-    def announce(self, spec: TableSpec) -> None:
-        """Let the catalog see the files and partitions that a write has left."""
-        catalog, name = self.spark.catalog, f"`{self.lake.namespace}`.{spec.name}"
-        if catalog.tableExists(name):
-            if spec in PARTITIONED_BY_COUNTRY:
-                catalog.recoverPartitions(name)
-            catalog.refreshTable(name)
+        self._announce(spec, rows)
+
+    def tracked_population(self) -> StoredTable:
+        """The population fact with its TRACKING_COLUMNS."""
+        return self.table(FACT_POPULATION).with_columns(TRACKING_COLUMNS)
+
+    def merge_population(self, offers: DataFrame, accepted: str, changes: Mapping[str, str]) -> None:
+        """Rewrite the years of the countries that `offers`, a key and a struct `offer` per row, belong to.
+
+        Where the condition `accepted` holds, the stored or new row takes the values of the expressions in `changes`.
+        """
+        fact, offers = self.tracked_population(), checkpoint(offers)
+        stored = fact.read(KeySet(offers.select(*fact.partition_by)))
+        joined = stored.join(offers, list(FACT_POPULATION.full_key), "full")
+        due = f"offer IS NOT NULL AND ({accepted})"
+        merged = joined.withColumns({name: F.expr(f"IF({due}, {value}, {name})") for name, value in changes.items()})
+        self._note_changes(FACT_POPULATION, offers)
+        fact.replace_partitions(merged)
+        self._announce(FACT_POPULATION, offers)
+
+    def add_members(self, dimension: TableSpec, rows: DataFrame) -> None:
+        """Append those of `rows` whose key a dimension lacks, if the warehouse keeps that dimension."""
+        if self.table(dimension).exists():
+            stored = self.table(dimension).read(KeySet(rows.select(COUNTRY)))
+            offered = rows.select(*dimension.columns).distinct()
+            self.append(dimension, checkpoint(offered.join(stored, list(dimension.full_key), "left_anti")))
+
+    def _note_changes(self, spec: TableSpec, rows: DataFrame, cleared: KeySet | None = None) -> None:
+        if spec is FACT_POPULATION and self.changes().exists():
+            touched = [rows, self.table(spec).read(cleared)] if cleared else [rows]
+            self.changes().append(stack(own.select(*star.PROVINCE_YEAR) for own in touched).distinct())
+
+    def _announce(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Let the catalog see the files that a write of `rows` has left, without listing the whole table."""
+        name, columns = f"`{self.lake.namespace}`.{spec.name}", PARTITIONING.get(spec)
+        if not self.spark.catalog.tableExists(name):
+            return
+        if columns:
+            form = f"PARTITION ({', '.join(f'{column} = %d' for column in columns)})"
+            partitions = rows.select(*columns).distinct().select(F.format_string(form, *columns))
+            for some in batched(partitions.toLocalIterator(), PARTITIONS_PER_STATEMENT):
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(row[0] for row in some)}")
+        self.spark.catalog.refreshTable(name)
 
     def _located(self, path: str) -> str:
         # The catalog would resolve a relative path against its own folder.
@@ -78,11 +142,12 @@ class Warehouse:
 
 
 class Validated(NamedTuple):
-    """A star schema that is ready to load."""
+    """A star schema that is ready to load: the `tables` of the `countries` that pass, out of all that was `built`."""
 
     tables: Tables
-    countries: DataFrame
+    countries: KeySet
     findings: DataFrame
+    built: Tables
 
 
 def validate(staged: Tables) -> Validated:
@@ -91,13 +156,27 @@ def validate(staged: Tables) -> Validated:
     `findings` has ten rows for every country of any staged dataset: what `validation.findings` counts, and
     the `status` 'missing_input', 'refused' or 'loaded'.
     """
-    builds = [partial(_build_once, spec, staged) for spec in TABLES]
     spark = staged["population"].sparkSession
-    *built, inputs = run_together(spark, [*builds, lambda: checkpoint(_inputs_present(staged))])
-    tables = dict(zip(SPECS, built))
-    findings = checkpoint(_with_status(validation.findings(tables), inputs))
+    builds = (partial(_build_once, spec, staged) for spec in PARTITIONING)
+    (small, inputs), *large = run_together(spark, [partial(_small_dimensions, staged), *builds])
+    built = small | {spec.name: rows for spec, rows in zip(PARTITIONING, large)}
+    findings = checkpoint(_with_status(validation.findings(built), inputs))
     passed = KeySet(loaded_countries(findings))
-    return Validated({name: passed.restrict(rows) for name, rows in tables.items()}, passed.keys, findings)
+    return Validated({name: passed.restrict(rows) for name, rows in built.items()}, passed, findings, built)
+
+
+def _small_dimensions(staged: Tables) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The dimensions without partitions, and which countries have all datasets, from one pass over each dataset."""
+    specs, spark = [spec for spec in TABLES if spec not in PARTITIONING], staged["population"].sparkSession
+
+    def condense(dataset: str) -> DataFrame:
+        wanted = {"line_no", *(name for spec in specs if dataset in spec.sources for name in spec.columns)}
+        rows = staged[dataset].select(*(name for name in staged[dataset].columns if name in wanted))
+        return checkpoint(first_copies(rows, "line_no") if "line_no" in rows.columns else rows.distinct())
+
+    members = dict(zip(DATASETS, run_together(spark, (partial(condense, dataset) for dataset in DATASETS))))
+    built = run_together(spark, (partial(_build_once, spec, members) for spec in specs))
+    return {spec.name: rows for spec, rows in zip(specs, built)}, _inputs_present(members)
 
 
 def _build_once(spec: TableSpec, staged: Tables) -> DataFrame:
@@ -145,12 +224,12 @@ def refresh(staged: Tables, warehouse: Warehouse, stop_after: TableSpec | None =
     completes it. `stop_after` rehearses that by raising LoadStopped. Returns the findings of `validate`.
     """
     due = TABLES if stop_after is None else TABLES[: TABLES.index(stop_after) + 1]
-    _, (tables, countries, findings) = run_together(warehouse.spark, [warehouse.create, partial(validate, staged)])
+    _, (tables, countries, findings, _) = run_together(warehouse.spark, [warehouse.create, partial(validate, staged)])
 
     def writes(layer: tuple[TableSpec, ...]) -> list[partial]:
         return [partial(warehouse.replace, spec, tables[spec.name], countries) for spec in layer if spec in due]
 
-    record_findings = partial(findings_table(warehouse.lake).replace, findings, findings.select(COUNTRY))
+    record_findings = partial(findings_table(warehouse.lake).replace, findings, KeySet(findings.select(COUNTRY)))
     run_together(warehouse.spark, [record_findings, *writes(DIMENSIONS)])
     run_together(warehouse.spark, writes(FACTS))
     if stop_after is not None:

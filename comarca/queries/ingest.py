@@ -1,12 +1,20 @@
-"""From downloaded text to landed files."""
+"""From downloaded text and workbooks to landed files."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from comarca.functions.codes import matches_glob
 from comarca.plans import landing, staging
 from comarca.plans.lake import Lake
-from comarca.sources.csv_files import classify_lines, rejected_lines
+from comarca.sources.csv_files import Scan, classify_lines, rejected_lines
 from comarca.sources.datasets import COUNTRY, read_dataset
+from comarca.sources.downloads import Downloads, detect_format, open_downloads
+from comarca.sources.records import WORKBOOK_FORMATS, RecordReader
+
+
+def _downloads(spark: SparkSession, data_dir: str, *formats: str) -> Downloads:
+    files = read_dataset(spark, data_dir, "downloads")
+    files = files.where(detect_format("content").isin(*formats)) if formats else files
+    return open_downloads(files, RecordReader(landing.SOURCE_SEPARATOR))
 
 
 def land_source_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -15,6 +23,39 @@ def land_source_files(spark: SparkSession, data_dir: str, lake_dir: str | None =
     return report.select(*landing.REPORT_COLUMNS)
 
 
+def land_spreadsheet_sources(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Recognise each download's format, land workbooks beside text files and report on all of them."""
+    return landing.land_downloads(_downloads(spark, data_dir), Lake(spark, lake_dir))
+
+
+def read_workbook_rows(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The rows of each workbook's first sheet as comma text. Unreadable workbooks are named in the lake's reports."""
+    downloads = _downloads(spark, data_dir, *WORKBOOK_FORMATS)
+    landing.report_unusable(downloads, Lake(spark, lake_dir))
+    return landing.preview_records(downloads).drop("verdict")
+
+
+def read_text_downloads(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """The records of plain and gzip text downloads with their verdicts. Unreadable files are named in the reports."""
+    downloads = _downloads(spark, data_dir, "text", "gzip")
+    landing.report_unusable(downloads, Lake(spark, lake_dir))
+    return landing.preview_records(downloads)
+
+
+def restage_landed_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Land two deliveries in one place, then clean what lies there, and report how much of it is from the second."""
+    lake = Lake(spark, lake_dir)
+    first, second = (land(spark, data_dir, lake.root) for land in (land_source_files, land_spreadsheet_sources))
+    staged = staging.stage_landed(lake, Scan(read_dataset(spark, data_dir, "raw_geography")))
+    countries = first.select(COUNTRY).union(second.select(COUNTRY)).distinct()
+    return staging.freshness_report(staged, countries, second.where("status = 'landed'"))
+
+
+def landed_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer the type of each column of each landed file, to expose numbers that would be read as decimals or text."""
+    return landing.column_types(read_dataset(spark, data_dir, "source_lines"))
+
+
 def parse_source_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, line by line, what landing would keep and reject."""
     return landing.preview_lines(read_dataset(spark, data_dir, "source_lines"))
@@ -30,8 +71,8 @@ def read_population_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark)
     lines = read_dataset(spark, data_dir, "source_lines")
     report = landing.land(lines.where(matches_glob("file_name", landing.FILE_PATTERNS["population"])), lake)
-    rows, quarantined = staging.clean_landed(lake, report, "population")
-    staging.quarantine_table(lake, "population").replace(quarantined, report.select(COUNTRY))
+    rows, _, quarantined = staging.clean_landed(lake, report, "population")
+    staging.quarantine_table(lake, "population").replace(quarantined)
     return rows
 
 

@@ -1,6 +1,6 @@
 """Landing, stated in DuckDB's SQL."""
 
-from comarca.queries.sql_terms import FILE_YEAR, IS_POPULATION_FILE
+from comarca.queries.sql_terms import FILE_YEAR, IS_POPULATION_FILE, inferred_type, value_kind
 from comarca.queries.transform_sql import cleaned_population
 
 _FIELD = '("(?:[^"]|"")*"|[^";][^;]*|);'
@@ -74,3 +74,13 @@ SELECT country_id, field_no, heading, count(*) AS file_count, min(file_name) AS
 FROM (SELECT country_id, file_name, generate_subscripts(fields, 1) AS field_no, unnest(fields) AS heading
       FROM ({CLASSIFIED_LINES}) WHERE landed AND place = 2 AND {IS_POPULATION_FILE})
 GROUP BY ALL"""
+
+_KINDS = ("missing", "integer", "decimal", "text")
+
+LANDED_COLUMN_TYPES = f"""
+SELECT country_id, file_name, field_no, {inferred_type("kind")} AS inferred_type,
+       {", ".join(f"count(*) FILTER (kind = '{kind}') AS {kind}_values" for kind in _KINDS)}
+FROM (SELECT *, IF(place > IF({IS_POPULATION_FILE}, 2, 1), {value_kind("fields[field_no]")}, NULL) AS kind
+      FROM (SELECT *, unnest(generate_series(1, width)) AS field_no FROM ({CLASSIFIED_LINES})
+            WHERE verdict NOT IN ('failed', 'long')))
+GROUP BY ALL"""

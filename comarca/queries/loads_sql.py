@@ -171,3 +171,46 @@ SELECT country_id, cpro, ref_year, count(*) AS municipalities, sum(merged.popula
        sum(merged.male_total)::BIGINT AS male_total, sum(merged.female_total)::BIGINT AS female_total,
        sum(fact.population_total)::BIGINT AS previous_total, count(*) FILTER (outcome <> 'unchanged') AS changed_rows
 FROM ({POPULATION_UPSERT}) merged LEFT JOIN fact_population_municipality fact USING ({_KEY}) GROUP BY ALL""")
+
+_ENTRIES = union_all(
+    *(
+        f"""SELECT country_id, '{name}' AS table_name, [{", ".join(f"{c}::VARCHAR" for c in spec.key)}] AS key,
+                   [{", ".join(f"{column}::VARCHAR" for column in spec.columns)}] AS content FROM {name}"""
+        for name, spec in SPECS.items()
+    )
+)
+_TWO_DELIVERIES = ", ".join(
+    f"{layer}_{name} AS MATERIALIZED (WITH {star_tables(layer)} FROM ({rows}))"
+    for layer in ("staged", "restaged")
+    for name, rows in {"load": _STORED, "entries": _ENTRIES}.items()
+)
+_HELD = "FROM staged_entries WHERE country_id IN (SELECT country_id FROM staged_load WHERE status = 'loaded')"
+
+WAREHOUSE_RELOAD_FROM_CSV = f"""
+WITH {_TWO_DELIVERIES}, reloaded AS (SELECT country_id FROM restaged_load WHERE status = 'loaded'),
+earlier AS ({_HELD}),
+later AS (FROM restaged_entries WHERE country_id IN (FROM reloaded)
+          UNION ALL FROM earlier WHERE country_id NOT IN (FROM reloaded)),
+compared AS (SELECT country_id, table_name, earlier.content AS was, later.content AS now
+             FROM earlier FULL JOIN later USING (country_id, table_name, key))
+SELECT country_id, table_name, coalesce(restaged_load.status, 'not_delivered') AS status,
+       count(was) AS rows_before, count(now) AS rows_after, count(now) FILTER (was IS NULL) AS added_rows,
+       count(was) FILTER (now IS NULL) AS removed_rows, count(*) FILTER (was <> now) AS changed_rows
+FROM staged_load FULL JOIN restaged_load USING (country_id, table_name)
+LEFT JOIN compared USING (country_id, table_name) GROUP BY ALL"""
+
+WAREHOUSE_APPEND_ALL_TABLES = f"""
+WITH {_TWO_DELIVERIES}, clashes AS (
+    SELECT country_id, table_name, count(*) AS clashing
+    FROM restaged_entries SEMI JOIN ({_HELD}) USING (country_id, table_name, key) GROUP BY ALL
+), verdicts AS (
+    SELECT country_id, table_name,
+           CASE WHEN offer.status = 'missing_input' THEN offer.status
+                WHEN country_id IN (SELECT country_id FROM clashes) THEN 'clash'
+                ELSE replace(offer.status, 'loaded', 'appended') END AS status,
+           coalesce(staged_load.stored_rows, 0) AS existing_rows, offer.built_rows AS offered_rows,
+           coalesce(clashing, 0) AS clashing_rows
+    FROM restaged_load AS offer LEFT JOIN staged_load USING (country_id, table_name)
+    LEFT JOIN clashes USING (country_id, table_name)
+)
+SELECT *, existing_rows + IF(status = 'appended', offered_rows, 0) AS stored_rows FROM verdicts"""

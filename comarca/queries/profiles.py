@@ -35,8 +35,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, columns and null cells of every landed dataset, per country."""
-    return _profile_raw(spark, data_dir, profile.table_shape, COUNTRY)
+    """The rows, columns, null cells and inferred column types of every landed dataset, per country."""
+    return _profile_raw(spark, data_dir, profile.table_profile, COUNTRY)
 
 
 def population_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from comarca.sources.datasets import RAW_FIELDS
 
 RAW_CELLS = sql.union_all(
     *(
-        f"""SELECT country_id, 'raw_{dataset}' AS table_name, '{field}' AS column_name, {field} AS cell
+        f"""SELECT country_id, 'raw_{dataset}' AS table_name, '{field}' AS column_name, {field} AS cell,
+                   {place} AS place
             FROM raw_{dataset}"""
         for dataset, fields in RAW_FIELDS.items()
-        for field in fields
+        for place, field in enumerate(fields)
     )
 )
 
@@ -24,8 +25,12 @@ SELECT country_id, table_name, column_name, count(*) AS row_count, count(*) - co
 FROM ({RAW_CELLS}) GROUP BY ALL"""
 
 TABLE_PROFILE = f"""
-SELECT country_id, table_name, row_count, count(*) AS column_count, sum(null_rows)::BIGINT AS null_cells
-FROM ({NULL_PROFILE}) GROUP BY ALL"""
+SELECT country_id, table_name, row_count, count(*) AS column_count, sum(null_rows)::BIGINT AS null_cells,
+       string_agg(column_name || ' ' || inferred, ', ' ORDER BY place) AS column_types
+FROM (SELECT country_id, table_name, column_name, place, count(*) AS row_count, count(*) - count(cell) AS null_rows,
+             {sql.inferred_type("kind")} AS inferred
+      FROM (SELECT *, {sql.value_kind("cell")} AS kind FROM ({RAW_CELLS})) GROUP BY ALL)
+GROUP BY ALL"""
 
 _MISSING_COUNTS = ", ".join(
     f"count(*) FILTER ({sql.is_missing(field)}) AS {field}_nulls"

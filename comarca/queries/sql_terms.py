@@ -80,5 +80,18 @@ def quarter_part(text: str, part: int) -> str:
     return f"nullif(regexp_extract({strip(text)}, '^([0-9]{{4}})T([1-4])$', {part}), '')::BIGINT"
 
 
+def value_kind(text: str) -> str:
+    return f"""
+        CASE WHEN {label(text)} IN ('', 'nan', 'None') THEN 'missing'
+             WHEN regexp_full_match({strip(text)}, '[+-]?[0-9]{{1,18}}') THEN 'integer'
+             WHEN regexp_full_match({strip(text)}, '[+-]?[0-9]{{1,18}}[.][0-9]+') THEN 'decimal' ELSE 'text' END"""
+
+
+def inferred_type(kind: str) -> str:
+    return f"""
+        CASE WHEN bool_and({kind} = 'integer') THEN 'bigint' WHEN bool_and({kind} <> 'text') THEN 'double'
+             ELSE 'string' END"""
+
+
 def union_all(*statements: str) -> str:
     return "\nUNION ALL\n".join(f"({statement})" for statement in statements)

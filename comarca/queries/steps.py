@@ -18,9 +18,13 @@ _FILE_LINE = (*FILE, "line_no")
 
 
 def rename_positional(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data rows of the downloaded population files under fixed column names, whatever their headings."""
+    """The data rows of the downloaded population files under fixed column names, whatever their headings.
+
+    A file of another width, a broken quote and a line that is too long each give a row with only a `reason`.
+    """
     lines = cleaning.population_files(read_dataset(spark, data_dir, "source_lines"))
-    return parse_table(lines, RAW_FIELDS["population"], landing.SOURCE_SEPARATOR, skip_lines=2).rows
+    rows, rejected = parse_table(lines, RAW_FIELDS["population"], landing.SOURCE_SEPARATOR, skip_lines=2)
+    return operators.stack([rows, rejected.drop("line_text")])
 
 
 def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +185,17 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed municipality's first row, by file name and then line."""
-    raw = read_dataset(spark, data_dir, "raw_population")
-    return dedupe.keep_first(raw, [COUNTRY, "cpro", "cmun"], ["file_name", "line_no"])
+    """Each landed municipality's first row, by file name and then line.
+
+    Municipalities are told apart by their repaired codes, so '1' and an inflated '1.0' are the same one. Rows
+    without readable codes belong to none.
+    """
+    raw = cleaning.population_files(read_dataset(spark, data_dir, "raw_population"))
+    year = codes.year_in_file_name("file_name")
+    parsed = operators.parse_once(raw, cpro=numbers.parse_count("cpro"), cmun=numbers.parse_count("cmun"), year=year)
+    keys = {"cpro": cleaning.repaired_province("cpro"), "mun_number": cleaning.repaired_municipality("cmun", "year")}
+    keyed = operators.drop_incomplete(parsed, ["cpro", "cmun"]).withColumns(keys).drop("cmun", "year")
+    return dedupe.keep_first(keyed, [COUNTRY, *keys], ["file_name", "line_no"])
 
 
 def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:

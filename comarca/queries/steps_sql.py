@@ -1,13 +1,19 @@
 """The single cleaning steps, stated in DuckDB's SQL."""
 
 from comarca.queries import sql_terms as sql
-from comarca.queries.ingest_sql import LANDED_POPULATION
+from comarca.queries.ingest_sql import CLASSIFIED_LINES, CSV_SCAN_TOLERANT, LANDED_POPULATION
 from comarca.queries.tables_sql import DIM_MUNICIPALITY, over_star
 from comarca.queries.transform_sql import CLEAN_GEOGRAPHY, filled_sector, yearly_means
 
 _FILLED_SHARES = filled_sector("raw_sector")
 
-RENAME_POSITIONAL = LANDED_POPULATION
+RENAME_POSITIONAL = f"""
+{LANDED_POPULATION}
+UNION ALL BY NAME
+SELECT * EXCLUDE (line_text) FROM ({CSV_SCAN_TOLERANT}) WHERE {sql.IS_POPULATION_FILE}
+UNION ALL BY NAME
+SELECT country_id, file_name, line_no, 'file does not have 7 columns' AS reason FROM ({CLASSIFIED_LINES})
+WHERE {sql.IS_POPULATION_FILE} AND verdict = 'header' AND width <> 7"""
 
 PROJECT_RENAME = """
 SELECT country_id, cpro, mun_number, ref_year,
@@ -90,9 +96,14 @@ DEDUPE_MAX = over_star("SELECT * REPLACE (max(total_deaths) AS total_deaths) FRO
 
 DISTINCT_ROWS = "SELECT * EXCLUDE (line_no), min(line_no) AS line_no FROM staged_population GROUP BY ALL"
 
-DEDUPE_KEEP_FIRST = """
-SELECT country_id, cpro, cmun, provincia, nombre, pob, hombres, mujeres FROM raw_population
-QUALIFY row_number() OVER (PARTITION BY country_id, cpro, cmun ORDER BY file_name, line_no) = 1"""
+DEDUPE_KEEP_FIRST = f"""
+SELECT country_id, province AS cpro, mun_number, provincia, nombre, pob, hombres, mujeres
+FROM (SELECT *, {sql.count("cpro")} AS code, {sql.count("cmun")} AS number, {sql.FILE_YEAR} AS ref_year,
+             {sql.province_code(sql.deflated("code"))} AS province,
+             {sql.municipality_number("number", "ref_year")} AS mun_number
+      FROM raw_population WHERE {sql.IS_POPULATION_FILE})
+WHERE code IS NOT NULL AND number IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY country_id, province, mun_number ORDER BY file_name, line_no) = 1"""
 
 COUNT_DISTINCT = f"""
 SELECT country_id, count(DISTINCT codauto) AS autonomies, count(DISTINCT cpro) AS provinces

@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from comarca.functions.delimited import count_fields, split_fields
 from comarca.operators.cleaning import name_by_position, parse_once
@@ -28,6 +29,13 @@ LOSSLESS_CSV = {
     # Files with line breaks inside values cannot be split, so none may grow large.
     "maxRecordsPerFile": "2000000",
 }
+# On a local disk Hadoop keeps a checksum beside each file, and would refuse one that was edited by hand.
+EDITABLE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+def path_of(uri: str) -> Column:
+    """A file's path without the escapes of its URI."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def with_country_and_name(files: DataFrame, path: Column) -> DataFrame:
@@ -37,17 +45,44 @@ def with_country_and_name(files: DataFrame, path: Column) -> DataFrame:
     return named.where(F.isnotnull(COUNTRY))
 
 
+def scan_csv(
+    spark: SparkSession, folder: str, names: Sequence[str], separator: str = ",", pattern: str = "*"
+) -> DataFrame:
+    """The rows of the headed files `folder`/country_id=N/`pattern`, plain or compressed, with every field as text.
+
+    Quoted fields may hold line breaks. Other headings than `names`, or a row of another width, fail the scan.
+    """
+    schema = StructType([*(StructField(name, StringType()) for name in names), StructField(COUNTRY, LongType())])
+    reader = spark.read.schema(schema).options(**LOSSLESS_CSV, sep=separator, pathGlobFilter=pattern, mode="FAILFAST")
+    return reader.csv(folder).select(COUNTRY, *names)
+
+
+def decoded(data: str, encoding: str) -> Column:
+    """Bytes as text. What is not valid UTF-8 becomes U+FFFD."""
+    is_utf8 = encoding.upper() == "UTF-8"
+    return F.make_valid_utf8(F.col(data).cast("string")) if is_utf8 else F.decode(data, encoding)
+
+
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: str = "UTF-8") -> DataFrame:
-    """Every line of the files `folder`/country_id=N/`pattern`, numbered from 1 within its file.
+    """Every line of the files `folder`/country_id=N/`pattern`, numbered from 1 within its file."""
+    lines = read_byte_lines(spark, folder, pattern)
+    return lines.select(*FILE, "line_no", decoded("line_bytes", encoding).alias("line_text"))
+
+
+def read_byte_lines(
+    spark: SparkSession, folder: str, pattern: str = "*", files: Column | str = "true", line_end: str | None = None
+) -> DataFrame:
+    """Numbered lines as `line_bytes`, from the files that also meet `files`, a condition on their `_metadata`.
 
     A large file is read by many tasks. A first pass counts the lines of each block, which tells the second
     where the block's numbers start, so the text itself is never sorted or shuffled.
     """
-    lines = spark.read.text(folder, pathGlobFilter=pattern).selectExpr(
+    text = spark.read.text(folder, pathGlobFilter=pattern, lineSep=line_end).where(files)
+    lines = text.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS serial",
-        "value",
+        "binary(value) AS line_bytes",
     )
     lines_so_far = F.sum("line_count").over(Window.partitionBy("uri").orderBy("block"))
     offsets = (
@@ -55,38 +90,45 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*", encoding: s
         .agg(F.expr("count(*) AS line_count"), F.expr("max(serial) AS last_serial"))
         .select("uri", "block", (lines_so_far - F.col("last_serial")).alias("offset"))
     )
-    offsets = with_country_and_name(offsets, F.expr("url_decode(replace(uri, '+', '%2B'))"))
-    is_utf8 = encoding.upper() == "UTF-8"
-    text = F.make_valid_utf8("value") if is_utf8 else F.decode(F.col("value").cast("binary"), encoding)
-    numbered = lookup_join(lines, offsets, ["uri", "block"])
-    return numbered.select(*FILE, F.expr("serial + offset AS line_no"), text.alias("line_text"))
+    offsets = with_country_and_name(offsets, path_of("uri"))
+    return lookup_join(lines, offsets, ["uri", "block"]).selectExpr(*FILE, "serial + offset AS line_no", "line_bytes")
 
 
-def classify_lines(lines: DataFrame, separator: str) -> DataFrame:
-    """Add its `field_count`, the file's `column_count` and a `verdict` to every line that is not empty.
+def count_line_fields(lines: DataFrame, separator: str) -> DataFrame:
+    """Add each line's `field_count`, which is null if it has a broken quote."""
+    return parse_once(lines, field_count=count_fields("line_text", separator))
+
+
+def file_layouts(counted: DataFrame) -> DataFrame:
+    """Per file with a line that is not empty: its `first_line`, its `column_count` and whether it has `failed`."""
+    by_file = counted.where("line_text != ''").groupBy(*FILE)
+    return by_file.agg(
+        F.expr("min(line_no) AS first_line"),
+        F.expr("min_by(field_count, line_no) AS column_count"),
+        F.expr("bool_or(field_count IS NULL) AS failed"),
+    )
+
+
+def judge_lines(counted: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add the file's `column_count` and a `verdict` to every counted line that is not empty.
 
     One broken quote makes all lines of its file 'failed'. In other files the first line is the 'header',
     and later ones are 'long', 'short' or 'ok' by their number of fields.
     """
-    lines = lines.where("line_text != ''")
-    field_count = count_fields("line_text", separator)
-    layouts = (
-        parse_once(lines, field_count=field_count)
-        .groupBy(*FILE)
-        .agg(
-            F.expr("min(line_no) AS header_line"),
-            F.expr("min_by(field_count, line_no) AS column_count"),
-            F.expr("bool_or(field_count IS NULL) AS failed"),
-        )
-    )
     verdict = """
         CASE WHEN failed THEN 'failed'
-             WHEN line_no = header_line THEN 'header'
+             WHEN line_no = first_line THEN 'header'
              WHEN field_count > column_count THEN 'long'
              WHEN field_count < column_count THEN 'short'
              ELSE 'ok' END AS verdict"""
-    counted = parse_once(lines, field_count=field_count)
-    return lookup_join(counted, layouts, FILE).selectExpr(*counted.columns, "column_count", verdict)
+    joined = lookup_join(counted.where("line_text != ''"), layouts, FILE)
+    return joined.selectExpr(*counted.columns, "column_count", verdict)
+
+
+def classify_lines(lines: DataFrame, separator: str) -> DataFrame:
+    """Count the fields of every line, and judge it by its file's layout."""
+    counted = count_line_fields(lines, separator)
+    return judge_lines(counted, file_layouts(counted))
 
 
 def rejected_lines(classified: DataFrame) -> DataFrame:
@@ -109,7 +151,7 @@ class Scan(NamedTuple):
     """The outcome of a tolerant read."""
 
     rows: DataFrame
-    rejected: DataFrame
+    rejected: DataFrame | None = None
 
 
 def parse_table(

@@ -45,7 +45,10 @@ SCHEMAS = {
         update_id long, country_id long, update_kind string, cpro long, mun_number long, ref_year long,
         population_total long, male_total long, female_total long,
         published_at timestamp_ntz, received_at timestamp_ntz""",
+    "downloads": "country_id long, file_name string, content binary",
 }
+# A second, hand-edited delivery of the staged datasets.
+SCHEMAS |= {f"restaged_{dataset}": SCHEMAS[f"staged_{dataset}"] for dataset in DATASETS}
 
 Tables = Mapping[str, DataFrame]
 
@@ -71,7 +74,7 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_layer(spark: SparkSession, data_dir: str, layer: str) -> Tables:
-    """The datasets of the layer 'raw' or 'staged', each opened when it is first used."""
+    """The datasets of the layer 'raw', 'staged' or 'restaged', each opened when it is first used."""
     return LazyTables(lambda dataset: read_dataset(spark, data_dir, f"{layer}_{dataset}"))
 
 

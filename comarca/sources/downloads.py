@@ -1,99 +1,134 @@
 """Downloads of mixed formats as lines of delimited text. A format is recognised by content, since names lie."""
 
+from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from comarca.functions.delimited import join_fields
-from comarca.operators.distribution import lookup_join
-from comarca.operators.ranking import top_k
+from comarca.functions.delimited import is_well_quoted
+from comarca.operators.cleaning import stack
+from comarca.operators.distribution import lookup_join, spread
 from comarca.runtime import checkpoint
-from comarca.sources import xlsx
-from comarca.sources.csv_files import read_lines, with_country_and_name
+from comarca.sources import records, xls, xlsx
+from comarca.sources.csv_files import decoded, path_of, read_byte_lines, with_country_and_name
 from comarca.sources.datasets import COUNTRY, FILE
 from comarca.sources.filesystem import list_files
+from comarca.sources.records import SIGNATURES, RecordReader
 
-# A workbook is opened by one task, so only files up to this size are examined. Larger ones count as text.
-MAX_WORKBOOK_BYTES = 256 * 2**20
-# The bytes with which files of each binary format begin.
-SIGNATURES = {"zip": b"PK\x03\x04", "xls": b"\xd0\xcf\x11\xe0", "gzip": b"\x1f\x8b", "pdf": b"%PDF"}
-
-_DOWNLOAD = (COUNTRY, "download")
-_SHEET = (*_DOWNLOAD, "sheet_no")
+DOWNLOAD = (COUNTRY, "download")
+# Spark decompresses files with these endings of its own accord, and fails if the name lies.
+_COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+_LONGEST_VALUE_SETTING = "spark.sql.sources.binaryFile.maxLength"
+_RECORDS = """
+    country_id long, download string, file_format string, line_no long, line_text string, fields int, problem string"""
 
 
 class Downloads(NamedTuple):
-    """`lines` to land, and a `catalog` of every text file and worksheet.
+    """A `catalog` of every download, and the `records` of the readable ones as `line_no` and `line_text`.
 
-    The catalog has the `download` name, its `file_format`, the `file_name` that it lands under, and a
-    `problem` if it cannot: 'unsupported', 'damaged' or 'name_taken'.
+    The catalog has the `download` name, its `file_format`, the `file_name` that it lands under, and a `problem` if
+    it does not: 'not_fetched', 'empty', 'unsupported', 'damaged', 'broken_quote', 'too_large', or 'name_taken' for a
+    readable file whose name belongs to another.
     """
 
     catalog: DataFrame
-    lines: DataFrame
+    records: DataFrame
 
+    @property
+    def lines(self) -> DataFrame:
+        """The records to land, under their `file_name`."""
+        names = self.catalog.where("problem IS NULL").select(*DOWNLOAD, "file_name")
+        return lookup_join(self.records, names, DOWNLOAD).select(*FILE, "line_no", "line_text")
 
-def detect_format(content: str) -> Column:
-    """'xlsx', one of SIGNATURES, or else 'text'."""
-    starts = {name: F.substring(content, 1, len(mark)) == F.lit(mark) for name, mark in SIGNATURES.items()}
-    # A zip archive lists the names of its members uncompressed.
-    detected = F.when(starts["zip"] & F.contains(content, F.lit(b"xl/workbook.xml")), "xlsx")
-    for name, matches in starts.items():
-        detected = detected.when(matches, name)
-    return detected.otherwise("text")
 
+def detect_format(content: Column | str) -> Column:
+    """One of SIGNATURES, or else 'text'. The first few bytes suffice."""
+    starts = (F.when(F.substring(content, 1, len(mark)) == F.lit(mark), name) for name, mark in SIGNATURES.items())
+    return F.coalesce(*starts, F.lit("text"))
 
-def read_downloads(spark: SparkSession, folder: str, separator: str, encoding: str = "UTF-8") -> Downloads:
-    """All files in `folder`/country_id=N/."""
-    files = with_country_and_name(list_files(spark, folder), F.col("path"))
-    small = F.col("length") <= MAX_WORKBOOK_BYTES
-    files = files.where(small).unionByName(files.where(~small).withColumn("content", F.lit(None).cast("binary")))
-    return open_downloads(files, read_lines(spark, folder, encoding=encoding), separator)
-
-
-def open_downloads(files: DataFrame, text_lines: DataFrame, separator: str) -> Downloads:
-    """Recognise `files` by their `content`. Text is taken from `text_lines`; worksheets are turned into lines."""
-    files = files.selectExpr(COUNTRY, "file_name AS download", "content")
-    files = files.withColumn("file_format", detect_format("content"))
-    rows = checkpoint(_worksheet_rows(files.where("file_format = 'xlsx'")))
-    catalog = checkpoint(_catalog(files.drop("content"), rows))
-    usable = catalog.where("problem IS NULL")
-
-    texts = lookup_join(text_lines, usable.where("file_format = 'text'").select(*FILE), FILE, "left_semi")
-    # A title fills one cell, so a sheet is as wide as the wider of its first two rows.
-    widths = top_k(rows, _SHEET, ["line_no"], 2, "place").groupBy(*_SHEET).agg(F.expr("max(size(cells)) AS width"))
-    sheets = usable.join(widths, list(_SHEET)).select(*_SHEET, "file_name", "width")
-    line = F.concat(join_fields("cells", separator), F.repeat(F.lit(separator), F.expr("width - size(cells)")))
-    # A line break inside a cell would end the landed line.
-    line_text = F.regexp_replace(line, r"\r\n?|\n", " ").alias("line_text")
-    return Downloads(catalog, lookup_join(rows, sheets, _SHEET).select(*FILE, "line_no", line_text).unionByName(texts))
-
-
-def _worksheet_rows(workbooks: DataFrame) -> DataFrame:
-    # The reader travels with the job, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(xlsx)
-    rows_of = F.udtf(xlsx.WorkbookRows, returnType="sheet_no int, line_no long, cells array<string>", useArrow=False)
-    opened = workbooks.lateralJoin(rows_of.asDeterministic()(F.col("content").outer()))
-    return opened.select(*_SHEET, "line_no", "cells")
-
-
-def _catalog(files: DataFrame, rows: DataFrame) -> DataFrame:
-    workbooks = rows.groupBy(*_DOWNLOAD).agg(
-        F.expr("collect_set(sheet_no) AS sheets"), F.expr("bool_or(cells IS NULL) AS damaged")
+
+def open_downloads(files: DataFrame, reader: RecordReader) -> Downloads:
+    """Read rows of `country_id`, `file_name` and `content`: the first sheet of workbooks, and plain or gzip text."""
+    verdicts, found = _open(files, reader)
+    return Downloads(checkpoint(_catalog(verdicts)), found)
+
+
+def read_downloads(spark: SparkSession, folder: str, reader: RecordReader) -> Downloads:
+    """What `open_downloads` makes of all files in `folder`/country_id=N/.
+
+    Plain text in which every line is a record is read by many tasks. Any other file cannot be split, and is opened
+    by one. If it is longer than the 2 GB that Spark can hold in a value, it is reported as 'too_large'.
+    """
+    uncompressed = ~F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    lines = read_byte_lines(spark, folder, files=uncompressed, line_end="\n").withColumnRenamed("file_name", "download")
+    lines = lines.withColumn("line_text", F.regexp_replace(decoded("line_bytes", reader.encoding), r"\r\z", ""))
+    intact = F.is_valid_utf8(F.col("line_bytes").cast("string")) | F.lit(reader.encoding.upper() != "UTF-8")
+    sound = F.bool_and(intact & is_well_quoted("line_text", reader.separator)) & F.expr("bool_or(line_text != '')")
+    looks = lines.groupBy(*DOWNLOAD).agg(
+        F.max(F.when(F.col("line_no") == 1, detect_format("line_bytes"))).alias("file_format"),
+        sound.alias("one_record_per_line"),
     )
-    # The first sheet stands for its workbook. Others land too, under names that no dataset's pattern matches.
-    prefix = "IF(sheet_no > 1, 'sheet' || sheet_no || '_', '')"
-    sheet_name = rf"{prefix} || regexp_replace(download, r'(?i)\.xls[xm]?$', '.csv')"
-    named = (
-        files.join(workbooks, list(_DOWNLOAD), "left")
-        .selectExpr("*", "explode_outer(IF(damaged, NULL, sheets)) AS sheet_no")
-        .selectExpr("*", f"IF(file_format = 'xlsx', {sheet_name}, download) AS file_name")
+    files = with_country_and_name(list_files(spark, folder), F.col("path"))
+    # A scan passes over files without bytes, although they are listed.
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
+    listed = with_country_and_name(uris, path_of("uri")).join(files.select(*FILE, "length"), list(FILE), "left")
+    listed = listed.selectExpr(COUNTRY, "file_name AS download", "coalesce(length, 0) AS length")
+    handling = f"""
+        CASE WHEN file_format = 'text' AND one_record_per_line THEN 'split' WHEN length = 0 THEN 'empty'
+             WHEN length > {int(spark.conf.get(_LONGEST_VALUE_SETTING))} THEN 'too_large' ELSE 'whole' END"""
+    listed = checkpoint(listed.join(looks, list(DOWNLOAD), "left").withColumn("handling", F.expr(handling)))
+
+    whole = listed.where("handling = 'whole'").selectExpr(COUNTRY, "download AS file_name", "length")
+    # Spark skips a file by its length before loading it, which spares it the large text files.
+    short = files.where(F.col("length") <= (whole.agg(F.max("length")).first()[0] or 0))
+    verdicts, found = _open(lookup_join(short, whole.select(*FILE), FILE, "left_semi"), reader)
+    others = listed.where("handling != 'whole'").withColumn("problem", F.expr("nullif(handling, 'split')"))
+    split = lookup_join(lines, listed.where("handling = 'split'").select(*DOWNLOAD), DOWNLOAD, "left_semi")
+    return Downloads(checkpoint(_catalog(stack([verdicts, others]))), stack([found, split.drop("line_bytes")]))
+
+
+def _read_records(files: DataFrame, reader: RecordReader) -> DataFrame:
+    # The readers travel with the job, so executors need not have this package installed.
+    for module in (records, xls, xlsx):
+        cloudpickle.register_pickle_by_value(module)
+    layout = to_arrow_schema(StructType.fromDDL(_RECORDS))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        downloads = ([value.as_py() for value in file] for batch in batches for file in zip(*batch.columns))
+        rows = ((*file, *record) for *file, content in downloads for record in reader.read(content, file[-1]))
+        for some in batched(rows, 10_000):
+            yield pa.record_batch([list(column) for column in zip(*some)], layout)
+
+    described = files.select(*FILE, detect_format("content").alias("file_format"), "content")
+    return spread(described, *FILE).mapInArrow(read, _RECORDS)
+
+
+def _open(files: DataFrame, reader: RecordReader) -> tuple[DataFrame, DataFrame]:
+    """Each download's format and problem, and the records of those that have none."""
+    rows = checkpoint(_read_records(files, reader))
+    problem = F.coalesce(
+        F.max("problem"),
+        F.when(F.count("line_no") == 0, "empty"),
+        F.when(~F.bool_and(is_well_quoted("line_text", reader.separator)), "broken_quote"),
     )
-    owners = named.groupBy(*FILE).agg(F.expr("min_by(download, struct(download != file_name, download)) AS owner"))
-    problem = """
-        CASE WHEN file_format NOT IN ('text', 'xlsx') THEN 'unsupported'
-             WHEN damaged THEN 'damaged'
-             WHEN download != owner THEN 'name_taken' END AS problem"""
-    return named.join(owners, list(FILE)).selectExpr(*_SHEET, "file_format", "file_name", problem)
+    by_file = rows.groupBy(*DOWNLOAD, "file_format")
+    verdicts = checkpoint(by_file.agg(problem.alias("problem"), F.max("fields").alias("width")))
+    widths = verdicts.where("problem IS NULL").select(*DOWNLOAD, "width")
+    padding = F.repeat(F.lit(reader.separator), F.expr("coalesce(width - fields, 0)"))
+    found = lookup_join(rows.where("line_no IS NOT NULL"), widths, DOWNLOAD)
+    return verdicts.drop("width"), found.select(*DOWNLOAD, "line_no", F.concat("line_text", padding).alias("line_text"))
+
+
+def _catalog(verdicts: DataFrame) -> DataFrame:
+    """A download lands as NAME.csv. Of several readable ones the one so called wins, or else the first by name."""
+    named = verdicts.withColumn("file_name", F.regexp_replace("download", r"(?i)\.(xls[xm]?|csv)(\.gz)?$", ".csv"))
+    readable = named.where("problem IS NULL").groupBy(*FILE)
+    owners = readable.agg(F.expr("min_by(download, struct(download != file_name, download)) AS owner"))
+    problem = "coalesce(problem, IF(download != owner, 'name_taken', NULL)) AS problem"
+    return named.join(owners, list(FILE), "left").selectExpr(*DOWNLOAD, "file_format", "file_name", problem)

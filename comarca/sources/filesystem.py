@@ -36,10 +36,19 @@ def require(spark: SparkSession, *paths: str) -> None:
         raise FileNotFoundError(f"Missing input: {', '.join(missing)}")
 
 
-def list_files(spark: SparkSession, folder: str, partitions: Iterable[StructField] = ()) -> DataFrame:
-    """A row per file with its `path`, `length` and partition values. `content` is read only if it is used."""
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits a pattern with wildcards."""
+    files, location = _resolve(spark, pattern)
+    return bool(files.globStatus(location))
+
+
+def list_files(
+    spark: SparkSession, folder: str, partitions: Iterable[StructField] = (), base: str | None = None
+) -> DataFrame:
+    """A row per file with its `path`, `length` and partition values below `base`. `content` is read only if used."""
     file = "path string NOT NULL, modificationTime timestamp NOT NULL, length long NOT NULL, content binary"
-    return spark.read.format("binaryFile").schema(StructType([*StructType.fromDDL(file), *partitions])).load(folder)
+    reader = spark.read.format("binaryFile").schema(StructType([*StructType.fromDDL(file), *partitions]))
+    return reader.load(folder, basePath=base or folder)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -31,13 +31,16 @@ class Transaction:
         with closing(self._connection.createStatement()) as statement:
             statement.execute(sql)
 
+    def integers(self, sql: str) -> list[int]:
+        """The first column of a query's few rows. Null reads as 0."""
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(sql)
+            return [result.getLong(1) for _ in iter(result.next, False)]
+
     def count(self, table: str) -> int:
         """The number of rows in a table."""
-        with closing(self._connection.createStatement()) as statement:
-            # COUNT is a 32-bit number in some databases.
-            result = statement.executeQuery(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {table}")
-            result.next()
-            return result.getLong(1)
+        # COUNT is a 32-bit number in some databases.
+        return self.integers(f"SELECT SUM(CAST(1 AS BIGINT)) FROM {table}")[0]
 
     def schema_names(self) -> list[str]:
         """The schemas, spelt as the database stores them."""

@@ -1,7 +1,8 @@
 """Tables kept as folders of files under a declared schema."""
 
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from comarca.runtime import checkpoint
 from comarca.sources import filesystem
 
 _SINGLE_PARTITION = ("part", "all")
+_REPLACE_PARTITIONS = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -46,18 +48,17 @@ class StoredTable:
         """Whether the table has been written, if only with no rows."""
         return filesystem.exists(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """The rows stored now; none if the table was never written."""
-        if not self.exists():
-            return self._no_rows()
-        reader = self.spark.read.format(self.file_format).options(**self.options).schema(self.schema)
-        return reader.load(self.path).select(*self.schema.names)
+    def read(self, scope: KeySet | None = None) -> DataFrame:
+        """The rows stored now; none if the table was never written.
+
+        With a `scope`, only the partitions that its keys belong to are listed and read, each of them whole.
+        """
+
+        def load(folders: str) -> DataFrame:
+            reader = self.spark.read.format(self.file_format).options(**self.options, basePath=self.path)
+            return reader.schema(self.schema).load(folders).select(*self.schema.names)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that `rows` belong to. Other partitions are not opened."""
-        if not (self.partition_by and self.exists()):
-            return self.read()
-        return KeySet(rows.select(*self.partition_by)).restrict(self.read())
+        return self._open(scope, load) or self._no_rows()
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and change none."""
@@ -65,24 +66,20 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace, whole, every partition that `rows` has a row for."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._writer(rows).save(self.path, **_REPLACE_PARTITIONS)
 
-    def replace(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
-        """Put `rows` in place of the stored rows that match a row of `scope`, or in place of all rows."""
-        if not self.exists():
+    def replace(self, rows: DataFrame, scope: KeySet | None = None) -> None:
+        """Put `rows` in place of the stored rows whose key is in `scope`, or in place of all rows."""
+        outdated = self._open(scope, self._data_files)
+        if outdated is None:
             self.replace_partitions(rows)
             return
-        stored, outdated = self.read(), self._files()
-        if scope is not None:
-            if named := [name for name in scope.columns if name in self.partition_by]:
-                partitions = KeySet(scope.select(*named))
-                stored, outdated = partitions.restrict(stored), partitions.restrict(outdated)
-            if named != scope.columns:
-                kept = lookup_join(stored, scope, scope.columns, "left_anti")
-                rows = rows.select(*self.schema.names).unionByName(kept)
+        if scope and not set(scope.keys.columns) <= set(self.partition_by):
+            kept = lookup_join(self.read(scope), scope.keys, scope.keys.columns, "left_anti")
+            rows = rows.select(*self.schema.names).unionByName(kept)
         outdated = checkpoint(outdated.select("path"))
         self.replace_partitions(rows)
-        self._empty_partitions(self._files().join(outdated, "path", "left_semi"))
+        self._empty_partitions(self._open(scope, self._data_files).join(outdated, "path", "left_semi"))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by and self.clustered:
@@ -90,26 +87,48 @@ class StoredTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.sort_by))
         columns = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]
-        partition_by = self.partition_by
-        if not partition_by:
-            name, value = _SINGLE_PARTITION
-            columns, partition_by = [*columns, f"'{value}' AS {name}"], (name,)
-        writer = rows.selectExpr(*columns).write.format(self.file_format).options(**self.options)
-        return writer.partitionBy(*partition_by)
+        return self._partitioned(rows, columns).format(self.file_format).options(**self.options)
+
+    def _partitioned(self, rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
+        if self.partition_by:
+            return rows.selectExpr(*columns).write.partitionBy(*self.partition_by)
+        name, value = _SINGLE_PARTITION
+        return rows.selectExpr(*columns, f"'{value}' AS {name}").write.partitionBy(name)
 
     def _no_rows(self) -> DataFrame:
         return self.spark.range(0).selectExpr(
             *(f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
         ).where("false")
 
-    def _files(self) -> DataFrame:
-        """The data files in the table's partition folders, and nothing else that may lie under its path."""
-        files = filesystem.list_files(self.spark, self.path, (self.schema[name] for name in self.partition_by))
-        folders = "".join(f"/{name}=[^/]*" for name in self.partition_by or [_SINGLE_PARTITION[0]])
-        return files.where(F.col("path").rlike(f"{folders}/part-[^/]*$"))
+    def _open(self, scope: KeySet | None, load: Callable[[str], DataFrame]) -> DataFrame | None:
+        """What `load` gives for the partitions of a scope, or None if they have no folder yet."""
+        if not self.exists():
+            return None
+        named = [name for name in self.partition_by if scope and name in scope.keys.columns]
+        if not named:
+            return load(self.path)
+        outermost, folders = self.partition_by[0], self.path
+        values = scope.values(outermost) if outermost in named else None
+        # Numbers and dates stand in folder names as they are, so a pattern can pick their folders.
+        if values and isinstance(values[0], int | date):
+            folders = f"{self.path}/{outermost}={{{','.join(map(str, values))}}}"
+        if values == [] or not filesystem.matches_any(self.spark, folders):
+            return None
+        return scope.select(named).restrict(load(folders))
+
+    def _data_files(self, folders: str) -> DataFrame:
+        """The files with content in the table's partition folders, and nothing else that may lie under its path."""
+        partitions = (self.schema[name] for name in self.partition_by)
+        files = filesystem.list_files(self.spark, folders, partitions, base=self.path)
+        place = "".join(f"/{name}=[^/]*" for name in self.partition_by or [_SINGLE_PARTITION[0]])
+        return files.where("length > 0").where(F.col("path").rlike(f"{place}/part-[^/]*$"))
 
     def _empty_partitions(self, files: DataFrame) -> None:
-        """Dynamic overwrite passes over a partition that gets no new row, so write its empty content."""
-        nothing = self._no_rows().drop(*self.partition_by)
-        for (folder,) in files.select(F.regexp_replace("path", "/[^/]*$", "")).distinct().toLocalIterator():
-            nothing.write.format(self.file_format).options(**self.options).mode("overwrite").save(folder)
+        """Overwrite the partitions of `files`, all in one write, each with a file of no bytes.
+
+        Dynamic overwrite passes over a partition that gets no row. So each gets a row of one null, which CSV writes
+        as nothing at all. Readers of every format skip such a file.
+        """
+        marks = files.select(*self.partition_by).distinct()
+        writer = self._partitioned(marks, [*self.partition_by, "string(NULL) AS nothing"])
+        writer.save(self.path, "csv", **_REPLACE_PARTITIONS)

@@ -1,33 +1,22 @@
-"""The cells of an Office Open XML workbook as text. This is the part of landing that runs in Python."""
+"""The cells of an Office Open XML workbook, row by row without holding the sheet."""
 
 import io
 import posixpath
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
-from decimal import Decimal
 from xml.etree import ElementTree
 
-_RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError)
+WORKBOOK_MEMBER = "xl/workbook.xml"
 
 
-class WorkbookRows:
-    """A table function from a workbook's bytes to (sheet_no, line_no, cells). Damage ends in a row of nulls."""
-
-    def eval(self, content: bytes) -> Iterator[tuple]:
-        try:
-            with zipfile.ZipFile(io.BytesIO(content)) as archive:
-                strings = _shared_strings(archive)
-                for sheet_no, member in enumerate(_sheet_members(archive), start=1):
-                    line_no = 0
-                    for row in _elements(archive, member, "row"):
-                        line_no = int(row.get("r", line_no + 1))
-                        if cells := _cells(row, strings):
-                            yield sheet_no, line_no, cells
-        except _DAMAGE:
-            yield None, None, None
+def first_sheet(content: bytes) -> Iterator[tuple[int, dict[int, str | float | bool]]]:
+    """The rows of the first tab: each one's number, and its values by column. Both count from 1."""
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        strings, number = _shared_strings(archive), 0
+        for row in _elements(archive, _first_sheet_member(archive), "row"):
+            number = int(row.get("r", number + 1))
+            yield number, _cells(row, strings)
 
 
 def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -43,36 +32,43 @@ def _shared_strings(archive: zipfile.ZipFile) -> list[str]:
     return list(map(_text, _elements(archive, member, "si"))) if member in archive.namelist() else []
 
 
-def _sheet_members(archive: zipfile.ZipFile) -> list[str]:
+def _first_sheet_member(archive: zipfile.ZipFile) -> str:
     relations = _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship")
     targets = {relation.get("Id"): posixpath.join("/xl", relation.attrib["Target"]) for relation in relations}
-    return [targets[sheet.get(_RELATION_ID)].lstrip("/") for sheet in _elements(archive, "xl/workbook.xml", "sheet")]
+    sheets = _elements(archive, WORKBOOK_MEMBER, "sheet")
+    links = [link for sheet in sheets for name, link in sheet.items() if name.endswith("}id")]
+    return posixpath.normpath(targets[links[0]]).lstrip("/")
 
 
-def _text(item: ElementTree.Element) -> str:
-    stored = "".join(part.text or "" for path in ("{*}t", "{*}r/{*}t") for part in item.findall(path))
-    # Characters that XML cannot hold are stored as _x000D_.
+def _unescaped(stored: str) -> str:
+    """Characters that XML cannot hold are stored as _x000D_."""
     return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), stored)
 
 
-def _cells(row: ElementTree.Element, strings: list[str]) -> list[str]:
-    """A row's values up to its last filled cell. A workbook leaves empty cells out."""
+def _text(item: ElementTree.Element) -> str:
+    return "".join(_unescaped(part.text or "") for path in ("{*}t", "{*}r/{*}t") for part in item.findall(path))
+
+
+def _cells(row: ElementTree.Element, strings: list[str]) -> dict[int, str | float | bool]:
     values, position = {}, 0
     for cell in row:
         letters = re.match("[A-Z]{0,3}", cell.get("r", "")).group()
         position = sum(26**i * (ord(letter) - 64) for i, letter in enumerate(reversed(letters))) or position + 1
-        if value := _value(cell, strings):
-            values[position] = value
-    return [values.get(position, "") for position in range(1, max(values, default=0) + 1)]
-
-
-def _value(cell: ElementTree.Element, strings: list[str]) -> str:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
-    if kind == "inlineStr":
-        return "".join(map(_text, cell.findall("{*}is")))
-    if stored and kind == "s":
-        return strings[int(stored)]
-    if stored and kind == "n":
-        # Cleaning deletes dots, so a fraction gets the decimal comma of the text exports.
-        return f"{Decimal(f'{float(stored):.15g}'):f}".replace(".", ",")
-    return stored
+        values[position] = _value(cell, strings)
+    return values
+
+
+def _value(cell: ElementTree.Element, strings: list[str]) -> str | float | bool:
+    match cell.get("t", "n"), cell.findtext("{*}v", ""):
+        case "inlineStr", _:
+            return "".join(map(_text, cell.findall("{*}is")))
+        case ("e", _) | (_, ""):
+            return ""
+        case "s", place:
+            return strings[int(place)]
+        case "n", number:
+            return float(number)
+        case "b", truth:
+            return truth in ("1", "true")
+        case _, text:
+            return _unescaped(text)

@@ -1,51 +1,89 @@
 """Running a streaming job over a folder in which Parquet files arrive."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from comarca.operators.distribution import spread
+from comarca.plans.lake import Lake
 from comarca.runtime import new_folder
 from comarca.sources import filesystem
 
-# A streaming job: it is given each batch with its number, and may be given the last one again after a crash.
-BatchHandler = Callable[[DataFrame, int], None]
+
+class ForeignProgress(RuntimeError):
+    """A job was started with other progress than that which has filled its tables."""
+
+
+class StreamJob(ABC):
+    """A job that is given each batch with its number, and may be given the last one again after a crash.
+
+    Its tables tell repeats by that number, so they belong to one stream. The stream's progress lies in the lake
+    under the job's `name`, and its id is stored with the tables.
+    """
+
+    name: str
+
+    def __init__(self, lake: Lake) -> None:
+        self.lake = lake
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the effect of a batch."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+
+    def claim(self, stream_id: str) -> None:
+        """Record the first stream that runs this job, and refuse any other."""
+        owner = self.lake.table(f"streams/owners/{self.name}", "stream_id string")
+        stored = owner.read().first()
+        if stored is None:
+            owner.replace(self.lake.spark.range(1, numPartitions=1).select(F.lit(stream_id).alias("stream_id")))
+        elif stored.stream_id != stream_id:
+            raise ForeignProgress(f"The tables of {self.name} belong to stream {stored.stream_id}, not {stream_id}.")
 
 
 @dataclass(frozen=True)
 class Inbox:
-    """A folder of arriving files, and the folder in which one job records its `progress` through them."""
+    """A folder of arriving files. A job records its way through them in its lake, or else in `progress`."""
 
-    spark: SparkSession
     path: str
     schema: StructType | str
-    progress: str
+    progress: str | None = None
 
-    def start(self, job: BatchHandler, every: str | None = None) -> StreamingQuery:
+    def start(self, job: StreamJob, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Poll at the interval `every`, or else stop when nothing is left."""
-        arrivals = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
+        spark = job.lake.spark
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            job.claim(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+            job.apply(batch, batch_id)
+
+        arrivals = spark.readStream.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.path)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = arrivals.writeStream.foreachBatch(job).option("checkpointLocation", self.progress)
-        return writer.trigger(**trigger).start()
+        progress = self.progress or job.lake.path(f"progress/{job.name}")
+        return arrivals.writeStream.foreachBatch(handle).trigger(**trigger).start(checkpointLocation=progress)
 
-    def drain(self, job: BatchHandler) -> None:
+    def drain(self, job: StreamJob) -> None:
         """Process what has arrived since the last run, and stop."""
         self.start(job).awaitTermination()
 
 
-def replay(rows: DataFrame, job: BatchHandler, together: Sequence[str] = (), deliveries: int = 3) -> None:
-    """Backfill a new job from a stored table, as if its rows arrived in several deliveries.
+def replay(rows: DataFrame, job: StreamJob, together: Sequence[str] = (), deliveries: int = 3) -> None:
+    """Backfill a job from a stored table, as if its rows arrived in several deliveries.
 
     Rows that are equal in the columns `together` share a delivery. The stream stops after each delivery and
-    resumes from its saved progress for the next, as a scheduled job does.
+    resumes for the next. It uses the job's own progress, so a live stream can go on where the backfill ends.
     """
     spark = rows.sparkSession
     folder = new_folder(spark)
-    inbox = Inbox(spark, f"{folder}/inbox", rows.schema, f"{folder}/progress")
+    inbox = Inbox(f"{folder}/inbox", rows.schema)
     lot = F.xxhash64(*together) if together else F.monotonically_increasing_id()
     numbered = spread(rows.withColumn("lot", lot), "lot").withColumn("delivery", F.pmod("lot", deliveries))
     numbered.drop("lot").write.partitionBy("delivery").parquet(f"{folder}/waiting")

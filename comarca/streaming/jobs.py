@@ -1,4 +1,6 @@
-"""The streaming jobs. Each is a batch handler for `Inbox`, and `read` shows what it has stored so far."""
+"""The streaming jobs. `Inbox` and `replay` run them."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,69 +13,77 @@ from comarca.plans.reports.mortality import autonomy_deaths
 from comarca.plans.star import MUNICIPALITY
 from comarca.plans.warehouse import Warehouse
 from comarca.runtime import checkpoint, run_together
-from comarca.sources.datasets import COUNTRY
-from comarca.streaming.sinks import BatchLog, RunningTotals
+from comarca.sources.datasets import COUNTRY, FILE
+from comarca.streaming.inbox import StreamJob
+from comarca.streaming.sinks import BatchLog, RunningTotals, store_once
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
 
-class PopulationFiles:
-    """Cleans raw population files into a staging table. All rows of a file must arrive in one batch."""
+class PopulationFiles(StreamJob):
+    """Cleans raw population files into the lake's staging. All rows of a file must arrive in one batch."""
+
+    name = "population-files"
 
     def __init__(self, lake: Lake, *, repairs: bool) -> None:
+        super().__init__(lake)
         self.repairs = repairs
-        self.staged = BatchLog(lake, "streams/population_files", staging.STAGING_SCHEMAS["population"])
-        self.quarantine = BatchLog(lake, "quarantine/streamed_population", staging.QUARANTINE_SCHEMA)
+        self.staged = staging.staging_table(lake, "population")
+        self.quarantine = staging.quarantine_table(lake, "population")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows, quarantined = clean_population(batch, repairs=self.repairs)
-        writes = [lambda: self.staged.add(rows, batch_id), lambda: self.quarantine.add(quarantined, batch_id)]
-        run_together(batch.sparkSession, writes)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows, _, quarantined = clean_population(batch, repairs=self.repairs)
+        files, copy = KeySet(checkpoint(batch.select(*FILE).distinct())), staging.csv_table(self.lake, "population")
+        contents = [(self.staged, rows), (self.quarantine, quarantined), *([(copy, rows)] if copy.exists() else [])]
+        run_together(batch.sparkSession, (partial(store_once, *content, files) for content in contents))
 
     def read(self) -> DataFrame:
         return self.staged.read()
 
 
-class PopulationFact:
-    """Folds staged population rows into the fact: each total's maximum, and the number of rows seen."""
+class PopulationFact(StreamJob):
+    """Folds staged population rows into the warehouse's fact: each total's maximum, and the number of rows seen."""
 
-    def __init__(self, lake: Lake) -> None:
-        key = "country_id long, cpro long, mun_number long, ref_year long"
-        measures = {**dict.fromkeys(star.TOTALS, "max"), "source_rows": "sum"}
-        self.fact = RunningTotals(lake, "streams/population_fact", key, measures, [COUNTRY])
+    name = "population-fact"
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.fact.add(star.counted_population(batch), batch_id)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        updates.merge_staged_rows(Warehouse(self.lake), batch, batch_id)
 
     def read(self) -> DataFrame:
-        return self.fact.read()
+        return Warehouse(self.lake).tracked_population().read().select(*star.FACT_POPULATION.columns, "source_rows")
 
 
-class DeathsDashboard:
+class DeathsDashboard(StreamJob):
     """Adds staged deaths rows to the yearly totals per autonomy, cause and sex."""
 
+    name = "deaths-dashboard"
+
     def __init__(self, lake: Lake, provinces: DataFrame) -> None:
+        super().__init__(lake)
         self.dimensions = {star.DIM_PROVINCE.name: checkpoint(provinces)}
         key = "country_id long, codauto long, ref_year long, death_cause_code string, sex string"
         measures = {"total_deaths": "sum", "fact_rows": "sum"}
         self.totals = RunningTotals(lake, "streams/deaths_dashboard", key, measures, ["ref_year"])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.add(autonomy_deaths(star.complete_rows(star.FACT_DEATHS, batch), self.dimensions), batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read()
 
 
-class PopulationCorrections:
+class PopulationCorrections(StreamJob):
     """Merges the feed of updates into the warehouse's fact. The latest publication wins, whenever it arrives."""
 
+    name = "corrections"
+
     def __init__(self, warehouse: Warehouse, municipalities: DataFrame) -> None:
+        super().__init__(warehouse.lake)
         self.warehouse = warehouse
         self.municipalities = checkpoint(municipalities.select(*MUNICIPALITY))
         self.quarantine = BatchLog(warehouse.lake, "quarantine/streamed_updates", updates.QUARANTINE_SCHEMA)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         screened = checkpoint(updates.screen(batch, self.municipalities, "published_at"))
         writes = [
             lambda: updates.merge_winners(self.warehouse, updates.winning_updates(screened)),
@@ -85,23 +95,26 @@ class PopulationCorrections:
         return updates.corrected_figures(self.warehouse)
 
 
-class UpdateMonitor:
+class UpdateMonitor(StreamJob):
     """Counts updates, redeliveries, late arrivals and unknown municipalities per country and publication day.
 
     A copy can come any time later, so every update's id is remembered. Copies share their publication day,
-    so a batch is compared only with the ids of its own days.
+    so a batch opens only the ids and counts of its own days.
     """
 
+    name = "update-monitor"
+
     def __init__(self, lake: Lake, municipalities: DataFrame) -> None:
+        super().__init__(lake)
         self.municipalities = checkpoint(municipalities.selectExpr(*MUNICIPALITY, "true AS known"))
-        self.seen = BatchLog(lake, "streams/seen_updates", "published_day date, update_id long")
+        self.seen = BatchLog(lake, "streams/seen_updates", "published_day date, update_id long", ["published_day"])
         key = "country_id long, published_day date"
         measures = dict.fromkeys(("updates", "redeliveries", "late_updates", "unknown_updates"), "sum")
-        self.counts = RunningTotals(lake, "streams/update_monitor", key, measures, partition_by=[])
+        self.counts = RunningTotals(lake, "streams/update_monitor", key, measures, ["published_day"])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("published_at IS NOT NULL").withColumn("published_day", F.to_date("published_at"))
-        seen = KeySet(dated.select("published_day")).restrict(self.seen.read(before=batch_id))
+        seen = self.seen.read(KeySet(dated.select("published_day")), before=batch_id)
         arrived = (
             dated.groupBy("update_id", *MUNICIPALITY, "published_day", "published_at", "received_at")
             .agg(F.expr("count(*) AS copies"))

@@ -9,26 +9,37 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comarca.operators.distribution import KeySet
 from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint
+from comarca.sources.tables import StoredTable
 
 BATCH = "batch_id"
 _COMBINATIONS = {"sum": "coalesce({0} + {1}, {0}, {1})", "max": "greatest({0}, {1})"}
 
 
+def store_once(table: StoredTable, rows: DataFrame, units: KeySet) -> None:
+    """Append the rows of `units`, such as whole files. Only where one is stored already is anything rewritten."""
+    if units.restrict(table.read(units)).isEmpty():
+        table.append(rows)
+    else:
+        table.replace(rows, units)
+
+
 class BatchLog:
-    """A table that grows by one partition per batch. A repeated batch replaces its own partition."""
+    """A table that grows by a partition per batch, within `partition_by`. A repeated batch replaces its own."""
 
-    def __init__(self, lake: Lake, name: str, schema: str) -> None:
-        self.table = lake.table(name, f"{schema}, {BATCH} long", partition_by=(BATCH,), clustered=False)
+    def __init__(self, lake: Lake, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        layout = {"partition_by": (*partition_by, BATCH), "clustered": bool(partition_by)}
+        self.table = lake.table(name, f"{schema}, {BATCH} long", **layout)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of a batch."""
         self.table.replace_partitions(rows.withColumn(BATCH, F.lit(batch_id)))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those `before` a batch."""
-        rows = self.table.read()
+    def read(self, scope: KeySet | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all partitions and batches, or of the partitions of a `scope` and the batches `before` one."""
+        rows = self.table.read(scope)
         return (rows if before is None else rows.where(F.col(BATCH) < before)).drop(BATCH)
 
 
@@ -51,7 +62,7 @@ class RunningTotals:
             name: F.expr(_COMBINATIONS[how].format(name, f"increment.{name}")) for name, how in self.measures.items()
         }
         updated[BATCH] = F.lit(batch_id)
-        joined = self.table.read_partitions_of(increments).join(increments, self.key, "full")
+        joined = self.table.read(KeySet(increments.select(*self.table.partition_by))).join(increments, self.key, "full")
         self.table.replace_partitions(
             joined.withColumns({name: F.when(due, value).otherwise(F.col(name)) for name, value in updated.items()})
         )

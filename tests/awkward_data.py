@@ -141,8 +141,21 @@ class _Country:
             self.datasets["population_updates"] += [row] * self.rng.choice([1, 1, 3])
 
 
+def _restage(datasets, rng):
+    """A second delivery: other values and fewer rows for three countries, and new countries with and without faults."""
+    edited = defaultdict(list)
+    for country_id in (1, -2, 3):
+        country = _Country(country_id, rng, edited)
+        for deliver in (country.geography, country.staged_population, country.staged_sector, country.staged_deaths):
+            deliver()
+    for name in ("geography", "population", "sector", "deaths"):
+        rows = [row for row in edited[f"staged_{name}"] if min(YEARS) not in row[2:]]
+        copies = [(100 + row[0], *row[1:]) for row in rows if (name, row[0]) != ("sector", -2)]
+        datasets[f"restaged_{name}"] = rows + copies
+
+
 def awkward_datasets(seed=1):
-    """The rows of all ten datasets, in no order."""
+    """The rows of all datasets but the downloads, in no order."""
     rng, datasets, update_ids = random.Random(seed), defaultdict(list), count()
     for country_id in COUNTRIES:
         country = _Country(country_id, rng, datasets)
@@ -167,6 +180,7 @@ def awkward_datasets(seed=1):
     datasets["raw_population"].append((7, "other.csv", 1, *[None] * 7))
     datasets["raw_sector"].append((8, 1, "1 North", "Farming", "2020T1", ".."))
     datasets["staged_sector"].append((8, 1, "1", None, "Farming", 2020, 1.0))
+    _restage(datasets, rng)
     for rows in datasets.values():
         rng.shuffle(rows)
     return datasets

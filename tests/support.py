@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -16,6 +17,8 @@ from comarca.sources.datasets import SCHEMAS
 
 def data_dir(scale):
     """The folder of generated datasets at one scale, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -103,3 +106,14 @@ def settings(spark, values):
 def plan_of(rows):
     """The physical plan as text; after an action on `rows`, the one that ran."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def count_jobs(spark, action):
+    """The number of Spark jobs that an action starts."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))

@@ -1,11 +1,15 @@
 """Whole runs, from the command line and over an existing lake."""
 
+import gzip
+from pathlib import Path
+
 import pytest
 
 from comarca import cli
 from comarca.plans import daily, landing, staging
 from comarca.plans.run_log import RunLog
 from comarca.plans.warehouse import Warehouse
+from comarca.sources.csv_files import Scan
 from comarca.sources.jdbc import in_process_database
 from tests.samples import DOWNLOADS, LOOKUP, raw_geography, source_lines, write_files
 from tests.support import data_dir, rows_of, settings
@@ -52,8 +56,9 @@ def test_the_query_command_writes_a_result(spark, tmp_path):
 
 
 def test_a_stopped_country_keeps_its_staging_and_warehouse_rows(spark, lake):
-    geography = raw_geography(spark, 1, 2)
+    geography = Scan(raw_geography(spark, 1, 2))
     daily.run_from_downloads(source_lines(spark, {1: DOWNLOADS, 2: DOWNLOADS}), geography, lake)
+    untouched = set(Path(lake.path("staging_csv/population/country_id=2")).iterdir())
 
     def with_total(total):
         return DOWNLOADS | {"pobmun2009.csv": DOWNLOADS["pobmun2009.csv"].replace("2.467", total)}
@@ -64,6 +69,29 @@ def test_a_stopped_country_keeps_its_staging_and_warehouse_rows(spark, lake):
         assert rows_of(population, "country_id", "population") == [(1, 1), (1, 9), (2, 9), (2, 2467)]
     quarantined = staging.quarantine_table(lake, "population").read()
     assert rows_of(quarantined, "country_id", "line_no", "reason") == [(2, 3, "unreadable pob")]
+    assert all(path.exists() for path in untouched)
+
+
+def test_each_stage_runs_alone_and_a_load_takes_edited_csv(spark, lake, tmp_path):
+    packed = {f"{name}.gz": gzip.compress(text.encode()) for name, text in DOWNLOADS.items()}
+    assert cli.main(command("land", lake, downloads=write_files(tmp_path / "downloads", 1, packed))) == 0
+    assert cli.main(command("rebuild", lake, geography=write_files(tmp_path / "geography", 1, {"a": LOOKUP}))) == 0
+    assert rows_of(Warehouse(lake).read()["fact_population_municipality"], "population_total") == [(9,), (2467,)]
+
+    (copy,) = Path(lake.path("staging_csv/population/country_id=1")).glob("part-*")
+    copy.write_text(copy.read_text().replace("2467", "2500"))
+    assert cli.main([*command("load", lake), "--csv"]) == 0
+    assert rows_of(Warehouse(lake).read()["fact_population_municipality"], "population_total") == [(9,), (2500,)]
+
+
+def test_an_unusable_lookup_file_stops_its_country_and_all_totals_are_kept(spark, lake, tmp_path, capsys):
+    for country in range(1, 61):
+        downloads = write_files(tmp_path / "downloads", country, DOWNLOADS if country == 1 else {"a.csv": b"%PDF"})
+    geography = write_files(tmp_path / "geography", 1, {"lookup.csv": LOOKUP, "more.csv": "A;B\n1;2"})
+    assert cli.main(command("daily", lake, downloads=downloads, geography=geography)) == daily.ExitCode.NOT_STAGED
+    stored = spark.read.parquet(lake.path(f"reports/{daily.CONTROL_TOTALS}"))
+    assert rows_of(stored, "country_id", "exit_code") == [(country, 2) for country in range(1, 61)]
+    assert len(capsys.readouterr().out.splitlines()) == 61
 
 
 @pytest.mark.parametrize(
@@ -79,7 +107,7 @@ def test_only_landing_is_tried_again(spark, lake, monkeypatch, failures, last_en
     monkeypatch.setattr(staging, "stage_landed", unreachable)
     log = RunLog(lake, pause_seconds=0)
     with pytest.raises(OSError, match="unreachable"):
-        daily.run_from_downloads(source_lines(spark, {1: DOWNLOADS}), raw_geography(spark, 1), lake, log=log)
+        daily.run_from_downloads(source_lines(spark, {1: DOWNLOADS}), Scan(raw_geography(spark, 1)), lake, log=log)
     entries = rows_of(log.table.read().where("country_id IS NULL"), "stage", "attempt", "status")
     assert entries == sorted([("landing", 1, "failed"), ("landing", 2, "failed"), *last_entries])
 

@@ -6,8 +6,7 @@ from pathlib import Path
 from comarca.plans import landing, staging
 from comarca.sources.csv_files import parse_table, read_lines
 from comarca.sources.datasets import SCHEMAS
-from comarca.sources.downloads import read_downloads
-from tests.samples import source_lines, workbook, write_files
+from tests.samples import source_lines, write_files
 from tests.support import frame, rows_of, settings
 
 MALFORMED = 'A;B;C\n1;x;2.460\n2;y;7;extra\n\n3;z\n4;"p;q";NA\n5; a,b;"say ""no"""\n'
@@ -15,7 +14,7 @@ MALFORMED = 'A;B;C\n1;x;2.460\n2;y;7;extra\n\n3;z\n4;"p;q";NA\n5; a,b;"say ""no"
 
 def landed_text(lake, country, file_name):
     parts = Path(lake.path("landed"), f"country_id={country}", f"file_name={file_name}").glob("part-*")
-    return "".join(part.read_text() for part in parts)
+    return "".join(part.read_bytes().decode() for part in parts)
 
 
 def test_line_numbers_hold_when_a_file_is_split_among_tasks(spark, tmp_path):
@@ -44,15 +43,16 @@ def test_a_tolerant_scan_pads_short_lines_and_rejects_long_ones(spark):
     ]
 
 
-def test_landing_keeps_text_and_order_and_a_rerun_replaces_it(spark, lake):
+def test_landing_keeps_text_and_order_and_only_a_sound_edition_replaces_it(spark, lake):
     landing.land(source_lines(spark, {1: {"a.csv": MALFORMED, "b.csv": "A\nold"}, 2: {"a.csv": "A\nkept"}}), lake)
-    assert landed_text(lake, 1, "a.csv") == '1,A,B,C\n2,1,x,2.460\n5,3,z,\n6,4,p;q,NA\n7,5," a,b","say ""no"""\n'
+    first_edition = landed_text(lake, 1, "a.csv")
+    assert first_edition == '1,A,B,C\n2,1,x,2.460\n5,3,z,\n6,4,p;q,NA\n7,5," a,b","say ""no"""\n'
     assert rows_of(landing.quarantine_table(lake).read(), "line_no", "line_text") == [(3, "2;y;7;extra")]
 
     report = landing.land(source_lines(spark, {1: {"a.csv": 'A\n"cut', "b.csv": "A\nnew"}}), lake)
     assert rows_of(report, "file_name", "status") == [("a.csv", "failed"), ("b.csv", "landed")]
     assert [landed_text(lake, *file) for file in [(1, "a.csv"), (1, "b.csv"), (2, "a.csv")]] == [
-        "",
+        first_edition,
         "1,A\n2,new\n",
         "1,A\n2,kept\n",
     ]
@@ -64,7 +64,7 @@ def troublesome_texts(alphabet):
 
 
 def test_any_value_is_read_back_from_a_landed_file_unchanged(spark, lake):
-    texts = troublesome_texts('a ,;"\\#\t\r\0\N{BYTE ORDER MARK}')
+    texts = troublesome_texts('a ,;"\\#\t\r\n\0\N{BYTE ORDER MARK}')
     lines = [";".join(['"' + text.replace('"', '""') + '"'] * 4) for text in ["heading", *texts]]
     rows = [(1, landing.FILE_PATTERNS["sector"], *numbered) for numbered in enumerate(lines)]
     report = landing.land(frame(spark, SCHEMAS["source_lines"], rows), lake)
@@ -76,36 +76,3 @@ def test_any_value_survives_the_csv_hand_over(spark, lake):
     rows = frame(spark, "place long, a string, b string", [(place, text, text) for place, text in enumerate(texts)])
     staging.export_csv(lake, "texts", rows)
     assert rows_of(staging.import_csv(lake, "texts", rows.schema)) == rows_of(rows)
-
-
-def test_workbooks_land_beside_text_whatever_they_are_called(spark, lake, tmp_path):
-    first_sheet = """
-        <row r="1"><c r="A1" t="inlineStr"><is><t>Title</t></is></c></row>
-        <row r="2"><c t="s"><v>0</v></c><c t="str"><v>B</v></c><c t="str"><v>C</v></c><c r="Z2" s="1"/></row>
-        <row r="5"><c r="A5"><v>1.5E3</v></c><c r="C5"><v>12.300000000000001</v></c></row>
-        <row><c r="B6" t="s"><v>1</v></c></row>
-        <row r="7"><c r="AA7"><v>1</v></c></row>"""
-    strings = ["<t>A</t>", "<r><t>Mill; </t></r><r><t>The\nOld</t></r><rPh><t>sound</t></rPh>"]
-    book = workbook([first_sheet, "<row><c><v>7</v></c></row>"], strings)
-    files = {
-        "book.xlsx": book,
-        "misnamed.csv": workbook(["<row><c><v>8</v></c></row>"]),
-        "text.csv": "A;B\n1;2",
-        "text.xlsx": workbook(["<row><c><v>9</v></c></row>"]),
-        "cut.xlsx": book[:200],
-        "empty.xlsx": workbook([""]),
-        "legacy.xls": b"\xd0\xcf\x11\xe0\xa1\xb1\x1a\xe1",
-    }
-    report = landing.land_downloads(read_downloads(spark, write_files(tmp_path / "in", 1, files), ";"), lake)
-    assert rows_of(report, "download", "file_name", "file_format", "status", "rejected_lines") == [
-        ("book.xlsx", "book.csv", "xlsx", "landed", 1),
-        ("book.xlsx", "sheet2_book.csv", "xlsx", "landed", 0),
-        ("cut.xlsx", "cut.csv", "xlsx", "damaged", None),
-        ("empty.xlsx", "empty.csv", "xlsx", "failed", None),
-        ("legacy.xls", "legacy.xls", "xls", "unsupported", None),
-        ("misnamed.csv", "misnamed.csv", "xlsx", "landed", 0),
-        ("text.csv", "text.csv", "text", "landed", 0),
-        ("text.xlsx", "text.csv", "xlsx", "name_taken", None),
-    ]
-    assert landed_text(lake, 1, "book.csv") == '1,Title,,\n2,A,B,C\n5,1500,,"12,3"\n6,,Mill; The Old,\n'
-    assert landed_text(lake, 1, "text.csv") == "1,A,B\n2,1,2\n"

@@ -40,11 +40,15 @@ def test_query_matches_its_statement(comparisons, name, data):
     comparisons[name, data].result()
 
 
-def test_only_estimates_lack_a_statement():
+def test_only_estimates_and_readers_of_bytes_lack_a_statement():
     assert QUERIES.keys() - STATEMENTS.keys() == {
         "approx_distinct_profile",
         "approx_population_quantiles",
         "cluster_provinces_by_sector",
         "model_province_mortality",
         "predict_population_decline",
+        "land_spreadsheet_sources",
+        "read_text_downloads",
+        "read_workbook_rows",
+        "restage_landed_files",
     }

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from comarca import runtime
 from comarca.operators import distribution
 from comarca.operators.distribution import KeySet, cluster_by, lookup_join
+from comarca.plans import landing, staging
+from comarca.sources.datasets import DATASETS, read_dataset
 from tests.support import assert_matches_sql, data_dir, frame, plan_of, rows_of, settings
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
 
@@ -57,10 +59,11 @@ def test_a_hot_partition_is_written_by_several_tasks(skewed, nothing_is_small, t
     assert len(list(tmp_path.glob("t/key=0/*.parquet"))) >= 4
 
 
-def test_a_key_set_skips_partitions_and_matches_whole_keys(spark, lake):
+def test_a_key_set_skips_partitions_even_if_it_has_too_many_keys_to_list(spark, lake, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_LISTED_KEYS", 3)
     table = lake.table("table", "a long, b long, v long", partition_by=("a", "b"))
     table.replace(spark.range(9).selectExpr("id DIV 3 AS a", "id % 3 AS b", "id AS v"))
-    rows = KeySet(frame(spark, "a long, b long", [(0, 1), (1, 0), (None, 1)])).restrict(table.read())
+    rows = KeySet(frame(spark, "a long, b long", [(0, 1), (1, 0), (None, 1), (None, 0)])).restrict(table.read())
     assert rows_of(rows) == [(0, 1, 1), (1, 0, 3)]
     assert re.search(r"PartitionFilters: \[a#\d+L IN \(0,1\), b#\d+L IN \(0,1\)", plan_of(rows))
 
@@ -70,6 +73,25 @@ def test_top_rows_are_cut_before_the_shuffle(spark, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(QUERIES[name](spark, data_dir("sf0.001"))))
 
 
+def test_landing_reads_its_input_once_and_staging_at_most_twice(spark, lake):
+    def metered(name):
+        rows, meter = read_dataset(spark, data_dir("sf0.001"), name), spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                meter.add(len(batch))
+                yield batch
+
+        passes[name] = lambda: meter.value / rows.count()
+        return rows.mapInArrow(count, rows.schema)
+
+    passes = {}
+    landing.land(metered("source_lines"), lake)
+    staging.stage_raw({dataset: metered(f"raw_{dataset}") for dataset in DATASETS}, lake, repairs=True)
+    expected = {"source_lines": 1, "raw_population": 2, "raw_geography": 1, "raw_sector": 1, "raw_deaths": 2}
+    assert {name: measure() for name, measure in passes.items()} == expected
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["population_by_sex"](spark, data_dir("sf0.001")))

@@ -5,7 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from comarca.operators.distribution import KeySet
+from tests.support import count_jobs, frame, rows_of
 
 SCHEMA = "country long, name string, value long"
 # One name needs escaping in a folder name.
@@ -21,12 +22,12 @@ def table(request, spark, lake):
 
 
 def test_a_scope_is_replaced_even_where_no_new_row_comes(spark, table):
-    table.replace(frame(spark, SCHEMA, [(1, "a", 10)]), frame(spark, "country long", [(1,), (2,)]))
+    table.replace(frame(spark, SCHEMA, [(1, "a", 10)]), KeySet(frame(spark, "country long", [(1,), (2,), (9,)])))
     assert rows_of(table.read()) == [(1, "a", 10), (3, "a", 4)]
 
 
 def test_a_scope_finer_than_the_partitions_keeps_its_neighbours(spark, table):
-    table.replace(frame(spark, SCHEMA, [(1, "z", 1)]), frame(spark, "country long, value long", [(1, 1)]))
+    table.replace(frame(spark, SCHEMA, [(1, "z", 1)]), KeySet(frame(spark, "country long, value long", [(1, 1)])))
     assert rows_of(table.read()) == sorted([(1, "z", 1), *OLD[1:]])
 
 
@@ -35,6 +36,27 @@ def test_replacing_with_nothing_empties_the_table(spark, table):
     assert rows_of(table.read()) == []
 
 
+def test_vanished_partitions_are_emptied_at_once_and_only_once(spark, lake):
+    def jobs_to_empty(partitions):
+        table = lake.table(f"table_{partitions}", SCHEMA, partition_by=("country",))
+        table.replace(frame(spark, SCHEMA, [(country, "a", 1) for country in range(2, 2 + partitions)]))
+        jobs = count_jobs(spark, lambda: table.replace(frame(spark, SCHEMA, OLD[:1])))
+        marks = {path: path.stat().st_size for path in Path(table.path).rglob("*.csv")}
+        table.replace(frame(spark, SCHEMA, OLD[:1]))
+        assert list(marks.values()) == [0] * partitions and all(path.exists() for path in marks)
+        assert rows_of(spark.read.parquet(table.path), "country") == [(1,)]
+        return jobs
+
+    assert jobs_to_empty(40) <= jobs_to_empty(2) + 1
+
+
+def test_a_scoped_read_does_not_list_other_partitions(spark, lake):
+    table = lake.table("table", SCHEMA, partition_by=("country", "name"))
+    table.replace(frame(spark, SCHEMA, OLD))
+    rows = table.read(KeySet(frame(spark, "country long", [(2,), (9,)])))
+    assert len(rows.inputFiles()) == 1 and rows_of(rows) == [(2, "a", 3)]
+
+
 def test_files_that_are_not_the_tables_own_are_left_alone(spark, lake):
     table = lake.table("table", SCHEMA)
     notes = Path(table.path, "notes.txt")

@@ -1,16 +1,19 @@
-"""Streams that crash after a batch is written but before it is recorded as done."""
+"""Streams that follow a backfill, or that crash after a batch is written but before it is recorded as done."""
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from comarca.plans.star import build_star
+from comarca.plans.staging import staging_table
+from comarca.plans.star import FACT_POPULATION, build_star
+from comarca.plans.updates import corrected_figures
+from comarca.plans.warehouse import Warehouse
 from comarca.queries.inputs import population_warehouse
-from comarca.sources.datasets import SCHEMAS
+from comarca.sources.datasets import FILE, SCHEMAS
 from comarca.streaming import jobs
-from comarca.streaming.inbox import Inbox
+from comarca.streaming.inbox import Inbox, replay
 from tests.samples import staged_rows, staged_tables, update
-from tests.support import arrow_table, rows_of
+from tests.support import arrow_table, frame, rows_of
 
 
 @pytest.fixture
@@ -18,25 +21,42 @@ def star(spark):
     return build_star(staged_tables(spark, staged_rows(1)))
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Delivers batches of rows to a job. The job crashes after each one, so it is given each one twice."""
+@pytest.fixture(params=["crashes", "backfill"])
+def deliver(request, spark, tmp_path, monkeypatch):
+    """Delivers batches of rows to a job: each twice because of a crash, or the first as a backfill."""
 
-    def deliver_twice(job, dataset, *batches):
+    def crash_once(job, inbox):
         def crashing(batch, batch_id):
-            job(batch, batch_id)
+            apply(batch, batch_id)
             raise RuntimeError("crash before the commit")
 
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash before the commit"):
+            apply = job.apply
+            patch.setattr(job, "apply", crashing)
+            inbox.drain(job)
+
+    def deliver_all(job, dataset, *batches):
+        if request.param == "backfill":
+            replay(frame(spark, SCHEMAS[dataset], batches[0]).coalesce(1), job, FILE if "raw" in dataset else ())
+            batches = batches[1:]
         (tmp_path / "inbox").mkdir()
-        inbox = Inbox(spark, str(tmp_path / "inbox"), SCHEMAS[dataset], str(tmp_path / "progress"))
+        inbox = Inbox(str(tmp_path / "inbox"), SCHEMAS[dataset])
         for number, rows in enumerate(batches):
             pq.write_table(arrow_table(SCHEMAS[dataset], rows), f"{inbox.path}/{number}.parquet")
-            with pytest.raises(StreamingQueryException, match="crash before the commit"):
-                inbox.drain(crashing)
+            if request.param == "crashes":
+                crash_once(job, inbox)
             inbox.drain(job)
         return job.read()
 
-    return deliver_twice
+    return deliver_all
+
+
+def test_a_job_refuses_progress_that_is_not_its_own(spark, lake, tmp_path):
+    job, schema = jobs.PopulationFact(lake), SCHEMAS["staged_population"]
+    frame(spark, schema, staged_rows(1)["population"]).write.parquet(inbox := str(tmp_path / "inbox"))
+    Inbox(inbox, schema).drain(job)
+    with pytest.raises(StreamingQueryException, match="ForeignProgress"):
+        Inbox(inbox, schema, str(tmp_path / "other_progress")).drain(job)
 
 
 def test_population_files_are_staged_once(lake, deliver):
@@ -47,6 +67,7 @@ def test_population_files_are_staged_once(lake, deliver):
     files = file("pobmun2020.csv", "1", "2", "2"), file("pobmun2008.csv", "3", "4", "x")
     staged = deliver(job, "raw_population", *files)
     assert rows_of(staged, "ref_year", "population") == [(2008, 4), (2020, 2), (2020, 2)]
+    assert rows_of(staged) == rows_of(staging_table(lake, "population").read())
     assert rows_of(job.quarantine.read(), "reason") == [("unreadable pob",)]
 
 
@@ -56,6 +77,16 @@ def test_population_rows_of_one_key_merge_across_batches(lake, deliver):
 
     fact = deliver(jobs.PopulationFact(lake), "staged_population", rows((1, 30), (2, 10)), rows((1, 20), (1, 20)))
     assert rows_of(fact, "country_id", "population_total", "source_rows") == [(1, 30, 3), (2, 10, 1)]
+    assert rows_of(Warehouse(lake).table(FACT_POPULATION).read(), "population_total") == [(10,), (30,)]
+
+
+def test_a_correction_outlasts_staged_rows_that_arrive_later(spark, lake, star):
+    warehouse = population_warehouse(star, lake)
+    corrections = frame(spark, SCHEMAS["population_updates"], [update(1, 7)])
+    replay(corrections, jobs.PopulationCorrections(warehouse, star["dim_municipality"]))
+    replay(staged_tables(spark, staged_rows(1, 50))["population"], job := jobs.PopulationFact(lake))
+    assert rows_of(job.read(), "population_total", "source_rows") == [(7, 2)]
+    assert rows_of(corrected_figures(warehouse), "outcome", "update_id") == [("updated", 1)]
 
 
 def test_deaths_are_added_once(lake, star, deliver):

@@ -3,7 +3,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from comarca.plans import star, validation
+from comarca.plans import redelivery, star, validation
 from comarca.plans.reports import dashboards
 from comarca.plans.run_log import RunLog
 from comarca.plans.sql_warehouse import SqlWarehouse
@@ -77,6 +77,25 @@ def test_the_exhaustive_check_finds_damage_that_a_build_cannot_cause(spark):
     assert rows_of(found, *validation.FAULTS) == [(1, 2, 1, 1)]
 
 
+def test_an_append_that_breaks_off_is_undone_and_one_that_succeeds_cannot_be_repeated(spark, lake, monkeypatch):
+    def failing(warehouse, spec, rows):
+        if spec is star.FACT_SECTOR:
+            raise OSError("storage is unreachable")
+        append(warehouse, spec, rows)
+
+    def offer():
+        report = redelivery.append_all_tables(staged_tables(spark, staged_rows(1, 20), staged_rows(2)), warehouse)
+        return set(rows_of(report, "country_id", "status", "existing_rows", "stored_rows"))
+
+    append, warehouse = Warehouse.append, Warehouse(lake)
+    refresh(staged_tables(spark, staged_rows(1)), warehouse)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="unreachable"):
+        patch.setattr(Warehouse, "append", failing)
+        offer()
+    assert offer() == {(1, "clash", 1, 1), (2, "appended", 0, 1)}
+    assert offer() == {(1, "clash", 1, 1), (2, "clash", 1, 1)}
+
+
 @pytest.fixture
 def sql_warehouse(spark):
     with in_process_database(spark) as database:
@@ -106,6 +125,20 @@ def test_a_sql_load_that_breaks_a_key_is_rolled_back(spark, sql_warehouse):
         assert {name.lower() for name in transaction.table_names("DW")} == set(star.SPECS)
 
 
+def test_a_failure_rolls_back_only_its_own_group_of_countries(spark, sql_warehouse):
+    validated = validate(staged_tables(spark, *(staged_rows(country, 20) for country in range(-1, 3))))
+    validated.tables["dim_municipality"] = validated.tables["dim_municipality"].where("country_id != 2")
+    with pytest.raises(Py4JJavaError, match="foreign key"):
+        sql_warehouse.load(validated, commit_rows=20)
+    assert stored_deaths(sql_warehouse) == [(-1, 20), (0, 20), (1, 10), (2, 10)]
+
+
+def test_a_sql_append_refuses_the_countries_whose_keys_are_stored(spark, sql_warehouse):
+    validated = validate(staged_tables(spark, staged_rows(2, 20), staged_rows(3, 20)))
+    assert sql_warehouse.load(validated, append=True) == [2]
+    assert stored_deaths(sql_warehouse) == [(1, 10), (2, 10), (3, 20)]
+
+
 def test_connection_settings_come_from_the_session_and_are_never_printed(spark):
     assert Database.from_settings(spark) is None
     # The address and password are made up for the test.
