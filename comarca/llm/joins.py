@@ -1,4 +1,4 @@
-"""Joins for keys of which one may hold a large share of all rows."""
+"""Joins and samples that stay bounded when one key holds a large share of all rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,21 +6,32 @@ from pyspark.sql import functions as F
 from comarca.llm.batches import scratch_name
 from comarca.operators.distribution import broadcast_if_small
 
-BROADCAST_KEYS = 10_000
+BROADCAST_KEYS = 20_000
 
 
 def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
     """Inner join with a table that has one narrow row per `key` and says in `uses` how many rows have that key.
 
-    The BROADCAST_KEYS busiest keys are broadcast, so their rows do not move. Each other key has at most one in
-    BROADCAST_KEYS of the rows and is shuffled. Both inputs are read twice and should be stored or cheap.
+    Keys with more than one in BROADCAST_KEYS of the rows are broadcast, so their rows do not move; there cannot be
+    that many of them. The others are shuffled. Both inputs are read several times and should be stored or cheap.
     """
-    busy = table.orderBy(F.desc(uses), key).limit(BROADCAST_KEYS).drop(uses)
+    is_busy = F.col(uses) > (table.agg(F.sum(uses)).first()[0] or 0) / BROADCAST_KEYS
+    busy, quiet = table.where(is_busy).drop(uses), table.where(~is_busy).drop(uses)
     others = rows.join(F.broadcast(busy.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(busy), key).unionByName(others.join(table.drop(uses), key))
+    return rows.join(F.broadcast(busy), key).unionByName(others.join(quiet, key))
 
 
 def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The documents whose `key` is not in the only column of `keys`. If that measures small, no text is moved."""
     unwanted = scratch_name()
     return docs.join(broadcast_if_small(keys.toDF(unwanted)), key.eqNullSafe(F.col(unwanted)), "left_anti")
+
+
+def training_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most `size` distinct values of the column `key`, the same ones however the rows are partitioned.
+
+    Only values with a hash low enough to stand a chance leave their task, so what is sorted does not grow with
+    the number of tasks.
+    """
+    lot = F.xxhash64(key) / 2.0**64 + 0.5
+    return rows.select(key).where(lot <= 2 * size / max(rows.count(), 1)).distinct().orderBy(lot, key).limit(size)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import annotate, text_or_empty
+from comarca.llm.joins import training_sample
 from comarca.llm.pii_candidates import CUES, SPANS_TYPE, Span, iban_remainder, luhn_remainder
 from comarca.runtime import checkpoint
 
@@ -97,7 +98,7 @@ def invent_examples(docs: DataFrame, max_hosts: int = MAX_HOSTS, examples: int =
 
     One host is the empty text, so that there are examples even without documents.
     """
-    hosts = docs.select(text_or_empty("text").alias("text")).orderBy(F.xxhash64("text")).limit(max_hosts)
+    hosts = training_sample(docs.select(text_or_empty("text").alias("text")), "text", max_hosts)
     hosts = checkpoint(hosts.union(docs.sparkSession.range(1).select(F.lit(""))).distinct())
     per_host = -(-examples // hosts.count())
 

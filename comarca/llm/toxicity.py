@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import annotate, text_or_empty
+from comarca.llm.joins import training_sample
 from comarca.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from comarca.llm.words import HashIndex, Words
 from comarca.runtime import checkpoint
@@ -68,8 +69,9 @@ def sample_examples(docs: DataFrame, labels: DataFrame, label_col: str, max_exam
     several texts the last in alphabetical order.
     """
     grade = F.col(label_col).cast("int")
-    grades = labels.where(grade >= 0).dropna(subset="doc_id").groupBy("doc_id").agg(F.max(grade).alias("grade"))
-    chosen = grades.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    usable = labels.where(grade >= 0).dropna(subset="doc_id")
+    chosen = usable.join(F.broadcast(training_sample(usable, "doc_id", max_examples)), "doc_id")
+    chosen = chosen.groupBy("doc_id").agg(F.max(grade).alias("grade"))
     examples = docs.select("doc_id", text_or_empty("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
 

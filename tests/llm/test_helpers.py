@@ -49,7 +49,14 @@ def test_annotation_runs_once_under_a_filter_and_replaces_its_columns(spark):
 
 
 def test_skewed_lookup_finds_busy_and_other_keys(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 2)
     rows = frame(spark, "key long", [(1,), (1,), (2,), (3,)])
     table = frame(spark, "key long, uses long, value string", [(1, 2, "a"), (2, 1, "b")])
     assert rows_of(joins.skewed_lookup(rows, table, "key", "uses")) == [(1, "a"), (1, "a"), (2, "b")]
+
+
+def test_a_training_sample_is_bounded_and_repeatable(spark):
+    rows = spark.range(6_000).selectExpr("least(id, 4000) AS key")
+    sample = rows_of(joins.training_sample(rows, "key", 100))
+    assert len(set(sample)) == 100 and sample == rows_of(joins.training_sample(rows.repartition(3), "key", 100))
+    assert joins.training_sample(rows, "key", 5_000).count() == 4_001
