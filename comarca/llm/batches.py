@@ -7,13 +7,16 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # Text is worked on in slices of about this size, so that the arrays made from it stay in the processor's cache.
 SLICE_BYTES = 2**18
+# A batch is held several times over outside the executor's heap: by Arrow, by the socket's buffer and by Python.
+BATCH_BYTES = 2**21
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str) -> Column:
@@ -26,6 +29,12 @@ def scratch_name() -> str:
     return f"scratch_{uuid.uuid4().hex}"
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python batches of about BATCH_BYTES, unless its user has chosen a size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def _slices(values: pa.Array) -> Iterator[pa.Array]:
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
     sizes = measure(values).fill_null(0).to_numpy().astype(np.int64)
@@ -40,6 +49,7 @@ def annotate(rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequ
     `compute` takes a slice of `source` and gives one array or list per field. A value is never cut, so a
     slice exceeds SLICE_BYTES by at most one value. Only `source` is sent to Python.
     """
+    bound_batches(rows.sparkSession)
     schema = StructType.fromDDL(fields)
     layout = list(to_arrow_type(schema))
 

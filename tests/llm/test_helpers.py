@@ -48,6 +48,13 @@ def test_annotation_runs_once_under_a_filter_and_replaces_its_columns(spark):
     assert plan_of(large).count("ArrowEvalPython") == 1
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    batches.bound_batches(spark)
+    texts = spark.range(200, numPartitions=1).selectExpr("repeat(string(id), 100000) AS text")
+    sizes = texts.mapInArrow(lambda parts: (pa.record_batch({"size": [part.nbytes]}) for part in parts), "size long")
+    assert sizes.agg(F.max("size")).first()[0] < 2 * batches.BATCH_BYTES
+
+
 def test_skewed_lookup_finds_busy_and_other_keys(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 2)
     rows = frame(spark, "key long", [(1,), (1,), (2,), (3,)])
