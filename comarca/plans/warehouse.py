@@ -86,7 +86,7 @@ class Warehouse:
         """Put `rows` in place of all that a table had in `scope`."""
         self._note_changes(spec, rows, scope)
         self.table(spec).replace(rows, scope)
-        self._announce(spec, rows)
+        self._announce(spec, scope.keys if tuple(scope.keys.columns) == PARTITIONING.get(spec) else rows)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add `rows` to a table."""
