@@ -101,7 +101,7 @@ def assign_shards(
     """For each row the columns in `keep`, its `size`, its `shard` and its `slot` there, gapless from zero.
 
     A size is the UTF-8 bytes of the text plus one, so 1 for a null or empty text. Rows that are equal in
-    `group_col` share a shard, nulls too, even if they alone overfill it; the other shards then share the rest.
+    `group_col`, where null equals empty, share a shard even if they overfill it; the others then share the rest.
     Repeated rows and rows without an id get a slot each. The same rows get the same places however they are
     partitioned. Columns outside `keep` are ignored, and kept ones give way to the three new ones.
     """
@@ -110,7 +110,7 @@ def assign_shards(
     sized = checkpoint(
         docs.select(
             F.struct(*keep).alias("row"),
-            F.xxhash64(group_col).alias("group"),
+            F.xxhash64(text_or_empty(group_col)).alias("group"),
             F.struct(F.col(id_col), F.xxhash64(text_col)).alias("order"),
             (F.octet_length(text_or_empty(text_col)).cast("long") + 1).alias("size"),
         )
