@@ -30,9 +30,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 _SPACE_MARK = "▁"
 _ID_BYTES = 4
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-# A task remembers the ids of this many words of up to this length.
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 48
+# A task remembers this many verdicts on pairs, and the ids of as many words of up to this length.
+_REMEMBERED = 600_000
+_REMEMBERED_LENGTH = 32
 
 # A piece while it is being merged: its first symbol, its last symbol and the score of its next merge.
 _Stage = tuple[str, str, float]
@@ -64,22 +64,32 @@ def _cut_table(pieces: Iterable[bytes]) -> np.ndarray:
     return cuts.ravel()
 
 
+class _Piece(dict[bytes, bool]):
+    """A piece. As a mapping, it has the verdicts found so far on whether it can follow a piece with some packed id."""
+
+    __slots__ = ("length", "packed", "stages")
+
+    def __init__(self, length: int, packed: bytes, stages: list[_Stage]) -> None:
+        super().__init__()
+        self.length, self.packed, self.stages = length, packed, stages
+
+
 class _PrefixTables(dict[str, bytes]):
     """The packed ids of each word, worked out when it is first asked for."""
 
     def __init__(self, ids: dict[str, int], scores: dict[str, float], byte_ids: Sequence[int]) -> None:
         super().__init__()
-        self._scores = scores
+        self._scores, self._verdict_count = scores, 0
         self._byte_ids = [_packed(number) for number in byte_ids]
         self._automaton = ahocorasick.Automaton()
-        for piece, number in ids.items():
-            if stages := _merge_stages(piece, scores):
-                self._automaton.add_word(piece, (len(piece), _packed(number), stages))
+        for text, number in ids.items():
+            if stages := _merge_stages(text, scores):
+                self._automaton.add_word(text, _Piece(len(text), _packed(number), stages))
         self._automaton.make_automaton()
 
-    def _compatible(self, left: list[_Stage], right: list[_Stage]) -> bool:
+    def _compatible(self, left: _Piece, right: _Piece) -> bool:
         """Replay the merges of two neighbours, best and leftmost first. None across their border may come first."""
-        lefts, rights, score = iter(left), iter(right), self._scores.get
+        lefts, rights, score = iter(left.stages), iter(right.stages), self._scores.get
         (_, tail, left_next), (head, _, right_next) = next(lefts), next(rights)
         while True:
             across = score(tail + head)
@@ -92,24 +102,36 @@ class _PrefixTables(dict[str, bytes]):
             else:
                 return True
 
-    def __missing__(self, word: str) -> bytes:
+    def _test_pair(self, left: _Piece, right: _Piece) -> bool:
+        self._verdict_count += 1
+        if self._verdict_count % _REMEMBERED == 0:
+            for piece in self._automaton.values():
+                piece.clear()
+        return right.setdefault(left.packed, self._compatible(left, right))
+
+    def _last_pieces(self, word: str) -> list[_Piece | None]:
+        """By place, the last piece of the prefix that ends there. Place -1 and unknown characters have none."""
         last = [None] * (len(word) + 1)
         for end, piece in self._automaton.iter(word):
-            if last[end + 1] is None:
-                before = last[end + 1 - piece[0]]
-                if before is None or self._compatible(before[2], piece[2]):
-                    last[end + 1] = piece
-        backwards, end = [], len(word)
-        while end:
-            if piece := last[end]:
-                backwards.append(piece[1])
-                end -= piece[0]
-            else:
-                end -= 1
+            if last[end] is None:
+                before = last[end - piece.length]
+                fits = before is None or piece.get(before.packed)
+                if fits or (fits is None and self._test_pair(before, piece)):
+                    last[end] = piece
+        return last
+
+    def __missing__(self, word: str) -> bytes:
+        last, backwards, end = self._last_pieces(word), [], len(word) - 1
+        while end >= 0:
+            if (piece := last[end]) is None:
                 backwards.extend(self._byte_ids[byte] for byte in reversed(word[end].encode()))
-        ids = b"".join(reversed(backwards))
+                end -= 1
+            else:
+                backwards.append(piece.packed)
+                end -= piece.length
+        ids = b"".join(backwards[::-1])
         if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
+            if len(self) >= _REMEMBERED:
                 self.clear()
             self[word] = ids
         return ids
@@ -174,7 +196,8 @@ class PieceModel:
         """The ids of each text, between the begin and the end id if `framed`."""
         begin, end = (_packed(self.begin_id), _packed(self.end_id)) if framed else (b"", b"")
         words = self._words(texts)
-        distinct = pa.array([self._tables[word] for word in words.values.dictionary.to_pylist()], pa.binary())
+        spelled = words.values.dictionary.to_numpy(zero_copy_only=False)
+        distinct = pa.array(list(map(self._tables.__getitem__, spelled)), pa.binary())
         packed = pa.ListArray.from_arrays(words.offsets, distinct.take(words.values.indices))
         rows = [begin + ids + end for ids in pc.binary_join(packed, b"").to_pylist()]
         offsets = np.cumsum([0, *map(len, rows)]) // _ID_BYTES
