@@ -1,31 +1,36 @@
 """Finding benchmark items in a training corpus, also where they were edited or reworded.
 
-One pass lists where the corpus has word n-grams of the benchmark. Those that are rare in the corpus are seeds, and
-joining them with the items gives passages that may be copies. Smith-Waterman alignment then scores each passage
-against its item. An item that leaked a thousand times has no rare n-gram left, so common n-grams also count as
-seeds where several stand close together.
+A first pass counts how often the corpus has each word n-gram of the benchmark, and the rare ones become seeds. An
+item that leaked a thousand times has no rare n-gram left, so two n-grams close together are a seed as well, if
+few items have that pair. A second pass sets aside the documents that hold a seed. Joining their seeds with the
+items gives passages that may be copies, and Smith-Waterman alignment scores each against its item.
+
+Tasks know the benchmark only through Bloom filters of bounded size. Other documents are never shuffled.
 """
 
 import dataclasses
-import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import annotate, text_or_empty
-from comarca.llm.joins import skewed_lookup, without_keys
-from comarca.llm.words import Words
+from comarca.llm.joins import without_keys
+from comarca.llm.words import Words, scramble
 from comarca.operators.distribution import lookup_join
 from comarca.runtime import checkpoint
 
 MATCH, MISMATCH, GAP = 2, -1, -2
-# A common n-gram is a seed if it is one of so many that start within so many words.
-_CLUSTER_SEEDS, _CLUSTER_WORDS = 3, 16
-# The filter that tasks hold has about 32 bits per n-gram of the benchmark, but no more than 64 MiB.
+# The n-grams of a pair do not overlap, and start at most this many words apart.
+_PAIR_WORDS = 16
+# A filter has a 64-bit word per key, up to 64 MiB. A key sets three bits in each of two words, and these shifts
+# of the key give a word and its bits.
 _MOST_FILTER_WORDS = 2**23
+_PROBES = ((0, (23, 29, 35)), (41, (5, 11, 17)))
+_SEEDS = "array<struct<place: long, seed: long>>"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -33,6 +38,7 @@ class Criteria:
     """What counts as a seed and as a leak.
 
     An n-gram of `seed_words` is rare if it occurs at most `rare_count` times, plus `rare_rate` times per document.
+    A pair of n-grams is specific to an item if at most `pair_items` items have it, or if the item has no rarer one.
     A passage is a leak if it aligns as well as a verbatim `min_share` of its item would, but at least as well as
     `min_words` (or the whole of a shorter item). The score of `enough_words` suffices for any item.
     """
@@ -40,6 +46,7 @@ class Criteria:
     seed_words: int = 3
     rare_count: int = 5
     rare_rate: float = 1e-5
+    pair_items: int = 8
     min_share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
@@ -64,73 +71,96 @@ def smith_waterman(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int
     return score, end - length, end
 
 
-def _by_text(words: Words, places: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
-    offsets = np.searchsorted(places, words.bounds).astype(np.int32)
-    within = places - words.bounds[words.owners(places)]
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([within, *fields.values()], ["place", *fields]))
+def _bloom_filter(seeds: DataFrame) -> Broadcast:
+    bloom = np.zeros(min(2 ** seeds.count().bit_length(), _MOST_FILTER_WORDS), np.int64)
+
+    def probe(word: int, bits: Sequence[int]) -> Column:
+        mask = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in bits)
+        return F.expr(f"struct(shiftright(seed, {word}) & {len(bloom) - 1} AS word, {mask} AS mask)")
+
+    probes = seeds.select(F.inline(F.array(*(probe(*shifts) for shifts in _PROBES))))
+    words, masks = probes.groupBy("word").agg(F.bit_or("mask")).toArrow().columns
+    bloom[words.to_numpy()] = masks.to_numpy()
+    return seeds.sparkSession.sparkContext.broadcast(bloom)
+
+
+def _passing(bloom: Broadcast, places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for word, bits in _PROBES:
+        mask = np.bitwise_or.reduce([1 << (keys >> shift & 63) for shift in bits])
+        present = bloom.value[keys >> word & len(bloom.value) - 1] & mask == mask
+        places, keys = places[present], keys[present]
+    return places, keys
+
+
+def _pairs(words: Words, places: np.ndarray, grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every pair that the n-grams at `places` form."""
+    apart, starts, keys = places + _PAIR_WORDS * words.owners(places), [], []
+    for step in range(1, _PAIR_WORDS + 1):
+        distance = apart[step:] - apart[:-step]
+        firsts = np.flatnonzero((distance >= size) & (distance <= _PAIR_WORDS))
+        starts.append(places[firsts])
+        keys.append(scramble(grams[firsts]) + grams[firsts + step])
+    return np.concatenate(starts), np.concatenate(keys)
+
+
+def _by_text(words: Words, places: np.ndarray, keys: np.ndarray) -> pa.ListArray:
+    order = np.argsort(places)
+    places, keys = places[order], keys[order]
+    seeds = pa.StructArray.from_arrays([places - words.bounds[words.owners(places)], keys], ["place", "seed"])
+    return pa.ListArray.from_arrays(np.searchsorted(places, words.bounds).astype(np.int32), seeds)
 
 
 def _read_items(benchmark: DataFrame, size: int) -> DataFrame:
-    def compute(texts: pa.Array) -> list[pa.Array]:
+    def compute(texts: pa.Array) -> list[Sequence]:
         words = Words(texts.to_pylist())
-        places, grams = words.ngrams(size)
-        return [words.counts, _by_text(words, places, gram=grams)]
+        grams = words.ngrams(size)
+        return [words.counts, _by_text(words, *grams), _by_text(words, *_pairs(words, *grams, size))]
 
     items = benchmark.groupBy(text_or_empty("text").alias("text")).agg(F.min("item_id").alias("item_id"))
-    items = annotate(items, F.col("text"), compute, "length long, grams array<struct<place: long, gram: long>>")
+    items = annotate(items, F.col("text"), compute, f"length long, grams {_SEEDS}, pairs {_SEEDS}")
     return checkpoint(items.withColumn("item", F.xxhash64("text")))
 
 
-def _bloom_filter(seeds: DataFrame) -> np.ndarray:
-    """64-bit words, in one of which each n-gram sets three bits."""
-    bloom = np.zeros(min(2 ** (seeds.count() // 2).bit_length(), _MOST_FILTER_WORDS), np.int64)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {shift}) & 63))" for shift in (40, 46, 52))
-    filled = seeds.groupBy(F.col("gram").bitwiseAND(len(bloom) - 1)).agg(F.bit_or(F.expr(bits))).toArrow()
-    bloom[filled[0].to_numpy()] = filled[1].to_numpy()
-    return bloom
+def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria: Criteria) -> DataFrame:
+    """`seed`, with the `item` that has it, that item's `length` and the `item_place` in it."""
 
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        words = Words(texts.to_pylist())
+        return [_by_text(words, *_passing(known, *words.ngrams(criteria.seed_words)))]
 
-def _passes(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    bits = 1 << (grams >> 40 & 63) | 1 << (grams >> 46 & 63) | 1 << (grams >> 52 & 63)
-    return bloom[grams & len(bloom) - 1] & bits == bits
+    hits = annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").select(F.inline("hits"))
+    grams = items.select("item", "length", F.expr("size(pairs) = 0 AS unpaired"), F.inline("grams"))
+    is_rare = F.col("count") <= criteria.rare_count + criteria.rare_rate * docs.count()
+    # An item that is too short for a pair has to be looked for at each of its n-grams.
+    rare = grams.join(hits.groupBy("seed").count(), "seed").where(is_rare | F.col("unpaired"))
+    pairs = items.select("item", "length", F.inline("pairs"))
+    shared = pairs.join(pairs.groupBy("seed").agg(F.count_distinct("item").alias("holders")), "seed")
+    unspecific = shared.groupBy("item").agg(F.min("holders").alias("fewest")).where(f"fewest > {criteria.pair_items}")
+    specific = lookup_join(shared, unspecific, ["item"], "left").where(f"holders <= nvl(fewest, {criteria.pair_items})")
+    columns = ("seed", "item", "length", "place AS item_place")
+    return checkpoint(rare.selectExpr(*columns).union(specific.selectExpr(*columns)))
 
 
-def _find_hits(docs: DataFrame, seeds: DataFrame, size: int) -> DataFrame:
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(seeds))
+def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: int) -> DataFrame:
+    """The documents that may hold a seed, with those `hits`."""
+    chosen = _bloom_filter(seeds)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         words = Words(texts.to_pylist())
-        places, grams = words.ngrams(size)
-        passing = _passes(bloom.value, grams)
-        places, clustered = places[passing], np.zeros(passing.sum(), bool)
-        apart = places + _CLUSTER_WORDS * words.owners(places)
-        firsts = np.flatnonzero(apart[_CLUSTER_SEEDS - 1 :] - apart[: 1 - _CLUSTER_SEEDS] < _CLUSTER_WORDS)
-        clustered[firsts[:, None] + np.arange(_CLUSTER_SEEDS)] = True
-        return [_by_text(words, places, gram=grams[passing], clustered=clustered)]
+        grams = _passing(known, *words.ngrams(size))
+        return [_by_text(words, *_passing(chosen, *np.concatenate([grams, _pairs(words, *grams, size)], axis=1)))]
 
-    fields = "hits array<struct<place: long, gram: long, clustered: boolean>>"
-    return checkpoint(annotate(docs, F.col("text"), compute, fields).select("doc", F.inline("hits")))
+    return checkpoint(annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").where("size(hits) > 0"))
 
 
-def _find_passages(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
+def _find_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     """`doc`, `item`, and the words from `first` up to `last` that could hold a copy around some seeds."""
-    seeds = items.select("item", "length", F.inline("grams"))
-    hits = _find_hits(docs, seeds, criteria.seed_words)
-    limit = criteria.rare_count + criteria.rare_rate * docs.count()
-    # An item that is too short for a cluster has to be looked for at each of its n-grams.
-    too_short = F.col("length") < criteria.seed_words + _CLUSTER_SEEDS - 1
-    known = seeds.groupBy("gram").agg(F.bool_or(too_short).alias("needed"))
-    usage = hits.groupBy("gram").count().join(known, "gram")
-    usage = checkpoint(usage.select("gram", "count", ((F.col("count") <= limit) | F.col("needed")).alias("rare")))
-    usable = skewed_lookup(hits, usage, "gram", "count").where("rare OR clustered")
-    matched = lookup_join(usable, seeds.withColumnRenamed("place", "item_place"), ["gram"])
+    matched = lookup_join(suspects.select("doc", F.inline("hits")), seeds, ["seed"])
     origin, length = F.col("place") - F.col("item_place"), F.col("length")
     passages = matched.groupBy("doc", "item", "length", F.floor(origin / length)).agg(
-        F.greatest(F.min(origin) - length, F.lit(0)).alias("first"),
-        (F.max(origin) + 2 * length).alias("last"),
-        (F.bool_or("rare") | (F.count("*") > 1)).alias("promising"),
+        F.greatest(F.min(origin) - length, F.lit(0)).alias("first"), (F.max(origin) + 2 * length).alias("last")
     )
-    return passages.where("promising").select("doc", "item", "first", "last")
+    return passages.select("doc", "item", "first", "last")
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +169,7 @@ def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for row, (text, passages) in enumerate(zip(batch["text"], batch["passages"])):
             words = Words([text.as_py()])
             hashes = words.hashes()
-            for passage in json.loads(passages.as_py()):
+            for passage in passages.as_py():
                 first, item = passage["first"], Words([passage["text"]]).hashes()
                 points, start, end = smith_waterman(hashes[first : passage["last"]], item)
                 span = words.span(0, first + start, first + end - 1) if points else (0, 0)
@@ -157,18 +187,21 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, id_col: st
     doc_id, text = F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
     texts = docs.select(_row_key(id_col, text_col).alias("doc"), doc_id, text)
     items = _read_items(benchmark, criteria.seed_words)
-    passages = lookup_join(_find_passages(texts, items, criteria), items.select("item", "text"), ["item"])
+    known = _bloom_filter(items.select(F.inline("grams")))
+    seeds = _choose_seeds(texts, items, known, criteria)
+    suspects = _find_suspects(texts, seeds, known, criteria.seed_words)
+
+    passages = lookup_join(_find_passages(suspects, seeds), items.select("item", "text"), ["item"])
     # One row per document, so that a long text is sent to Python once however many passages it has.
-    wanted = passages.groupBy("doc").agg(F.to_json(F.collect_list(F.struct("item", "text", "first", "last"))))
-    suspects = lookup_join(texts, wanted.toDF("doc", "passages"), ["doc"])
+    wanted = passages.groupBy("doc").agg(F.collect_list(F.struct("item", "text", "first", "last")).alias("passages"))
     fields = "doc long, doc_id long, item long, length long, points long, start long, end long"
+    aligned = suspects.drop("hits").join(wanted, "doc").mapInArrow(_align_passages, fields)
+
     length, points = F.col("length"), F.col("points")
     words = F.greatest(criteria.min_share * length, F.lit(criteria.min_words))
-    aligned = suspects.mapInArrow(_align_passages, fields)
     leaks = aligned.where(points >= MATCH * F.least(words, length, F.lit(criteria.enough_words)))
     best = F.min(F.struct((-points / (MATCH * length)).alias("rank"), "start", "end")).alias("best")
-    leaks = leaks.groupBy("doc", "doc_id", "item").agg(best)
-    leaks = lookup_join(leaks, items.select("item", "item_id"), ["item"])
+    leaks = lookup_join(leaks.groupBy("doc", "doc_id", "item").agg(best), items.select("item", "item_id"), ["item"])
     return leaks.select("doc", "doc_id", "item_id", (-F.col("best.rank")).alias("score"), "best.start", "best.end")
 
 

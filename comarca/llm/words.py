@@ -21,9 +21,11 @@ def _fold(point: int) -> int:
 _FOLDED = np.array([_fold(point) for point in range(2**16)], np.uint16)
 
 
-def _scramble(values: np.ndarray) -> np.ndarray:
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Mix the high bits of 64-bit numbers into the low ones and back, one to one."""
+    values = values.view(np.uint64)
     values = (values ^ (values >> np.uint64(31))) * np.uint64(_BASE)
-    return values ^ (values >> np.uint64(29))
+    return (values ^ (values >> np.uint64(29))).view(np.int64)
 
 
 class Words:
@@ -64,7 +66,7 @@ class Words:
         """
         ends = self._ends if letters is None else np.minimum(self._ends, self._starts + letters)
         shifted = (self._sums[ends - 1] - self._sums[self._starts - 1]) * self._powers[-self._starts]
-        return _scramble(shifted * np.uint64(pow(_BASE, -len(self._powers), 2**64))).view(np.int64)
+        return scramble(shifted * np.uint64(pow(_BASE, -len(self._powers), 2**64)))
 
     def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The first word and the hash of every run of `size` words within one text."""

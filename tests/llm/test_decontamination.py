@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from comarca.llm import decontamination, joins, queries
+from comarca.llm import decontamination, queries
 from comarca.llm.decontamination import GAP, MATCH, MISMATCH
 from comarca.operators import distribution
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose
@@ -44,7 +44,6 @@ def test_alignment_equals_the_full_table(passage, item):
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_copies_are_found_and_placed(spark, benchmark, monkeypatch, broadcasts):
     if not broadcasts:
-        monkeypatch.setattr(joins, "BROADCAST_KEYS", 1)
         monkeypatch.setattr(distribution, "broadcast_if_small", lambda lookup: lookup)
     words = QUESTION.split()
     passages = [
@@ -71,6 +70,16 @@ def test_an_edited_copy_is_found_however_often_it_was_made(spark, benchmark):
     assert rows_of(found, "doc_id") == [(n,) for n in range(300) if n % 3 < 2]
 
 
+def test_wording_that_many_items_share_is_no_seed_but_such_items_are_still_found(spark):
+    stem = prose("instructions", 14)
+    questions = [f"{stem} {prose(f'question {n}', 30)}" for n in range(20)]
+    variants = [QUESTION + "!" * n for n in range(20)]
+    texts = [within(n + 1, stem) for n in range(20)] + [questions[3]] + [QUESTION] * 10
+    found = decontamination.find_leaks(documents(spark, texts), frame(spark, ITEMS, [*enumerate(questions + variants)]))
+    assert {doc_id for (doc_id,) in rows_of(found, "doc_id")} == set(range(20, 31))
+    assert (20, 3, 1) in rows_of(found, "doc_id", "item_id", "score")
+
+
 def test_odd_rows(spark, benchmark):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (50, "fine"), (50, "fine")]
     docs = frame(spark, DOCS, [*clean, (None, QUESTION), (50, QUESTION), (51, ESSAY), (51, ESSAY)])
