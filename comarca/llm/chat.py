@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from comarca.llm.batches import group_starts, text_or_empty, whole_groups
+from comarca.llm.batches import bound_batches, group_starts, text_or_empty, whole_groups
+from comarca.llm.joins import split_by_keys
 
 SECTION_TURNS = 1_024
 PART_BYTES = 2**22
@@ -135,6 +136,7 @@ def format_conversations(
     A null role or text is empty. Turns without a number come last, and those with the same number are all kept,
     ordered by role and text. Rows without a `conv_id` form one conversation. Other columns are ignored.
     """
+    bound_batches(turns.sparkSession)
     role, text, turn = text_or_empty("role"), text_or_empty("text"), F.col("turn").cast("long")
     section = F.coalesce(F.floor(turn / section_turns), F.lit(2**63 - 1)).alias("section")
     plain = turns.select(F.col("conv_id").cast("long"), section, turn, role.alias("role"), text.alias("text"))
@@ -172,6 +174,20 @@ def _digest(conv_id: int | None, parts: Iterable[dict], template: ChatTemplate)
     return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
 
+def _digest_in_place(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The digests of conversations whose parts already stand together and in order."""
+    bound_batches(formatted.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(_DIGEST_FIELDS))
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        digests = (_digest(conv_id, own, template) for conv_id, own in groupby(parts, itemgetter("conv_id")))
+        for rows in batched(digests, 10_000):
+            yield pa.record_batch([list(column) for column in zip(*rows)], layout)
+
+    return formatted.mapInArrow(digest, _DIGEST_FIELDS)
+
+
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse the result of `format_conversations` into counts and digests to hold against the source.
 
@@ -179,12 +195,12 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
     and `loss_sha256` of the unescaped text under the mask; and `formatted_chars`. A digest is sequential, so a
     conversation's parts stream through one task, one at a time.
     """
-    layout = to_arrow_schema(StructType.fromDDL(_DIGEST_FIELDS))
+    return _digest_in_place(formatted.repartition("conv_id").sortWithinPartitions(*_PART), template)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        digests = (_digest(conv_id, own, template) for conv_id, own in groupby(parts, itemgetter("conv_id")))
-        for rows in batched(digests, 10_000):
-            yield pa.record_batch([list(column) for column in zip(*rows)], layout)
 
-    return formatted.repartition("conv_id").sortWithinPartitions(*_PART).mapInArrow(digest, _DIGEST_FIELDS)
+def audit_round_trip(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations and `read_back` the result. Those within the first section are shuffled only once."""
+    beyond = turns.where(f"turn IS NULL OR turn NOT BETWEEN 0 AND {SECTION_TURNS - 1}").select("conv_id").distinct()
+    sectioned, ordinary = split_by_keys(turns, F.col("conv_id"), beyond)
+    digests = _digest_in_place(format_conversations(ordinary, template), template)
+    return digests.union(read_back(format_conversations(sectioned, template), template))

@@ -21,10 +21,16 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> Dat
     return rows.join(F.broadcast(busy), key).unionByName(others.join(quiet, key))
 
 
+def split_by_keys(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` is in the only column of `keys`, and the others. If that measures small, no text moves."""
+    name = scratch_name()
+    listed, matches = broadcast_if_small(keys.toDF(name)), key.eqNullSafe(F.col(name))
+    return docs.join(listed, matches, "left_semi"), docs.join(listed, matches, "left_anti")
+
+
 def without_keys(docs: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
-    """The documents whose `key` is not in the only column of `keys`. If that measures small, no text is moved."""
-    unwanted = scratch_name()
-    return docs.join(broadcast_if_small(keys.toDF(unwanted)), key.eqNullSafe(F.col(unwanted)), "left_anti")
+    """The rows whose `key` is not in the only column of `keys`."""
+    return split_by_keys(docs, key, keys)[1]
 
 
 def training_sample(rows: DataFrame, key: str, size: int) -> DataFrame:

@@ -41,10 +41,10 @@ def test_hostile_and_odd_turns_come_back(spark, template):
     roles = ["user", "assistant", "assistant", None, template.body]
     texts = [*ODD_TEXTS, "long " * 400_000, *("".join(chance.choices(bits, k=n % 7)) for n in range(400))]
     rows = [(*map(chance.choice, ([None, *range(30)], [None, *range(-2, 9)], roles)), text) for text in texts]
-    rows += rows[-20:]
+    rows += rows[-20:] + [(100 + n % 9, n % 50, roles[n % 5], text) for n, text in enumerate(texts)]
     turns = frame(spark, TURNS, rows).withColumns({"part": F.lit("x"), "formatted": F.lit(0)})
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        found = rows_of(chat.read_back(chat.format_conversations(turns, template), template))
+        found = rows_of(chat.audit_round_trip(turns, template))
     assert [row[:5] for row in found] == digests(rows)
 
 
@@ -57,7 +57,7 @@ def test_a_huge_conversation_is_cut_into_bounded_parts(spark):
 
 
 def test_no_turns(spark):
-    assert rows_of(chat.read_back(chat.format_conversations(frame(spark, TURNS, [])))) == []
+    assert rows_of(chat.audit_round_trip(frame(spark, TURNS, []))) == []
 
 
 @pytest.mark.parametrize("mark", ["<text>", "<te", "### ", ":", "<\\>"])
