@@ -134,7 +134,8 @@ def build_ledger(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: s
 
     Words are separated by ASCII white space, and only lines with a word count. A null or empty text measures
     zero throughout and has too few words. Texts of any length are measured whole, a value exactly at a limit
-    passes, repeated rows and null ids get a row each, and columns outside `keep` are ignored.
+    passes, and repeated rows and null ids get a row each. Columns outside `keep` are ignored, and kept ones give
+    way to measurements with their names.
     """
     text = text_or_empty(text_col)
     words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
@@ -146,8 +147,10 @@ def build_ledger(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: s
         _let(unusual, _character_measures).alias("character_measures"),
     )
     # Neither projections nor filters are pushed through a generator, so no rule can make Spark measure again.
-    measured = docs.select(*keep, F.inline(F.array(groups)))
-    measured = measured.select(*keep, "word_measures.*", "line_measures.*", "character_measures.*")
+    measured = docs.select(F.struct(*keep).alias("row"), F.inline(F.array(groups)))
+    measures = [f"{group}.*" for group in measured.columns[1:]]
+    kept = [name for name in keep if name.lower() not in measured.select(measures).columns]
+    measured = measured.select(*(F.col("row")[name].alias(name) for name in kept), *measures)
     bits = (F.when(F.expr(fails), _BITS[rule]).otherwise(0).cast("long") for rule, fails in RULES.items())
     return measured.withColumn("failure_bits", reduce(lambda mask, bit: mask.bitwiseOR(bit), bits))
 

@@ -76,7 +76,8 @@ def test_a_value_at_the_limit_passes(spark):
 
 def test_repeats_null_ids_clashing_columns_and_no_rows(spark):
     docs = frame(spark, DOCS, [(1, "a b"), (1, "a b"), (None, None)]).withColumn("n_words", F.lit("other"))
-    assert rows_of(quality.build_ledger(docs), "doc_id", "n_words") == [(None, 0), (1, 2), (1, 2)]
+    for keep in (["doc_id"], docs.columns):
+        assert rows_of(quality.build_ledger(docs, keep), "doc_id", "n_words") == [(None, 0), (1, 2), (1, 2)]
     assert rows_of(quality.ablate(quality.build_ledger(docs.limit(0)))) == []
 
 
