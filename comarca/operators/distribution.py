@@ -18,6 +18,7 @@ SMALL_WRITE_BYTES = 16 * 2**20
 SMALL_INPUT_TASKS = 32
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_LISTED_KEYS = 5_000
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def _input_sizes(rows: DataFrame) -> list[int]:
@@ -64,13 +65,18 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
     Spark's estimate of an aggregate is the size of its input, so it would shuffle a whole fact table
     before it finds out that the other side is tiny. So a lookup is computed and measured first, unless
-    it comes from a single small table.
+    it comes from a single small table. One that has to be shuffled turns SPLIT_HOT_KEYS on, if the session's
+    user has not decided on that setting.
     """
     source, *joined = _input_sizes(lookup)
     if source <= SMALL_INPUT_BYTES and not joined:
         return F.broadcast(lookup)
     lookup = checkpoint(lookup)
-    return F.broadcast(lookup) if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup
+    if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return F.broadcast(lookup)
+    if lookup.sparkSession.conf.get(SPLIT_HOT_KEYS, None) is None:
+        lookup.sparkSession.conf.set(SPLIT_HOT_KEYS, "true")
+    return lookup
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

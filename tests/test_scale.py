@@ -53,6 +53,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(skewed, no
     assert "skew=true" in plan_of(joined) and "Broadcast" not in plan_of(joined)
 
 
+def test_a_shuffled_lookup_has_any_session_split_hot_keys(spark, nothing_is_small):
+    with settings(spark, {distribution.SPLIT_HOT_KEYS: "false"}):
+        lookup_join(spark.range(3), spark.range(3), ["id"])
+        assert spark.conf.get(distribution.SPLIT_HOT_KEYS) == "false"
+        spark.conf.unset(distribution.SPLIT_HOT_KEYS)
+        lookup_join(spark.range(3), spark.range(3), ["id"])
+        assert spark.conf.get(distribution.SPLIT_HOT_KEYS) == "true"
+
+
 def test_a_hot_partition_is_written_by_several_tasks(skewed, nothing_is_small, tmp_path):
     two_keys = skewed.withColumn("key", F.least("key", F.lit(1)))
     cluster_by(two_keys, "key").write.partitionBy("key").parquet(f"{tmp_path}/t")
