@@ -68,7 +68,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
-    components = simhash.find_components(read_table(spark, data_dir, "documents"))
+    components = simhash.find_components(read_table(spark, data_dir, "documents")).drop("leads")
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from comarca.llm.batches import annotate, group_starts, text_or_empty, whole_groups
 from comarca.llm.golay import INDEX_BITS, nearby_codewords
-from comarca.llm.joins import skewed_lookup, without_keys
+from comarca.llm.joins import skewed_lookup, split_by_keys, without_keys
 from comarca.operators.components import component_roots
 from comarca.operators.distribution import lookup_join
 from comarca.runtime import checkpoint
@@ -121,7 +121,7 @@ def _as_stars(links: np.ndarray) -> pa.RecordBatch:
 def _tiles(distinct: DataFrame, tile_fingerprints: int) -> DataFrame:
     """Each fingerprint once per table. A crowded zone is dealt into parts, and every two parts share a tile."""
     zones = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in _ZONE_MASKS.tolist()))
-    placed = distinct.select("fingerprint", "node", F.posexplode(zones).alias("table", "zone"))
+    placed = distinct.select("fingerprint", F.posexplode(zones).alias("table", "zone"))
     crowded = placed.groupBy("table", "zone").agg(F.ceil(F.count("*") / tile_fingerprints).cast("int").alias("parts"))
     placed = lookup_join(placed, crowded.where("parts > 1"), ["table", "zone"], "left").fillna({"parts": 1})
     own = F.pmod(F.hash("fingerprint"), F.col("parts"))
@@ -140,32 +140,44 @@ def _links(distinct: DataFrame, distance: int, tile_fingerprints: int) -> DataFr
             rows, codewords = nearby_codewords(prints >> _SHIFTS[tables] & _SEGMENT_MASKS[tables])
             keys = group_starts(batch, _TILE).cumsum()[rows] << INDEX_BITS | codewords
             pairs = np.concatenate(list(_verified_links(keys, rows, prints, distance)), axis=1)
-            yield _as_stars(batch["node"].to_numpy()[pairs])
+            yield _as_stars(prints[pairs])
 
     tiles = _tiles(distinct, tile_fingerprints).repartition(*_TILE).sortWithinPartitions(*_TILE)
     return tiles.mapInArrow(link, "node long, root long")
 
 
+def _leaders(distinct: DataFrame, links: DataFrame) -> DataFrame:
+    """Each fingerprint with its `copies` and its component's `leader`: the smallest id, with its fingerprint."""
+    roots = component_roots(links, [], "node", "root").withColumnRenamed("node", "fingerprint")
+    rooted = distinct.join(roots, "fingerprint", "left")
+    rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    leader = F.min(F.struct("doc_id", "fingerprint")).alias("leader")
+    leaders = checkpoint(rooted.groupBy("root").agg(leader, F.count("*").alias("members")))
+    return checkpoint(skewed_lookup(rooted, leaders, "root", "members").select("fingerprint", "copies", "leader"))
+
+
 def link_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_fingerprints: int = TILE_FINGERPRINTS
 ) -> DataFrame:
     """Rows of `doc_id` and `fingerprint` with their `component_id`: the smallest id that links lead to.
 
-    Fingerprints link if at most `max_distance` bits differ. `tile_fingerprints` bounds a task's memory and does
-    not change the result. A row without an id links to nothing and has a null component.
+    Fingerprints link if at most `max_distance` bits differ; a shared id is no link. In each component, the row with
+    the smallest id and then fingerprint `leads`, as do its repeats. A row without an id links to nothing, has a null
+    component and leads. `tile_fingerprints` bounds a task's memory and does not change the result.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"The tables cover distances from 0 to {MAX_DISTANCE}, not {max_distance}.")
     prints = checkpoint(prints.select(F.col("doc_id").cast("long"), "fingerprint"))
-    named = prints.where("doc_id IS NOT NULL")
-    distinct = checkpoint(named.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    roots = component_roots(_links(distinct, max_distance, tile_fingerprints), [], "node", "root")
-    labels = distinct.join(roots, "node", "left").select(
-        "fingerprint", "copies", F.coalesce("root", "node").alias("component_id")
+    named, first = prints.where("doc_id IS NOT NULL"), F.min("doc_id").alias("doc_id")
+    distinct = checkpoint(named.groupBy("fingerprint").agg(first, F.count("*").alias("copies")))
+    leaders = _leaders(distinct, _links(distinct, max_distance, tile_fingerprints))
+    labelled = skewed_lookup(named, leaders, "fingerprint", "copies")
+    return labelled.unionByName(prints.where("doc_id IS NULL"), allowMissingColumns=True).selectExpr(
+        "doc_id",
+        "fingerprint",
+        "leader.doc_id AS component_id",
+        "doc_id IS NULL OR (doc_id = leader.doc_id AND fingerprint = leader.fingerprint) AS leads",
     )
-    labelled = skewed_lookup(named, checkpoint(labels), "fingerprint", "copies")
-    labelled = labelled.unionByName(prints.where("doc_id IS NULL"), allowMissingColumns=True)
-    return labelled.select("doc_id", "fingerprint", "component_id")
 
 
 def find_components(
@@ -175,10 +187,10 @@ def find_components(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """`doc_id`, `fingerprint` and `component_id` for every row, repeated ones too. Ids are integers.
+    """`doc_id`, `fingerprint`, `component_id` and `leads` for every row, repeated ones too. Ids are integers.
 
-    Whole texts count, however long. Null and empty texts have fingerprint zero and link like any other. A row
-    without an id has a null component. Other columns are ignored.
+    Whole texts count, however long. Null and empty texts have fingerprint zero and link like any other. Texts are
+    not linked by sharing an id, and a row without an id has a null component. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     return link_fingerprints(with_fingerprints(texts, shingle_words), max_distance)
@@ -193,18 +205,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The document with the smallest id of each component, with all its columns.
 
-    Rows that repeat both id and text stay once. Rows without an id are compared only with each other, for
-    equal texts.
+    If several rows of a component have that id, the smallest fingerprint stays, and then the first row by its
+    values. A row that shares its id with one of another component is judged on its own. Rows without an id are
+    compared only with each other, for equal fingerprints.
     """
     components = find_components(docs, shingle_words, max_distance, id_col, text_col)
-    stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    verdicts = components.groupBy("doc_id").agg(stays.alias("stays"), F.count("*").alias("rows"))
+    verdicts = components.groupBy("doc_id").agg(F.bool_or("leads").alias("stays"), F.count("*").alias("rows"))
     special = checkpoint(verdicts.where("NOT stays OR rows > 1"))
     ordinary = without_keys(docs, F.col(id_col), special.select("doc_id"))
-    repeated = special.where("stays").select(F.col("doc_id").alias("repeated_id"))
+    repeated = special.where("stays").select("doc_id")
     if repeated.isEmpty():
         return ordinary
-    copies = docs.join(repeated, docs[id_col].eqNullSafe(repeated["repeated_id"]), "left_semi")
-    place = F.row_number().over(Window.partitionBy(id_col, text_col).orderBy(F.to_json(F.struct("*"))))
-    firsts = copies.select(F.struct("*").alias("row"), place.alias("place")).where("place = 1")
-    return ordinary.union(firsts.select("row.*"))
+
+    # An id does not tell these rows apart, so they are fingerprinted again.
+    sharing, _ = split_by_keys(docs, F.col(id_col), repeated)
+    packed = sharing.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    key = F.struct(F.col("row")[id_col].cast("long").alias("doc_id"), "fingerprint").alias("key")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("row")))
+    firsts = with_fingerprints(packed, shingle_words).select("row", key).withColumn("place", place).where("place = 1")
+    leading = components.where("leads").select(F.struct("doc_id", "fingerprint").alias("key")).distinct()
+    return ordinary.union(firsts.join(leading, "key").select("row.*"))

@@ -85,6 +85,20 @@ def test_one_document_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id") == [(None,), (3,), (8,), (9,)]
 
 
+def test_a_shared_id_does_not_join_components(spark):
+    far = 0x0F0F0F0F0F00
+    rows = frame(spark, "doc_id long, fingerprint long", [(5, 0), (7, 1), (5, far), (3, far + 1)])
+    expected = [(3, far + 1, 3, True), (5, 0, 5, True), (5, far, 3, False), (7, 1, 5, False)]
+    assert rows_of(simhash.link_fingerprints(rows)) == expected
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    copied, second, third = (prose(seed, 50) for seed in range(3))
+    rows = [(1, copied), (5, copied), (5, second), (5, f" {second}"), (5, third), (6, third)]
+    kept = simhash.drop_near_duplicates(frame(spark, "key int, body string", rows), id_col="key", text_col="body")
+    assert rows_of(kept) == [(1, copied), (5, f" {second}"), (5, third)]
+
+
 def test_no_documents_and_too_large_a_distance(spark):
     assert rows_of(simhash.drop_near_duplicates(documents(spark, []))) == []
     with pytest.raises(ValueError, match="distances"):
