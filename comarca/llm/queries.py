@@ -43,9 +43,9 @@ def toxicity_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict: that of its rule, or else that of the language models learnt from the ruled pages."""
+    """Each page's verdict: that of its rule, or else that of language models learnt from unwanted and other hosts."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return urls.judge_urls(pages, URL_RULES).drop("url")
+    return urls.judge_urls(pages, URL_RULES, unwanted_words=urls.UNWANTED_WORDS).drop("url")
 
 
 def _listed(spans: str) -> Column:

@@ -4,8 +4,11 @@ One model is counted from accepted URLs and one from rejected ones. Each is a Ma
 Witten-Bell smoothing, which trusts a longer context as far as it has been seen. A URL's score is the mean
 difference of the two log-likelihoods per character, and a logistic curve turns that into a probability.
 
-URLs are dealt into two folds, and each is scored by the models of the other fold. So every labelled URL is both
-counted and used for calibration, yet none is scored by a model that has seen it. The models are Spark tables.
+URLs are dealt into two folds, and each is scored by the models of the other fold. So every example is both counted
+and used for calibration, yet none is scored by a model that has seen it. The models are Spark tables.
+
+Ruled URLs are a biased sample: where a rule blocks one folder of a site and none allows another, they teach that
+the whole site is bad. A list of unwanted words avoids that, by making rough examples of URLs from everywhere.
 """
 
 import dataclasses
@@ -23,6 +26,14 @@ from comarca.runtime import checkpoint
 
 CONTEXT_CHARACTERS = 4
 BLOCK_ABOVE = 0.9
+# Words that are typical of the host names of gambling, adult, drug-selling, advertising and piracy sites.
+UNWANTED_WORDS = (
+    *("bet", "bets", "betting", "casino", "jackpot", "poker", "slots"),
+    *("adult", "escort", "porn", "sex", "xxx"),
+    *("pills", "steroids", "viagra"),
+    *("ads", "adserver", "spam"),
+    *("keygen", "torrent", "warez"),
+)
 # A model's alphabet is printable ASCII, the escape byte for any other character, and marks for start and end.
 _START, _END, _OTHER = "\x02", "\x03", "\x1b"
 _ALPHABET_SIZE = 97
@@ -64,17 +75,26 @@ def _match_rules(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
+def _example(unwanted_words: Sequence[str]) -> Column:
+    """The verdict that a URL is an example of, if any."""
+    if not unwanted_words:
+        return F.col("label")
+    marked = F.arrays_overlap(F.split("host", r"\P{L}+"), F.lit([word.lower() for word in unwanted_words]))
+    by_words = F.when(marked, "block").when(~F.col("label").eqNullSafe("block"), "allow")
+    return F.coalesce(F.when(F.col("rule").isNull(), F.col("label")), by_words)
+
+
 def _grams(urls: DataFrame, context: int) -> DataFrame:
     """A row for each character of a URL and for its end, as `gram`: the context, then that character."""
     spelled = F.regexp_replace(F.regexp_replace(F.lower("url"), "^[a-z]+://", ""), "[^ -~]", _OTHER)
     padded = urls.withColumn("text", F.concat(F.lit(_START * context), spelled, F.lit(_END)))
     places = padded.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") - context)))
-    return places.select("url_id", "fold", "label", F.substring("text", "place", context + 1).alias("gram"))
+    return places.select("url_id", "fold", "example", F.substring("text", "place", context + 1).alias("gram"))
 
 
 def _log_ratios(grams: DataFrame, context: int) -> DataFrame:
     """For each gram its `uses` and, by the models of each fold, log P(rejected) - log P(accepted)."""
-    model_of_row = F.concat_ws("_", "label", "fold")
+    model_of_row = F.concat_ws("_", "example", "fold")
     tallies = (F.count_if(model_of_row == model).alias(model) for model in _MODELS)
     longest = checkpoint(grams.groupBy("gram").agg(F.count("*").alias("uses"), *tallies))
     endings = F.explode(F.array(*(F.right("gram", F.lit(size + 1)) for size in range(context + 1)))).alias("ending")
@@ -103,10 +123,10 @@ def _log_ratios(grams: DataFrame, context: int) -> DataFrame:
 
 
 def _calibrate(scores: DataFrame) -> Column:
-    """Platt's curve from `score` to the probability of rejection; an even chance unless both labels occur."""
+    """Platt's curve from `score` to the probability of rejection; an even chance without examples of both verdicts."""
     step = F.round(F.greatest(F.lit(-_LARGEST_SCORE), F.least(F.lit(_LARGEST_SCORE), "score")), 2).alias("step")
-    tallies = (F.count_if(F.col("label") == verdict).alias(verdict) for verdict in ("allow", "block"))
-    histogram = scores.dropna(subset="label").groupBy(step).agg(*tallies).toArrow().sort_by("step")
+    tallies = (F.count_if(F.col("example") == verdict).alias(verdict) for verdict in ("allow", "block"))
+    histogram = scores.dropna(subset="example").groupBy(step).agg(*tallies).toArrow().sort_by("step")
     steps, allowed, blocked = (column.to_numpy() for column in histogram.columns)
     if not (allowed.any() and blocked.any()):
         return F.lit(0.5)
@@ -128,6 +148,7 @@ def judge_urls(
     block_above: float = BLOCK_ABOVE,
     context: int = CONTEXT_CHARACTERS,
     url_col: str = "url",
+    unwanted_words: Sequence[str] = (),
 ) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, `score` and `block_probability`, in place of columns with those names.
 
@@ -135,6 +156,10 @@ def judge_urls(
     it says 'allow' or 'block'. The models learn from all URLs so decided, each counted once, and block the others
     above the probability `block_above`. Without examples of both verdicts that probability is one half.
 
+    With `unwanted_words`, the models learn from the labels and these words instead. A URL whose host has such a
+    word is a rejected example, and any other is an accepted one unless a rule blocks it. The words only teach; they
+    decide no verdict themselves.
+
     A null URL counts as empty; it and a URL without '://' have an empty host and path. URLs of any length are
     scored whole. Rows with the same URL get the same verdict, which is 'block' if their labels disagree.
     """
@@ -143,14 +168,15 @@ def judge_urls(
     url_id = F.unhex(F.md5(text_or_empty(url_col))).alias("url_id")
     urls = pages.select(url_id, text_or_empty(url_col).alias("url"), label).groupBy("url_id", "url")
     urls = urls.agg(F.max("label").alias("label"), F.count("*").alias("pages"))
-    urls = checkpoint(_match_rules(urls, rules).withColumn("fold", F.pmod(F.hash("url"), F.lit(2))))
+    teaching = {"example": _example(unwanted_words), "fold": F.pmod(F.hash("url"), F.lit(2))}
+    urls = checkpoint(_match_rules(urls, rules).withColumns(teaching))
 
     grams = _grams(urls, context)
     rated = skewed_lookup(grams, _log_ratios(grams, context), "gram", "uses")
     # Decimals add up exactly, so a score does not depend on the order of its characters' rows.
     ratio = F.col("ratios")[1 - F.col("fold")].cast("decimal(8, 5)")
-    scores = rated.groupBy("url_id", "label").agg(F.avg(ratio).cast("double").alias("score"))
-    scores = checkpoint(scores.join(urls.select("url_id", "pages"), "url_id"))
+    scores = rated.groupBy("url_id").agg(F.avg(ratio).cast("double").alias("score"))
+    scores = checkpoint(scores.join(urls.select("url_id", "label", "example", "pages"), "url_id"))
 
     packed = pages.select(F.struct("*").alias("row"), url_id, text_or_empty(url_col).alias("url"))
     judged = _match_rules(skewed_lookup(packed, scores, "url_id", "pages"), rules)

@@ -83,6 +83,25 @@ def test_labels_that_say_nothing_give_probabilities_near_their_base_rate(spark):
     assert mean == pytest.approx(0.25, abs=0.01) and highest < 0.5
 
 
+def test_a_blocked_folder_does_not_condemn_its_site_and_unwanted_words_generalise(spark):
+    chance = random.Random(3)
+
+    def address(names, endings=("com", "net", "org"), folders=("en", "de", "fr", "es")):
+        parts = map(chance.choice, (names, endings, folders, range(10**6)))
+        return "https://{}.example.{}/{}/{}".format(*parts)
+
+    clean, unwanted = ["library", "museum", "science", "garden"], ["casino-win", "cheap-pills", "poker-bets"]
+    # These hosts have no unwanted word of their own, so only the models can reject them.
+    run_together = ["casinowinpills", "cheappokerbets"]
+    unruled = {"endings": ["com", "org"], "folders": ["en", "es"]}
+    rows = [(0, address(clean if number % 10 else unwanted)) for number in range(2_000)]
+    rows += [(1, address(clean, **unruled)) for _ in range(50)]
+    rows += [(2, address([name], **unruled)) for name in unwanted + run_together]
+    judged = urls.judge_urls(frame(spark, PAGES, rows), queries.URL_RULES, unwanted_words=urls.UNWANTED_WORDS)
+    found = rows_of(judged.where("page_id > 0"), "page_id", "rule", "verdict")
+    assert set(found) == {(1, None, "allow"), (2, None, "block")}
+
+
 def test_without_examples_urls_are_allowed(spark):
     pages = frame(spark, PAGES, [(None, "http://a.com/")] * 2)
     assert rows_of(urls.judge_urls(pages, []), "verdict", "block_probability") == [("allow", 0.5)] * 2
