@@ -60,17 +60,13 @@ def _measured_bytes(rows: DataFrame) -> int:
     return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark a table of flat columns for broadcast only if its size allows it.
+def broadcast_if_measured_small(lookup: DataFrame) -> DataFrame:
+    """Compute a table of flat columns, and mark it for broadcast if it measures at most MAX_BROADCAST_BYTES.
 
-    Spark's estimate of an aggregate is the size of its input, so it would shuffle a whole fact table
-    before it finds out that the other side is tiny. So a lookup is computed and measured first, unless
-    it comes from a single small table. One that has to be shuffled turns SPLIT_HOT_KEYS on, if the session's
-    user has not decided on that setting.
+    Spark's estimate of an aggregate is the size of its input, so it would shuffle a whole fact table before it
+    finds out that the other side is tiny. A lookup that has to be shuffled turns SPLIT_HOT_KEYS on, if the
+    session's user has not decided on that setting.
     """
-    source, *joined = _input_sizes(lookup)
-    if source <= SMALL_INPUT_BYTES and not joined:
-        return F.broadcast(lookup)
     lookup = checkpoint(lookup)
     if _measured_bytes(lookup) <= MAX_BROADCAST_BYTES:
         return F.broadcast(lookup)
@@ -79,6 +75,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return lookup
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a table of flat columns for broadcast if it comes from a single small table or measures small."""
+    source, *joined = _input_sizes(lookup)
+    return F.broadcast(lookup) if source <= SMALL_INPUT_BYTES and not joined else broadcast_if_measured_small(lookup)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join without moving `rows` if the lookup is small; otherwise shuffle, and Spark splits hot keys."""
     return rows.join(broadcast_if_small(lookup), list(on), how)
