@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import annotate, text_or_empty
-from comarca.llm.joins import without_keys
+from comarca.llm.joins import measured_lookup, without_keys
 from comarca.llm.words import Words, scramble
-from comarca.operators.distribution import lookup_join
 from comarca.runtime import checkpoint
 
 MATCH, MISMATCH, GAP = 2, -1, -2
@@ -136,7 +135,8 @@ def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria:
     pairs = items.select("item", "length", F.inline("pairs"))
     shared = pairs.join(pairs.groupBy("seed").agg(F.count_distinct("item").alias("holders")), "seed")
     unspecific = shared.groupBy("item").agg(F.min("holders").alias("fewest")).where(f"fewest > {criteria.pair_items}")
-    specific = lookup_join(shared, unspecific, ["item"], "left").where(f"holders <= nvl(fewest, {criteria.pair_items})")
+    compared = measured_lookup(shared, unspecific, ["item"], "left")
+    specific = compared.where(f"holders <= nvl(fewest, {criteria.pair_items})")
     columns = ("seed", "item", "length", "place AS item_place")
     return checkpoint(rare.selectExpr(*columns).union(specific.selectExpr(*columns)))
 
@@ -155,7 +155,7 @@ def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: in
 
 def _find_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     """`doc`, `item`, and the words from `first` up to `last` that could hold a copy around some seeds."""
-    matched = lookup_join(suspects.select("doc", F.inline("hits")), seeds, ["seed"])
+    matched = measured_lookup(suspects.select("doc", F.inline("hits")), seeds, ["seed"])
     origin, length = F.col("place") - F.col("item_place"), F.col("length")
     passages = matched.groupBy("doc", "item", "length", F.floor(origin / length)).agg(
         F.greatest(F.min(origin) - length, F.lit(0)).alias("first"), (F.max(origin) + 2 * length).alias("last")
@@ -191,7 +191,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, id_col: st
     seeds = _choose_seeds(texts, items, known, criteria)
     suspects = _find_suspects(texts, seeds, known, criteria.seed_words)
 
-    passages = lookup_join(_find_passages(suspects, seeds), items.select("item", "text"), ["item"])
+    passages = measured_lookup(_find_passages(suspects, seeds), items.select("item", "text"), ["item"])
     # One row per document, so that a long text is sent to Python once however many passages it has.
     wanted = passages.groupBy("doc").agg(F.collect_list(F.struct("item", "text", "first", "last")).alias("passages"))
     fields = "doc long, doc_id long, item long, length long, points long, start long, end long"
@@ -201,7 +201,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, id_col: st
     words = F.greatest(criteria.min_share * length, F.lit(criteria.min_words))
     leaks = aligned.where(points >= MATCH * F.least(words, length, F.lit(criteria.enough_words)))
     best = F.min(F.struct((-points / (MATCH * length)).alias("rank"), "start", "end")).alias("best")
-    leaks = lookup_join(leaks.groupBy("doc", "doc_id", "item").agg(best), items.select("item", "item_id"), ["item"])
+    leaks = measured_lookup(leaks.groupBy("doc", "doc_id", "item").agg(best), items.select("item", "item_id"), ["item"])
     return leaks.select("doc", "doc_id", "item_id", (-F.col("best.rank")).alias("score"), "best.start", "best.end")
 
 

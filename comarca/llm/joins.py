@@ -1,10 +1,12 @@
 """Joins and samples that stay bounded when one key holds a large share of all rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import scratch_name
-from comarca.operators.distribution import broadcast_if_small
+from comarca.operators.distribution import broadcast_if_measured_small
 
 BROADCAST_KEYS = 20_000
 
@@ -21,10 +23,15 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> Dat
     return rows.join(F.broadcast(busy), key).unionByName(others.join(quiet, key))
 
 
+def measured_lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join without moving `rows` if the table's own bytes allow it; otherwise shuffle, and Spark splits hot keys."""
+    return rows.join(broadcast_if_measured_small(table), list(on), how)
+
+
 def split_by_keys(docs: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose `key` is in the only column of `keys`, and the others. If that measures small, no text moves."""
     name = scratch_name()
-    listed, matches = broadcast_if_small(keys.toDF(name)), key.eqNullSafe(F.col(name))
+    listed, matches = broadcast_if_measured_small(keys.toDF(name)), key.eqNullSafe(F.col(name))
     return docs.join(listed, matches, "left_semi"), docs.join(listed, matches, "left_anti")
 
 

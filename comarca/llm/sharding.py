@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import text_or_empty
-from comarca.llm.joins import skewed_lookup
-from comarca.operators.distribution import lookup_join
+from comarca.llm.joins import measured_lookup, skewed_lookup
 from comarca.runtime import checkpoint
 
 BLOCK_GROUPS = 1_024
@@ -86,7 +85,7 @@ def _with_slots(rows: DataFrame, runs: int) -> DataFrame:
     starts = rows.groupBy("shard", "run").count()
     starts = starts.select("shard", "run", (F.sum("count").over(earlier) - F.col("count")).alias("start"))
     place = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order"))
-    numbered = lookup_join(rows.withColumn("place", place), starts, ["shard", "run"])
+    numbered = measured_lookup(rows.withColumn("place", place), starts, ["shard", "run"])
     return numbered.withColumn("slot", F.col("start") + F.col("place") - 1)
 
 

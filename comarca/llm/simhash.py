@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 
 from comarca.llm.batches import annotate, group_starts, text_or_empty, whole_groups
 from comarca.llm.golay import INDEX_BITS, nearby_codewords
-from comarca.llm.joins import skewed_lookup, split_by_keys, without_keys
+from comarca.llm.joins import measured_lookup, skewed_lookup, split_by_keys, without_keys
 from comarca.operators.components import component_roots
-from comarca.operators.distribution import lookup_join
 from comarca.runtime import checkpoint
 
 SHINGLE_WORDS = 4
@@ -123,7 +122,7 @@ def _tiles(distinct: DataFrame, tile_fingerprints: int) -> DataFrame:
     zones = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in _ZONE_MASKS.tolist()))
     placed = distinct.select("fingerprint", F.posexplode(zones).alias("table", "zone"))
     crowded = placed.groupBy("table", "zone").agg(F.ceil(F.count("*") / tile_fingerprints).cast("int").alias("parts"))
-    placed = lookup_join(placed, crowded.where("parts > 1"), ["table", "zone"], "left").fillna({"parts": 1})
+    placed = measured_lookup(placed, crowded.where("parts > 1"), ["table", "zone"], "left").fillna({"parts": 1})
     own = F.pmod(F.hash("fingerprint"), F.col("parts"))
     paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return (

@@ -44,7 +44,7 @@ def test_alignment_equals_the_full_table(passage, item):
 @pytest.mark.parametrize("broadcasts", [True, False])
 def test_copies_are_found_and_placed(spark, benchmark, monkeypatch, broadcasts):
     if not broadcasts:
-        monkeypatch.setattr(distribution, "broadcast_if_small", lambda lookup: lookup)
+        monkeypatch.setattr(distribution, "MAX_BROADCAST_BYTES", -1)
     words = QUESTION.split()
     passages = [
         QUESTION,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from comarca.llm import batches, joins
 from comarca.llm.words import HashIndex, Words
+from comarca.operators import distribution
 from tests.llm.corpus import documents
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, plan_of, rows_of, settings
 
 
 @given(st.lists(st.text("abÉé1 ,\n’\u0301😀", max_size=30), max_size=5))
@@ -62,6 +63,15 @@ def test_skewed_lookup_finds_busy_and_other_keys(spark, monkeypatch):
     assert rows_of(joins.skewed_lookup(rows, table, "key", "uses")) == [(1, "a"), (1, "a"), (2, "b")]
 
 
+def test_a_lookup_is_broadcast_by_its_own_size_and_not_by_that_of_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_BROADCAST_BYTES", 100_000)
+    spark.range(1_000).selectExpr("id", "repeat('x', 1000) AS text").write.parquet(path := str(tmp_path / "table"))
+    rows, table = spark.range(10), spark.read.parquet(path)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in plan_of(joins.measured_lookup(rows, table, ["id"]))
+        assert "Broadcast" in plan_of(joins.measured_lookup(rows, table.select("id"), ["id"]))
+
+
 def test_a_training_sample_is_bounded_and_repeatable(spark):
     rows = spark.range(6_000).selectExpr("least(id, 4000) AS key")
     sample = rows_of(joins.training_sample(rows, "key", 100))
