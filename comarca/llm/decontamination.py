@@ -5,7 +5,8 @@ item that leaked a thousand times has no rare n-gram left, so two n-grams close
 few items have that pair. A second pass sets aside the documents that hold a seed. Joining their seeds with the
 items gives passages that may be copies, and Smith-Waterman alignment scores each against its item.
 
-Tasks know the benchmark only through Bloom filters of bounded size. Other documents are never shuffled.
+Tasks know the benchmark only through Bloom filters of bounded size. Other documents are never shuffled, and equal
+texts are joined and aligned once, however many documents have them.
 """
 
 import dataclasses
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comarca.llm.batches import annotate, text_or_empty
-from comarca.llm.joins import measured_lookup, without_keys
+from comarca.llm.joins import measured_lookup, split_by_keys, without_keys
 from comarca.llm.words import Words, scramble
 from comarca.runtime import checkpoint
 
@@ -142,7 +143,7 @@ def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria:
 
 
 def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: int) -> DataFrame:
-    """The documents that may hold a seed, with those `hits`."""
+    """The documents that may hold a seed, with those `hits` and a `row` number of their own."""
     chosen = _bloom_filter(seeds)
 
     def compute(texts: pa.Array) -> list[pa.Array]:
@@ -150,7 +151,8 @@ def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: in
         grams = _passing(known, *words.ngrams(size))
         return [_by_text(words, *_passing(chosen, *np.concatenate([grams, _pairs(words, *grams, size)], axis=1)))]
 
-    return checkpoint(annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").where("size(hits) > 0"))
+    suspects = annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").where("size(hits) > 0")
+    return checkpoint(suspects.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _find_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
@@ -175,34 +177,35 @@ def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 span = words.span(0, first + start, first + end - 1) if points else (0, 0)
                 found.append((row, passage["item"], len(item), points, *span))
         rows, *columns = np.array(found, np.int64).reshape(-1, 6).T
-        names = ["doc", "doc_id", "item", "length", "points", "start", "end"]
-        yield pa.record_batch([batch["doc"].take(rows), batch["doc_id"].take(rows), *columns], names)
+        yield pa.record_batch([batch["doc"].take(rows), *columns], ["doc", "item", "length", "points", "start", "end"])
 
 
-def _row_key(id_col: str, text_col: str) -> Column:
-    return F.xxhash64(id_col, text_or_empty(text_col))
+def _row_key(id_col: str, text_col: str) -> tuple[Column, Column]:
+    """`doc_id`, and as `doc` a hash that equal texts share."""
+    return F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_or_empty(text_col)).alias("doc")
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria, id_col: str, text_col: str) -> DataFrame:
-    doc_id, text = F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
-    texts = docs.select(_row_key(id_col, text_col).alias("doc"), doc_id, text)
+    texts = docs.select(*_row_key(id_col, text_col), text_or_empty(text_col).alias("text"))
     items = _read_items(benchmark, criteria.seed_words)
     known = _bloom_filter(items.select(F.inline("grams")))
     seeds = _choose_seeds(texts, items, known, criteria)
     suspects = _find_suspects(texts, seeds, known, criteria.seed_words)
+    distinct, _ = split_by_keys(suspects, F.col("row"), suspects.groupBy("doc").min("row").drop("doc"))
 
-    passages = measured_lookup(_find_passages(suspects, seeds), items.select("item", "text"), ["item"])
-    # One row per document, so that a long text is sent to Python once however many passages it has.
+    passages = measured_lookup(_find_passages(distinct, seeds), items.select("item", "text"), ["item"])
+    # One row per text, so that a long one is sent to Python once however many passages it has.
     wanted = passages.groupBy("doc").agg(F.collect_list(F.struct("item", "text", "first", "last")).alias("passages"))
-    fields = "doc long, doc_id long, item long, length long, points long, start long, end long"
-    aligned = suspects.drop("hits").join(wanted, "doc").mapInArrow(_align_passages, fields)
+    fields = "doc long, item long, length long, points long, start long, end long"
+    aligned = distinct.select("doc", "text").join(wanted, "doc").mapInArrow(_align_passages, fields)
 
     length, points = F.col("length"), F.col("points")
     words = F.greatest(criteria.min_share * length, F.lit(criteria.min_words))
     leaks = aligned.where(points >= MATCH * F.least(words, length, F.lit(criteria.enough_words)))
     best = F.min(F.struct((-points / (MATCH * length)).alias("rank"), "start", "end")).alias("best")
-    leaks = measured_lookup(leaks.groupBy("doc", "doc_id", "item").agg(best), items.select("item", "item_id"), ["item"])
-    return leaks.select("doc", "doc_id", "item_id", (-F.col("best.rank")).alias("score"), "best.start", "best.end")
+    leaks = measured_lookup(leaks.groupBy("doc", "item").agg(best), items.select("item", "item_id"), ["item"])
+    leaks = leaks.select("doc", "item_id", (-F.col("best.rank")).alias("score"), "best.start", "best.end")
+    return measured_lookup(suspects.select("doc", "doc_id").distinct(), leaks, ["doc"])
 
 
 def find_leaks(
@@ -232,4 +235,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns."""
     leaks = _leaks(docs, benchmark, criteria, id_col, text_col)
-    return without_keys(docs, _row_key(id_col, text_col), leaks.select("doc"))
+    return without_keys(docs, F.xxhash64(*_row_key(id_col, text_col)), leaks.select(F.xxhash64("doc_id", "doc")))

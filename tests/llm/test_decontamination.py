@@ -64,6 +64,20 @@ def test_copies_are_found_and_placed(spark, benchmark, monkeypatch, broadcasts):
     assert [texts[n][slice(*found[n][3:])] for n in (0, 1, 3, 4, 5)] == [passages[n] for n in (0, 1, 3, 4, 5)]
 
 
+def test_equal_texts_are_aligned_once_and_all_reported(spark, benchmark, monkeypatch):
+    alignments, align = spark.sparkContext.accumulator(0), decontamination._align_passages
+
+    def counted(batches):
+        for batch in align(batches):
+            alignments.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(decontamination, "_align_passages", counted)
+    found = decontamination.find_leaks(documents(spark, [within(1, QUESTION)] * 200), benchmark)
+    assert rows_of(found, "doc_id", "item_id", "score") == [(number, 1, 1.0) for number in range(200)]
+    assert alignments.value == 1
+
+
 def test_an_edited_copy_is_found_however_often_it_was_made(spark, benchmark):
     texts = [within(n + 1, [reworded(QUESTION, 4), RIDDLE, " ".join(ESSAY.split()[:4])][n % 3]) for n in range(300)]
     found = decontamination.find_leaks(documents(spark, texts), benchmark)
