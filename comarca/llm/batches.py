@@ -20,8 +20,8 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(name: str) -> Column:
-    """A text column with the empty string in place of null."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column with the empty string in place of null, and U+FFFD in place of bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def scratch_name() -> str:

@@ -124,7 +124,7 @@ def fit_severity(examples: DataFrame, toxic_grades: int | None = None, max_terms
     For labels that only say toxic or not, give `toxic_grades`: the toxic examples are then divided evenly into
     that many grades by how densely they use the chosen terms. Without toxic examples every text scores zero.
     """
-    examples = checkpoint(examples.select("text", "grade"))
+    examples = checkpoint(examples.select(text_or_empty("text").alias("text"), "grade"))
     vocabulary = _choose_terms(examples, max_terms)
     features, grades = _collect_features(examples, vocabulary)
     if toxic_grades:
