@@ -87,9 +87,11 @@ def _example(unwanted_words: Sequence[str]) -> Column:
 def _grams(urls: DataFrame, context: int) -> DataFrame:
     """A row for each character of a URL and for its end, as `gram`: the context, then that character."""
     spelled = F.regexp_replace(F.regexp_replace(F.lower("url"), "^[a-z]+://", ""), "[^ -~]", _OTHER)
-    padded = urls.withColumn("text", F.concat(F.lit(_START * context), spelled, F.lit(_END)))
+    # Spark finds a place in bytes at once, but walks a string from its start. Here every character is one byte.
+    padded = urls.withColumn("text", F.concat(F.lit(_START * context), spelled, F.lit(_END)).cast("binary"))
     places = padded.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text") - context)))
-    return places.select("url_id", "fold", "example", F.substring("text", "place", context + 1).alias("gram"))
+    gram = F.substring("text", "place", context + 1).cast("string")
+    return places.select("url_id", "fold", "example", gram.alias("gram"))
 
 
 def _log_ratios(grams: DataFrame, context: int) -> DataFrame:

@@ -102,6 +102,15 @@ def test_a_blocked_folder_does_not_condemn_its_site_and_unwanted_words_generalis
     assert set(found) == {(1, None, "allow"), (2, None, "block")}
 
 
+def test_a_url_of_a_million_characters_is_scored_to_its_end(spark):
+    chance, verdicts = random.Random(4), ("allow", "block")
+    rows = [(0, made_up_url(n % 2, chance), verdicts[n % 2]) for n in range(200)]
+    opening = "https://" + "museum/" * 20_000
+    rows += [(1, opening, None), (2, opening + "casino/" * 125_000, None)]
+    judged = urls.judge_urls(frame(spark, f"{PAGES}, review string", rows), [], label_col="review")
+    assert rows_of(judged.where("page_id > 0"), "page_id", "verdict") == [(1, "allow"), (2, "block")]
+
+
 def test_without_examples_urls_are_allowed(spark):
     pages = frame(spark, PAGES, [(None, "http://a.com/")] * 2)
     assert rows_of(urls.judge_urls(pages, []), "verdict", "block_probability") == [("allow", 0.5)] * 2
