@@ -1,4 +1,4 @@
-"""The wording of common public licences: their standard notices, and the one-line statements that name them."""
+"""The wording of common public licences: their standard notices, one-line statements and SPDX tags."""
 
 import dataclasses
 
@@ -42,6 +42,13 @@ Free Software Foundation, either version {} of the License, or (at your option)
 _MOZILLA = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
 was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
+_ZLIB = """Permission is granted to anyone to use this software for any purpose, including commercial applications, and
+to alter it and redistribute it freely, subject to the following restrictions: The origin of this software must not be
+misrepresented; you must not claim that you wrote the original software."""
+
+_ECLIPSE = """This program and the accompanying materials are made available under the terms of the Eclipse Public
+License 2.0"""
+
 # Identifier, the word before "General Public License", and version.
 _GNU_FAMILY = [
     ("GPL-2.0", "", "2"),
@@ -69,7 +76,12 @@ def _commons_templates(terms: str, version: str) -> list[Template]:
     ]
 
 
-TEMPLATES = (
+def _tag_template(identifier: str) -> Template:
+    tag = f"SPDX-License-Identifier: {identifier}"
+    return Template(identifier, tag, tag)
+
+
+_WORDINGS = (
     Template("MIT", _MIT),
     Template("MIT", "released under the MIT License", "MIT License"),
     Template("ISC", _ISC),
@@ -80,7 +92,10 @@ TEMPLATES = (
     Template("MPL-2.0", _MOZILLA, "Mozilla"),
     Template("Unlicense", "This is free and unencumbered software released into the public domain.", "unencumbered"),
     Template("CC0-1.0", "CC0 1.0 Universal", "CC0"),
-    Template("All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
+    Template("Zlib", _ZLIB),
+    Template("EPL-2.0", _ECLIPSE, "Eclipse 2"),
+    Template("BSL-1.0", "Distributed under the Boost Software License, Version 1.0", "Boost"),
+    Template("OFL-1.1", "licensed under the SIL Open Font License, Version 1.1", "SIL Font"),
     *(template for member in _GNU_FAMILY for template in _gnu_templates(*member)),
     *(
         template
@@ -89,3 +104,8 @@ TEMPLATES = (
         for template in _commons_templates(terms, version)
     ),
 )
+TEMPLATES = (
+    *_WORDINGS,
+    *map(_tag_template, dict.fromkeys(template.license for template in _WORDINGS)),
+    Template("All-Rights-Reserved", "All rights reserved.", "all rights reserved"),
+)
