@@ -2,7 +2,8 @@
 
 Words that occur once in both a stretch of text and a template are anchors. The longest run of anchors in the same
 order is kept, and the gaps between them are aligned the same way, where more words have become unique. Coverage is
-the share of the template's words that end up aligned. The scan is one pass without a shuffle.
+the share of the template's words that end up aligned. The scan is one pass without a shuffle, and only stretches
+that hold enough of a template's words, in any order, are aligned with it.
 """
 
 import math
@@ -23,6 +24,8 @@ from comarca.llm.words import HashIndex, Words
 MIN_COVERAGE = 0.8
 # With the words inserted into it, a notice may be this many times as long as its template.
 _STRETCH = 1.5
+# So many words may be inserted in one place of a notice, or be aligned by chance at either end of it.
+_LOOSE_WORDS = 3
 
 _Pair = tuple[int, int]
 
@@ -74,35 +77,75 @@ class _Match(NamedTuple):
     last: int
 
 
+def _supply(starts: np.ndarray, places: np.ndarray, words: np.ndarray, wanted: np.ndarray, reach: int) -> np.ndarray:
+    """How many of the `words` at `places` lie within reach of each start, none counted more often than `wanted`.
+
+    A word counts for the starts that reach it and lie after the copy of it that would make it one too many.
+    """
+    order = np.argsort(words, kind="stable")
+    grouped, words = places[order], words[order]
+    earlier = np.arange(len(words)) - wanted[words]
+    surplus = (earlier >= 0) & (words.take(earlier, mode="clip") == words)
+    after = np.maximum(grouped - reach, np.where(surplus, grouped.take(earlier, mode="clip"), -1))
+    return np.searchsorted(np.sort(after), starts) - np.searchsorted(places, starts)
+
+
 class _Pattern:
-    """A template as word hashes."""
+    """A template as word hashes, and as the number of times that it has each word of the vocabulary."""
 
-    def __init__(self, template: Template, min_coverage: float) -> None:
-        self.license = template.license
-        self.words, self.marks = (Words([text]).hashes().tolist() for text in (template.text, template.marks))
-        if not self.words:
+    def __init__(self, template: Template, vocabulary: HashIndex, min_coverage: float) -> None:
+        words, marks = Words([template.text]).hashes(), np.unique(Words([template.marks]).hashes())
+        if not len(words):
             raise ValueError(f"A template of {template.license} has no words.")
-        self.needed = max(math.ceil(round(min_coverage * len(self.words), 9)), 1)
-        self.reach = int(_STRETCH * len(self.words))
-
-    def starts(self, places: np.ndarray) -> np.ndarray:
-        """Of the places of the template's words, those from which enough of them follow within reach."""
+        self.license, self.words, self.marks = template.license, words.tolist(), marks.tolist()
+        self.needed = max(math.ceil(round(min_coverage * len(words), 9)), 1)
+        self.reach = int(_STRETCH * len(words))
+        self._word_counts, self._mark_counts = (
+            np.bincount(vocabulary.find(hashes)[1], minlength=len(vocabulary.members)) for hashes in (words, marks)
+        )
+
+    def could_be_among(self, present: np.ndarray) -> bool:
+        """Whether the words of the vocabulary that are `present` would suffice for a notice."""
+        return self._mark_counts @ present == len(self.marks) and self._word_counts @ present >= self.needed
+
+    def starts(self, places: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Of the places of `known` words, those from which all marks and enough of the template follow within reach."""
+        own = self._word_counts[known] > 0
+        places, known = places[own], known[own]
         ends = places[self.needed - 1 :]
-        return places[: len(ends)][ends - places[: len(ends)] < self.reach]
+        starts = places[: len(ends)][ends - places[: len(ends)] < self.reach]
+        for counts, enough in ((self._mark_counts, len(self.marks)), (self._word_counts, self.needed)):
+            if len(starts):
+                starts = starts[_supply(starts, places, known, counts, self.reach) >= enough]
+        return starts
+
+    def _settled(self, start: int, pairs: Sequence[_Pair]) -> range:
+        """The places well inside an aligned notice, from which a stretch would only find less of it.
+
+        The notice must suffice without any long insertion, since words beyond one may belong to another notice.
+        """
+        drifts = [here - there for here, there in pairs]
+        cuts = [place for place, (old, new) in enumerate(pairwise(drifts), 1) if new - old > _LOOSE_WORDS]
+        first, stop = max(pairwise([0, *cuts, len(pairs)]), key=lambda run: run[1] - run[0])
+        inner = pairs[first:stop][_LOOSE_WORDS:-_LOOSE_WORDS]
+        cut_short = drifts[stop - 1] + len(self.words) + _LOOSE_WORDS > self.reach
+        if cut_short or not inner or stop - first < self.needed:
+            return range(0)
+        return range(start + inner[0][0] + 1, start + inner[-1][0])
 
     def matches(self, text: np.ndarray, starts: Sequence[int]) -> Iterator[_Match]:
         """The sufficient alignments of the stretches of `text` that begin at `starts`."""
-        done = -1
+        settled = range(0)
         for start in starts:
-            if start <= done:
+            if start in settled:
                 continue
             stretch = text[start : start + self.reach].tolist()
-            pairs = align(stretch, self.words) if set(stretch).issuperset(self.marks) else []
+            pairs = align(stretch, self.words)
             if len(pairs) >= self.needed and {stretch[here] for here, _ in pairs}.issuperset(self.marks):
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 yield _Match(len(pairs), len(pairs) / len(self.words), self.license, first, last)
-                if len(pairs) == len(self.words):
-                    done = last
+                if start >= settled.stop:
+                    settled = self._settled(start, pairs)
 
 
 def _best_apart(matches: Sequence[_Match], length: int) -> Iterator[_Match]:
@@ -116,16 +159,18 @@ def _best_apart(matches: Sequence[_Match], length: int) -> Iterator[_Match]:
 
 class _Scanner:
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
-        self._patterns = [_Pattern(template, min_coverage) for template in templates]
-        self._vocabulary = HashIndex([word for pattern in self._patterns for word in pattern.words])
-        self._uses = [np.isin(self._vocabulary.members, pattern.words) for pattern in self._patterns]
+        self._vocabulary = HashIndex(Words([template.text for template in templates]).hashes())
+        self._patterns = [_Pattern(template, self._vocabulary, min_coverage) for template in templates]
 
     def scan(self, texts: pa.Array) -> list[list]:
         words = Words(texts.to_pylist())
         hashes, matches = words.hashes(), [[] for _ in texts]
         places, known = self._vocabulary.find(hashes)
-        for pattern, uses in zip(self._patterns, self._uses):
-            starts = pattern.starts(places[uses[known]])
+        present = np.bincount(known, minlength=len(self._vocabulary.members)) > 0
+        for pattern in self._patterns:
+            if not pattern.could_be_among(present):
+                continue
+            starts = pattern.starts(places, known)
             owners = words.owners(starts)
             for owner in set(owners.tolist()):
                 low, high = words.bounds[owner : owner + 2]

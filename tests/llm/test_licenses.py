@@ -1,6 +1,10 @@
+import random
 import re
+from collections import Counter
 from itertools import combinations, pairwise
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,6 +18,17 @@ from tests.support import data_dir, frame, rows_of
 MIT = TEMPLATES[0].text
 
 
+def notices_of(texts):
+    return licenses._Scanner(TEMPLATES, licenses.MIN_COVERAGE).scan(pa.array(texts))[2]
+
+
+def with_edits(text, chance):
+    """The text with about one word in twenty left out, and as many of its own or a made-up one put in."""
+    words = text.split()
+    forms = ([[word], [], [word, chance.choice(words)], [word, "zzarg"]] for word in words)
+    return " ".join(word for own in forms for word in chance.choices(own, [36, 2, 1, 1])[0])
+
+
 @given(st.permutations(range(7)))
 def test_longest_increasing_equals_brute_force(values):
     rising = [run for size in range(8) for run in combinations(values, size) if list(run) == sorted(run)]
@@ -54,6 +69,37 @@ def test_every_notice_of_a_long_text_is_placed(spark):
     assert [text[notice.start : notice.end] for notice in row.notices] == [MIT[:-1], MIT[:-1], "All rights reserved"]
 
 
+@given(st.dictionaries(st.integers(0, 30), st.integers(0, 3)), st.lists(st.integers(0, 3)), st.integers(1, 9))
+def test_the_supply_of_words_equals_a_plain_count(text, template, reach):
+    places, words = np.array(sorted(text.items()), int).reshape(-1, 2).T
+    stretches = (Counter(map(text.get, range(start, start + reach))) for start in places)
+    found = licenses._supply(places, places, words, np.bincount(np.array(template, int), minlength=4), reach)
+    assert found.tolist() == [(stretch & Counter(template)).total() for stretch in stretches]
+
+
+def test_edited_notices_side_by_side_are_found_as_if_every_stretch_were_aligned(monkeypatch):
+    chance = random.Random(1)
+    texts = [" ".join(with_edits(own.text, chance) for own in chance.choices(TEMPLATES[:24], k=3)) for _ in range(100)]
+    found = notices_of(texts)
+    monkeypatch.setattr(licenses._Pattern, "_settled", lambda *_: range(0))
+    monkeypatch.setattr(licenses, "_supply", lambda starts, *_: np.full(len(starts), np.inf))
+    assert found == notices_of(texts)
+
+
+def test_runs_of_one_word_and_lists_of_edited_notices_take_few_alignments(monkeypatch):
+    stretches, align = [], licenses.align
+    monkeypatch.setattr(licenses, "align", lambda text, template: stretches.append(text) or align(text, template))
+    runs, listed = notices_of([f"{'a ' * 20_000}{MIT}", f"{MIT.replace('merge', 'blend')}\n" * 300])
+    assert [notice[0] for notice in runs + listed] == ["MIT"] * 301
+    assert len(stretches) < 10 * 301
+
+
+def test_spdx_tags_name_their_licence():
+    tags = {"MIT": "MIT", "GPL-2.0-or-later": "GPL-2.0", "CC-BY-SA-4.0": "CC-BY-SA-4.0", "BSD-3-Clause": "BSD-3-Clause"}
+    found = notices_of([f"// SPDX-License-Identifier: {tag}\nint main;" for tag in (*tags, "LicenseRef-Own")])
+    assert [[notice[0] for notice in own] for own in found] == [*([name] for name in tags.values()), []]
+
+
 def test_odd_rows(spark):
     docs = frame(spark, DOCS, [*enumerate(ODD_TEXTS), (None, MIT), (None, MIT)]).withColumn("license", F.lit(0))
     assert rows_of(licenses.scan_licenses(docs), "license") == [(None,)] * len(ODD_TEXTS) + [("MIT",)] * 2
