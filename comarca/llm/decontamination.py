@@ -103,6 +103,13 @@ def _pairs(words: Words, places: np.ndarray, grams: np.ndarray, size: int) -> tu
     return np.concatenate(starts), np.concatenate(keys)
 
 
+def _without_repeats(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((keys, places))
+    places, keys = places[order], keys[order]
+    fresh = (np.diff(places, prepend=-1) != 0) | (np.diff(keys, prepend=0) != 0)
+    return places[fresh], keys[fresh]
+
+
 def _by_text(words: Words, places: np.ndarray, keys: np.ndarray) -> pa.ListArray:
     order = np.argsort(places)
     places, keys = places[order], keys[order]
@@ -122,7 +129,10 @@ def _read_items(benchmark: DataFrame, size: int) -> DataFrame:
 
 
 def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria: Criteria) -> DataFrame:
-    """`seed`, with the `item` that has it, that item's `length` and the `item_place` in it."""
+    """`seed`, with the `item` that has it, that item's `length` and the seed's `earliest` and `latest` place in it.
+
+    An item has one row per seed, so that its repeats, as in a table of zeros, do not multiply with those of a text.
+    """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         words = Words(texts.to_pylist())
@@ -138,8 +148,9 @@ def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria:
     unspecific = shared.groupBy("item").agg(F.min("holders").alias("fewest")).where(f"fewest > {criteria.pair_items}")
     compared = measured_lookup(shared, unspecific, ["item"], "left")
     specific = compared.where(f"holders <= nvl(fewest, {criteria.pair_items})")
-    columns = ("seed", "item", "length", "place AS item_place")
-    return checkpoint(rare.selectExpr(*columns).union(specific.selectExpr(*columns)))
+    key = ("seed", "item", "length")
+    seeds = rare.select(*key, "place").union(specific.select(*key, "place"))
+    return checkpoint(seeds.groupBy(*key).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")))
 
 
 def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: int) -> DataFrame:
@@ -149,7 +160,8 @@ def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: in
     def compute(texts: pa.Array) -> list[pa.Array]:
         words = Words(texts.to_pylist())
         grams = _passing(known, *words.ngrams(size))
-        return [_by_text(words, *_passing(chosen, *np.concatenate([grams, _pairs(words, *grams, size)], axis=1)))]
+        hits = _passing(chosen, *np.concatenate([grams, _pairs(words, *grams, size)], axis=1))
+        return [_by_text(words, *_without_repeats(*hits))]
 
     suspects = annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").where("size(hits) > 0")
     return checkpoint(suspects.withColumn("row", F.monotonically_increasing_id()))
@@ -158,9 +170,10 @@ def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: in
 def _find_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
     """`doc`, `item`, and the words from `first` up to `last` that could hold a copy around some seeds."""
     matched = measured_lookup(suspects.select("doc", F.inline("hits")), seeds, ["seed"])
-    origin, length = F.col("place") - F.col("item_place"), F.col("length")
-    passages = matched.groupBy("doc", "item", "length", F.floor(origin / length)).agg(
-        F.greatest(F.min(origin) - length, F.lit(0)).alias("first"), (F.max(origin) + 2 * length).alias("last")
+    place, length = F.col("place"), F.col("length")
+    first, last = place - F.col("latest") - length, place - F.col("earliest") + 2 * length
+    passages = matched.groupBy("doc", "item", F.floor(last / length)).agg(
+        F.greatest(F.min(first), F.lit(0)).alias("first"), F.max(last).alias("last")
     )
     return passages.select("doc", "item", "first", "last")
 

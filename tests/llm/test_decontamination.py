@@ -94,6 +94,16 @@ def test_wording_that_many_items_share_is_no_seed_but_such_items_are_still_found
     assert (20, 3, 1) in rows_of(found, "doc_id", "item_id", "score")
 
 
+def test_an_item_that_repeats_itself_has_each_seed_once(spark, monkeypatch):
+    chosen, find = [], decontamination._find_passages
+    monkeypatch.setattr(decontamination, "_find_passages", lambda docs, own: chosen.append(own) or find(docs, own))
+    matrix, refrain = "sum the matrix" + " 0" * 200, " ".join([QUESTION] * 3)
+    texts = ["0 " * 20_000, within(1, matrix), within(2, refrain), within(3, "0 0 0 0 0 0 0")]
+    found = decontamination.find_leaks(documents(spark, texts), frame(spark, ITEMS, [(1, matrix), (2, refrain)]))
+    assert rows_of(found, "doc_id", "item_id", "score") == [(0, 1, 200 / 203), (1, 1, 1), (2, 2, 1)]
+    assert chosen[0].groupBy("seed", "item").count().where("count > 1").isEmpty()
+
+
 def test_odd_rows(spark, benchmark):
     clean = [*enumerate(ODD_TEXTS), (None, "fine"), (50, "fine"), (50, "fine")]
     docs = frame(spark, DOCS, [*clean, (None, QUESTION), (50, QUESTION), (51, ESSAY), (51, ESSAY)])
