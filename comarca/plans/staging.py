@@ -1,5 +1,6 @@
 """Staging: the cleaned datasets, stored for every country that delivered all four without a fault."""
 
+import dataclasses
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -65,9 +66,19 @@ def csv_table(lake: Lake, dataset: str, schema: StructType | str | None = None)
     return lake.table(f"staging_csv/{dataset}", schema or STAGING_SCHEMAS[dataset], **layout)
 
 
-def export_csv(lake: Lake, dataset: str, rows: DataFrame, countries: KeySet | None = None) -> None:
-    """Replace the CSV copy of a dataset, or only the files of some `countries`."""
-    csv_table(lake, dataset, rows.schema).replace(rows, countries)
+def export_csv(lake: Lake, dataset: str, rows: DataFrame) -> None:
+    """Replace the CSV copy of a dataset."""
+    csv_table(lake, dataset, rows.schema).replace(rows)
+
+
+def copy_to_csv(lake: Lake, dataset: str, countries: KeySet) -> DataFrame:
+    """Bring the CSV files of some `countries` up to date with their staged rows, and give those rows.
+
+    They are stored by country already, so they are copied without a shuffle.
+    """
+    stored = countries.restrict(staging_table(lake, dataset).read(countries))
+    dataclasses.replace(csv_table(lake, dataset), clustered=False).replace(stored, countries)
+    return stored
 
 
 def import_csv(lake: Lake, dataset: str, schema: StructType | str | None = None) -> DataFrame:
@@ -154,11 +165,8 @@ def _stage(clean: Callable[[str], Cleaned], lake: Lake) -> Staged:
     delivered, staged = KeySet(outcome.select(COUNTRY)), KeySet(staged_countries(outcome))
 
     def store(dataset: str) -> DataFrame:
-        table = staging_table(lake, dataset)
-        table.replace(staged.restrict(cleaned[dataset].rows), staged)
-        stored = staged.restrict(table.read(staged))
-        export_csv(lake, dataset, stored, staged)
-        return stored
+        staging_table(lake, dataset).replace(staged.restrict(cleaned[dataset].rows), staged)
+        return copy_to_csv(lake, dataset, staged)
 
     def quarantine(dataset: str, rows: DataFrame) -> None:
         quarantine_table(lake, dataset).replace(delivered.restrict(rows), delivered)

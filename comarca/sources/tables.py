@@ -23,7 +23,7 @@ class StoredTable:
     Spark swaps partitions in only after all tasks have succeeded. A failed write therefore leaves the old
     rows, and a write may read the table that it replaces. To have the same protection, a table without
     `partition_by` is kept as one partition. Rows are shuffled by partition before a write, unless
-    `clustered` is off because every write fills a single partition anyway.
+    `clustered` is off because they come that way or fill a single partition.
     """
 
     spark: SparkSession

@@ -11,7 +11,7 @@ from comarca.operators import distribution
 from comarca.operators.distribution import KeySet, cluster_by, lookup_join
 from comarca.plans import landing, staging
 from comarca.sources.datasets import DATASETS, read_dataset
-from tests.support import assert_matches_sql, data_dir, frame, plan_of, rows_of, settings
+from tests.support import assert_matches_sql, count_jobs, data_dir, frame, plan_of, rows_of, settings
 from tests.test_queries_match_sql import QUERIES, STATEMENTS
 
 SMALL_SKEW_THRESHOLDS = {
@@ -101,6 +101,15 @@ def test_landing_reads_its_input_once_and_staging_at_most_twice(spark, lake):
     assert {name: measure() for name, measure in passes.items()} == expected
 
 
+def test_staged_rows_are_copied_to_csv_without_a_shuffle(spark, lake):
+    shares = [(country, "07", "Name", "Farming", year, 1.5) for country in (1, 2, 3) for year in (2020, 2021)]
+    staging.staging_table(lake, "sector").replace(frame(spark, staging.STAGING_SCHEMAS["sector"], shares))
+    countries = KeySet(frame(spark, "country_id long", [(1,), (2,)]))
+    assert countries.values("country_id") == [1, 2]
+    assert count_jobs(spark, lambda: staging.copy_to_csv(lake, "sector", countries)) == 1
+    assert rows_of(staging.import_csv(lake, "sector")) == shares[:4]
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(QUERIES["population_by_sex"](spark, data_dir("sf0.001")))
