@@ -1,9 +1,9 @@
 """Finding benchmark items in a training corpus, also where they were edited or reworded.
 
 A first pass counts how often the corpus has each word n-gram of the benchmark, and the rare ones become seeds. An
-item that leaked a thousand times has no rare n-gram left, so two n-grams close together are a seed as well, if
-few items have that pair. A second pass sets aside the documents that hold a seed. Joining their seeds with the
-items gives passages that may be copies, and Smith-Waterman alignment scores each against its item.
+item that leaked a thousand times has no rare n-gram left, so two n-grams close together are a seed as well, unless
+they are boilerplate. A second pass sets aside the documents that hold a seed. Joining their seeds with the groups
+of items that have them gives passages that may be copies, and Smith-Waterman scores each against every member.
 
 Tasks know the benchmark only through Bloom filters of bounded size. Other documents are never shuffled, and equal
 texts are joined and aligned once, however many documents have them.
@@ -31,6 +31,7 @@ _PAIR_WORDS = 16
 _MOST_FILTER_WORDS = 2**23
 _PROBES = ((0, (23, 29, 35)), (41, (5, 11, 17)))
 _SEEDS = "array<struct<place: long, seed: long>>"
+_PAIRS = "array<struct<place: long, seed: long, distance: long>>"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -38,7 +39,8 @@ class Criteria:
     """What counts as a seed and as a leak.
 
     An n-gram of `seed_words` is rare if it occurs at most `rare_count` times, plus `rare_rate` times per document.
-    A pair of n-grams is specific to an item if at most `pair_items` items have it, or if the item has no rarer one.
+    Pairs of n-grams that more than `pair_items` items have are shared wording. Where that makes up less than
+    `min_share` of an item, as instructions do, it is boilerplate. All other pairs are seeds.
     A passage is a leak if it aligns as well as a verbatim `min_share` of its item would, but at least as well as
     `min_words` (or the whole of a shorter item). The score of `enough_words` suffices for any item.
     """
@@ -92,15 +94,16 @@ def _passing(bloom: Broadcast, places: np.ndarray, keys: np.ndarray) -> tuple[np
     return places, keys
 
 
-def _pairs(words: Words, places: np.ndarray, grams: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the hash of every pair that the n-grams at `places` form."""
-    apart, starts, keys = places + _PAIR_WORDS * words.owners(places), [], []
+def _pairs(words: Words, places: np.ndarray, grams: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """The first word, the hash and the distance in words of every pair that the n-grams at `places` form."""
+    apart, starts, keys, distances = places + _PAIR_WORDS * words.owners(places), [], [], []
     for step in range(1, _PAIR_WORDS + 1):
         distance = apart[step:] - apart[:-step]
         firsts = np.flatnonzero((distance >= size) & (distance <= _PAIR_WORDS))
         starts.append(places[firsts])
         keys.append(scramble(grams[firsts]) + grams[firsts + step])
-    return np.concatenate(starts), np.concatenate(keys)
+        distances.append(distance[firsts])
+    return np.concatenate(starts), np.concatenate(keys), np.concatenate(distances)
 
 
 def _without_repeats(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,10 +113,10 @@ def _without_repeats(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray,
     return places[fresh], keys[fresh]
 
 
-def _by_text(words: Words, places: np.ndarray, keys: np.ndarray) -> pa.ListArray:
+def _by_text(words: Words, places: np.ndarray, keys: np.ndarray, **more: np.ndarray) -> pa.ListArray:
     order = np.argsort(places)
-    places, keys = places[order], keys[order]
-    seeds = pa.StructArray.from_arrays([places - words.bounds[words.owners(places)], keys], ["place", "seed"])
+    places, *rest = (values[order] for values in (places, keys, *more.values()))
+    seeds = pa.StructArray.from_arrays([places - words.bounds[words.owners(places)], *rest], ["place", "seed", *more])
     return pa.ListArray.from_arrays(np.searchsorted(places, words.bounds).astype(np.int32), seeds)
 
 
@@ -121,13 +124,28 @@ def _read_items(benchmark: DataFrame, size: int) -> DataFrame:
     def compute(texts: pa.Array) -> list[Sequence]:
         words = Words(texts.to_pylist())
         grams = words.ngrams(size)
-        return [words.counts, _by_text(words, *grams), _by_text(words, *_pairs(words, *grams, size))]
+        *pairs, distances = _pairs(words, *grams, size)
+        return [words.counts, _by_text(words, *grams), _by_text(words, *pairs, distance=distances)]
 
     items = benchmark.groupBy(text_or_empty("text").alias("text")).agg(F.min("item_id").alias("item_id"))
-    items = annotate(items, F.col("text"), compute, f"length long, grams {_SEEDS}, pairs {_SEEDS}")
+    items = annotate(items, F.col("text"), compute, f"length long, grams {_SEEDS}, pairs {_PAIRS}")
     return checkpoint(items.withColumn("item", F.xxhash64("text")))
 
 
+def _with_holders(seeds: DataFrame) -> DataFrame:
+    return seeds.join(seeds.groupBy("seed").agg(F.count_distinct("item").alias("holders")), "seed")
+
+
+def _mostly_shared(pairs: DataFrame, criteria: Criteria) -> DataFrame:
+    """Each `item` of which shared wording makes up `min_share` or more, marked as `mostly_shared`."""
+    starts = F.col("place"), F.col("place") + F.col("distance")
+    words = F.concat(*(F.sequence(start, start + criteria.seed_words - 1) for start in starts))
+    shared = pairs.where(F.col("holders") > criteria.pair_items).withColumn("word", F.explode(words))
+    covered = shared.groupBy("item", "length").agg(F.count_distinct("word").alias("words"))
+    enough = covered.where(F.col("words") >= criteria.min_share * F.col("length"))
+    return enough.select("item", F.lit(True).alias("mostly_shared"))
+
+
 def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria: Criteria) -> DataFrame:
     """`seed`, with the `item` that has it, that item's `length` and the seed's `earliest` and `latest` place in it.
 
@@ -143,13 +161,11 @@ def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria:
     is_rare = F.col("count") <= criteria.rare_count + criteria.rare_rate * docs.count()
     # An item that is too short for a pair has to be looked for at each of its n-grams.
     rare = grams.join(hits.groupBy("seed").count(), "seed").where(is_rare | F.col("unpaired"))
-    pairs = items.select("item", "length", F.inline("pairs"))
-    shared = pairs.join(pairs.groupBy("seed").agg(F.count_distinct("item").alias("holders")), "seed")
-    unspecific = shared.groupBy("item").agg(F.min("holders").alias("fewest")).where(f"fewest > {criteria.pair_items}")
-    compared = measured_lookup(shared, unspecific, ["item"], "left")
-    specific = compared.where(f"holders <= nvl(fewest, {criteria.pair_items})")
+    pairs = _with_holders(items.select("item", "length", F.inline("pairs")))
+    is_telling = (F.col("holders") <= criteria.pair_items) | F.col("mostly_shared")
+    telling = measured_lookup(pairs, _mostly_shared(pairs, criteria), ["item"], "left").where(is_telling)
     key = ("seed", "item", "length")
-    seeds = rare.select(*key, "place").union(specific.select(*key, "place"))
+    seeds = rare.select(*key, "place").union(telling.select(*key, "place"))
     return checkpoint(seeds.groupBy(*key).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")))
 
 
@@ -160,22 +176,46 @@ def _find_suspects(docs: DataFrame, seeds: DataFrame, known: Broadcast, size: in
     def compute(texts: pa.Array) -> list[pa.Array]:
         words = Words(texts.to_pylist())
         grams = _passing(known, *words.ngrams(size))
-        hits = _passing(chosen, *np.concatenate([grams, _pairs(words, *grams, size)], axis=1))
+        hits = _passing(chosen, *np.concatenate([grams, _pairs(words, *grams, size)[:2]], axis=1))
         return [_by_text(words, *_without_repeats(*hits))]
 
     suspects = annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").where("size(hits) > 0")
     return checkpoint(suspects.withColumn("row", F.monotonically_increasing_id()))
 
 
-def _find_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
-    """`doc`, `item`, and the words from `first` up to `last` that could hold a copy around some seeds."""
-    matched = measured_lookup(suspects.select("doc", F.inline("hits")), seeds, ["seed"])
-    place, length = F.col("place"), F.col("length")
-    first, last = place - F.col("latest") - length, place - F.col("earliest") + 2 * length
-    passages = matched.groupBy("doc", "item", F.floor(last / length)).agg(
-        F.greatest(F.min(first), F.lit(0)).alias("first"), F.max(last).alias("last")
+def _group_seeds(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A row per `seed` for the `group` of items that have it, and the members of the groups of several items.
+
+    A copy of any member lies within so many words `before` and `after` the seed. A group of one has its item's key.
+    """
+    groups = seeds.groupBy("seed").agg(
+        F.bit_xor("item").alias("group"),
+        F.min("length").alias("shortest"),
+        F.expr("max(latest + length) AS before"),
+        F.expr("max(2 * length - earliest) AS after"),
+        F.expr("count(*) > 1 AS several"),
     )
-    return passages.select("doc", "item", "first", "last")
+    members = measured_lookup(seeds, groups.where("several").select("seed", "group"), ["seed"])
+    return groups.drop("several"), members.select("group", "item", "length").distinct()
+
+
+def _merged(passages: DataFrame, owner: str, length: str) -> DataFrame:
+    """One passage for those of a text and an `owner` that end in the same stretch of `length` words."""
+    near = passages.groupBy("doc", owner, length, F.floor(F.col("last") / F.col(length)).alias("stretch"))
+    return near.agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("stretch")
+
+
+def _find_passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
+    """`doc`, `item`, and the words from `first` up to `last` that could hold a copy around some seeds.
+
+    A hit joins one row however many items have its seed. Only whole passages are repeated for each of them.
+    """
+    groups, members = _group_seeds(seeds)
+    matched = measured_lookup(suspects.select("doc", F.inline("hits")), groups, ["seed"])
+    around = matched.withColumns({"first": F.expr("greatest(place - before, 0)"), "last": F.expr("place + after")})
+    passages = measured_lookup(_merged(around, "group", "shortest"), members, ["group"], "left")
+    passages = passages.withColumns({"item": F.coalesce("item", "group"), "length": F.coalesce("length", "shortest")})
+    return _merged(passages, "item", "length").drop("length")
 
 
 def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

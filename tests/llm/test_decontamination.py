@@ -94,6 +94,27 @@ def test_wording_that_many_items_share_is_no_seed_but_such_items_are_still_found
     assert (20, 3, 1) in rows_of(found, "doc_id", "item_id", "score")
 
 
+def test_a_long_passage_that_many_items_share_is_found_in_every_document(spark):
+    passage = prose("passage", 200)
+    items = frame(spark, ITEMS, [(n, f"{passage} question {prose(f'question {n}', 19)}") for n in range(20)])
+    docs = documents(spark, [within(n % 10 + 1, passage) for n in range(1_000)] + [prose("clean", 300)])
+    found = rows_of(decontamination.find_leaks(docs, items), "doc_id", "item_id", "score")
+    assert len(found) == 20_000
+    assert found == [(doc_id, item_id, 200 / 220) for doc_id in range(1_000) for item_id in range(20)]
+    assert rows_of(decontamination.drop_contaminated(docs, items), "doc_id") == [(1_000,)]
+
+
+def test_shared_wording_is_weighed_for_each_item_and_joined_once(spark, monkeypatch):
+    grouped, group = [], decontamination._group_seeds
+    monkeypatch.setattr(decontamination, "_group_seeds", lambda seeds: grouped.append(group(seeds)) or grouped[0])
+    items = frame(spark, ITEMS, [(own, f"{prose(own, own - 1)} item{own} {QUESTION}") for own in range(31, 46)])
+    found = decontamination.find_leaks(documents(spark, [within(n + 1, QUESTION) for n in range(6)]), items)
+    assert rows_of(found, "doc_id", "item_id") == [(n, own) for n in range(6) for own in range(31, 41)]
+    groups, members = grouped[0]
+    assert groups.groupBy("seed").count().where("count > 1").isEmpty()
+    assert members.count() == 10
+
+
 def test_an_item_that_repeats_itself_has_each_seed_once(spark, monkeypatch):
     chosen, find = [], decontamination._find_passages
     monkeypatch.setattr(decontamination, "_find_passages", lambda docs, own: chosen.append(own) or find(docs, own))
