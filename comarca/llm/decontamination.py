@@ -1,12 +1,13 @@
 """Finding benchmark items in a training corpus, also where they were edited or reworded.
 
-A first pass counts how often the corpus has each word n-gram of the benchmark, and the rare ones become seeds. An
-item that leaked a thousand times has no rare n-gram left, so two n-grams close together are a seed as well, unless
-they are boilerplate. A second pass sets aside the documents that hold a seed. Joining their seeds with the groups
-of items that have them gives passages that may be copies, and Smith-Waterman scores each against every member.
-
-Tasks know the benchmark only through Bloom filters of bounded size. Other documents are never shuffled, and equal
-texts are joined and aligned once, however many documents have them.
+A first pass counts how many distinct texts have each word n-gram of the benchmark. The rare ones become seeds, or
+an item's rarest if it has no rare one. As an item may have leaked a thousand times, two n-grams close together are
+a seed as well, unless they are boilerplate. A second pass sets aside the documents that hold a seed. Joining their
+seeds with the groups of items that have them gives passages that may be copies, and Smith-Waterman scores each
+against every member.
+
+Tasks know the benchmark only through Bloom filters of bounded size. Of other documents only hashes are shuffled,
+and equal texts are joined and aligned once, however many documents have them.
 """
 
 import dataclasses
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from comarca.llm.batches import annotate, text_or_empty
 from comarca.llm.joins import measured_lookup, split_by_keys, without_keys
 from comarca.llm.words import Words, scramble
+from comarca.operators.distribution import broadcast_if_measured_small
 from comarca.runtime import checkpoint
 
 MATCH, MISMATCH, GAP = 2, -1, -2
@@ -38,7 +40,7 @@ _PAIRS = "array<struct<place: long, seed: long, distance: long>>"
 class Criteria:
     """What counts as a seed and as a leak.
 
-    An n-gram of `seed_words` is rare if it occurs at most `rare_count` times, plus `rare_rate` times per document.
+    An n-gram of `seed_words` is rare if at most `rare_count` distinct texts have it, plus `rare_rate` per document.
     Pairs of n-grams that more than `pair_items` items have are shared wording. Where that makes up less than
     `min_share` of an item, as instructions do, it is boilerplate. All other pairs are seeds.
     A passage is a leak if it aligns as well as a verbatim `min_share` of its item would, but at least as well as
@@ -156,14 +158,20 @@ def _choose_seeds(docs: DataFrame, items: DataFrame, known: Broadcast, criteria:
         words = Words(texts.to_pylist())
         return [_by_text(words, *_passing(known, *words.ngrams(criteria.seed_words)))]
 
-    hits = annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").select(F.inline("hits"))
-    grams = items.select("item", "length", F.expr("size(pairs) = 0 AS unpaired"), F.inline("grams"))
-    is_rare = F.col("count") <= criteria.rare_count + criteria.rare_rate * docs.count()
-    # An item that is too short for a pair has to be looked for at each of its n-grams.
-    rare = grams.join(hits.groupBy("seed").count(), "seed").where(is_rare | F.col("unpaired"))
     pairs = _with_holders(items.select("item", "length", F.inline("pairs")))
+    mostly_shared = broadcast_if_measured_small(_mostly_shared(pairs, criteria))
     is_telling = (F.col("holders") <= criteria.pair_items) | F.col("mostly_shared")
-    telling = measured_lookup(pairs, _mostly_shared(pairs, criteria), ["item"], "left").where(is_telling)
+    telling = pairs.join(mostly_shared, "item", "left").where(is_telling)
+
+    hits = annotate(docs, F.col("text"), compute, f"hits {_SEEDS}").select("doc", F.inline("hits"))
+    counts = hits.groupBy("seed").agg(F.count_distinct("doc").alias("texts"))
+    grams = _with_holders(items.select("item", "length", F.expr("size(pairs) = 0 AS unpaired"), F.inline("grams")))
+    grams = checkpoint(grams.join(counts, "seed").join(mostly_shared, "item", "left"))
+    fewest = grams.where(is_telling).groupBy("item").agg(F.min("texts").alias("fewest"))
+    is_rare = F.col("texts") <= criteria.rare_count + criteria.rare_rate * docs.count()
+    is_rarest = is_telling & (F.col("texts") == F.col("fewest"))
+    # An item that is too short for a pair has to be looked for at each of its n-grams.
+    rare = grams.join(fewest, "item", "left").where(is_rare | is_rarest | F.col("unpaired"))
     key = ("seed", "item", "length")
     seeds = rare.select(*key, "place").union(telling.select(*key, "place"))
     return checkpoint(seeds.groupBy(*key).agg(F.min("place").alias("earliest"), F.max("place").alias("latest")))

@@ -26,6 +26,12 @@ def reworded(text, every):
     return " ".join("other" if place % every == every - 1 else word for place, word in enumerate(text.split()))
 
 
+def with_one_intact_run(text):
+    """A copy made up for the tests, edited so that only its first three words survive in a row."""
+    first, rest = text.split(" ", 1)
+    return f"{first} {reworded(rest, 3)}"
+
+
 def within(seed, passage, words=50):
     return f"{prose(seed, words)} start {passage} end {prose(-seed, 50)}"
 
@@ -84,6 +90,18 @@ def test_an_edited_copy_is_found_however_often_it_was_made(spark, benchmark):
     assert rows_of(found, "doc_id") == [(n,) for n in range(300) if n % 3 < 2]
 
 
+def test_equal_texts_count_once_towards_rarity(spark, benchmark):
+    texts = [within(1, with_one_intact_run(QUESTION))] * 6 + [within(2, " ".join(QUESTION.split()[20:23]))]
+    found = decontamination.find_leaks(documents(spark, texts), benchmark)
+    assert rows_of(found, "doc_id", "item_id") == [(n, 1) for n in range(6)]
+
+
+def test_an_item_without_a_rare_seed_is_looked_for_at_its_rarest(spark, benchmark):
+    texts = [within(n + 1, with_one_intact_run(QUESTION)) for n in range(30)]
+    found = decontamination.find_leaks(documents(spark, texts), benchmark)
+    assert rows_of(found, "doc_id", "item_id") == [(n, 1) for n in range(30)]
+
+
 def test_wording_that_many_items_share_is_no_seed_but_such_items_are_still_found(spark):
     stem = prose("instructions", 14)
     questions = [f"{stem} {prose(f'question {n}', 30)}" for n in range(20)]
