@@ -76,7 +76,7 @@ _GENERATORS = [
 ]
 
 # Every pattern above needs one of these, and none crosses a line break. Other lines need no closer look.
-TRIGGER = r"[0-9@]|[\[({ ](?:dot|DOT|Dot)[\])} ]|[\[({](?:at|AT|At)[\])}]"
+TRIGGER = r"(?i)[0-9@]|[\[({ ]dot[\])} ]|[\[({]at[\])}]| at [^ .]+\.[^ .]|:[a-f]{1,4}::?[a-f]"
 
 # Words that announce personal data, and words that announce a harmless number or code.
 CUES = {

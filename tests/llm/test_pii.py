@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from comarca.llm import boosting, pii, queries
+from comarca.llm.pii_candidates import proposed_spans
 from comarca.llm.pii_examples import invent_examples
 from tests.llm.corpus import DOCS, ODD_TEXTS, by_id, documents, prose
 from tests.support import data_dir, frame, rows_of
@@ -54,6 +55,10 @@ def plain_spans(text):
     return sorted(((kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])), key=lambda s: s[1])
 
 
+def prefiltered_proposals(line):
+    return [span for _, _, suspect in pii._suspect_lines(pa.array([line])) for span in proposed_spans(suspect)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     return pii.fit_span_model(invent_examples(documents(spark, [prose(seed, 200) for seed in range(20)])))
@@ -80,6 +85,24 @@ def test_certain_spans_equal_the_plain_patterns(model, parts):
     assert set(certain) <= set(every)
 
 
+@pytest.mark.parametrize(
+    "line", ["email: ana.lopez at example.com", "ana AT ñandú.es", "ana[aT]b.org", "ana at b dOt org", "fade:beef::CAB"]
+)
+def test_proposals_without_a_digit_pass_the_prefilter(line):
+    assert prefiltered_proposals(line) == proposed_spans(line) != []
+
+
+@settings(max_examples=2_000)
+@given(st.lists(st.sampled_from([*"é.:-_ @1", "ana", "Fe:", "ab.cd", " at ", " aT ", "(At]", " doT ", "{DOt}"])))
+def test_the_prefilter_changes_no_proposal(parts):
+    assert prefiltered_proposals("".join(parts)) == proposed_spans("".join(parts))
+
+
+def test_context_decides_on_an_address_with_a_plain_dot(spark, model):
+    texts = ["email: ana.lopez at example.com", "have a look at example.com"]
+    assert [row.text for row in by_id(pii.redact(documents(spark, texts), model))] == ["email: <EMAIL>", texts[1]]
+
+
 def test_format_and_context_decide(spark, model):
     texts = [*REDACTIONS, *HARMLESS, *ODD_TEXTS]
     redacted = by_id(pii.redact(documents(spark, texts), model))
