@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from comarca.operators.distribution import KeySet
 from comarca.runtime import new_folder
+from comarca.sources.country_tables import CountryTable
 from comarca.sources.tables import StoredTable
 
 
@@ -32,6 +33,11 @@ class Lake:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return StoredTable(self.spark, self.path(name), declared, **layout)
 
+    def country_table(self, name: str, schema: StructType | str, regroup: bool = True, **layout: Any) -> StoredTable:
+        """Like `table`. If it is partitioned, that is by country first, and many countries share their folders."""
+        table = self.table(name, schema, **layout)
+        return CountryTable(**vars(table), regroup=regroup) if table.partition_by else table
+
     def publish(self, report: str, rows: DataFrame, scope: DataFrame | None = None) -> DataFrame:
         """Store a report in place of its earlier rows, or of those in `scope`, and read the table back."""
         table = self.table(f"reports/{report}", rows.schema)

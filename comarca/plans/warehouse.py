@@ -1,5 +1,6 @@
 """The warehouse as Parquet tables, and its full refresh: validate everything, then replace country by country."""
 
+import dataclasses
 from collections.abc import Mapping
 from functools import partial
 from itertools import batched
@@ -16,11 +17,12 @@ from comarca.plans.lake import Lake
 from comarca.plans.star import DIMENSIONS, FACT_POPULATION, FACTS, SPECS, TABLES, Repeats, TableSpec
 from comarca.runtime import checkpoint, run_together
 from comarca.sources import filesystem
+from comarca.sources.country_tables import GROUP, with_group
 from comarca.sources.datasets import COUNTRY, DATASETS, Tables
 from comarca.sources.tables import StoredTable
 
 # The other tables have a few dozen rows per country, too few for a folder each. Population is the fact that gets
-# corrected, and a correction should rewrite no more than one year of one country.
+# corrected, and a correction should rewrite no more than one year of one country, or of its group of countries.
 PARTITIONING = {
     star.DIM_MUNICIPALITY: (COUNTRY,),
     star.FACT_DEATHS: (COUNTRY,),
@@ -43,16 +45,21 @@ class LoadStopped(RuntimeError):
 
 
 class Warehouse:
-    """The ten tables in a lake. They are also listed in the catalog, under the lake's namespace."""
+    """The ten tables in a lake. They are also listed in the catalog, under the lake's namespace.
 
-    def __init__(self, lake: Lake) -> None:
+    With `regroup` off, a table that has a folder per country keeps that layout however many countries come.
+    """
+
+    def __init__(self, lake: Lake, *, regroup: bool = True) -> None:
         self.lake = lake
         self.spark = lake.spark
+        self.regroup = regroup
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Where and how a table is stored."""
-        partition_by = PARTITIONING.get(spec, ())
-        return self.lake.table(f"warehouse/{spec.name}", spec.schema, partition_by=partition_by, sort_by=spec.full_key)
+        layout = {"partition_by": PARTITIONING.get(spec, ()), "sort_by": spec.full_key}
+        table = self.lake.country_table(f"warehouse/{spec.name}", spec.schema, self.regroup, **layout)
+        return dataclasses.replace(table, hidden_columns=TRACKING_COLUMNS) if spec is FACT_POPULATION else table
 
     def changes(self) -> StoredTable:
         """The provinces and years whose population has changed since their totals were last summed.
@@ -75,12 +82,7 @@ class Warehouse:
         namespace = self.lake.namespace
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` {self._located(self.lake.path('warehouse'))}")
         for spec in TABLES:
-            table = self.table(spec)
-            partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS `{namespace}`.{spec.name} ({spec.schema.toDDL()}) "
-                f"USING parquet {partitioning} {self._located(table.location)}"
-            )
+            self._create_table(spec)
 
     def replace(self, spec: TableSpec, rows: DataFrame, scope: KeySet) -> None:
         """Put `rows` in place of all that a table had in `scope`."""
@@ -104,13 +106,12 @@ class Warehouse:
         Where the condition `accepted` holds, the stored or new row takes the values of the expressions in `changes`.
         """
         fact, offers = self.tracked_population(), checkpoint(offers)
-        stored = fact.read(KeySet(offers.select(*fact.partition_by)))
-        joined = stored.join(offers, list(FACT_POPULATION.full_key), "full")
+        years = checkpoint(offers.select(*fact.partition_by).distinct())
         due = f"offer IS NOT NULL AND ({accepted})"
-        merged = joined.withColumns({name: F.expr(f"IF({due}, {value}, {name})") for name, value in changes.items()})
+        merged = {name: F.expr(f"IF({due}, {value}, {name})") for name, value in changes.items()}
         self._note_changes(FACT_POPULATION, offers)
-        fact.replace_partitions(merged)
-        self._announce(FACT_POPULATION, offers)
+        fact.rewrite(years, lambda rows: rows.join(offers, list(FACT_POPULATION.full_key), "full").withColumns(merged))
+        self._announce(FACT_POPULATION, years)
 
     def add_members(self, dimension: TableSpec, rows: DataFrame) -> None:
         """Append those of `rows` whose key a dimension lacks, if the warehouse keeps that dimension."""
@@ -126,16 +127,37 @@ class Warehouse:
 
     def _announce(self, spec: TableSpec, rows: DataFrame) -> None:
         """Let the catalog see the files that a write of `rows` has left, without listing the whole table."""
-        name, columns = f"`{self.lake.namespace}`.{spec.name}", PARTITIONING.get(spec)
+        name = f"`{self.lake.namespace}`.{spec.name}"
         if not self.spark.catalog.tableExists(name):
             return
-        if columns:
+        columns = self._layout(spec).partition_by
+        regrouped = GROUP in columns and GROUP not in self.spark.table(name).columns
+        # Dropping an external table removes its entry and none of its files.
+        if regrouped and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
+            self.spark.sql(f"DROP TABLE {name}")
+            self._create_table(spec)
+        elif columns:
             form = f"PARTITION ({', '.join(f'{column} = %d' for column in columns)})"
-            partitions = rows.select(*columns).distinct().select(F.format_string(form, *columns))
+            partitions = with_group(rows).select(*columns).distinct().select(F.format_string(form, *columns))
             for some in batched(partitions.toLocalIterator(), PARTITIONS_PER_STATEMENT):
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(row[0] for row in some)}")
         self.spark.catalog.refreshTable(name)
 
+    def _layout(self, spec: TableSpec) -> StoredTable:
+        return self.table(spec).layout() if spec in PARTITIONING else self.table(spec)
+
+    def _create_table(self, spec: TableSpec) -> None:
+        name, table = f"`{self.lake.namespace}`.{spec.name}", self._layout(spec)
+        if self.spark.catalog.tableExists(name):
+            return
+        partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) "
+            f"USING parquet {partitioning} {self._located(table.location)}"
+        )
+        if GROUP in table.partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
     def _located(self, path: str) -> str:
         # The catalog would resolve a relative path against its own folder.
         return f"LOCATION {filesystem.qualified(self.spark, path)!r}"

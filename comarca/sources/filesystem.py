@@ -42,6 +42,12 @@ def matches_any(spark: SparkSession, pattern: str) -> bool:
     return bool(files.globStatus(location))
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the few files and folders that fit a pattern with wildcards."""
+    files, location = _resolve(spark, pattern)
+    return [found.getPath().getName() for found in files.globStatus(location) or ()]
+
+
 def list_files(
     spark: SparkSession, folder: str, partitions: Iterable[StructField] = (), base: str | None = None
 ) -> DataFrame:
