@@ -54,6 +54,12 @@ def reload_with_changes(staged: Tables, warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _clashes(spec: TableSpec, offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The country of each offered row whose key is stored."""
+    # Sorted keys compress so well that Spark would take millions of them for few enough to broadcast.
+    return offered.join(stored.hint("merge"), list(spec.full_key), "left_semi").select(COUNTRY)
+
+
 def append_all_tables(staged: Tables, warehouse: Warehouse) -> DataFrame:
     """Add each country's delivery to all ten tables, unless a key of it is stored already or it fails validation.
 
@@ -62,7 +68,7 @@ def append_all_tables(staged: Tables, warehouse: Warehouse) -> DataFrame:
     _, (_, _, findings, built) = run_together(warehouse.spark, [warehouse.create, partial(validate, staged)])
     delivering = KeySet(findings.select(COUNTRY))
     existing = warehouse.read(delivering)
-    clashes = _entries(built, "offered").join(_entries(existing, "stored"), [*_TABLE, "key"], "left_semi")
+    clashes = stack_tagged({name: _clashes(SPECS[name], built[name], existing[name]) for name in SPECS}, "table_name")
     status = f"""
         CASE WHEN status = 'missing_input' THEN status
              WHEN sum(count) OVER (PARTITION BY {COUNTRY}) > 0 THEN 'clash'

@@ -49,6 +49,7 @@ def most_folders(lake):
     "name",
     [
         "stream_population_fact",
+        "warehouse_append_all_tables",
     ],
 )
 def test_folders_do_not_grow_with_the_countries(run, folder, lake, name):
