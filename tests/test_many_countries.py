@@ -50,6 +50,7 @@ def most_folders(lake):
     [
         "stream_population_fact",
         "warehouse_append_all_tables",
+        "population_upsert",
     ],
 )
 def test_folders_do_not_grow_with_the_countries(run, folder, lake, name):
