@@ -52,7 +52,7 @@ def _partitioning(dataset: str) -> tuple[str, ...]:
 
 def staging_table(lake: Lake, dataset: str) -> StoredTable:
     """A staging dataset."""
-    return lake.table(f"staging/{dataset}", STAGING_SCHEMAS[dataset], partition_by=_partitioning(dataset))
+    return lake.country_table(f"staging/{dataset}", STAGING_SCHEMAS[dataset], partition_by=_partitioning(dataset))
 
 
 def quarantine_table(lake: Lake, dataset: str) -> StoredTable:
@@ -63,7 +63,7 @@ def quarantine_table(lake: Lake, dataset: str) -> StoredTable:
 def csv_table(lake: Lake, dataset: str, schema: StructType | str | None = None) -> StoredTable:
     """The headed CSV copy of a staging dataset, for other programs and for edits by hand."""
     layout = {"partition_by": _partitioning(dataset), "file_format": "csv", "options": LOSSLESS_CSV | EDITABLE_FILES}
-    return lake.table(f"staging_csv/{dataset}", schema or STAGING_SCHEMAS[dataset], **layout)
+    return lake.country_table(f"staging_csv/{dataset}", schema or STAGING_SCHEMAS[dataset], **layout)
 
 
 def export_csv(lake: Lake, dataset: str, rows: DataFrame) -> None:
@@ -74,7 +74,7 @@ def export_csv(lake: Lake, dataset: str, rows: DataFrame) -> None:
 def copy_to_csv(lake: Lake, dataset: str, countries: KeySet) -> DataFrame:
     """Bring the CSV files of some `countries` up to date with their staged rows, and give those rows.
 
-    They are stored by country already, so they are copied without a shuffle.
+    They are stored by country or by group already, so they are copied without a shuffle.
     """
     stored = countries.restrict(staging_table(lake, dataset).read(countries))
     dataclasses.replace(csv_table(lake, dataset), clustered=False).replace(stored, countries)
@@ -103,7 +103,9 @@ def read_staging(lake: Lake) -> Tables:
 def stage_dataset(dataset: str, cleaned: Cleaned, lake: Lake) -> DataFrame:
     """Replace one staging dataset and its quarantine for all countries, faulty or not, and read it back."""
     table = staging_table(lake, dataset)
-    writes = [partial(table.replace, cleaned.rows)]
+    # The counts name the countries without another pass over the rows.
+    layout = table.layout_for(KeySet(cleaned.received)) if table.partition_by else table
+    writes = [partial(layout.replace, cleaned.rows)]
     if cleaned.quarantined is not None:
         writes.append(partial(quarantine_table(lake, dataset).replace, cleaned.quarantined))
     run_together(lake.spark, writes)
