@@ -40,8 +40,10 @@ def run(spark, folder, lake, monkeypatch):
 
 
 def most_folders(lake):
-    """The greatest number of folders that a staging or warehouse table has for its countries."""
-    places = (path.relative_to(lake.root).parts[:2] for path in Path(lake.root).rglob("country_*=*"))
+    """The greatest number of folders in which a staging or warehouse table keeps rows of its countries."""
+    folders = Path(lake.root).rglob("country_*=*")
+    filled = (path for path in folders if any(file.stat().st_size for file in path.rglob("part-*")))
+    places = (path.relative_to(lake.root).parts[:2] for path in filled)
     return max(Counter(place for place in places if place[0] != "landed").values())
 
 
@@ -49,6 +51,7 @@ def most_folders(lake):
     "name",
     [
         "stream_population_fact",
+        "stream_population_upsert",
         "warehouse_append_all_tables",
         "population_upsert",
         "warehouse_full_refresh",
