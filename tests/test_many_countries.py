@@ -53,6 +53,7 @@ def most_folders(lake):
         "stream_population_fact",
         "stream_population_upsert",
         "warehouse_append_all_tables",
+        "refresh_province_totals",
         "population_upsert",
         "warehouse_full_refresh",
         "transform_to_staging",
