@@ -55,6 +55,7 @@ def most_folders(lake):
         "warehouse_append_all_tables",
         "refresh_province_totals",
         "population_upsert",
+        "warehouse_restart_after_stop",
         "warehouse_full_refresh",
         "transform_to_staging",
     ],
