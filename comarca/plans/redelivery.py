@@ -4,25 +4,29 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from comarca.operators.cleaning import stack, stack_tagged
 from comarca.operators.distribution import KeySet
-from comarca.plans.star import DIMENSIONS, FACTS, SPECS, TABLES, TableSpec
+from comarca.plans.star import DIMENSIONS, FACTS, SPECS, TABLES, TableSpec, column_type
 from comarca.plans.warehouse import Warehouse, findings_table, refresh, stored_counts, validate
 from comarca.runtime import checkpoint, run_together
 from comarca.sources.datasets import COUNTRY, Tables
 
 _TABLE = [COUNTRY, "table_name"]
+_CHANGES = {"added_rows": "before IS NULL", "removed_rows": "after IS NULL", "changed_rows": "before != after"}
 
 
-def _entries(tables: Tables, side: str) -> DataFrame:
-    """The rows of all ten tables in one form: the `key` as text, and in the column `side` the values as text."""
+def _entries(spec: TableSpec, rows: DataFrame, side: str) -> DataFrame:
+    """Each row's key, and its values in the column `side`. Fractions are text, in which -0.0 differs from 0.0."""
+    values = (f"string({name}) AS {name}" if column_type(name) == DoubleType() else name for name in spec.values)
+    return rows.selectExpr(*spec.full_key, f"struct({', '.join(values) or 'true AS stored'}) AS {side}")
 
-    def spelled(spec: TableSpec) -> DataFrame:
-        key, values = (F.to_json(F.struct(*names)) for names in (spec.key, (COUNTRY, *spec.values)))
-        return tables[spec.name].select(COUNTRY, key.alias("key"), values.alias(side))
 
-    return stack_tagged({spec.name: spelled(spec) for spec in TABLES}, "table_name")
+def _changes(spec: TableSpec, before: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per key of a table, its country and whether it counts as each of `_CHANGES`."""
+    compared = before.join(_entries(spec, stored, "after"), list(spec.full_key), "full")
+    return compared.selectExpr(COUNTRY, *(f"{holds} AS {name}" for name, holds in _CHANGES.items()))
 
 
 def reload_with_changes(staged: Tables, warehouse: Warehouse) -> DataFrame:
@@ -31,11 +35,12 @@ def reload_with_changes(staged: Tables, warehouse: Warehouse) -> DataFrame:
     A country that an earlier load has seen and this one has not is 'not_delivered'.
     """
     delivering = KeySet(checkpoint(stack(rows.select(COUNTRY) for rows in staged.values()).distinct()))
-    before = checkpoint(_entries(warehouse.read(delivering), "before"))
+    held = warehouse.read(delivering)
+    copies = (partial(checkpoint, _entries(spec, held[spec.name], "before")) for spec in TABLES)
+    before = dict(zip(SPECS, run_together(warehouse.spark, copies)))
     statuses = refresh(staged, warehouse).select(*_TABLE, "status")
-    compared = before.join(_entries(warehouse.read(delivering), "after"), [*_TABLE, "key"], "full")
-    conditions = {"added_rows": "before IS NULL", "removed_rows": "after IS NULL", "changed_rows": "before != after"}
-    changes = compared.groupBy(*_TABLE).agg(*(F.count_if(F.expr(holds)).alias(n) for n, holds in conditions.items()))
+    compared = {name: _changes(SPECS[name], before[name], rows) for name, rows in warehouse.read(delivering).items()}
+    changes = stack_tagged(compared, "table_name").groupBy(*_TABLE).agg(*(F.count_if(n).alias(n) for n in _CHANGES))
     return (
         findings_table(warehouse.lake)
         .read()
@@ -49,7 +54,7 @@ def reload_with_changes(staged: Tables, warehouse: Warehouse) -> DataFrame:
             "coalesce(status, 'not_delivered') AS status",
             "stored_rows - added_rows + removed_rows AS rows_before",
             "stored_rows AS rows_after",
-            *conditions,
+            *_CHANGES,
         )
     )
 

@@ -56,6 +56,7 @@ def most_folders(lake):
         "refresh_province_totals",
         "population_upsert",
         "warehouse_restart_after_stop",
+        "warehouse_reload_from_csv",
         "warehouse_full_refresh",
         "transform_to_staging",
     ],
