@@ -19,6 +19,7 @@ from comarca.plans.lake import Lake
 from comarca.runtime import checkpoint, run_together
 from comarca.sources.csv_files import (
     DOUBLED_QUOTES,
+    EDITABLE_FILES,
     TOO_MANY_FIELDS,
     Scan,
     classify_lines,
@@ -52,8 +53,10 @@ def landed_table(lake: Lake) -> StoredTable:
         "country_id long, file_name string, value string",
         partition_by=FILE,
         sort_by=("line_no",),
+        cluster_depth=1,
         file_format="text",
-        options={"lineSep": "\n"},
+        # Most downloads are small, and a checksum file beside each would cost as much to create as the file itself.
+        options={"lineSep": "\n", **EDITABLE_FILES},
     )
 
 

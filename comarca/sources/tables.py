@@ -23,7 +23,8 @@ class StoredTable:
     Spark swaps partitions in only after all tasks have succeeded. A failed write therefore leaves the old
     rows, and a write may read the table that it replaces. To have the same protection, a table without
     `partition_by` is kept as one partition. Rows are shuffled by partition before a write, unless
-    `clustered` is off because they come that way or fill a single partition.
+    `clustered` is off because they come that way or fill a single partition. `cluster_depth` limits that shuffle
+    to so many of the outer partition columns.
     """
 
     spark: SparkSession
@@ -32,6 +33,7 @@ class StoredTable:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     clustered: bool = True
+    cluster_depth: int | None = None
     file_format: str = "parquet"
     options: Mapping[str, str] = dataclasses.field(default_factory=dict)
 
@@ -83,7 +85,8 @@ class StoredTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.partition_by and self.clustered:
-            rows = cluster_by(rows, *self.partition_by)
+            # An outer folder that many tasks write to is created by each, and merged entry by entry on commit.
+            rows = cluster_by(rows, *self.partition_by[: self.cluster_depth])
         if self.sort_by:
             rows = rows.sortWithinPartitions(*dict.fromkeys(self.partition_by + self.sort_by))
         columns = [f"CAST(`{c.name}` AS {c.dataType.simpleString()}) AS `{c.name}`" for c in self.schema]

@@ -64,3 +64,8 @@ def most_folders(lake):
 def test_folders_do_not_grow_with_the_countries(run, folder, lake, name):
     assert_matches_sql(run(name), folder, STATEMENTS[name])
     assert most_folders(lake) <= 16
+
+
+def test_a_small_download_lands_as_one_file_and_nothing_else(run, folder, lake):
+    assert_matches_sql(run("read_population_files"), folder, STATEMENTS["read_population_files"])
+    assert len(list(Path(lake.root).glob("landed/country_id=*/file_name=*/*"))) == len(COUNTRIES)
