@@ -66,6 +66,12 @@ def test_folders_do_not_grow_with_the_countries(run, folder, lake, name):
     assert most_folders(lake) <= 16
 
 
+def test_restaged_countries_share_their_folders(run, lake):
+    report = run("restage_landed_files").where("dataset = 'population'")
+    assert rows_of(report, "country_id", "staged_rows", "fresh_rows") == [(country, 4, 2) for country in COUNTRIES]
+    assert most_folders(lake) <= 16
+
+
 def test_a_small_download_lands_as_one_file_and_nothing_else(run, folder, lake):
     assert_matches_sql(run("read_population_files"), folder, STATEMENTS["read_population_files"])
     assert len(list(Path(lake.root).glob("landed/country_id=*/file_name=*/*"))) == len(COUNTRIES)
