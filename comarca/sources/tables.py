@@ -14,6 +14,8 @@ from comarca.sources import filesystem
 
 _SINGLE_PARTITION = ("part", "all")
 _REPLACE_PARTITIONS = {"mode": "overwrite", "partitionOverwriteMode": "dynamic"}
+# Every folder is tried against every name in a pattern, so a long one costs more than listing the whole table.
+MAX_NAMED_FOLDERS = 200
 
 
 @dataclasses.dataclass(frozen=True)
@@ -113,7 +115,7 @@ class StoredTable:
         outermost, folders = self.partition_by[0], self.path
         values = scope.values(outermost) if outermost in named else None
         # Numbers and dates stand in folder names as they are, so a pattern can pick their folders.
-        if values and isinstance(values[0], int | date):
+        if values and len(values) <= MAX_NAMED_FOLDERS and isinstance(values[0], int | date):
             folders = f"{self.path}/{outermost}={{{','.join(map(str, values))}}}"
         if values == [] or not filesystem.matches_any(self.spark, folders):
             return None
