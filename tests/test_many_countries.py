@@ -58,6 +58,7 @@ def most_folders(lake):
         "warehouse_restart_after_stop",
         "source_to_warehouse",
         "warehouse_reload_from_csv",
+        "raw_to_warehouse",
         "warehouse_full_refresh",
         "transform_to_staging",
     ],
