@@ -59,6 +59,7 @@ def most_folders(lake):
         "source_to_warehouse",
         "warehouse_reload_from_csv",
         "raw_to_warehouse",
+        "warehouse_append",
         "warehouse_full_refresh",
         "transform_to_staging",
     ],
