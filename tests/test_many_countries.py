@@ -60,6 +60,7 @@ def most_folders(lake):
         "warehouse_reload_from_csv",
         "raw_to_warehouse",
         "warehouse_append",
+        "warehouse_integrity_audit",
         "warehouse_full_refresh",
         "transform_to_staging",
     ],
