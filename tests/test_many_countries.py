@@ -61,6 +61,7 @@ def most_folders(lake):
         "raw_to_warehouse",
         "warehouse_append",
         "warehouse_integrity_audit",
+        "refresh_dashboard_tables",
         "warehouse_full_refresh",
         "transform_to_staging",
     ],
