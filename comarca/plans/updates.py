@@ -93,7 +93,7 @@ def replace_years(warehouse: Warehouse, updates: DataFrame, municipalities: Data
     batch = checkpoint(keep_maxima(screened.where("reason IS NULL").select(*KEY, *TOTALS), KEY))
     delivered = batch.select(*DIM_TIME.full_key).distinct()
     warehouse.add_members(DIM_TIME, delivered)
-    writes = [partial(warehouse.replace, FACT_POPULATION, batch, KeySet(delivered))]
+    writes = [partial(warehouse.replace_population_years, batch, delivered)]
     run_together(warehouse.spark, [*writes, partial(_set_aside, screened, warehouse.lake)])
     fact = warehouse.table(FACT_POPULATION).read()
     marked = lookup_join(fact, delivered.selectExpr("*", "true AS replaced"), DIM_TIME.full_key, "left")

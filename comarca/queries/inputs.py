@@ -26,8 +26,8 @@ def seed(table: StoredTable, rows: DataFrame) -> None:
         table.replace(rows)
 
 
-def population_warehouse(star: Tables, lake: Lake) -> Warehouse:
+def population_warehouse(star: Tables, lake: Lake, *, regroup: bool = True) -> Warehouse:
     """The lake's warehouse, with its population fact seeded from `star`."""
-    warehouse = Warehouse(lake)
+    warehouse = Warehouse(lake, regroup=regroup)
     seed(warehouse.table(FACT_POPULATION), star[FACT_POPULATION.name])
     return warehouse

@@ -44,3 +44,12 @@ def test_corrections_and_the_catalog_outlast_the_move_and_a_reload_of_neighbours
         listed = spark.table(f"{lake.namespace}.{FACT_POPULATION.name}")
         assert rows_of(listed, "country_id", "population_total") == [row[:2] for row in figures]
     assert len({path.parent for path in Path(warehouse.table(FACT_POPULATION).path).rglob("*.parquet")}) == GROUPS
+
+
+def test_a_yearly_load_into_shared_folders_keeps_the_neighbours(spark, lake):
+    warehouse, countries = Warehouse(lake), range(1, 100)
+    fact = frame(spark, FACT_POPULATION.schema.toDDL(), [(country, 1, 2, 2020, 10, 4, 6) for country in countries])
+    warehouse.table(FACT_POPULATION).replace(fact)
+    feed = frame(spark, SCHEMAS["population_updates"], [update(1, 30, kind="year", municipality=3)])
+    loaded = rows_of(updates.replace_years(warehouse, feed, feed), "country_id", "mun_number", "replaced")
+    assert loaded == [(1, 3, True), *((country, 2, False) for country in countries[1:])]

@@ -77,6 +77,12 @@ def test_restaged_countries_share_their_folders(run, lake):
     assert most_folders(lake) <= 16
 
 
+def test_a_yearly_load_keeps_its_partitions_and_does_not_list_those_it_replaces(run, folder, lake, monkeypatch):
+    monkeypatch.delattr("comarca.sources.filesystem.list_files")
+    assert_matches_sql(run("incremental_partition_load"), folder, STATEMENTS["incremental_partition_load"])
+    assert len(list(Path(lake.root).glob("warehouse/*/country_id=*/ref_year=2020"))) == len(COUNTRIES)
+
+
 def test_a_small_download_lands_as_one_file_and_nothing_else(run, folder, lake):
     assert_matches_sql(run("read_population_files"), folder, STATEMENTS["read_population_files"])
     assert len(list(Path(lake.root).glob("landed/country_id=*/file_name=*/*"))) == len(COUNTRIES)
