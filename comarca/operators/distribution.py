@@ -1,6 +1,7 @@
 """Choices of how rows move between tasks. Each looks at the size of the data first."""
 
 import copy
+import math
 import threading
 from collections.abc import Sequence
 
@@ -16,6 +17,7 @@ SMALL_INPUT_BYTES = 8 * 2**20
 # From inputs of this size, even a key that holds all rows is no more than one task's work.
 SMALL_WRITE_BYTES = 16 * 2**20
 SMALL_INPUT_TASKS = 32
+ROWS_PER_TASK = 500_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 MAX_LISTED_KEYS = 5_000
 SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -53,6 +55,26 @@ def cluster_by(rows: DataFrame, *keys: str) -> DataFrame:
     return _over_all_cores(rows, keys) if is_small else rows.hint("rebalance", *keys)
 
 
+def clustered_full_join(left: DataFrame, right: DataFrame, folder: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """A full join on `folder` and `key` whose rows need no `cluster_by` for a write partitioned by `folder`.
+
+    Both sides are shuffled once, to the tasks that will write them. A folder of more than ROWS_PER_TASK rows is cut
+    into slices by its keys.
+    """
+    sizes = checkpoint(left.select(*folder).union(right.select(*folder)).groupBy(*folder).count())
+    total = sizes.agg(F.sum("count")).first()[0] or 0
+    tasks = max(math.ceil(total / ROWS_PER_TASK), left.sparkSession.sparkContext.defaultParallelism)
+    slices = F.broadcast(sizes.select(*folder, F.ceil(F.col("count") / ROWS_PER_TASK).alias("_slices")))
+    task = F.pmod(F.hash(*folder, F.pmod(F.xxhash64(*key), "_slices")), tasks)
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        numbered = rows.join(slices, list(folder), "left").select(*rows.columns, task.alias("_task"))
+        return numbered.repartitionById(tasks, "_task")
+
+    # Stored files are in this order already, which leaves the sorts of the join and of the write little to do.
+    return dealt(left).join(dealt(right), list(dict.fromkeys([*folder, *key, "_task"])), "full").drop("_task")
+
+
 def _measured_bytes(rows: DataFrame) -> int:
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     slots = F.lit(8 * (len(rows.columns) + len(texts) + 1))

@@ -129,7 +129,7 @@ class Warehouse:
         due = f"offer IS NOT NULL AND ({accepted})"
         merged = {name: F.expr(f"IF({due}, {value}, {name})") for name, value in changes.items()}
         self._note_changes(FACT_POPULATION, offers)
-        fact.rewrite(years, lambda rows: rows.join(offers, list(FACT_POPULATION.full_key), "full").withColumns(merged))
+        fact.merge(offers, FACT_POPULATION.full_key, KeySet(years), merged)
         self._announce(FACT_POPULATION, years)
 
     def add_members(self, dimension: TableSpec, rows: DataFrame) -> None:

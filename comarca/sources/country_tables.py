@@ -6,13 +6,13 @@ countries those would take most of a job's time and memory.
 
 import dataclasses
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from comarca.operators.distribution import KeySet
+from comarca.operators.distribution import KeySet, clustered_full_join
 from comarca.runtime import checkpoint
 from comarca.sources import filesystem
 from comarca.sources.datasets import COUNTRY
@@ -101,6 +101,13 @@ class CountryTable(StoredTable):
         table = self._with_hidden(self.layout_for(KeySet(keys)))
         table.replace_partitions(change(table.read(KeySet(keys)).drop(GROUP)))
 
+    def merge(self, offers: DataFrame, key: Sequence[str], scope: KeySet, columns: Mapping[str, Column]) -> None:
+        """Join `offers` in full to the folders of `scope`, which must cover them, and store those with `columns`."""
+        table = self._with_hidden(self.layout_for(scope))
+        offers = with_group(offers) if GROUP in table.partition_by else offers
+        joined = clustered_full_join(table.read(scope), offers, table.partition_by, key)
+        dataclasses.replace(table, clustered=False).replace_partitions(joined.withColumns(columns))
+
     def _separate(self) -> StoredTable:
         return StoredTable(**{field.name: getattr(self, field.name) for field in dataclasses.fields(StoredTable)})
 
