@@ -162,7 +162,8 @@ def refresh_province_totals(warehouse: Warehouse) -> None:
     """Recompute the provinces and years that any job has changed since the last time; at first, all of them."""
     totals, changes = province_totals_table(warehouse.lake), warehouse.changes()
     groups = KeySet(checkpoint(changes.read().distinct())) if totals.exists() and changes.exists() else None
-    rows = warehouse.tracked_population().read(groups)
+    # The groups name their countries and years, so the folders need no filter by those beforehand.
+    rows = warehouse.tracked_population().layout().read(groups)
     rows = groups.restrict(rows) if groups else rows
     summary = rows.groupBy(*PROVINCE_YEAR).agg(
         F.expr("count(*) AS municipalities"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comarca.operators import distribution
-from comarca.queries import streams
+from comarca.queries import loads, streams
 from comarca.sources.datasets import DATASETS
 from comarca.sources.tables import StoredTable
 from tests.samples import staged_rows, update
@@ -52,3 +52,9 @@ def test_a_clustered_join_slices_only_large_folders_and_loses_no_row(spark, monk
     assert rows_of(joined) == rows_of(left.join(right, ["folder", "id"], "full"))
     tasks = dict(joined.select("folder", F.spark_partition_id()).distinct().groupBy("folder").count().collect())
     assert tasks[0] >= 4 and tasks[1] == tasks[2] == tasks[7] == 1
+
+
+def test_province_totals_match_stored_rows_against_the_changed_countries_once(spark, folder, last_write):
+    totals = loads.refresh_province_totals(spark, folder).where("country_id <= 2")
+    assert rows_of(totals, "population_total", "previous_total", "changed_rows") == [(10, 10, 0), (30, 10, 1)]
+    assert len(re.findall(r"Join \[country_id.*LeftSemi", last_write["province_totals"])) == 1
