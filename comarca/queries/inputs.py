@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comarca.operators.distribution import KeySet
 from comarca.plans.cleaning import clean_geography
 from comarca.plans.lake import Lake
 from comarca.plans.star import FACT_POPULATION, build_star
 from comarca.plans.warehouse import Warehouse
-from comarca.sources.datasets import Tables, read_dataset, read_layer
+from comarca.sources.datasets import COUNTRY, Tables, read_dataset, read_layer
 from comarca.sources.tables import StoredTable
 
 
@@ -15,6 +16,11 @@ def staged_star(spark: SparkSession, data_dir: str) -> Tables:
     return build_star(read_layer(spark, data_dir, "staged"))
 
 
+def countries_with_population(spark: SparkSession, data_dir: str) -> KeySet:
+    """The countries that have staged population rows, found without parsing those."""
+    return KeySet(read_dataset(spark, data_dir, "staged_population").select(COUNTRY))
+
+
 def province_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of the raw lookup."""
     return clean_geography(read_dataset(spark, data_dir, "raw_geography")).rows
@@ -26,8 +32,14 @@ def seed(table: StoredTable, rows: DataFrame) -> None:
         table.replace(rows)
 
 
-def population_warehouse(star: Tables, lake: Lake, *, regroup: bool = True) -> Warehouse:
-    """The lake's warehouse, with its population fact seeded from `star`."""
+def population_warehouse(
+    star: Tables, lake: Lake, countries: KeySet | None = None, *, regroup: bool = True
+) -> Warehouse:
+    """The lake's warehouse, with its population fact seeded from `star`.
+
+    Given its `countries`, the fact need not be built a second time to choose its folders.
+    """
     warehouse = Warehouse(lake, regroup=regroup)
-    seed(warehouse.table(FACT_POPULATION), star[FACT_POPULATION.name])
+    fact = warehouse.table(FACT_POPULATION)
+    seed(fact.layout_for(countries) if countries and not fact.exists() else fact, star[FACT_POPULATION.name])
     return warehouse

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comarca.plans.lake import Lake
-from comarca.queries.inputs import population_warehouse, staged_star
+from comarca.queries.inputs import countries_with_population, population_warehouse, staged_star
 from comarca.sources.datasets import FILE, read_dataset
 from comarca.streaming import jobs
 from comarca.streaming.inbox import replay
@@ -28,7 +28,8 @@ def stream_population_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply corrections to the population fact as they arrive, however late or often."""
     star = staged_star(spark, data_dir)
-    job = jobs.PopulationCorrections(population_warehouse(star, Lake(spark)), star["dim_municipality"])
+    warehouse = population_warehouse(star, Lake(spark), countries_with_population(spark, data_dir))
+    job = jobs.PopulationCorrections(warehouse, star["dim_municipality"])
     replay(read_dataset(spark, data_dir, "population_updates"), job)
     return job.read().drop("outcome")
 

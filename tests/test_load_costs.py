@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from comarca.operators import distribution
+from comarca.plans import star
 from comarca.queries import loads, streams
 from comarca.sources.datasets import DATASETS
 from comarca.sources.tables import StoredTable
@@ -37,6 +38,17 @@ def last_write(monkeypatch):
     return plans
 
 
+def metered(rows, meter):
+    """The same rows, each added to the accumulator `meter` whenever it is computed."""
+
+    def count(batches):
+        for batch in batches:
+            meter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def test_a_merge_shuffles_the_stored_rows_and_the_batch_once_each(spark, folder, last_write):
     fact = rows_of(streams.stream_population_upsert(spark, folder), "country_id", "population_total")
     assert fact == [(1, 30), *((country, 10) for country in COUNTRIES[1:])]
@@ -58,3 +70,10 @@ def test_province_totals_match_stored_rows_against_the_changed_countries_once(sp
     totals = loads.refresh_province_totals(spark, folder).where("country_id <= 2")
     assert rows_of(totals, "population_total", "previous_total", "changed_rows") == [(10, 10, 0), (30, 10, 1)]
     assert len(re.findall(r"Join \[country_id.*LeftSemi", last_write["province_totals"])) == 1
+
+
+def test_the_starting_fact_is_built_once(spark, folder, monkeypatch):
+    meter, keep_maxima = spark.sparkContext.accumulator(0), star.keep_maxima
+    monkeypatch.setattr(star, "keep_maxima", lambda *arguments: metered(keep_maxima(*arguments), meter))
+    assert loads.population_upsert(spark, folder).count() == len(COUNTRIES)
+    assert meter.value == len(COUNTRIES)
