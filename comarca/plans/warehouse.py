@@ -145,7 +145,10 @@ class Warehouse:
             self.changes().append(stack(own.select(*star.PROVINCE_YEAR) for own in touched).distinct())
 
     def _announce(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Let the catalog see the files that a write of `rows` has left, without listing the whole table."""
+        """Let the catalog see the files that a write of `rows` has left.
+
+        Shared folders are few, so listing them costs less than computing `rows` again. Others are not listed.
+        """
         name = f"`{self.lake.namespace}`.{spec.name}"
         if not self.spark.catalog.tableExists(name):
             return
@@ -155,6 +158,8 @@ class Warehouse:
         if regrouped and self.spark.catalog.getTable(name).tableType == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {name}")
             self._create_table(spec)
+        elif GROUP in columns and not regrouped:
+            self.spark.catalog.recoverPartitions(name)
         elif columns:
             form = f"PARTITION ({', '.join(f'{column} = %d' for column in columns)})"
             partitions = with_group(rows).select(*columns).distinct().select(F.format_string(form, *columns))

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from comarca.operators import distribution
+from comarca.operators.distribution import KeySet
 from comarca.plans import star
+from comarca.plans.warehouse import Warehouse
 from comarca.queries import loads, streams
 from comarca.sources.datasets import DATASETS
 from comarca.sources.tables import StoredTable
 from tests.samples import staged_rows, update
-from tests.support import plan_of, rows_of, write_datasets
+from tests.support import frame, plan_of, rows_of, write_datasets
 
 COUNTRIES = range(1, 25)
 
@@ -77,3 +79,14 @@ def test_the_starting_fact_is_built_once(spark, folder, monkeypatch):
     monkeypatch.setattr(star, "keep_maxima", lambda *arguments: metered(keep_maxima(*arguments), meter))
     assert loads.population_upsert(spark, folder).count() == len(COUNTRIES)
     assert meter.value == len(COUNTRIES)
+
+
+def test_a_reload_tells_the_catalog_its_folders_without_another_pass(spark, lake):
+    warehouse, spec = Warehouse(lake), star.FACT_POPULATION
+    warehouse.create()
+    for year in (2020, 2021):
+        rows = frame(spark, spec.schema.toDDL(), [(country, 1, 2, year, 10, 4, 6) for country in COUNTRIES])
+        meter = spark.sparkContext.accumulator(0)
+        warehouse.replace(spec, metered(rows, meter), KeySet(rows.select("country_id")))
+        assert rows_of(spark.table(f"{lake.namespace}.{spec.name}"), *spec.columns) == rows_of(rows)
+        assert meter.value == len(COUNTRIES)
