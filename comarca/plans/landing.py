@@ -31,7 +31,7 @@ from comarca.sources.csv_files import (
     read_lines,
     rejected_lines,
 )
-from comarca.sources.datasets import COUNTRY, FILE, RAW_FIELDS, text_columns
+from comarca.sources.datasets import COUNTRY, FILE, RAW_FIELDS
 from comarca.sources.downloads import DOWNLOAD, Downloads
 from comarca.sources.tables import StoredTable
 
@@ -160,18 +160,27 @@ def landed_files(report: DataFrame, dataset: str) -> DataFrame:
     return files.withColumn("reason", reason)
 
 
-def read_landed(lake: Lake, report: DataFrame, dataset: str, countries: KeySet | None = None) -> DataFrame:
-    """The data rows of a dataset's usable landed files, all as text and named by position.
+def open_landed(lake: Lake, countries: KeySet | None = None) -> DataFrame:
+    """The records of all landed files with their fields by number, from one listing that serves every dataset.
 
-    Population files have a title above their header, so their data starts one line later. Given the report's
-    `countries`, the folders of others are not even listed.
+    Given some `countries`, the folders of others are not even listed.
     """
     files = landed_table(lake)
-    schema = StructType.fromDDL(f"line_no string, {text_columns(dataset)}, country_id long, file_name string")
+    fields = ", ".join(f"field_{place} string" for place in range(max(map(len, RAW_FIELDS.values()))))
+    schema = StructType.fromDDL(f"line_no string, {fields}, country_id long, file_name string")
     options = {**files.options, **DOUBLED_QUOTES, "multiLine": "true"}
-    rows = replace(files, schema=schema, file_format="csv", options=options).read(countries)
-    rows = rows.where(matches_glob("file_name", FILE_PATTERNS[dataset]))
-    rows = rows.selectExpr(*FILE, "bigint(line_no) AS line_no", *RAW_FIELDS[dataset])
+    return replace(files, schema=schema, file_format="csv", options=options).read(countries)
+
+
+def read_landed(lake: Lake, report: DataFrame, dataset: str, records: DataFrame | None = None) -> DataFrame:
+    """The data rows of a dataset's usable landed files, all as text and named by position.
+
+    Population files have a title above their header, so their data starts one line later. Given the `records` of
+    `open_landed`, the files are not listed again.
+    """
+    rows = (records or open_landed(lake)).where(matches_glob("file_name", FILE_PATTERNS[dataset]))
+    fields = (f"field_{place} AS {name}" for place, name in enumerate(RAW_FIELDS[dataset]))
+    rows = rows.selectExpr(*FILE, "bigint(line_no) AS line_no", *fields)
 
     header = "second_line" if dataset == "population" else "first_line"
     usable = landed_files(report, dataset).where("reason IS NULL").select(*FILE, header)

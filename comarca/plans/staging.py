@@ -135,10 +135,10 @@ def stage_raw(
 
 
 def clean_landed(
-    lake: Lake, index: DataFrame, dataset: str, countries: KeySet | None = None, *, decimal_comma: bool = False
+    lake: Lake, index: DataFrame, dataset: str, records: DataFrame | None = None, *, decimal_comma: bool = False
 ) -> Cleaned:
     """Clean a dataset from the landed files in `index`. Unusable files are quarantined whole."""
-    raw, files = landing.read_landed(lake, index, dataset, countries), landing.landed_files(index, dataset)
+    raw, files = landing.read_landed(lake, index, dataset, records), landing.landed_files(index, dataset)
     cleaned = clean_dataset(dataset, raw, repairs=False, decimal_comma=decimal_comma)
     # A file counts as delivered even if it has no data row.
     cleaned = cleaned._replace(received=files.selectExpr(COUNTRY, "landed_rows AS raw_rows"))
@@ -150,11 +150,12 @@ def stage_landed(lake: Lake, lookup: Scan, countries: KeySet | None = None, *, d
     filesystem.require(lake.spark, landing.index_table(lake).path)
     index = landing.index_table(lake).read()
     index = countries.restrict(index) if countries else index
+    records = landing.open_landed(lake, countries)
 
     def clean(dataset: str) -> Cleaned:
         if dataset == "geography":
             return _with_unusable_files(clean_dataset(dataset, lookup.rows, repairs=False), lookup.rejected)
-        return clean_landed(lake, index, dataset, countries, decimal_comma=decimal_comma)
+        return clean_landed(lake, index, dataset, records, decimal_comma=decimal_comma)
 
     return _stage(clean, lake)
 

@@ -70,7 +70,8 @@ class StoredTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace, whole, every partition that `rows` has a row for."""
-        self._writer(rows).save(self.path, **_REPLACE_PARTITIONS)
+        # An overwrite swaps its partitions in one by one. A new table has none to swap, and takes whole outer folders.
+        self._writer(rows).save(self.path, **(_REPLACE_PARTITIONS if self.exists() else {"mode": "append"}))
 
     def replace(self, rows: DataFrame, scope: KeySet | None = None) -> None:
         """Put `rows` in place of the stored rows whose key is in `scope`, or in place of all rows."""

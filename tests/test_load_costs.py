@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from comarca.operators import distribution
 from comarca.operators.distribution import KeySet
-from comarca.plans import star
+from comarca.plans import landing, staging, star
 from comarca.plans.warehouse import Warehouse
 from comarca.queries import loads, streams
+from comarca.sources.csv_files import Scan
 from comarca.sources.datasets import DATASETS
 from comarca.sources.tables import StoredTable
-from tests.samples import staged_rows, update
+from tests.samples import DOWNLOADS, raw_geography, source_lines, staged_rows, update
 from tests.support import frame, plan_of, rows_of, write_datasets
 
 COUNTRIES = range(1, 25)
@@ -90,3 +91,17 @@ def test_a_reload_tells_the_catalog_its_folders_without_another_pass(spark, lake
         warehouse.replace(spec, metered(rows, meter), KeySet(rows.select("country_id")))
         assert rows_of(spark.table(f"{lake.namespace}.{spec.name}"), *spec.columns) == rows_of(rows)
         assert meter.value == len(COUNTRIES)
+
+
+def test_one_listing_of_the_landed_files_serves_all_datasets(spark, lake, monkeypatch):
+    landing.land(source_lines(spark, {1: DOWNLOADS}), lake)
+    opened, read = [], StoredTable.read
+
+    def record(table, scope=None):
+        opened.append(table.path)
+        return read(table, scope)
+
+    monkeypatch.setattr(StoredTable, "read", record)
+    staged = staging.stage_landed(lake, Scan(raw_geography(spark, 1)))
+    assert [staged.tables[dataset].count() for dataset in DATASETS] == [2, 2, 1, 2]
+    assert opened.count(landing.landed_table(lake).path) == 1
