@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from comarca.functions import codes, numbers
 from comarca.functions.text import remove_punctuation, strip
 from comarca.operators.cleaning import drop_first_rows, drop_incomplete, drop_labels, parse_once
-from comarca.operators.distribution import spread
+from comarca.operators.distribution import lookup_join, spread
 from comarca.operators.impute import fill_in_cascade, fill_tallies, tally
 from comarca.plans.landing import FILE_PATTERNS
 from comarca.runtime import checkpoint
@@ -200,7 +200,10 @@ def clean_deaths(raw: DataFrame) -> Cleaned:
     cpro, cpro_name = codes.split_code_name("label")
     cause_code, cause_name = codes.split_cause(strip("causa_de_muerte"))
     tallies = _deaths_tallies(raw)
-    rows = filled_deaths(spread(raw, COUNTRY), tallies).select(
+    # A split compiles its pattern anew for every value, and a few causes recur in all rows.
+    causes = tallies.select("causa_de_muerte").distinct()
+    causes = causes.withColumns({"death_cause_code": cause_code, "death_cause_name": cause_name})
+    rows = lookup_join(filled_deaths(spread(raw, COUNTRY), tallies), causes, ["causa_de_muerte"], "left").select(
         COUNTRY,
         "line_no",
         F.expr("sexo AS sex"),
@@ -208,8 +211,8 @@ def clean_deaths(raw: DataFrame) -> Cleaned:
         "total",
         cpro.alias("cpro"),
         cpro_name.alias("cpro_name"),
-        cause_code.alias("death_cause_code"),
-        cause_name.alias("death_cause_name"),
+        "death_cause_code",
+        "death_cause_name",
     )
     return Cleaned(rows, _tallied_rows(tallies))
 

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from comarca.operators import distribution
 from comarca.operators.distribution import KeySet
-from comarca.plans import landing, staging, star
+from comarca.plans import cleaning, landing, staging, star
 from comarca.plans.warehouse import Warehouse
 from comarca.queries import loads, streams
 from comarca.sources.csv_files import Scan
-from comarca.sources.datasets import DATASETS
+from comarca.sources.datasets import DATASETS, SCHEMAS
 from comarca.sources.tables import StoredTable
 from tests.samples import DOWNLOADS, raw_geography, source_lines, staged_rows, update
 from tests.support import frame, plan_of, rows_of, write_datasets
@@ -105,3 +105,13 @@ def test_one_listing_of_the_landed_files_serves_all_datasets(spark, lake, monkey
     staged = staging.stage_landed(lake, Scan(raw_geography(spark, 1)))
     assert [staged.tables[dataset].count() for dataset in DATASETS] == [2, 2, 1, 2]
     assert opened.count(landing.landed_table(lake).path) == 1
+
+
+def test_a_cause_of_death_is_split_once_for_all_its_rows(spark):
+    causes = ["007  Fever", " 007  Fever  and chills ", "Fever", "", None, "007  Fever"]
+    raw = [(1, line_no, cause, "Total", "01 North", "2020", "5") for line_no, cause in enumerate(causes)]
+    rows = cleaning.clean_deaths(frame(spark, SCHEMAS["raw_deaths"], raw)).rows
+    assert "split(" not in plan_of(rows).partition("HashJoin")[0]
+    parts = [row[1:] for row in rows_of(rows, "line_no", "death_cause_code", "death_cause_name")]
+    fever = "007", "Fever"
+    assert parts == [fever, ("007", "Fever  and chills"), ("Fever", None), ("", None), (None, None), fever]
