@@ -64,12 +64,13 @@ def append_deliveries(warehouse: Warehouse, updates: DataFrame, municipalities:
     fact = warehouse.table(FACT_POPULATION)
     complete = _whole_years(updates).where(is_complete([*KEY, *TOTALS]))
     batch = checkpoint(keep_maxima(complete.select(*KEY, *TOTALS), KEY))
-    delivering = KeySet(batch.select(COUNTRY))
-    existing = fact.read(delivering)
+    years = KeySet(checkpoint(batch.select(*DIM_TIME.full_key).distinct()))
+    delivering = years.select([COUNTRY])
     counted = {
-        "existing_rows": existing,
+        "existing_rows": fact.read(delivering),
         "offered_rows": batch,
-        "clashing_rows": lookup_join(existing, batch.select(*KEY), KEY, "left_semi"),
+        # Only the delivered years can clash, so the other stored rows stay out of the join.
+        "clashing_rows": fact.read(years).join(batch, list(KEY), "left_semi"),
         "orphan_rows": batch.join(municipalities, list(MUNICIPALITY), "left_anti"),
     }
     status = "IF(clashing_rows + orphan_rows > 0, 'refused', 'appended') AS status"

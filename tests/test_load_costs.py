@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from comarca.operators import distribution
 from comarca.operators.distribution import KeySet
-from comarca.plans import cleaning, landing, staging, star
+from comarca.plans import cleaning, landing, staging, star, updates
 from comarca.plans.warehouse import Warehouse
 from comarca.queries import loads, streams
 from comarca.sources.csv_files import Scan
 from comarca.sources.datasets import DATASETS, SCHEMAS
 from comarca.sources.tables import StoredTable
 from tests.samples import DOWNLOADS, raw_geography, source_lines, staged_rows, update
-from tests.support import frame, plan_of, rows_of, write_datasets
+from tests.support import frame, plan_of, rows_of, settings, write_datasets
 
 COUNTRIES = range(1, 25)
 
@@ -115,3 +115,16 @@ def test_a_cause_of_death_is_split_once_for_all_its_rows(spark):
     parts = [row[1:] for row in rows_of(rows, "line_no", "death_cause_code", "death_cause_name")]
     fever = "007", "Fever"
     assert parts == [fever, ("007", "Fever  and chills"), ("Fever", None), ("", None), (None, None), fever]
+
+
+def test_an_append_looks_for_clashes_in_the_delivered_years_only(spark, folder, monkeypatch):
+    plans, checkpoint = [], updates.checkpoint
+
+    def record(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(updates, "checkpoint", record)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert rows_of(loads.warehouse_append(spark, folder)) == [(1, "refused", 1, 1, 1, 0, 1)]
+    assert re.search(r"PartitionFilters: \[[^]]*ref_year#\d+L = 2020", "".join(plans))
