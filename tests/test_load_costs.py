@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from comarca.operators import distribution
 from comarca.operators.distribution import KeySet
-from comarca.plans import cleaning, landing, staging, star, updates
+from comarca.plans import cleaning, landing, staging, star, updates, validation
 from comarca.plans.warehouse import Warehouse
 from comarca.queries import loads, streams
 from comarca.sources.csv_files import Scan
 from comarca.sources.datasets import DATASETS, SCHEMAS
 from comarca.sources.tables import StoredTable
-from tests.samples import DOWNLOADS, raw_geography, source_lines, staged_rows, update
+from tests.samples import DOWNLOADS, raw_geography, source_lines, staged_rows, staged_tables, update
 from tests.support import frame, plan_of, rows_of, settings, write_datasets
 
 COUNTRIES = range(1, 25)
@@ -128,3 +128,13 @@ def test_an_append_looks_for_clashes_in_the_delivered_years_only(spark, folder,
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         assert rows_of(loads.warehouse_append(spark, folder)) == [(1, "refused", 1, 1, 1, 0, 1)]
     assert re.search(r"PartitionFilters: \[[^]]*ref_year#\d+L = 2020", "".join(plans))
+
+
+def test_an_audit_sums_rows_by_their_typed_keys_and_tells_null_keys_from_totals(spark):
+    tables = star.build_star(staged_tables(spark, staged_rows(1)))
+    sound = 1, 1, 2020, "Total", "007", 5
+    deaths = [sound, sound, (1, None, 2020, None, "007", 5), (1, 2020, 1, "007", "Total", 2**31)]
+    tables["fact_deaths"] = frame(spark, star.FACT_DEATHS.schema.toDDL(), deaths)
+    found = validation.findings(tables, exhaustive=True).where("table_name = 'fact_deaths'")
+    assert rows_of(found, "row_count", *validation.FAULTS) == [(4, 1, 6, 1, 1)]
+    assert "Expand" in plan_of(found)
