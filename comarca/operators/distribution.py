@@ -125,6 +125,7 @@ class KeySet:
     def __init__(self, keys: DataFrame) -> None:
         self.keys = keys
         self._lists: dict[str, list | None] = {}
+        self._lookups: dict[tuple[str, ...], DataFrame] = {}
         self._lock = threading.Lock()
 
     def values(self, name: str) -> list | None:
@@ -148,4 +149,12 @@ class KeySet:
             rows = rows.where(_is_among(name, values))
         if len(lists) == len(self.keys.columns) <= 1:
             return rows
-        return lookup_join(rows, self.keys.distinct(), self.keys.columns, "left_semi").select(*rows.columns)
+        return rows.join(self._lookup(), self.keys.columns, "left_semi").select(*rows.columns)
+
+    def _lookup(self) -> DataFrame:
+        """The distinct keys, computed and measured once however many tables they filter."""
+        names = tuple(self.keys.columns)
+        with self._lock:
+            if names not in self._lookups:
+                self._lookups[names] = broadcast_if_small(self.keys.distinct())
+            return self._lookups[names]

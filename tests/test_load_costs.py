@@ -15,7 +15,7 @@ from comarca.sources.csv_files import Scan
 from comarca.sources.datasets import DATASETS, SCHEMAS
 from comarca.sources.tables import StoredTable
 from tests.samples import DOWNLOADS, raw_geography, source_lines, staged_rows, staged_tables, update
-from tests.support import frame, plan_of, rows_of, settings, write_datasets
+from tests.support import count_jobs, frame, plan_of, rows_of, settings, write_datasets
 
 COUNTRIES = range(1, 25)
 
@@ -138,3 +138,14 @@ def test_an_audit_sums_rows_by_their_typed_keys_and_tells_null_keys_from_totals(
     found = validation.findings(tables, exhaustive=True).where("table_name = 'fact_deaths'")
     assert rows_of(found, "row_count", *validation.FAULTS) == [(4, 1, 6, 1, 1)]
     assert "Expand" in plan_of(found)
+
+
+def test_keys_too_many_to_list_are_prepared_once_for_all_tables(spark, monkeypatch):
+    monkeypatch.setattr(distribution, "MAX_LISTED_KEYS", 1)
+    monkeypatch.setattr(distribution, "SMALL_INPUT_BYTES", 0)
+    keys = KeySet(frame(spark, "a long, b long", [(0, 1), (1, 0)]))
+    rows = spark.range(6).selectExpr("id DIV 2 AS a", "id % 2 AS b")
+    assert rows_of(keys.restrict(rows)) == [(0, 1), (1, 0)]
+    assert count_jobs(spark, lambda: keys.restrict(rows)) == 0
+    assert rows_of(keys.restrict(keys.restrict(rows))) == [(0, 1), (1, 0)]
+    assert rows_of(keys.select(["a"]).restrict(rows)) == [(0, 0), (0, 1), (1, 0), (1, 1)]
