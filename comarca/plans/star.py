@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from comarca.operators.cleaning import conform_types, drop_incomplete, stack
 from comarca.operators.dedupe import first_copies, keep_first, keep_maxima
 from comarca.operators.distribution import lookup_join
-from comarca.runtime import checkpoint
+from comarca.runtime import checkpoint_columns
 from comarca.sources.datasets import COUNTRY, LazyTables, Tables
 
 logger = logging.getLogger(__name__)
@@ -210,7 +210,7 @@ def counted_population(staged_population: DataFrame) -> DataFrame:
 
 def population_with_warning(staged_population: DataFrame) -> DataFrame:
     """Compute the population fact now, and log how many staged rows it has merged away, if any."""
-    counted = checkpoint(counted_population(staged_population))
+    counted = checkpoint_columns(counted_population(staged_population))
     if surplus := counted.selectExpr("sum(source_rows - 1)").first()[0]:
         logger.warning("%d surplus population rows repeat a key; each measure keeps its maximum", surplus)
     return counted.drop("source_rows")

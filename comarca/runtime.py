@@ -41,6 +41,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_columns(rows: DataFrame) -> DataFrame:
+    """`checkpoint` for a large table, as Parquet: it is compressed, and each later pass reads only its own columns."""
+    folder = new_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent actions side by side, so that small ones do not leave the cluster idle.
 

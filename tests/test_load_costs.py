@@ -149,3 +149,9 @@ def test_keys_too_many_to_list_are_prepared_once_for_all_tables(spark, monkeypat
     assert count_jobs(spark, lambda: keys.restrict(rows)) == 0
     assert rows_of(keys.restrict(keys.restrict(rows))) == [(0, 1), (1, 0)]
     assert rows_of(keys.select(["a"]).restrict(rows)) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_checks_of_the_built_population_read_only_their_columns(spark):
+    built = star.population_with_warning(staged_tables(spark, staged_rows(1), staged_rows(1, 12))["population"])
+    assert rows_of(built) == [(1, 1, 2, 2020, 12, 4, 8)]
+    assert "ReadSchema: struct<ref_year:bigint>" in plan_of(built.select("ref_year"))
