warehouse_reload_from_csv: stop reading the same rows again

Symptom: A reload parsed each large CSV dataset four times and made further passes for answers that validation already had.
Evidence: Separate scans listed the delivering countries and summed the surplus population rows, and refused countries were copied and compared although they cannot change; 636,752 rows were read at sf0.01.
Fix: Parse the used CSV columns once into a checkpoint, keep the countries that passed and compare only those, and count the surplus while the fact is built.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1794 -> 1376 s, shuffle 6.20 -> 5.72 GB, spill 0.00 -> 0.00 GB, read 10.86 -> 4.43 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 6574 -> 6618 s, shuffle 37.56 -> 34.75 GB, spill 1.43 -> 1.43 GB, read 65.53 -> 26.38 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 883 -> 883 MB; with hot keys, at 1 GB of input CPU 1095 -> 995 s, shuffle 3.45 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 8.36 -> 3.24 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from comarca.operators.cleaning import stack, stack_tagged
+from comarca.operators.cleaning import stack_tagged
 from comarca.operators.distribution import KeySet
-from comarca.plans.star import DIMENSIONS, FACTS, SPECS, TABLES, TableSpec, column_type
-from comarca.plans.warehouse import Warehouse, findings_table, refresh, stored_counts, validate
+from comarca.plans.star import DIMENSIONS, FACTS, SPECS, STAGED_NAMES, TABLES, TableSpec, column_type
+from comarca.plans.warehouse import Warehouse, findings_table, loaded_countries, refresh, stored_counts, validate
 from comarca.runtime import checkpoint, run_together
-from comarca.sources.datasets import COUNTRY, Tables
+from comarca.sources.datasets import COUNTRY, DATASETS, Tables
 
 _TABLE = [COUNTRY, "table_name"]
 _CHANGES = {"added_rows": "before IS NULL", "removed_rows": "after IS NULL", "changed_rows": "before != after"}
@@ -29,17 +29,28 @@ def _changes(spec: TableSpec, before: DataFrame, stored: DataFrame) -> DataFrame
     return compared.selectExpr(COUNTRY, *(f"{holds} AS {name}" for name, holds in _CHANGES.items()))
 
 
+def _parsed(dataset: str, rows: DataFrame) -> DataFrame:
+    """The columns of a dataset that a load uses, read once. Each pass over CSV would parse all of its text again."""
+    used = {STAGED_NAMES.get(name, name) for spec in TABLES if dataset in spec.sources for name in spec.columns}
+    return checkpoint(rows.select(*(name for name in rows.columns if name in {*used, "file_name", "line_no"})))
+
+
 def reload_with_changes(staged: Tables, warehouse: Warehouse) -> DataFrame:
     """Refresh from `staged`, and count per country and table the rows before, after, added, removed and changed.
 
     A country that an earlier load has seen and this one has not is 'not_delivered'.
     """
-    delivering = KeySet(checkpoint(stack(rows.select(COUNTRY) for rows in staged.values()).distinct()))
-    held = warehouse.read(delivering)
-    copies = (partial(checkpoint, _entries(spec, held[spec.name], "before")) for spec in TABLES)
-    before = dict(zip(SPECS, run_together(warehouse.spark, copies)))
-    statuses = refresh(staged, warehouse).select(*_TABLE, "status")
-    compared = {name: _changes(SPECS[name], before[name], rows) for name, rows in warehouse.read(delivering).items()}
+    before: dict[str, DataFrame] = {}
+
+    def copy_outgoing(countries: KeySet) -> None:
+        held = warehouse.read(countries)
+        copies = (partial(checkpoint, _entries(spec, held[spec.name], "before")) for spec in TABLES)
+        before.update(zip(SPECS, run_together(warehouse.spark, copies)))
+
+    parsed = run_together(warehouse.spark, (partial(_parsed, dataset, staged[dataset]) for dataset in DATASETS))
+    findings = refresh(dict(zip(DATASETS, parsed)), warehouse, before_writes=copy_outgoing)
+    statuses, after = findings.select(*_TABLE, "status"), warehouse.read(KeySet(loaded_countries(findings)))
+    compared = {name: _changes(SPECS[name], before[name], rows) for name, rows in after.items()}
     changes = stack_tagged(compared, "table_name").groupBy(*_TABLE).agg(*(F.count_if(n).alias(n) for n in _CHANGES))
     return (
         findings_table(warehouse.lake)

@@ -7,7 +7,7 @@ import logging
 from dataclasses import dataclass
 from enum import Enum, auto
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
 
@@ -210,10 +210,12 @@ def counted_population(staged_population: DataFrame) -> DataFrame:
 
 def population_with_warning(staged_population: DataFrame) -> DataFrame:
     """Compute the population fact now, and log how many staged rows it has merged away, if any."""
-    counted = checkpoint_columns(counted_population(staged_population))
-    if surplus := counted.selectExpr("sum(source_rows - 1)").first()[0]:
+    merged = Observation()
+    counted = counted_population(staged_population).observe(merged, F.expr("sum(source_rows - 1) AS surplus"))
+    fact = checkpoint_columns(counted.drop("source_rows"))
+    if surplus := merged.get["surplus"]:
         logger.warning("%d surplus population rows repeat a key; each measure keeps its maximum", surplus)
-    return counted.drop("source_rows")
+    return fact
 
 
 def with_province(fact: DataFrame, star: Tables, *columns: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The warehouse as Parquet tables, and its full refresh: validate everything, then replace country by country."""
 
 import dataclasses
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -207,7 +207,7 @@ def validate(staged: Tables) -> Validated:
     (small, inputs), *large = run_together(spark, [partial(_small_dimensions, staged), *builds])
     built = small | {spec.name: rows for spec, rows in zip(PARTITIONING, large)}
     findings = checkpoint(_with_status(validation.findings(built), inputs))
-    passed = KeySet(loaded_countries(findings))
+    passed = KeySet(checkpoint(loaded_countries(findings)))
     return Validated({name: passed.restrict(rows) for name, rows in built.items()}, passed, findings, built)
 
 
@@ -263,14 +263,22 @@ def loaded_countries(findings: DataFrame) -> DataFrame:
     return findings.where("status = 'loaded'").select(COUNTRY).distinct()
 
 
-def refresh(staged: Tables, warehouse: Warehouse, stop_after: TableSpec | None = None) -> DataFrame:
+def refresh(
+    staged: Tables,
+    warehouse: Warehouse,
+    stop_after: TableSpec | None = None,
+    before_writes: Callable[[KeySet], None] | None = None,
+) -> DataFrame:
     """Load every country that passes validation, dimensions before facts. Others keep what they had.
 
     Each table changes on its own, so a load that breaks off leaves some new and some old; running it again
-    completes it. `stop_after` rehearses that by raising LoadStopped. Returns the findings of `validate`.
+    completes it. `stop_after` rehearses that by raising LoadStopped. `before_writes` is given the countries that
+    passed, while their old rows are still stored. Returns the findings of `validate`.
     """
     due = TABLES if stop_after is None else TABLES[: TABLES.index(stop_after) + 1]
     _, (tables, countries, findings, _) = run_together(warehouse.spark, [warehouse.create, partial(validate, staged)])
+    if before_writes is not None:
+        before_writes(countries)
 
     def writes(layer: tuple[TableSpec, ...]) -> list[partial]:
         return [partial(warehouse.replace, spec, tables[spec.name], countries) for spec in layer if spec in due]

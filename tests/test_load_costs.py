@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from comarca.operators import distribution
 from comarca.operators.distribution import KeySet
-from comarca.plans import cleaning, landing, staging, star, updates, validation
-from comarca.plans.warehouse import Warehouse
+from comarca.plans import cleaning, landing, redelivery, staging, star, updates, validation
+from comarca.plans.warehouse import Warehouse, refresh
 from comarca.queries import loads, streams
 from comarca.sources.csv_files import Scan
 from comarca.sources.datasets import DATASETS, SCHEMAS
@@ -155,3 +155,39 @@ def test_checks_of_the_built_population_read_only_their_columns(spark):
     built = star.population_with_warning(staged_tables(spark, staged_rows(1), staged_rows(1, 12))["population"])
     assert rows_of(built) == [(1, 1, 2, 2020, 12, 4, 8)]
     assert "ReadSchema: struct<ref_year:bigint>" in plan_of(built.select("ref_year"))
+
+
+def test_surplus_population_rows_are_counted_without_a_pass_of_their_own(spark, caplog):
+    staged = staged_tables(spark, staged_rows(1), staged_rows(1), staged_rows(1, 12), staged_rows(None))["population"]
+    building = count_jobs(spark, lambda: star.checkpoint_columns(star.counted_population(staged)))
+    assert count_jobs(spark, lambda: star.population_with_warning(staged)) == building
+    for nothing in (staged.limit(0), staged.where("country_id IS NULL"), staged.repartition(2).where("rand() > 2")):
+        assert rows_of(star.population_with_warning(nothing)) == []
+    assert [record.args for record in caplog.records if record.name == star.logger.name] == [(2,)]
+
+
+def test_a_reload_reads_its_delivery_once_and_compares_only_the_loaded_countries(spark, lake, monkeypatch):
+    warehouse, compared, changes = Warehouse(lake), set(), redelivery._changes
+    refresh(staged_tables(spark, *map(staged_rows, (1, 2, 3))), warehouse)
+    edited = staged_rows(1, 20)
+    nameless, keyless = (1, 2, "01", None, 3, None, 9, 4, 5, 2020), (1, 3, None, None, 4, "Ford", 9, 4, 5, 2021)
+    edited["population"] = [*edited["population"] * 2, nameless, keyless]
+    delivery = staged_tables(spark, edited, staged_rows(2, 20, deaths_province="99"))
+    meter = spark.sparkContext.accumulator(0)
+
+    def record(spec, before, stored):
+        compared.update(rows_of(before, "country_id"), rows_of(stored, "country_id"))
+        return changes(spec, before, stored)
+
+    monkeypatch.setattr(redelivery, "_changes", record)
+    report = redelivery.reload_with_changes({name: metered(rows, meter) for name, rows in delivery.items()}, warehouse)
+    found = rows_of(report)
+    assert len(found) == 30 and {row[0]: row[2] for row in found} == {1: "loaded", 2: "refused", 3: "not_delivered"}
+    assert [row for row in found if row[3:] != (1, 1, 0, 0, 0)] == [
+        (1, "dim_municipality", "loaded", 1, 2, 1, 0, 0),
+        (1, "dim_time", "loaded", 1, 2, 1, 0, 0),
+        (1, "fact_deaths", "loaded", 1, 1, 0, 0, 1),
+        (1, "fact_population_municipality", "loaded", 1, 2, 1, 0, 1),
+    ]
+    assert meter.value == sum(rows.count() for rows in delivery.values())
+    assert compared == {(1,)}
