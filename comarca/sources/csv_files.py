land_source_files: shuffle only scattered downloads

Symptom: Landing shuffled 60 MB for 16 MB of input.
Evidence: 59 MB came from one exchange that regrouped every landed line by country, although most downloads already lay whole in one task.
Fix: The layout pass now lists every download and finds those scattered over tasks in small parts, and only they are shuffled. Parsed lines are kept as small Parquet pieces, which bounds what a writing task sorts.
Effect: at 1 GB of input CPU 1332 -> 1286 s, shuffle 0.60 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 1.88 GB, longest task 108 -> 92 s, peak JVM execution memory of a task 268 -> 153 MB; at 6 GB of input CPU 6336 -> 6025 s, shuffle 3.57 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 11.22 GB, longest task 136 -> 95 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1246 -> 1490 s, shuffle 0.60 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 1.88 GB, longest task 94 -> 126 s, peak JVM execution memory of a task 268 -> 153 MB.

@@ -99,13 +99,17 @@ def count_line_fields(lines: DataFrame, separator: str) -> DataFrame:
     return parse_once(lines, field_count=count_fields("line_text", separator))
 
 
-def file_layouts(counted: DataFrame) -> DataFrame:
-    """Per file with a line that is not empty: its `first_line`, its `column_count` and whether it has `failed`."""
-    by_file = counted.where("line_text != ''").groupBy(*FILE)
-    return by_file.agg(
-        F.expr("min(line_no) AS first_line"),
-        F.expr("min_by(field_count, line_no) AS column_count"),
-        F.expr("bool_or(field_count IS NULL) AS failed"),
+def file_layouts(counted: DataFrame, *more: Column) -> DataFrame:
+    """Per file: its `first_line`, its `column_count`, whether it has `failed`, and any `more` aggregates.
+
+    The first three pass over empty lines, and are null for a file that has no others.
+    """
+    not_empty = "FILTER (WHERE line_text != '')"
+    return counted.groupBy(*FILE).agg(
+        F.expr(f"min(line_no) {not_empty} AS first_line"),
+        F.expr(f"min_by(field_count, line_no) {not_empty} AS column_count"),
+        F.expr(f"bool_or(field_count IS NULL) {not_empty} AS failed"),
+        *more,
     )
 
 

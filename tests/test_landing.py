@@ -3,6 +3,8 @@
 from itertools import product
 from pathlib import Path
 
+import pytest
+
 from comarca.plans import landing, staging
 from comarca.sources.csv_files import parse_table, read_lines
 from comarca.sources.datasets import SCHEMAS
@@ -59,6 +61,49 @@ def test_landing_keeps_text_and_order_and_only_a_sound_edition_replaces_it(spark
     assert rows_of(landing.quarantine_table(lake).read(), "line_text") == [('"cut',)]
 
 
+@pytest.fixture
+def shuffled_files(monkeypatch):
+    """The names of the files whose lines a landing shuffles for its write."""
+    names, cluster_by = set(), landing.cluster_by
+
+    def record(rows, *keys):
+        names.update(row.file_name for row in rows.collect())
+        return cluster_by(rows, *keys)
+
+    monkeypatch.setattr(landing, "cluster_by", record)
+    monkeypatch.setattr("comarca.sources.tables.cluster_by", record)
+    return names
+
+
+def test_only_files_scattered_in_small_parts_are_shuffled(spark, lake, shuffled_files, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_PER_PIECE", 100)
+    monkeypatch.setattr(landing, "MIN_LINES_PER_PART", 50)
+    name = "CASE WHEN id % 20 = 19 THEN 'scattered.csv' WHEN id < 10 THEN 'whole.csv' ELSE 'large.csv' END AS file_name"
+    lines = spark.range(0, 300, 1, 1).selectExpr("1L country_id", name, "300 - id line_no", "id || ';x' line_text")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        landing.land(lines, lake)
+    assert shuffled_files == {"scattered.csv"}
+    for file_name, places in {"whole.csv": range(10), "scattered.csv": range(19, 300, 20)}.items():
+        assert landed_text(lake, 1, file_name) == "".join(f"{300 - place},{place},x\n" for place in reversed(places))
+    assert len(list(Path(lake.path("landed")).glob("*/file_name=large.csv/part-*"))) == 3
+    assert landing.landed_table(lake).read().distinct().count() == 300
+
+
+def test_repeated_null_and_empty_lines_land_alike_however_they_are_dealt(spark, lake):
+    rows = [(1, "a.csv", 1, "A;B"), (1, "a.csv", 3, "1")] * 2
+    rows += [(1, "a.csv", 2, None), (1, "empty.csv", 1, ""), (1, None, 1, "A"), (None, "a.csv", 1, "A")]
+    lines, failed = frame(spark, SCHEMAS["source_lines"], rows), ("failed", None, None, None, None)
+    for tasks in (1, 4):
+        assert rows_of(landing.land(lines.repartition(tasks), lake), *landing.REPORT_COLUMNS) == [
+            (None, "a.csv", *failed),
+            (1, None, *failed),
+            (1, "a.csv", "landed", 2, 2, 0, 2),
+            (1, "empty.csv", *failed),
+        ]
+        assert landed_text(lake, 1, "a.csv") == "1,A,B\n1,A,B\n3,1,\n3,1,\n"
+    assert rows_of(landing.land(lines.limit(0), lake)) == []
+
+
 def troublesome_texts(alphabet):
     return ["".join(chars) for length in (1, 2, 3) for chars in product(alphabet, repeat=length)]
 
